@@ -43,6 +43,11 @@ def amount(price: ColumnOrName) -> Column:
     return parsed(text, r"[0-9]{1,9}(?:\.[0-9]{1,2})?", AMOUNT_TYPE)
 
 
+def cents(price: ColumnOrName) -> Column:
+    """The ``amount`` in cents. Arithmetic on integers is many times faster than on decimals."""
+    return (amount(price) * 100).cast("bigint")
+
+
 def price_from_digits(price: ColumnOrName) -> Column:
     """A second opinion on ``whole_price``: read all the digits as cents and keep the whole part."""
     cents = F.regexp_extract(delete_punctuation(price), r"\A\s*([0-9]{1,18})\s*\z", 1)

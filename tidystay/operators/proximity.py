@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidystay.functions.parsing import whole_quotient
-from tidystay.operators.reshape import as_rows
-from tidystay.operators.skew import Running, join_summary, with_running
+from tidystay.operators.reshape import as_rows, union_all
+from tidystay.operators.skew import Running, with_running
+from tidystay.sources.scratch import materialize
 
 # Half of a cell's neighbours, so that each border is looked at from one side only.
 _DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -27,40 +28,63 @@ def proximity_links(points: DataFrame, keys: Sequence[str], reach: int) -> DataF
     placed = points.withColumns({**cells, **offsets})
 
     cell = [*keys, *cells]
-    leaders = placed.groupBy(*cell).agg(F.min("id").alias("other"))
-    within = join_summary(placed, leaders, cell).select("id", "other")
-    return within.unionByName(_links_across_borders(placed, keys, reach))
+    boxes = materialize(
+        placed.groupBy(*cell).agg(
+            F.min("id").alias("leader"), *(F.array(F.min(axis), F.max(axis)).alias(f"{axis}_range") for axis in "xy")
+        )
+    )
+    within = placed.join(boxes, cell).select("id", F.col("leader").alias("other"))
+    borders = materialize(_possible_borders(boxes, keys))
+    is_diagonal = (F.col("step_x") != 0) & (F.col("step_y") != 0)
+    across = borders.where(~is_diagonal).select(F.col("leader").alias("id"), "other")
+    return union_all([within, across, _confirmed(borders.where(is_diagonal), placed, keys, reach)])
+
+
+def _possible_borders(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs of neighbouring cells whose bounding boxes are close, with their leaders.
+
+    Measured from their own cells' corners in the direction of the step, a point in the next cell is close if
+    it is not ahead on either axis. For cells side by side only one axis counts, so the boxes decide.
+    """
+    steps = boxes.select("*", as_rows({"step_x": step_x, "step_y": step_y} for step_x, step_y in _DIRECTIONS))
+    beyond = steps.select(
+        *keys,
+        *((F.col(f"cell_{axis}") - F.col(f"step_{axis}")).alias(f"cell_{axis}") for axis in "xy"),
+        "step_x",
+        "step_y",
+        F.col("leader").alias("other"),
+        *(F.least(*_along_step(axis)).alias(f"least_{axis}") for axis in "xy"),
+    )
+    borders = boxes.join(beyond, [*keys, "cell_x", "cell_y"])
+    for axis in "xy":
+        borders = borders.where(F.col(f"least_{axis}") <= F.greatest(*_along_step(axis)))
+    return borders.select(*keys, "cell_x", "cell_y", "step_x", "step_y", "leader", "other")
+
+
+def _along_step(axis: str) -> list[Column]:
+    return [F.col(f"{axis}_range")[end] * F.col(f"step_{axis}") for end in (0, 1)]
 
 
-def _links_across_borders(placed: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Link points to close ones in the next cell, at least once for each border that has a close pair.
+def _confirmed(borders: DataFrame, placed: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """The leaders of diagonal neighbours that really have a close pair.
 
-    Measured from their own cells' corners and in the direction of the next cell, a point beyond the border
-    is close if it is not ahead on either axis. A sweep along ``x`` with the least ``y`` so far finds one.
+    A sweep along ``x`` that carries the least ``y`` of the cell beyond finds one if there is any.
     """
-    roles = (
-        {
-            "direction": direction,
-            "cell_x": F.col("cell_x") - step_x * beyond,
-            "cell_y": F.col("cell_y") - step_y * beyond,
-            "beyond": beyond,
-            "x": F.col("x") * step_x,
-            "y": F.col("y") * step_y,
-        }
-        for direction, (step_x, step_y) in enumerate(_DIRECTIONS)
-        for beyond in (False, True)
+    border = F.struct(*borders.columns).alias("border")
+    sides = (
+        {"beyond": bool(side), **{f"cell_{a}": F.col(f"cell_{a}") + F.col(f"step_{a}") * side for a in "xy"}}
+        for side in (0, 1)
     )
-    border = [*keys, "direction", "cell_x", "cell_y"]
-    point = F.struct("y", "id")
+    x, y = (F.col(axis) * F.col(f"border.step_{axis}") for axis in "xy")
     stops = (
-        placed.select(*keys, "id", as_rows(roles))
-        .groupBy(*border, "x")
-        .agg(F.max(F.when(~F.col("beyond"), point)).alias("near"), F.min(F.when(F.col("beyond"), point)).alias("far"))
+        borders.select(border, *keys, as_rows(sides))
+        .join(placed, [*keys, "cell_x", "cell_y"])
+        .groupBy("border", x.alias("x"))
+        .agg(F.max(F.when(~F.col("beyond"), y)).alias("near"), F.min(F.when(F.col("beyond"), y)).alias("far"))
     )
     slices = F.floor(F.col("x") / reach * _SWEEP_SLICES)
-    partner = F.least("far", "passed")
     return (
-        with_running(stops, border, ["x"], slices, passed=Running("min", "far"))
-        .where(partner["y"] <= F.col("near.y"))
-        .select("near.id", partner["id"].alias("other"))
+        with_running(stops, ["border"], ["x"], slices, passed=Running("min", "far"))
+        .where(F.least("far", "passed") <= F.col("near"))
+        .select(F.col("border.leader").alias("id"), "border.other")
     )

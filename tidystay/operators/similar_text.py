@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 
 from tidystay.functions.text import digest
 from tidystay.operators.reshape import as_rows
-from tidystay.operators.skew import join_summary
+from tidystay.operators.skew import join_summary, spread
 
 
 def edit_patterns(texts: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
-    """Add ``pattern`` to distinct rows of ``block`` and ``text``, giving several rows for each.
+    """Add ``pattern`` to distinct rows of ``block`` and ASCII ``text``, giving several rows for each.
 
     Two texts of a block share a pattern if and only if at most two insertions, deletions or substitutions
     turn one into the other. Every text has at least one pattern.
     """
-    tagged = texts.withColumn("text_id", F.xxhash64(*block, text))
-    length, start, end = F.length(text), F.col("start"), F.col("end")
+    tagged = spread(texts.withColumns({"text_id": F.xxhash64(*block, text), "length": F.length(text)}), "text_id")
+    length, start, end = F.col("length"), F.col("start"), F.col("end")
     # Where common prefix and suffix overlap, the two wildcards stand side by side.
     ends = F.array_union(F.coalesce("ends", F.array()), F.sequence(start, start + 2))
     middle_length = end - start - F.col("first") - F.col("second")
@@ -52,17 +52,18 @@ def _cut_points(tagged: DataFrame, text: str, block: Sequence[str]) -> DataFrame
 
     A hash collision here can only add a cut point, which does no harm. A text has at most one per character.
     """
-    offset, length = F.col("offset"), F.length(text)
+    offset, length = F.col("offset"), F.col("length")
 
     def reading(forward: bool, so_far: Column, next_character: Column) -> dict[str, Column]:
-        return {
-            "forward": F.lit(forward),
-            "path": F.xxhash64(*block, F.lit(forward), so_far),
-            "step": F.when(next_character != "", F.ascii(next_character)).otherwise(-1),
-        }
+        path = F.xxhash64(*block, F.lit(forward), so_far)
+        return {"forward": F.lit(forward), "path": path, "step": F.xxhash64(next_character)}
 
-    before, after = F.left(text, offset), F.right(text, length - offset)
-    readings = [reading(True, before, F.left(after, F.lit(1))), reading(False, after, F.right(before, F.lit(1)))]
+    # Slicing bytes is a plain copy, whereas slicing text counts characters from the start each time.
+    content = F.col(text).cast("binary")
+    readings = [
+        reading(True, F.substr(content, F.lit(1), offset), F.substr(content, offset + 1, F.lit(1))),
+        reading(False, F.substr(content, offset + 1), F.substr(content, offset, F.least(offset, F.lit(1)))),
+    ]
     walks = tagged.withColumn("offset", F.explode(F.sequence(F.lit(0), length))).select(
         "text_id", "offset", as_rows(readings)
     )

@@ -21,6 +21,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows out to all shuffle partitions ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, so it would leave such a step to very few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_found(rows: DataFrame, column: str, other: DataFrame, value: ColumnOrName, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` equals the ``value`` of any row of ``other``, however many have it."""
     present = other.select(as_column(value).alias(column)).distinct().withColumn(flag, F.lit(True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystay.functions.parsing import amount
+from tidystay.functions.parsing import cents
 from tidystay.functions.text import clean_text
 from tidystay.operators.reshape import value_counts
 from tidystay.operators.stages import DropBadRows, cleaning_stages
@@ -74,20 +74,21 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def price_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that integer prices lose per listing: amounts with a thousands separator, and cents."""
-    value = F.col("amount")
+    value = F.col("cents")
     nulled = F.col("text").contains(",") & value.isNotNull()
-    lost = F.when(nulled, value).otherwise(value % 1)
+    lost = F.when(nulled, value).otherwise(value % 100)
     return (
         DropBadRows(CALENDAR.id_column)
         .transform(read_raw(spark, data_dir, CALENDAR))
         .unpivot("listing_id", list(CALENDAR.price_columns), "column_name", "text")
-        .withColumn("amount", amount("text"))
+        .withColumn("cents", cents("text"))
         .groupBy("listing_id", "column_name")
         .agg(
             F.count(value).alias("amount_rows"),
             F.count_if(nulled).alias("nulled_rows"),
             F.count_if(~nulled & (lost != 0)).alias("truncated_rows"),
-            F.sum(lost.cast("decimal(14,2)")).alias("lost_amount"),
+            (F.sum(F.nullifzero(lost).cast("decimal(12,0)")) / 100).cast("decimal(24,2)").alias("lost_amount"),
         )
         .where(F.col("nulled_rows") + F.col("truncated_rows") > 0)
+        .na.fill(0, ["lost_amount"])
     )

@@ -10,6 +10,7 @@ from tidystay.operators.stages import identified
 from tidystay.profiles import CALENDAR, LISTINGS
 from tidystay.registry import job
 from tidystay.sources.inputs import read_raw
+from tidystay.sources.scratch import materialize
 
 
 @job
@@ -37,24 +38,18 @@ def duplicate_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Different nights collide when a digit of the id has slipped into the date.
     """
-    # Within a key, the length of the id says where the key splits into id and date. A key has fewer such
-    # places than characters, so they can be gathered as a set.
+    rows = identified(read_raw(spark, data_dir, CALENDAR), "listing_id").withColumn("key", record_key(CALENDAR.identity))
+    # Most keys come once. A narrow count sets them aside before the distinct counts, which shuffle whole rows.
+    repeated = materialize(rows.groupBy("key").count().where(F.col("count") > 1))
+    kind = F.when(F.col("distinct_pairs") > 1, "collision").when(F.col("distinct_rows") > 1, "conflict")
     return (
-        identified(read_raw(spark, data_dir, CALENDAR), CALENDAR.id_column)
-        .groupBy(*CALENDAR.columns)
-        .count()
-        .groupBy(record_key(CALENDAR.identity).alias("key"))
+        rows.join(repeated, "key", "left_semi")
+        .groupBy("key")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.size(F.collect_set(F.length("listing_id"))).cast("bigint").alias("distinct_pairs"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(*CALENDAR.columns).alias("distinct_rows"),
+            F.count_distinct(*CALENDAR.identity).alias("distinct_pairs"),
             F.count_distinct("price").alias("distinct_prices"),
         )
-        .where(F.col("row_count") > 1)
-        .withColumn(
-            "kind",
-            F.when(F.col("distinct_pairs") > 1, "collision")
-            .when(F.col("distinct_rows") > 1, "conflict")
-            .otherwise("repeat"),
-        )
+        .withColumn("kind", kind.otherwise("repeat"))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystay.functions.parsing import AMOUNT_TYPE, amount, month_of
+from tidystay.functions.parsing import AMOUNT_TYPE, cents, month_of
 from tidystay.operators.reshape import as_rows, by_table, side_by_side, with_computed
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.upsert import usable_stored
@@ -63,7 +63,7 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quantiles of nightly prices per month. Each is a price that was delivered."""
     raw = read_raw(spark, data_dir, CALENDAR)
-    priced = with_computed(raw, night_month=month_of("date"), cents=(amount("price") * 100).cast("bigint"))
+    priced = with_computed(raw, night_month=month_of("date"), cents=cents("price"))
     quantiles = F.percentile_approx("cents", [pct / 100 for pct in PERCENTILES], QUANTILE_ACCURACY)
     lines = (
         {"pct": pct, "row_count": F.col("rows"), "price": (F.col("cents")[index] / 100).cast(AMOUNT_TYPE)}

@@ -9,7 +9,7 @@ from tidystay.functions.parsing import amount, natural_number, valid_date
 from tidystay.operators.clipping import clip_outliers
 from tidystay.operators.reshape import named, union_all, with_computed
 from tidystay.operators.skew import Running, join_summary, with_running
-from tidystay.operators.stages import DropBadRows, FormatColumns
+from tidystay.operators.stages import DropBadRows, FormatColumns, identified
 from tidystay.profiles import CALENDAR, LISTINGS
 from tidystay.registry import job
 from tidystay.sources.inputs import read_raw, read_stored
@@ -69,13 +69,15 @@ def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
 @job
 def calendar_price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
     """Nightly prices more than ``factor`` times above or below their listing's median."""
-    raw = read_raw(spark, data_dir, CALENDAR).where(F.col("listing_id") != "").na.fill("")
-    prices = materialize(
-        with_computed(raw, amount=amount("price"))
-        .where(F.col("amount") > 0)
-        .select("listing_id", "date", F.col("amount").alias("price"))
-        .distinct()
-    )
+    raw = identified(read_raw(spark, data_dir, CALENDAR), "listing_id")
+
+    def priced(rows: DataFrame) -> DataFrame:
+        parsed = with_computed(rows, amount=amount("price")).where(F.col("amount") > 0)
+        return parsed.select("listing_id", "date", F.col("amount").alias("price"))
+
+    # A listing whose prices span no more than the factor has no outlier, and needs no median.
+    spans = priced(raw).groupBy("listing_id").agg((F.max("price") > F.min("price") * factor).alias("wide"))
+    prices = materialize(priced(raw.join(materialize(spans.where("wide")), "listing_id", "left_semi")).distinct())
     price, median = F.col("price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (

@@ -63,5 +63,5 @@ def load_calendar_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse(spark, output_dir)
     origin = ("uploaded_at", "upload_id")
     rows = ready_to_merge(_accepted_rows(warehouse, data_dir, CALENDAR, *origin), CALENDAR)
-    table = warehouse.keyed_table("calendar_uploaded", rows.schema, [CALENDAR.key], [*origin, *CALENDAR.columns])
+    table = warehouse.table("calendar_uploaded", rows.schema, [CALENDAR.key], [*origin, *CALENDAR.columns])
     return table.read_version(table.add(rows)).select(*CALENDAR.treated_columns, "upload_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidystay.operators.reshape import union_all
 from tidystay.sources import files
-from tidystay.sources.tables import KeyedTable, Version, VersionedTable
+from tidystay.sources.tables import Version, VersionedTable
 
 
 def applied_batches(table: VersionedTable) -> list[int]:
@@ -28,12 +28,10 @@ def apply_batches(table: VersionedTable, rows: DataFrame, batches: Iterable[int]
     pending = sorted(set(batches) - set(applied))
     if not pending:
         return
-    table.make_room()
-    fresh = table.reduce(rows.where(F.col("batch_no").isin(pending)), within=["batch_no"])
+    fresh = rows.where(F.col("batch_no").isin(pending))
     staged = table.stage(fresh.select(*table.schema.names, F.col("batch_no").alias("batch")), ["batch"])
 
-    version = table.current()
-    folders = list(version.folders) if version else []
+    folders = table.folders_to_keep()
     for batch in pending:
         folder = f"{staged}/batch={batch}"
         if files.exists(table.spark, table.location(folder)):
@@ -50,7 +48,7 @@ def version_after(table: VersionedTable, batch: int) -> Version:
     raise LookupError(f"batch {batch} has not been applied to {table.path}")
 
 
-def sizes_after(table: KeyedTable) -> dict[int, int]:
+def sizes_after(table: VersionedTable) -> dict[int, int]:
     """The number of rows that the table had after each batch, counted in the written files.
 
     Successive versions share their folders. One scan that finds the first folder of each key therefore

@@ -21,6 +21,9 @@ from tidystay.operators.upsert import greatest_per_key
 from tidystay.sources import files
 from tidystay.sources.literals import literal_rows
 
+# A keyed table is compacted before it grows beyond this many folders.
+MAX_FOLDERS = 16
+
 
 class VerificationError(RuntimeError):
     """Written rows failed their check and were not published."""
@@ -28,21 +31,30 @@ class VerificationError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its data folders, their schema, and what the job noted with them."""
+    """One state of a table: all that is needed to read it, and what the job noted with it."""
 
     number: int
     folders: list[str]
     schema: str
+    key: list[str]
+    order: list[str]
     notes: dict[str, Any]
 
 
+@dataclass(frozen=True)
 class VersionedTable:
-    """A table at ``path``. Given a ``schema``, it reads as empty until its first version."""
+    """A table at ``path``. Given a ``schema``, it reads as empty until its first version.
+
+    Given a ``key``, it has one row per key: the greatest by ``order`` of all rows ever added. Adding is then
+    an upsert that writes only the new rows, so its cost follows the batch and not the table; reading picks
+    the winners among the folders.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+    spark: SparkSession
+    path: str
+    schema: StructType | str | None = None
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     def history(self) -> Iterator[Version]:
         """The versions, newest first."""
@@ -64,11 +76,14 @@ class VersionedTable:
 
     def read_version(self, version: Version | None) -> DataFrame:
         """The rows of a version; ``None`` is the empty table before the first."""
-        if version is not None:
-            return self.scan(version.folders, version.schema)
-        if self.schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.scan([], self.schema)
+        if version is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"nothing has been written to {self.path}")
+            return self.scan([], self.schema)
+        rows = self.scan(version.folders, version.schema)
+        if version.key and len(version.folders) > 1:
+            return greatest_per_key(rows, version.key, version.order)
+        return rows
 
     def scan(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
         """All rows in the given data folders, committed or not."""
@@ -81,7 +96,12 @@ class VersionedTable:
         return f"{self.path}/data/{folder}"
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write the rows to a new data folder, as yet unseen by readers, and return its name."""
+        """Write the rows to a new data folder, as yet unseen by readers, and return its name.
+
+        Of a keyed table's rows, only the winners within each partition are written.
+        """
+        if self.key:
+            rows = greatest_per_key(rows, [*self.key, *partition_by], self.order)
         folder = uuid.uuid4().hex
         rows.write.parquet(self.location(folder), partitionBy=list(partition_by))
         return folder
@@ -89,34 +109,33 @@ class VersionedTable:
     def commit(self, folders: Sequence[str], schema: StructType | str, **notes: Any) -> Version:
         """Make the given data folders the table's content."""
         ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        version = Version(self._last_number() + 1, list(folders), ddl, notes)
-        files.create_text(self.spark, self._note_path(version.number), json.dumps(asdict(version)))
-        return version
-
-    def extend(self, folders: Sequence[str], schema: StructType | str, **notes: Any) -> Version:
-        """Add the given data folders to the table's content."""
-        version = self.current()
-        return self.commit([*(version.folders if version else ()), *folders], schema, **notes)
+        return self._record(folders=list(folders), schema=ddl, key=[*self.key], order=[*self.order], notes=notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Commit a version that holds just these rows."""
         return self.commit([self.stage(rows)], rows.schema, **notes)
 
     def add(self, rows: DataFrame, **notes: Any) -> Version:
-        """Commit a version that holds the current rows and these."""
-        self.make_room()
-        return self.extend([self.stage(self.reduce(rows))], rows.schema, **notes)
+        """Commit a version with the rows appended or, if the table has a key, upserted."""
+        return self.commit([*self.folders_to_keep(), self.stage(rows)], rows.schema, **notes)
 
-    def reduce(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """Those of the rows that are worth storing: in a table without a key, all of them."""
-        return rows
-
-    def make_room(self) -> None:
-        """Prepare for more folders. A table without a key is read as it lies, so it has nothing to do."""
+    def folders_to_keep(self) -> list[str]:
+        """The folders that carry the current rows into the next version, compacted if that is due."""
+        version = self.current()
+        if version is None:
+            return []
+        if self.key and len(version.folders) >= MAX_FOLDERS:
+            return [self.stage(self.scan(version.folders, version.schema))]
+        return version.folders
 
     def restore(self, version: Version) -> Version:
         """Make an earlier version the current one again, without copying its rows."""
-        return self.commit(version.folders, version.schema, **version.notes)
+        return self._record(**asdict(version))
+
+    def _record(self, **content: Any) -> Version:
+        version = Version(**content | {"number": self._last_number() + 1})
+        files.create_text(self.spark, self._note_path(version.number), json.dumps(asdict(version)))
+        return version
 
     def _note_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
@@ -131,34 +150,3 @@ class VersionedTable:
         while not missing(beyond):
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
-
-
-class KeyedTable(VersionedTable):
-    """A table with one row per ``key``: the greatest by ``order`` of all rows ever added.
-
-    Adding rows is an upsert that writes only those rows, so its cost follows the batch and not the table.
-    Reading picks the winners among the folders, which are merged from time to time.
-    """
-
-    MAX_FOLDERS = 16
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], order: Sequence[str]
-    ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.order = list(order)
-
-    def read_version(self, version: Version | None) -> DataFrame:
-        rows = super().read_version(version)
-        return self.reduce(rows) if version and len(version.folders) > 1 else rows
-
-    def reduce(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """The winning row of each key, separately for each value of the ``within`` columns."""
-        return greatest_per_key(rows, [*self.key, *within], self.order)
-
-    def make_room(self) -> None:
-        """Rewrite the winners into one folder once there are ``MAX_FOLDERS``."""
-        version = self.current()
-        if version and len(version.folders) >= self.MAX_FOLDERS:
-            self.replace(self.read_version(version), **version.notes)

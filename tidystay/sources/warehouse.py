@@ -13,7 +13,7 @@ from tidystay.profiles import TableProfile
 from tidystay.sources import catalog, files
 from tidystay.sources.inputs import read_stored
 from tidystay.sources.scratch import scratch_folder
-from tidystay.sources.tables import KeyedTable, VersionedTable
+from tidystay.sources.tables import VersionedTable
 
 DATABASE = "rentals"
 TRIAL_DATABASE = "rentals_trial"
@@ -35,18 +35,16 @@ class Warehouse:
         """Where the table, model or stream progress of that name lives."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType | str | None = None) -> VersionedTable:
-        """The table of that name, which need not exist yet."""
-        return VersionedTable(self.spark, self.path(name), schema)
+    def table(
+        self, name: str, schema: StructType | str | None = None, key: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> VersionedTable:
+        """The table of that name, which need not exist yet. The name is enough to read one that does."""
+        return VersionedTable(self.spark, self.path(name), schema, key, order)
 
-    def keyed_table(self, name: str, schema: StructType, key: Sequence[str], order: Sequence[str]) -> KeyedTable:
-        """The table of that name with one row per ``key``, which need not exist yet."""
-        return KeyedTable(self.spark, self.path(name), schema, key, order)
-
-    def feed_table(self, name: str, profile: TableProfile) -> KeyedTable:
+    def feed_table(self, name: str, profile: TableProfile) -> VersionedTable:
         """A treated table that a feed keeps current: per key, the row scraped last, whenever it arrived."""
         schema = profile.treated_schema.add("scraped_at", "timestamp_ntz").add("arrival_id", "long")
-        return self.keyed_table(name, schema, [profile.key], ["scraped_at", "arrival_id"])
+        return self.table(name, schema, [profile.key], ["scraped_at", "arrival_id"])
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the content of a table, and read them back."""

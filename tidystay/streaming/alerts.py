@@ -60,7 +60,7 @@ def stream_quality_windows(
         )
     )
     # An hour's count only grows, so its newest figures are those with the most rows, even after a replay.
-    table = warehouse.keyed_table("calendar_hourly_quality", hours.schema, ["hour_start"], ["row_count"])
+    table = warehouse.table("calendar_hourly_quality", hours.schema, ["hour_start"], ["row_count"])
     together(
         spark,
         [
@@ -111,7 +111,7 @@ def stream_price_jumps(
         .select(*NIGHT, "scraped_at", F.col("amount").alias("price"), "received_at", "arrival_id")
     )
     remembered = priced.drop("received_at", "arrival_id").schema
-    prices = warehouse.keyed_table("calendar_last_prices", remembered, NIGHT, ["scraped_at"])
+    prices = warehouse.table("calendar_last_prices", remembered, NIGHT, ["scraped_at"])
     alerts = warehouse.table("calendar_price_jumps", JUMP_SCHEMA)
 
     def watch(rows: DataFrame, step: Step) -> None:

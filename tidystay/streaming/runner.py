@@ -8,8 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidystay.sources import files
-from tidystay.sources.literals import literal_rows
 from tidystay.sources.tables import Version, VersionedTable
 from tidystay.sources.warehouse import Warehouse
 
@@ -54,8 +52,6 @@ def append_to_files(warehouse: Warehouse, name: str, stream: DataFrame) -> DataF
     """Append the stream's new rows to a Parquet folder through Spark's own commit log, and read it all."""
     spark, path = warehouse.spark, warehouse.path(name)
     _catch_up(warehouse, name, stream.writeStream.format("parquet").option("path", path))
-    if not files.any_match(spark, f"{path}/*.parquet"):
-        return literal_rows(spark, [], stream.schema)
     return spark.read.schema(stream.schema).parquet(path)
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tidystay.profiles import CALENDAR, LISTINGS, METADATA_COLUMNS, REVIEWS
+from tidystay.sources import files
 
 _MOMENT = pa.timestamp("us")
 _ARRIVAL = {"arrival_id": pa.int64(), "batch_no": pa.int32(), "scraped_at": _MOMENT, "received_at": _MOMENT}
@@ -70,6 +72,38 @@ def input_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def listing(listing_id: str | None, **values: str | None) -> dict:
+    """A sound, delivered listing."""
+    row = dict.fromkeys(LISTINGS.columns, "1") | dict.fromkeys(LISTINGS.text_columns, "Sunny Loft!")
+    return row | {"id": listing_id, "last_review": "2025-01-01"} | values
+
+
+def night(listing_id: str | None, date: str | None = "2025-03-05", **values: str | None) -> dict:
+    """A sound, delivered night."""
+    sound = (listing_id, date, "t", "$80.00", "$80.00", "2", "30")
+    return dict(zip(CALENDAR.columns, sound, strict=True)) | values
+
+
+@contextmanager
+def stopped_at_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to stop: it has written rows for ``table``, and dies before they become visible.
+
+    The first ``after`` commits of that table succeed.
+    """
+    create_text, commits = files.create_text, []
+
+    def failing(spark, path, text):
+        if f"/{table}/versions/" in path:
+            commits.append(path)
+            if len(commits) > after:
+                raise RuntimeError("stopped by the test")
+        create_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(files, "create_text", failing)
+        yield
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with each input table as a view."""
     with duckdb.connect() as connection:

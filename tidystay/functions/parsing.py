@@ -25,12 +25,17 @@ def strip_currency(price: ColumnOrName) -> Column:
     return F.replace(price, F.lit("$"))
 
 
-def whole_price(price: ColumnOrName) -> Column:
+def strip_separators(price: ColumnOrName) -> Column:
+    """The price without any dollar sign or thousands separator."""
+    return F.replace(strip_currency(price), F.lit(","))
+
+
+def whole_price(price: ColumnOrName, keep_thousands: bool = False) -> Column:
     """The price as the treated tables hold it: an int, with cents cut off.
 
-    A thousands separator gives null, as it always has in these tables; ``amount`` reads such prices.
+    A thousands separator gives null, as it always has in these tables, unless ``keep_thousands`` is set.
     """
-    text = strip_currency(price)
+    text = strip_separators(price) if keep_thousands else strip_currency(price)
     whole_part = F.substring_index(text, ".", 1).try_cast("int")
     has_whole_part = matches(text, rf"{_PADDING}[+-]?[0-9]+(?:\.[0-9]*)?{_PADDING}")
     is_fraction = matches(text, rf"{_PADDING}[+-]?\.[0-9]*{_PADDING}")
@@ -39,8 +44,7 @@ def whole_price(price: ColumnOrName) -> Column:
 
 def amount(price: ColumnOrName) -> Column:
     """The exact, non-negative amount of a price such as ``$1,250.50``."""
-    text = F.replace(strip_currency(price), F.lit(","))
-    return parsed(text, r"[0-9]{1,9}(?:\.[0-9]{1,2})?", AMOUNT_TYPE)
+    return parsed(strip_separators(price), r"[0-9]{1,9}(?:\.[0-9]{1,2})?", AMOUNT_TYPE)
 
 
 def cents(price: ColumnOrName) -> Column:
@@ -50,8 +54,8 @@ def cents(price: ColumnOrName) -> Column:
 
 def price_from_digits(price: ColumnOrName) -> Column:
     """A second opinion on ``whole_price``: read all the digits as cents and keep the whole part."""
-    cents = F.regexp_extract(delete_punctuation(price), r"\A\s*([0-9]{1,18})\s*\z", 1)
-    return whole_quotient(F.nullif(cents, F.lit("")).cast("bigint"), F.lit(100))
+    digits = F.regexp_extract(delete_punctuation(price), r"\A\s*([0-9]{1,18})\s*\z", 1)
+    return whole_quotient(F.nullif(digits, F.lit("")).cast("bigint"), F.lit(100))
 
 
 def natural_number(text: ColumnOrName) -> Column:

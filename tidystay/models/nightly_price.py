@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidystay.functions.parsing import amount, valid_date
@@ -64,8 +64,11 @@ class NightlyPrice(Estimator, DefaultParamsReadable, DefaultParamsWritable):
 
     def _fit(self, dataset: DataFrame) -> NightlyPriceModel:
         nights = dataset.select("listing_id", "date", F.log("known_price").alias("y"))
-        typical = materialize(nights.groupBy("listing_id").agg(F.avg("y").alias("typical")))
-        steady = nights.join(typical, "listing_id").where(F.abs(F.col("y") - F.col("typical")) < math.log(SLIP_FACTOR))
+        # This window of at most 366 rows also brings a listing's nights together in the written files, so the
+        # wide aggregates that follow collapse before their shuffles.
+        typical = F.avg("y").over(Window.partitionBy("listing_id", F.year("date")))
+        is_slip = F.abs(F.col("y") - typical) >= math.log(SLIP_FACTOR)
+        steady = materialize(nights.withColumn("slip", is_slip).where("NOT slip").drop("slip"))
         shared = _shared_patterns(steady)
         model = NightlyPriceModel(_listing_terms(_with_patterns(steady, shared)))
         model.set(model.shared, shared)

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidystay.functions.offences import OFFENCES, offends
+from tidystay.functions.offences import KINDS_WITH_ARGUMENT, OFFENCES, offends
 from tidystay.functions.parsing import parsed
 from tidystay.functions.text import as_text, shape
 from tidystay.operators.reshape import as_rows, by_table, named, union_all
@@ -65,18 +65,18 @@ def _value_table(rows: DataFrame) -> DataFrame:
 def propose_value_rules(values: DataFrame) -> DataFrame:
     """Candidate ``kind`` and ``argument`` for each column, from the stored counts of its values."""
     stored = values.where(F.col("stored") > 0)
+    # One row per declared column, whatever the size of the tables.
     sizes = stored.groupBy(*COLUMN).agg(F.sum("stored").alias("size"))
+    plain_kinds = [kind for kind in OFFENCES if kind not in KINDS_WITH_ARGUMENT]
     no_argument = F.lit(None).cast("string")
-    plain = sizes.select(
-        *COLUMN, as_rows({"kind": kind, "argument": no_argument} for kind in ("blank", "not_digits", "special", "upper"))
-    )
+    plain = sizes.select(*COLUMN, as_rows({"kind": kind, "argument": no_argument} for kind in plain_kinds))
 
     forms = [{"kind": "not_in", "form": F.col("value")}, {"kind": "shape_not_in", "form": shape("value")}]
     listed = (
         stored.select(*COLUMN, "stored", as_rows(forms))
         .groupBy(*COLUMN, "kind", "form")
         .agg(F.sum("stored").alias("rows"))
-        .join(sizes, COLUMN)
+        .join(F.broadcast(sizes), COLUMN)
         .where((F.col("rows") >= COMMON_SHARE * F.col("size")) & ~F.col("form").contains("|"))
         .groupBy(*COLUMN, "kind")
         .agg(F.sort_array(F.collect_list("form")).alias("forms"))
@@ -107,9 +107,10 @@ def _propose_ranges(stored: DataFrame) -> DataFrame:
 
 
 def _try_value_rules(values: DataFrame, rules: DataFrame) -> DataFrame:
+    """Count both sides' offences. There is at most one rule per declared column and kind to broadcast."""
     offending = offends(F.col("kind"), F.col("value"), F.col("argument"), OFFENCES | FURTHER_OFFENCES)
     return (
-        values.join(rules, COLUMN)
+        values.join(F.broadcast(rules), COLUMN)
         .withColumn("offends", offending.cast("int"))
         .groupBy(*COLUMN, "kind", "argument")
         .agg(

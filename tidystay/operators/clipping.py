@@ -29,7 +29,7 @@ SIGMAS = 3
 _OUTCOME = "steps int, low int, high int, kept bigint, mean double, settled boolean"
 
 
-def clip_outliers(rows: DataFrame, keys: Sequence[str], value: str, tail_size: int = 1024) -> DataFrame:
+def clip_outliers(rows: DataFrame, keys: Sequence[str], value: str, tail_size: int = 1000) -> DataFrame:
     """Per group, drop the ints beyond ``SIGMAS`` population standard deviations until there are none.
 
     The result has the keys, ``steps`` (how often something was dropped), ``kept`` and ``dropped`` rows, and

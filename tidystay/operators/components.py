@@ -54,4 +54,5 @@ def _move_to_parents(edges: DataFrame) -> DataFrame:
 
 def with_group_id(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
     """Add ``group_id``: the root of the ``node`` column's component, or the node itself."""
-    return rows.join(roots.toDF(node, "group_id"), node, "left").withColumn("group_id", F.coalesce("group_id", node))
+    rooted = join_summary(rows, roots.toDF(node, "group_id"), [node], "left")
+    return rooted.withColumn("group_id", F.coalesce("group_id", node))

@@ -10,15 +10,35 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidystay.functions.text import ColumnOrName, as_column
+from tidystay.sources.scratch import materialize
+
+# The most that ``join_list`` sends to every executor, and what a row takes there besides its text.
+MAX_BROADCAST_BYTES = 256 * 2**20
+ROW_OVERHEAD_BYTES = 64
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a result with one row per key back to rows whose keys may be hot.
+    """Join a result with one row per key back to rows whose keys may be hot, so that hot keys get split.
+
+    Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle and no
+    later step relies on the join's partitioning. So the summary, which is the small side, is rebalanced, and
+    the keys leave the join as new expressions of equal value.
+    """
+    joined = rows.join(summary.hint("rebalance"), list(on), how)
+    return joined.withColumns({key: F.greatest(key, key) for key in on})
+
+
+def join_list(rows: DataFrame, values: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """Keep or drop the rows that match a one-column list of distinct texts.
 
-    Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle. An
-    aggregate on the join key does not, so it is rebalanced first; it is the small side.
+    The list is measured first. One that fits is broadcast, which spares a large table its shuffle.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    (column,) = values.columns
+    listed = materialize(values)
+    size = listed.agg(F.sum(F.octet_length(column) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(listed), column, how).select(*rows.columns)
+    return join_summary(rows, listed, [column], how).select(*rows.columns)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidystay.operators.skew import join_summary
+from tidystay.operators.skew import join_list
 from tidystay.profiles import FILE_NAME
 
 
+def with_age(files: DataFrame) -> DataFrame:
+    """Add ``age`` to one row per file: 1 for the latest of its group. Names are ``<group>_<token>_<version>``."""
+    group, version = F.substring_index(FILE_NAME, "_", 1), F.substring_index(FILE_NAME, "_", -1)
+    return files.withColumn("age", F.rank().over(Window.partitionBy(group).orderBy(version.desc())))
+
+
 def current_rows(stored: DataFrame) -> DataFrame:
-    """The rows in the latest file of each file group. Files are named ``<group>_<token>_<version>``."""
-    names = (
-        stored.select(FILE_NAME)
-        .distinct()
-        .withColumns(
-            {"group": F.substring_index(FILE_NAME, "_", 1), "version": F.substring_index(FILE_NAME, "_", -1)}
-        )
-    )
-    latest = names.groupBy("group").agg(F.max("version").alias("version"))
-    current = names.join(latest, ["group", "version"], "left_semi").select(FILE_NAME)
-    return join_summary(stored, current, [FILE_NAME], "left_semi")
+    """The rows in the latest file of each file group."""
+    current = with_age(stored.select(FILE_NAME).distinct()).where(F.col("age") == 1)
+    return join_list(stored, current.drop("age"), "left_semi")

@@ -42,22 +42,25 @@ class FormatColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     textCols = Param(Params._dummy(), "textCols", "columns of text to clean", TypeConverters.toListString)
     priceCols = Param(Params._dummy(), "priceCols", "prices to make integers", TypeConverters.toListString)
     defaults = Param(Params._dummy(), "defaults", "what a blank becomes, by column")
+    keepThousands = Param(Params._dummy(), "keepThousands", "read prices with commas", TypeConverters.toBoolean)
 
     def __init__(
         self,
         textCols: Sequence[str] = (),
         priceCols: Sequence[str] = (),
         defaults: Mapping[str, str] | None = None,
+        keepThousands: bool = False,
     ):
         super().__init__()
-        self._set(textCols=list(textCols), priceCols=list(priceCols), defaults=dict(defaults or {}))
+        self._set(textCols=list(textCols), defaults=dict(defaults or {}))
+        self._set(priceCols=list(priceCols), keepThousands=keepThousands)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         changes = {name: or_default(name, text) for name, text in self.getOrDefault(self.defaults).items()}
         for name in self.getOrDefault(self.textCols):
             changes[name] = clean_text(changes.get(name, name))
         for name in self.getOrDefault(self.priceCols):
-            changes[name] = whole_price(changes.get(name, name))
+            changes[name] = whole_price(changes.get(name, name), self.getOrDefault(self.keepThousands))
         return dataset.withColumns(changes) if changes else dataset
 
 
@@ -74,7 +77,7 @@ class AddRecordKey(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadabl
 
 def format_stage(profile: TableProfile) -> FormatColumns:
     """The format rules of a table."""
-    return FormatColumns(profile.text_columns, profile.price_columns, profile.defaults)
+    return FormatColumns(profile.text_columns, profile.price_columns, profile.defaults, profile.keep_thousands)
 
 
 def cleaning_stages(profile: TableProfile) -> PipelineModel:

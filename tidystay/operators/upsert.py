@@ -17,8 +17,8 @@ DELIVERED = "_delivered"
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``place``.
 
-    Spark applies a limit on a row number on both sides of the shuffle, so each input partition sends at most
-    ``count`` rows of a key, however hot that key is.
+    Spark applies a limit of up to 1000 on a row number on both sides of the shuffle, so each input partition
+    sends at most ``count`` rows of a key, however hot that key is.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

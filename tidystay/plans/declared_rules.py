@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidystay.functions.offences import KINDS_WITH_ARGUMENT, OFFENCES, offends
 from tidystay.functions.text import as_text
 from tidystay.operators.reshape import by_table, union_all, value_counts
+from tidystay.operators.skew import join_summary
 from tidystay.profiles import KEYED_TABLES
 from tidystay.registry import job
 from tidystay.sources.inputs import read_raw, read_rules, read_stored
@@ -67,7 +68,8 @@ def _count_joined(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
         }
     )
     offending = offends(F.col("kind"), F.col("value"), F.col("argument"))
-    return values.join(rules, ["table_name", "column_name"]).where(offending).groupBy("rule_id").sum("row_count")
+    tried = join_summary(values, rules, ["table_name", "column_name"])
+    return tried.where(offending).groupBy("rule_id").sum("row_count")
 
 
 @job

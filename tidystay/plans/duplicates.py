@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.functions.text import record_key
+from tidystay.operators.skew import join_list
 from tidystay.operators.stages import identified
 from tidystay.profiles import CALENDAR, LISTINGS
 from tidystay.registry import job
 from tidystay.sources.inputs import read_raw
-from tidystay.sources.scratch import materialize
 
 
 @job
@@ -38,12 +38,13 @@ def duplicate_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Different nights collide when a digit of the id has slipped into the date.
     """
-    rows = identified(read_raw(spark, data_dir, CALENDAR), "listing_id").withColumn("key", record_key(CALENDAR.identity))
+    raw = identified(read_raw(spark, data_dir, CALENDAR), "listing_id")
+    rows = raw.withColumn("key", record_key(CALENDAR.identity))
     # Most keys come once. A narrow count sets them aside before the distinct counts, which shuffle whole rows.
-    repeated = materialize(rows.groupBy("key").count().where(F.col("count") > 1))
+    repeated = rows.groupBy("key").count().where(F.col("count") > 1).select("key")
     kind = F.when(F.col("distinct_pairs") > 1, "collision").when(F.col("distinct_rows") > 1, "conflict")
     return (
-        rows.join(repeated, "key", "left_semi")
+        join_list(rows, repeated, "left_semi")
         .groupBy("key")
         .agg(
             F.count("*").alias("row_count"),

@@ -24,55 +24,52 @@ HLL_BITS = 14
 THETA_BITS = 15
 
 PERCENTILES = (1, 25, 50, 75, 99)
-# A quantile's rank is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 1000
+# With a KLL sketch of this size, a quantile's rank is off by less than 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4096
 
 
 def _merge_group() -> Column:
     return F.spark_partition_id() % MERGE_GROUPS
 
 
-def distinct_estimates(rows: DataFrame) -> DataFrame:
-    """Per text column, its non-blank rows and an estimate of their distinct values."""
-    filled = {name: F.nullif(name, F.lit("")) for name in rows.columns}
-    partial = rows.groupBy(_merge_group()).agg(
-        *(
-            F.struct(F.count(value).alias("rows"), F.hll_sketch_agg(value, HLL_BITS).alias("sketch")).alias(name)
-            for name, value in filled.items()
-        )
-    )
-    merged = partial.agg(
-        *(
-            F.struct(
-                F.zeroifnull(F.sum(f"{name}.rows")).alias("filled_rows"),
-                F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")).alias("distinct_estimate"),
-            ).alias(name)
-            for name in filled
-        )
+def _column_sketches(rows: DataFrame) -> DataFrame:
+    """Partial sketches of each text column's non-blank values. Hashes are quicker to add than texts."""
+    hashes = rows.select(*(F.expr(f"if({name} != '', xxhash64({name}), null) AS {name}") for name in rows.columns))
+    lines = (
+        F.struct(F.lit(name).alias("column_name"), F.count(name), F.hll_sketch_agg(name, HLL_BITS))
+        for name in rows.columns
     )
-    return merged.unpivot([], list(filled), "column_name", "figures").select("column_name", "figures.*")
+    partial = hashes.groupBy(_merge_group()).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    nothing_seen = [(name, 0, None) for name in rows.columns]
+    schema = "column_name string, filled_rows bigint, sketch binary"
+    return literal_rows(rows.sparkSession, nothing_seen, schema).union(partial)
 
 
 @job
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct values each column of the three deliveries has."""
-    return by_table({profile.name: distinct_estimates(read_raw(spark, data_dir, profile)) for profile in ALL_TABLES})
+    sketches = by_table({profile.name: _column_sketches(read_raw(spark, data_dir, profile)) for profile in ALL_TABLES})
+    return sketches.groupBy("table_name", "column_name").agg(
+        F.sum("filled_rows").alias("filled_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    )
 
 
 @job
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quantiles of nightly prices per month. Each is a price that was delivered."""
-    raw = read_raw(spark, data_dir, CALENDAR)
-    priced = with_computed(raw, night_month=month_of("date"), cents=cents("price"))
-    quantiles = F.percentile_approx("cents", [pct / 100 for pct in PERCENTILES], QUANTILE_ACCURACY)
+    priced = with_computed(read_raw(spark, data_dir, CALENDAR), night_month=month_of("date"), cents=cents("price"))
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in PERCENTILES]))
     lines = (
-        {"pct": pct, "row_count": F.col("rows"), "price": (F.col("cents")[index] / 100).cast(AMOUNT_TYPE)}
+        {"pct": pct, "row_count": F.col("rows"), "price": (quantiles[index] / 100).cast(AMOUNT_TYPE)}
         for index, pct in enumerate(PERCENTILES)
     )
     return (
         priced.dropna(subset=["night_month", "cents"])
+        .groupBy("night_month", _merge_group())
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("night_month")
-        .agg(F.count("*").alias("rows"), quantiles.alias("cents"))
+        .agg(F.sum("rows").alias("rows"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .select("night_month", as_rows(lines))
     )
 

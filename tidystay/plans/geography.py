@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidystay.functions.parsing import degrees
 from tidystay.functions.text import clean_text
 from tidystay.operators.nearest import nearest_centre
-from tidystay.operators.reshape import with_computed
+from tidystay.operators.reshape import as_rows, with_computed
 from tidystay.operators.similar_text import edit_patterns
 from tidystay.operators.upsert import first_per_key
 from tidystay.profiles import LISTINGS
@@ -16,6 +16,10 @@ from tidystay.registry import job
 from tidystay.sources.inputs import read_neighbourhoods, read_raw
 from tidystay.sources.scratch import materialize
 
+POSITION = ["id", "latitude", "longitude"]
+# The region is everything within this distance of a neighbourhood's centre.
+REGION_KM = 5.0
+
 
 @job
 def neighbourhood_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +50,55 @@ def neighbourhood_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, LISTINGS).where(F.col("id") != "").select(*POSITION)
+
+
+def _located(positions: DataFrame, centres: DataFrame) -> DataFrame:
+    points = with_computed(positions, lat=degrees("latitude", 90), lon=degrees("longitude", 180)).dropna()
+    return nearest_centre(points, POSITION, centres, tie_break="nearest_neighbourhood")
+
+
+def _centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ("nearest_neighbourhood", "nearest_group", "centre_lat", "centre_lon")
+    return read_neighbourhoods(spark, data_dir).toDF(*names)
+
+
 @job
-def locate_listings(spark: SparkSession, data_dir: str, region_km: float = 5.0) -> DataFrame:
+def locate_listings(spark: SparkSession, data_dir: str, region_km: float = REGION_KM) -> DataFrame:
     """Give each listing position its nearest neighbourhood centre, and flag those far from all of them."""
-    position = ["id", "latitude", "longitude"]
-    listings = read_raw(spark, data_dir, LISTINGS).where(F.col("id") != "").select(*position)
-    points = with_computed(listings, lat=degrees("latitude", 90), lon=degrees("longitude", 180)).dropna()
-    centres = read_neighbourhoods(spark, data_dir).toDF(
-        "nearest_neighbourhood", "nearest_group", "centre_lat", "centre_lon"
-    )
     return (
-        nearest_centre(points, position, centres, tie_break="nearest_neighbourhood")
-        .select(*position, "nearest_neighbourhood", "nearest_group", "distance_km")
+        _located(_positions(spark, data_dir), _centres(spark, data_dir))
+        .select(*POSITION, "nearest_neighbourhood", "nearest_group", "distance_km")
         .withColumn("outside_region", F.col("distance_km") > region_km)
     )
+
+
+@job
+def repair_coordinates(spark: SparkSession, data_dir: str, region_km: float = REGION_KM) -> DataFrame:
+    """Mend the listing positions that are malformed or outside the region, by undoing one common slip.
+
+    A repair counts only if it lands inside the region. Where none does, the repaired columns are null.
+    """
+    positions, centres = _positions(spark, data_dir).na.fill(""), _centres(spark, data_dir)
+    inside = _located(positions, centres).where(F.col("distance_km") <= region_km)
+    suspects = materialize(positions.distinct().join(inside, POSITION, "left_anti"))
+
+    lat, lon = (degrees(F.translate(name, ",", "."), 180) for name in ("latitude", "longitude"))
+    slips = {
+        "decimal_comma": (lat, lon),
+        "swapped": (lon, lat),
+        "latitude_sign": (-lat, lon),
+        "longitude_sign": (lat, -lon),
+    }
+    readings = suspects.select("*", as_rows({"repair": name, "lat": y, "lon": x} for name, (y, x) in slips.items()))
+    on_earth = readings.dropna().where(F.abs("lat") <= 90)
+    tried = nearest_centre(on_earth, [*POSITION, "repair"], centres, tie_break="nearest_neighbourhood")
+    best = first_per_key(tried.where(F.col("distance_km") <= region_km), POSITION, ["distance_km", "repair"])
+    return suspects.join(best, POSITION, "left").select(
+        *POSITION,
+        "repair",
+        F.col("lat").alias("repaired_latitude"),
+        F.col("lon").alias("repaired_longitude"),
+        "nearest_neighbourhood",
+    )

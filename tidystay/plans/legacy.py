@@ -1,25 +1,37 @@
 """Quality figures by the conventions of older logs, so that a migration can be compared line by line.
 
-Those conventions differ from ``quality`` in five ways. A stored null never offends. A pipe counts as a
-capital. Repeated keys are counted in the raw table only. Treated counts run on from column to column within
-a rule. And the treated table must be smaller than the raw one by a fixed number of rows.
+Those conventions differ from ``quality`` in these ways:
+
+* a stored null never offends, and a pipe counts as a capital;
+* repeated keys are counted in the raw table only;
+* treated counts run on from column to column within a rule;
+* the treated table must be smaller than the raw one by a fixed number of rows;
+* metadata columns are skipped by position instead of by name;
+* the value check looks up a single row, in a form that differs from the cleaned one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystay.functions.parsing import price_from_digits
 from tidystay.operators.checks import RowRule, measure, row_rules
-from tidystay.operators.reshape import as_rows, by_table, side_by_side
-from tidystay.profiles import CALENDAR, KEYED_TABLES, LISTINGS, TableProfile
+from tidystay.operators.reshape import as_rows, by_table, side_by_side, union_all
+from tidystay.plans.quality import verdicts
+from tidystay.plans.sampling import preview
+from tidystay.plans.spot_checks import expected_name
+from tidystay.profiles import CALENDAR, KEYED_TABLES, LISTINGS, METADATA_COLUMNS, TableProfile
 from tidystay.registry import job
 from tidystay.sources.inputs import read_raw, read_stored
 
 # How many rows a load is expected to drop.
 DROPPED_ROWS = {LISTINGS.name: 1, CALENDAR.name: 0}
+# The row of the preview whose value is looked up.
+SPOT_ROW = 2
 
 
 def _offends(rule: RowRule) -> Column:
@@ -54,11 +66,39 @@ def legacy_report(raw: DataFrame, treated: DataFrame, profile: TableProfile) ->
     return both.select(as_rows(lines))
 
 
+def legacy_checks(raw: DataFrame, stored: DataFrame, profile: TableProfile) -> DataFrame:
+    """The ``legacy_report`` with a flag for the schema and one for the value check."""
+    shifted = stored.dtypes[len(METADATA_COLUMNS) :]
+    changed = sum(before != after for before, after in zip(raw.dtypes, shifted, strict=False))
+    schema_is_off = len(shifted) < len(raw.columns) or changed != len(profile.price_columns)
+
+    column = profile.spot_column
+    form = price_from_digits if column in profile.price_columns else expected_name
+    sought = preview(raw, profile, SPOT_ROW).where(F.col("row_no") == SPOT_ROW).select(form(column))
+    found = stored.where(F.col(column) == sought.scalar()).agg(F.count("*").alias("matches"))
+    lines = [
+        {"rule": "schema", "flag": int(schema_is_off), "verdict": "quality"},
+        {"rule": "missing_values", "flag": (F.col("matches") == 0).cast("int"), "verdict": "spot"},
+    ]
+    return union_all([legacy_report(raw, stored, profile), found.select(as_rows(lines))], fill_missing=True)
+
+
+def _for_both_tables(spark: SparkSession, data_dir: str, check: Callable[..., DataFrame], **reading: bool) -> DataFrame:
+    results = {}
+    for profile in KEYED_TABLES:
+        raw, stored = (read(spark, data_dir, profile, **reading) for read in (read_raw, read_stored))
+        results[profile.name] = check(raw, stored, profile)
+    return by_table(results)
+
+
 @job
 def quality_report_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and flags of both tables by the conventions of older logs."""
-    reports = {
-        profile.name: legacy_report(read_raw(spark, data_dir, profile), read_stored(spark, data_dir, profile), profile)
-        for profile in KEYED_TABLES
-    }
-    return by_table(reports).drop("verdict")
+    return _for_both_tables(spark, data_dir, legacy_report).drop("verdict")
+
+
+@job
+def quality_verdicts_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three verdicts per table by the conventions of older logs, to set beside ``quality_verdicts``."""
+    checks = _for_both_tables(spark, data_dir, legacy_checks, actual_schema=True)
+    return verdicts(checks.withColumn("status", F.when(F.col("flag") == 1, "alert").otherwise("ok")))

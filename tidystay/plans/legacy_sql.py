@@ -1,6 +1,7 @@
 """What the jobs in ``legacy`` return, in DuckDB SQL."""
 
 from tidystay.functions.expressions_sql import filled
+from tidystay.plans.spot_checks_sql import SPOT_CHECK_NAMES, SPOT_CHECK_PRICES
 from tidystay.profiles import CALENDAR, LISTINGS, TableProfile
 
 
@@ -28,6 +29,22 @@ def _report(profile: TableProfile, dropped_rows: int, rules: list[tuple[str, str
     )"""
 
 
+def _further_flags(profile: TableProfile, lookups: str, found: str) -> str:
+    columns = "(SELECT row_number() OVER () AS place, column_name || ' ' || column_type AS field FROM (DESCRIBE {}))"
+    return f"""
+        SELECT '{profile.name}', 'schema', count(*) FILTER (r.field <> s.field) <> {len(profile.price_columns)}
+            OR count(s.field) < count(*)
+        FROM {columns.format(f"raw_{profile.dataset}")} r
+        LEFT JOIN {columns.format(f"stored_{profile.dataset}")} s ON s.place = r.place + 5
+        UNION ALL
+        SELECT '{profile.name}', 'missing_values', count(*) = 0 FROM ({lookups})
+        WHERE {found} AND raw_{profile.spot_column} = (
+            SELECT {profile.spot_column} FROM {filled(profile)}
+            ORDER BY {profile.id_column} = '', {", ".join(profile.columns)} LIMIT 1 OFFSET 1
+        )
+    """
+
+
 _LISTING_RULES = [
     ("blank_key", "id", "id = ''"),
     *(("special", name, f"regexp_matches({name}, '[^a-zA-Z0-9 ]')") for name in LISTINGS.text_columns),
@@ -41,3 +58,16 @@ _CALENDAR_RULES = [
 ]
 
 QUALITY_REPORT_LEGACY = f"{_report(LISTINGS, 1, _LISTING_RULES)} UNION ALL {_report(CALENDAR, 0, _CALENDAR_RULES)}"
+
+QUALITY_VERDICTS_LEGACY = f"""
+    WITH flags(table_name, rule, raised) AS (
+        SELECT DISTINCT table_name, rule, flag = 1 FROM ({QUALITY_REPORT_LEGACY})
+        UNION ALL {_further_flags(LISTINGS, SPOT_CHECK_NAMES, "expected_found")}
+        UNION ALL {_further_flags(CALENDAR, SPOT_CHECK_PRICES, "found")}
+    )
+    SELECT table_name,
+        CASE WHEN rule IN ('blank_key', 'special', 'currency') THEN 'cleaning'
+            WHEN rule = 'missing_values' THEN 'spot' ELSE 'quality' END AS verdict,
+        count(*) FILTER (raised) AS alerts, alerts = 0 AS passed
+    FROM flags WHERE rule NOT IN ('upper', 'blank_value') GROUP BY table_name, verdict
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +51,18 @@ def load_listings(
 
 @job
 def load_calendar(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    keep_thousands: bool = False,
 ) -> DataFrame:
-    """Clean the calendar delivery, upsert it by listing and night into the treated table and publish that."""
-    return load_table(Warehouse(spark, output_dir, database), data_dir, CALENDAR)
+    """Clean the calendar delivery, upsert it by listing and night into the treated table and publish that.
+
+    A price such as $1,250.00 becomes null, as in the rows already stored, unless ``keep_thousands`` is set.
+    """
+    profile = replace(CALENDAR, keep_thousands=keep_thousands)
+    return load_table(Warehouse(spark, output_dir, database), data_dir, profile)
 
 
 @job

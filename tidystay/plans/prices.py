@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidystay.functions.parsing import amount, natural_number, valid_date
 from tidystay.operators.clipping import clip_outliers
 from tidystay.operators.reshape import named, union_all, with_computed
-from tidystay.operators.skew import Running, join_summary, with_running
+from tidystay.operators.skew import Running, join_list, join_summary, with_running
 from tidystay.operators.stages import DropBadRows, FormatColumns, identified
 from tidystay.profiles import CALENDAR, LISTINGS
 from tidystay.registry import job
@@ -77,7 +77,7 @@ def calendar_price_outliers(spark: SparkSession, data_dir: str, factor: int = 5)
 
     # A listing whose prices span no more than the factor has no outlier, and needs no median.
     spans = priced(raw).groupBy("listing_id").agg((F.max("price") > F.min("price") * factor).alias("wide"))
-    prices = materialize(priced(raw.join(materialize(spans.where("wide")), "listing_id", "left_semi")).distinct())
+    prices = materialize(priced(join_list(raw, spans.where("wide").drop("wide"), "left_semi")).distinct())
     price, median = F.col("price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tidystay.functions.parsing import month_of
 from tidystay.functions.text import any_unclean, as_text, clean_text, is_blank
 from tidystay.operators.reshape import by_table, union_all, with_missing_columns
-from tidystay.operators.skew import join_summary
-from tidystay.operators.snapshots import current_rows
+from tidystay.operators.skew import join_list, join_summary
+from tidystay.operators.snapshots import current_rows, with_age
 from tidystay.operators.stages import format_stage
 from tidystay.operators.upsert import last_written
 from tidystay.profiles import CALENDAR, COMMIT_SEQNO, COMMIT_TIME, FILE_NAME, KEYED_TABLES, LISTINGS, TableProfile
@@ -54,6 +54,22 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def missing_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data files that stored rows name but that the object store lists as empty or not at all.
+
+    A missing file that ``is_current`` means lost rows; a superseded one was merely cleaned up.
+    """
+    named = {}
+    for profile in KEYED_TABLES:
+        sizes = read_stored(spark, data_dir, profile).groupBy(FILE_NAME).agg(F.count("*").alias("row_count"))
+        key = F.concat(F.lit(f"{profile.treated_name}/"), FILE_NAME).alias("object_key")
+        named[profile.name] = with_age(sizes).select(key, "row_count", (F.col("age") == 1).alias("is_current"))
+    expected = by_table(named)
+    listed = read_objects(spark, data_dir).where(F.col("size_bytes") > 0)
+    return expected.join(listed, "object_key", "left_anti").select(*expected.columns)
+
+
 @job
 def current_calendar_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar without the rows of superseded files."""
@@ -81,9 +97,10 @@ def partition_calendar_by_month(
     written, expected = table.scan([folder], rows.schema).count(), keyed.select(CALENDAR.key).distinct().count()
     if written != expected:
         raise VerificationError(f"wrote {written} calendar rows for {expected} keys")
-    table.commit([folder], rows.schema)
+    version = table.commit([folder], rows.schema)
+    warehouse.publish("calendar_by_month", ["night_month"])
     return (
-        warehouse.publish("calendar_by_month", ["night_month"])
+        table.read_version(version)
         .groupBy("night_month")
         .agg(
             F.count("*").alias("row_count"),
@@ -169,9 +186,9 @@ def purge_delisted(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     # Nights go first, so that no reader ever finds nights whose listing has been deleted.
     for profile in (CALENDAR, LISTINGS):
-        rows = warehouse.treated(profile, data_dir)
-        kept = rows.join(gone.select(F.col("id").alias(profile.id_column)), profile.id_column, "left_anti")
-        warehouse.table(profile.treated_name).replace(kept.select(*rows.columns))
+        ids = gone.select(F.col("id").alias(profile.id_column))
+        kept = join_list(warehouse.treated(profile, data_dir), ids, "left_anti")
+        warehouse.table(profile.treated_name).replace(kept)
         warehouse.publish(profile.treated_name)
     plan.commit(version.folders, version.schema, pending=False)
     return gone

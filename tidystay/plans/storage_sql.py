@@ -25,6 +25,16 @@ def _inventory(profile: TableProfile) -> str:
     )"""
 
 
+def _missing(profile: TableProfile) -> str:
+    return f"""(
+        SELECT '{profile.name}' AS table_name, '{profile.treated_name}/' || name AS object_key, count(*) AS row_count,
+            split_part(name, '_', -1) = max(split_part(name, '_', -1)) OVER (PARTITION BY split_part(name, '_', 1))
+                AS is_current
+        FROM (SELECT _hoodie_file_name AS name FROM stored_{profile.dataset}) GROUP BY name
+        QUALIFY object_key NOT IN (SELECT o.object_key FROM bucket_objects o WHERE size_bytes > 0)
+    )"""
+
+
 def _defects(profile: TableProfile, dirty: str) -> str:
     return f"""(
         SELECT '{profile.name}' AS table_name, _hoodie_commit_time AS commit_time, count(*) AS row_count,
@@ -42,6 +52,8 @@ def _defects(profile: TableProfile, dirty: str) -> str:
 
 FILE_INVENTORY = " UNION ALL ".join(map(_inventory, KEYED_TABLES))
 
+MISSING_DATA_FILES = " UNION ALL ".join(map(_missing, KEYED_TABLES))
+
 CURRENT_CALENDAR_SNAPSHOT = f"""
     SELECT {", ".join(CALENDAR.treated_columns)}, _hoodie_file_name AS file_name FROM stored_calendar
     QUALIFY rank() OVER (

@@ -32,6 +32,7 @@ class TableProfile:
         feed: The name of its update feed, if it has one.
         text_columns: Columns reduced to lower-case letters, digits and spaces.
         price_columns: Columns turned from ``$85.00`` into an integer.
+        keep_thousands: Whether ``$1,250.00`` becomes 1250. Otherwise it becomes null, as in the stored tables.
         defaults: What a blank becomes, by column.
         drop_repeats: Whether identical rows are one record.
         spot_column: The column whose delivered values the quality job looks up in the treated table.
@@ -44,6 +45,7 @@ class TableProfile:
     feed: str | None = None
     text_columns: tuple[str, ...] = ()
     price_columns: tuple[str, ...] = ()
+    keep_thousands: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
     drop_repeats: bool = True
     spot_column: str | None = None

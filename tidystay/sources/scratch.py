@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ def scratch_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidystay-"))
         root = context.getCheckpointDir()
@@ -30,3 +31,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while a block runs; what an executor loses is computed again.
+
+    Streams use this instead of ``materialize``, which would leave a folder behind for every micro-batch.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

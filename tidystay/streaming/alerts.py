@@ -17,7 +17,7 @@ from tidystay.operators.upsert import first_per_key
 from tidystay.profiles import CALENDAR
 from tidystay.registry import job
 from tidystay.sources.inputs import stream_feed
-from tidystay.sources.scratch import materialize
+from tidystay.sources.scratch import cached
 from tidystay.sources.warehouse import Warehouse
 from tidystay.streaming.runner import Step, append_to_files, run_steps
 
@@ -80,9 +80,10 @@ def accepted_updates(last_accepted: DataFrame, updates: DataFrame) -> DataFrame:
     sighting = F.struct("scraped_at", "price")
     slices = period_start("received_at", SLICE)
     previous = F.greatest("earlier", "known")
+    known = last_accepted.join(updates.select(*NIGHT).distinct(), NIGHT, "left_semi")
     return (
         with_running(updates, NIGHT, ["received_at", "arrival_id"], slices, earlier=Running("max", sighting))
-        .join(last_accepted.select(*NIGHT, sighting.alias("known")), NIGHT, "left")
+        .join(known.select(*NIGHT, sighting.alias("known")), NIGHT, "left")
         .where(previous.isNull() | (F.col("scraped_at") > previous["scraped_at"]))
         .select(*updates.columns, previous["price"].alias("old_price"))
     )
@@ -115,11 +116,12 @@ def stream_price_jumps(
     alerts = warehouse.table("calendar_price_jumps", JUMP_SCHEMA)
 
     def watch(rows: DataFrame, step: Step) -> None:
-        updates = materialize(first_per_key(rows, [*NIGHT, "scraped_at"], ["received_at", "arrival_id"]))
-        known = prices.read_version(step.before(prices)).join(updates, NIGHT, "left_semi")
-        accepted = materialize(accepted_updates(known, updates))
-        step.add(alerts, price_jumps(accepted))
-        step.add(prices, accepted.select(*remembered.names))
+        with (
+            cached(first_per_key(rows, [*NIGHT, "scraped_at"], ["received_at", "arrival_id"])) as updates,
+            cached(accepted_updates(prices.read_version(step.before(prices)), updates)) as accepted,
+        ):
+            step.add(alerts, price_jumps(accepted))
+            step.add(prices, accepted.select(*remembered.names))
 
     run_steps(warehouse, "calendar_price_jumps", priced, watch)
     return alerts.read()

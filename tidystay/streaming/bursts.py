@@ -17,7 +17,7 @@ from tidystay.operators.stages import identified
 from tidystay.profiles import CALENDAR
 from tidystay.registry import job
 from tidystay.sources.inputs import stream_feed
-from tidystay.sources.scratch import materialize
+from tidystay.sources.scratch import cached
 from tidystay.sources.warehouse import Warehouse
 from tidystay.streaming.runner import Step, run_steps
 
@@ -91,10 +91,10 @@ def stream_update_bursts(
             if earliest < before.notes["settled"]:
                 pool, store = pool.unionByName(closed.read_version(step.before(closed))), step.replace
 
-        merged = materialize(merge_bursts(pool))
         is_over = epoch_micros("burst_end") + micros(MAX_PAUSE) < settled
-        store(closed, merged.where(is_over))
-        step.replace(still_open, merged.where(~is_over), settled=settled)
+        with cached(merge_bursts(pool)) as merged:
+            store(closed, merged.where(is_over))
+            step.replace(still_open, merged.where(~is_over), settled=settled)
 
     run_steps(warehouse, "calendar_bursts", activity, advance)
     return (

@@ -11,7 +11,7 @@ from tidystay.operators.uploads import QUARANTINE_SCHEMA, rejects, sound_rows, u
 from tidystay.profiles import CALENDAR, LISTINGS, REVIEWS
 from tidystay.registry import job
 from tidystay.sources.inputs import stream_feed, stream_uploads
-from tidystay.sources.scratch import materialize
+from tidystay.sources.scratch import cached
 from tidystay.sources.warehouse import Warehouse
 from tidystay.streaming.runner import Step, append_to_files, run_steps
 
@@ -50,9 +50,9 @@ def stream_review_files(
     )
 
     def load(uploads: DataFrame, step: Step) -> None:
-        records = materialize(upload_records(uploads))
-        step.add(quarantine, rejects(records))
-        step.add(reviews, cleaning_stages(REVIEWS).transform(sound_rows(records, REVIEWS)))
+        with cached(upload_records(uploads)) as records:
+            step.add(quarantine, rejects(records))
+            step.add(reviews, cleaning_stages(REVIEWS).transform(sound_rows(records, REVIEWS)))
 
     run_steps(warehouse, "reviews_streamed", new_files, load)
     return reviews.read()

@@ -18,7 +18,7 @@ from tidystay.operators.skew import join_summary
 from tidystay.profiles import CALENDAR, LISTINGS
 from tidystay.registry import job
 from tidystay.sources.inputs import read_stored, stream_feed
-from tidystay.sources.scratch import materialize
+from tidystay.sources.scratch import cached
 from tidystay.sources.warehouse import Warehouse
 from tidystay.streaming.runner import Step, run_steps
 
@@ -74,13 +74,12 @@ class ListingMatcher:
         pool = self.pool.read_version(before).unionByName(fresh)
         is_update = F.col("feed") == CALENDAR.feed
         sightings = pool.where(~is_update)
-        pool = materialize(unmatched(pool.where(is_update), sightings).unionByName(sightings))
-
         expired = F.when(is_update, self._is_behind(clocks.get(LISTINGS.feed))).otherwise(
             self._is_behind(clocks.get(CALENDAR.feed))
         )
-        step.add(self.quarantine, pool.where(is_update & expired).drop("feed"))
-        step.replace(self.pool, pool.where(~expired), clocks=clocks)
+        with cached(unmatched(pool.where(is_update), sightings).unionByName(sightings)) as left:
+            step.add(self.quarantine, left.where(is_update & expired).drop("feed"))
+            step.replace(self.pool, left.where(~expired), clocks=clocks)
 
     def close(self) -> None:
         """Quarantine the updates that are still waiting, as a step between two micro-batches."""

@@ -93,7 +93,8 @@ def _feed(random: Random, profile: TableProfile, count: int) -> list[dict]:
         if profile is CALENDAR and batch_no % 2 == 0:
             row = row | {name: row[name] if row[name] in DATES[3:5] + ids[2:] else sound[name] for name in sound}
             row["price"] = random.choice(PRICES[3:16])
-        rows.append({**row, "arrival_id": arrival_id, "batch_no": batch_no, "scraped_at": scraped, "received_at": received})
+        arrival = {"arrival_id": arrival_id, "batch_no": batch_no, "scraped_at": scraped, "received_at": received}
+        rows.append(row | arrival)
     early, last = datetime(2025, 3, 12, 0, 0, 0, 500_000), datetime(2025, 3, 12, 0, 0, 2)
     return [*rows, {"arrival_id": -1, "batch_no": 9, "scraped_at": last, "received_at": early}]
 
@@ -114,8 +115,9 @@ def _uploads(random: Random, count: int) -> list[dict]:
         folder = random.choice([profile.name] * 12 + ["payouts"])
         uploads.append((folder, random.choice([text] * 12 + ["", "\ufeff\r\n"])))
     uploads += random.choices(uploads, k=count // 4)
+    days = [datetime(2025, 3, 5), datetime(2025, 3, 6)]
     return [
-        {"upload_id": -number, "folder": folder, "uploaded_at": datetime(2025, 3, random.choice([5, 6])), "csv_text": text}
+        {"upload_id": -number, "folder": folder, "uploaded_at": random.choice(days), "csv_text": text}
         for number, (folder, text) in enumerate(uploads)
     ]
 

@@ -18,12 +18,15 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The same plans run on several inputs, and are compiled only once.
+            "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # This zone moves its clocks on 2025-03-09, in the middle of the feeds. No result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -113,6 +114,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text. After the result has been fetched, it shows what adaptive execution chose."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def dicts(result: DataFrame) -> list[dict]:
     """A result's rows, by column name."""
     return result.toArrow().to_pylist()

@@ -2,10 +2,11 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, plan_of, run_sql
 from tidystay.registry import all_jobs
 
 
@@ -22,4 +23,6 @@ STATED_JOBS = {name: function for name, function in all_jobs().items() if _state
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_returns_what_its_sql_does(spark, any_data, name):
     job = STATED_JOBS[name]
-    assert_same(job(spark, any_data), run_sql(_statement(job), any_data))
+    result = job(spark, any_data)
+    assert_same(result, run_sql(_statement(job), any_data))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +33,8 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 def is_blank(value: ColumnOrName) -> Column:
     """Whether a value is null or the empty string. A space is not blank."""
-    return as_text(value) == ""
+    column = as_column(value)
+    return column.isNull() | (column.cast("string") == "")
 
 
 def has_special(value: ColumnOrName) -> Column:
@@ -89,3 +90,8 @@ def shape(text: ColumnOrName) -> Column:
 def digest(text: ColumnOrName) -> Column:
     """32 bytes that stand in for a text of any length where only equality matters."""
     return F.unhex(F.sha2(text, 256))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row. Spark's own skips nulls, so it cannot tell in which column one stands."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

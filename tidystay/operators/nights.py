@@ -14,18 +14,23 @@ from tidystay.functions.parsing import valid_date
 BLOCK_DAYS = 60
 
 
+def bit_at(offset: Column) -> Column:
+    """The mask that holds just the night at ``offset``."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
+
+
+def without(mask: Column, other: Column) -> Column:
+    """The nights of ``mask`` that are not in ``other``."""
+    return mask.bitwiseAND(F.bitwise_not(other))
+
+
 def with_night_bit(calendar: DataFrame) -> DataFrame:
     """Rows with a listing id, and their night as ``block`` and ``bit``; both are null without a valid date."""
     day = F.col("day")
     return (
         calendar.where(F.col("listing_id") != "")
         .withColumn("day", F.unix_date(valid_date("date")))
-        .withColumns(
-            {
-                "block": F.floor(day / BLOCK_DAYS),
-                "bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(BLOCK_DAYS))),
-            }
-        )
+        .withColumns({"block": F.floor(day / BLOCK_DAYS), "bit": bit_at(F.pmod(day, F.lit(BLOCK_DAYS)))})
     )
 
 
@@ -35,20 +40,37 @@ def night_masks(calendar: DataFrame, **conditions: Column) -> DataFrame:
     return with_night_bit(calendar).groupBy("listing_id", "block").agg(*masks)
 
 
+def night_at(offset: Column) -> Column:
+    """The date that a bit of the row's ``block`` stands for."""
+    return F.date_from_unix_date((F.col("block") * BLOCK_DAYS + offset).cast("int"))
+
+
+def last_night(mask: Column) -> Column:
+    """The latest night in a mask of the row's ``block``, or null if the mask is empty."""
+    return F.when(mask != 0, night_at(F.length(F.bin(mask)) - 1))
+
+
+def each_night(masks: DataFrame, mask: Column) -> DataFrame:
+    """One row for each night in ``mask``, with its ``offset`` in the block."""
+    return (
+        masks.where(mask != 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+        .where(F.getbit(mask, F.col("offset")) == 1)
+    )
+
+
 def stretches(masks: DataFrame) -> DataFrame:
     """One row per run of consecutive nights in ``mask``, with its ``first_night`` and ``last_night``.
 
     A run that crosses the end of a block comes in pieces.
     """
     mask, offset = F.col("mask"), F.col("offset")
-    starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    starts = without(mask, F.shiftleft(mask, 1))
     rest = F.call_function("shiftright", mask, offset)
-    trailing_ones = F.bit_count(rest.bitwiseAND(F.bitwise_not(rest + 1)))
-    first_night = F.date_from_unix_date((F.col("block") * BLOCK_DAYS + offset).cast("int"))
+    # Adding one clears exactly the lowest run of set bits.
+    length = F.bit_count(without(rest, rest + 1))
     return (
-        masks.where(mask != 0)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
-        .where(F.getbit(starts, offset) == 1)
-        .withColumns({"first_night": first_night, "last_night": F.date_add(first_night, trailing_ones - 1)})
+        each_night(masks, starts)
+        .withColumns({"first_night": night_at(offset), "last_night": night_at(offset + length - 1)})
         .drop("block", "mask", "offset")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidystay.functions.parsing import whole_quotient
 from tidystay.operators.reshape import as_rows, union_all
-from tidystay.operators.skew import Running, with_running
+from tidystay.operators.skew import Running, join_summary, with_running
 from tidystay.sources.scratch import materialize
 
 # Half of a cell's neighbours, so that each border is looked at from one side only.
@@ -33,7 +33,7 @@ def proximity_links(points: DataFrame, keys: Sequence[str], reach: int) -> DataF
             F.min("id").alias("leader"), *(F.array(F.min(axis), F.max(axis)).alias(f"{axis}_range") for axis in "xy")
         )
     )
-    within = placed.join(boxes, cell).select("id", F.col("leader").alias("other"))
+    within = join_summary(placed, boxes, cell).select("id", F.col("leader").alias("other"))
     borders = materialize(_possible_borders(boxes, keys))
     is_diagonal = (F.col("step_x") != 0) & (F.col("step_y") != 0)
     across = borders.where(~is_diagonal).select(F.col("leader").alias("id"), "other")

@@ -23,9 +23,16 @@ def by_table(parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in parts.items())
 
 
+def stacked(sides: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of all sides, with a column for each side that is 1 in its own rows and 0 in the others."""
+    return union_all(
+        rows.select("*", *named({name: int(name == side) for name in sides})) for side, rows in sides.items()
+    )
+
+
 def side_by_side(**totals: DataFrame) -> DataFrame:
     """Several one-row results as a single row, with one struct column for each."""
-    tagged = union_all((row.select(F.struct("*").alias(name)) for name, row in totals.items()), True)
+    tagged = union_all((row.select(F.struct("*").alias(name)) for name, row in totals.items()), fill_missing=True)
     return tagged.agg(*(F.first(name, ignorenulls=True).alias(name) for name in totals))
 
 

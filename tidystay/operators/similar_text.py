@@ -21,6 +21,20 @@ from tidystay.operators.reshape import as_rows
 from tidystay.operators.skew import join_summary, spread
 
 
+def telltale_pieces(text: str) -> Column:
+    """At most ten pieces of a text, of which any text within two edits also has one. They make a cheap filter.
+
+    Two edits leave the first, the middle or the last third of the shorter text whole. If only the middle one is
+    left, one edit came before it, so it has moved by at most one place.
+    """
+    pieces = []
+    for shorter_by in (0, 2):
+        third = F.floor(F.greatest(F.length(text) - shorter_by, F.lit(0)) / 3).cast("int")
+        middles = (F.substring(text, third + 1 + shift, third) for shift in (-1, 0, 1))
+        pieces += [F.left(text, third), *middles, F.right(text, third)]
+    return F.array_distinct(F.array(*pieces))
+
+
 def edit_patterns(texts: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
     """Add ``pattern`` to distinct rows of ``block`` and ASCII ``text``, giving several rows for each.
 

@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidystay.functions.text import ColumnOrName, as_column
+from tidystay.functions.text import ColumnOrName, as_column, as_text
 from tidystay.sources.scratch import materialize
 
 # The most that ``join_list`` sends to every executor, and what a row takes there besides its text.
@@ -28,17 +28,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return joined.withColumns({key: F.greatest(key, key) for key in on})
 
 
-def join_list(rows: DataFrame, values: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
-    """Keep or drop the rows that match a one-column list of distinct texts.
+def join_list(rows: DataFrame, keys: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """Keep or drop the rows that match a list of distinct ``keys``, on all of the list's columns.
 
     The list is measured first. One that fits is broadcast, which spares a large table its shuffle.
     """
-    (column,) = values.columns
-    listed = materialize(values)
-    size = listed.agg(F.sum(F.octet_length(column) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    listed = materialize(keys)
+    row_bytes = ROW_OVERHEAD_BYTES + sum(F.octet_length(as_text(name)) for name in keys.columns)
+    size = listed.agg(F.sum(row_bytes)).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(listed), column, how).select(*rows.columns)
-    return join_summary(rows, listed, [column], how).select(*rows.columns)
+        return rows.join(F.broadcast(listed), keys.columns, how).select(*rows.columns)
+    return join_summary(rows, listed, keys.columns, how).select(*rows.columns)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidystay.functions.parsing import month_of
-from tidystay.operators.nights import night_masks, stretches
+from tidystay.operators.nights import night_masks, stretches, without
 from tidystay.operators.reshape import as_rows, with_computed
 from tidystay.operators.stages import identified
 from tidystay.operators.upsert import last_written
@@ -35,7 +35,7 @@ def availability_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     masks = night_masks(read_raw(spark, data_dir, CALENDAR), free=says == "t", blocked=says == "f")
     states = [
         {"available": True, "mask": F.col("free")},
-        {"available": False, "mask": F.col("blocked").bitwiseAND(F.bitwise_not("free"))},
+        {"available": False, "mask": without(F.col("blocked"), F.col("free"))},
     ]
     pieces = stretches(masks.select("listing_id", "block", as_rows(states)))
 

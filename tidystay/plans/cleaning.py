@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.functions.parsing import cents
 from tidystay.functions.text import clean_text
-from tidystay.operators.reshape import value_counts
+from tidystay.operators.reshape import as_rows, named, value_counts
 from tidystay.operators.stages import DropBadRows, cleaning_stages
 from tidystay.profiles import CALENDAR, LISTINGS
 from tidystay.registry import job
@@ -59,7 +59,10 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         value_counts(read_raw(spark, data_dir, LISTINGS).na.fill(""), LISTINGS.text_columns, keep_empty=True)
         .withColumn("cleaned", clean_text(raw))
         .groupBy("column_name", "cleaned")
-        .agg(*(F.sum(F.when(test, rows)).alias(name) for name, test in effects.items()), F.count(raw).alias("spellings"))
+        .agg(
+            *(F.sum(F.when(test, rows)).alias(name) for name, test in effects.items()),
+            F.count(raw).alias("spellings"),
+        )
         .groupBy("column_name")
         .agg(
             *(F.sum(name).alias(name) for name in effects),
@@ -74,21 +77,31 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def price_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that integer prices lose per listing: amounts with a thousands separator, and cents."""
-    value = F.col("cents")
-    nulled = F.col("text").contains(",") & value.isNotNull()
-    lost = F.when(nulled, value).otherwise(value % 100)
+    losses, by_column = {}, []
+    for name in CALENDAR.price_columns:
+        has_comma = F.col(name).contains(",")
+        losses[f"{name}_nulled"] = has_comma
+        losses[f"{name}_lost"] = F.when(has_comma, cents(name)).otherwise(cents(name) % 100)
+        by_column.append({"column_name": name, "nulled": F.col(f"{name}_nulled"), "lost": F.col(f"{name}_lost")})
+    nulled, lost_cents = F.col("nulled"), F.col("lost")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    # Most nights of a listing lose the same, usually nothing. Counting them first leaves few decimals to add.
     return (
         DropBadRows(CALENDAR.id_column)
         .transform(read_raw(spark, data_dir, CALENDAR))
-        .unpivot("listing_id", list(CALENDAR.price_columns), "column_name", "text")
-        .withColumn("cents", cents("text"))
+        .groupBy("listing_id", *named(losses))
+        .count()
+        .select("listing_id", "count", as_rows(by_column))
+        .where(lost_cents.isNotNull())
         .groupBy("listing_id", "column_name")
         .agg(
-            F.count(value).alias("amount_rows"),
-            F.count_if(nulled).alias("nulled_rows"),
-            F.count_if(~nulled & (lost != 0)).alias("truncated_rows"),
-            (F.sum(F.nullifzero(lost).cast("decimal(12,0)")) / 100).cast("decimal(24,2)").alias("lost_amount"),
+            F.sum("count").alias("amount_rows"),
+            rows_where(nulled).alias("nulled_rows"),
+            rows_where(~nulled & (lost_cents != 0)).alias("truncated_rows"),
+            (F.sum(lost_cents.cast("decimal(11,0)") * F.col("count")) / 100).cast("decimal(24,2)").alias("lost_amount"),
         )
         .where(F.col("nulled_rows") + F.col("truncated_rows") > 0)
-        .na.fill(0, ["lost_amount"])
     )

@@ -13,13 +13,21 @@ from tidystay.registry import job
 from tidystay.sources.inputs import read_raw
 
 
+def rows_sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once.
+
+    Most keys come once. A narrow count sets them aside before any step that shuffles whole rows.
+    """
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    return join_list(rows, repeated.select(key), "left_semi")
+
+
 @job
 def duplicate_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing ids that repeat in the delivery, and the columns in which their rows disagree."""
     differing = (F.when(F.min(name) != F.max(name), name) for name in LISTINGS.columns if name != "id")
     return (
-        read_raw(spark, data_dir, LISTINGS)
-        .na.fill("")
+        rows_sharing(read_raw(spark, data_dir, LISTINGS).na.fill(""), "id")
         .groupBy(*LISTINGS.columns)
         .count()
         .groupBy("id")
@@ -28,7 +36,6 @@ def duplicate_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("distinct_rows"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -39,12 +46,9 @@ def duplicate_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Different nights collide when a digit of the id has slipped into the date.
     """
     raw = identified(read_raw(spark, data_dir, CALENDAR), "listing_id")
-    rows = raw.withColumn("key", record_key(CALENDAR.identity))
-    # Most keys come once. A narrow count sets them aside before the distinct counts, which shuffle whole rows.
-    repeated = rows.groupBy("key").count().where(F.col("count") > 1).select("key")
     kind = F.when(F.col("distinct_pairs") > 1, "collision").when(F.col("distinct_rows") > 1, "conflict")
     return (
-        join_list(rows, repeated, "left_semi")
+        rows_sharing(raw.withColumn("key", record_key(CALENDAR.identity)), "key")
         .groupBy("key")
         .agg(
             F.count("*").alias("row_count"),

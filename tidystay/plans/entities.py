@@ -11,8 +11,8 @@ from tidystay.functions.parsing import parsed, whole_quotient
 from tidystay.functions.text import clean_text, digest, matches
 from tidystay.operators.components import component_roots, with_group_id
 from tidystay.operators.proximity import proximity_links
-from tidystay.operators.reshape import as_rows, union_all, with_computed
-from tidystay.operators.similar_text import edit_patterns
+from tidystay.operators.reshape import union_all, with_computed
+from tidystay.operators.similar_text import edit_patterns, telltale_pieces
 from tidystay.operators.skew import join_summary
 from tidystay.profiles import LISTINGS
 from tidystay.registry import job
@@ -30,20 +30,24 @@ def _units(coordinate: str) -> Column:
 
 
 def _with_company(adverts: DataFrame) -> DataFrame:
-    """The adverts that have another of the same host nearby. Most have none and need no title comparison."""
-    cells = {f"near_{axis}": whole_quotient(F.col(axis), F.lit(SAME_PLACE)) for axis in "xy"}
-    placed = adverts.withColumns(cells)
-    around = (
-        {"near_x": F.col("near_x") + step_x, "near_y": F.col("near_y") + step_y, "own": step_x == step_y == 0}
-        for step_x, step_y in product((-1, 0, 1), repeat=2)
+    """Drop the ids that share no host, surroundings and piece of a title with another advert. That is most.
+
+    Of four grids with cells twice as wide as ``SAME_PLACE``, each shifted by half a cell, one has any two close
+    positions in the same cell. A hash collision only lets an advert through to the exact comparison.
+    """
+    column, row = (whole_quotient(F.col(axis), F.lit(SAME_PLACE)) for axis in "xy")
+    cells = (
+        F.xxhash64("host_id", F.lit(grid), F.shiftright(column + right, 1), F.shiftright(row + up, 1))
+        for grid, (right, up) in enumerate(product((0, 1), repeat=2))
     )
-    crowded = (
-        placed.select("host_id", as_rows(around))
-        .groupBy("host_id", *cells)
-        .agg((F.bool_or("own") & (F.count("*") > 1)).alias("crowded"))
-        .where("crowded")
+    marks = (
+        adverts.withColumn("piece", F.explode(telltale_pieces("title")))
+        .withColumn("cell", F.explode(F.array(*cells)))
+        .select("id", F.xxhash64("cell", "piece").alias("mark"))
     )
-    return join_summary(placed, crowded, ["host_id", *cells], "left_semi").drop(*cells)
+    shared = marks.groupBy("mark").count().where(F.col("count") > 1)
+    accompanied = join_summary(marks, shared, ["mark"], "left_semi").select("id").distinct()
+    return join_summary(adverts, accompanied, ["id"], "left_semi")
 
 
 def relisting_links(listings: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ def relisting_links(listings: DataFrame) -> DataFrame:
         x=_units("longitude"),
         y=_units("latitude"),
     )
-    adverts = materialize(_with_company(parsed_rows.select("id", "host_id", "title", "x", "y").dropna()))
+    comparable = parsed_rows.select("id", "host_id", "title", "x", "y").dropna()
+    adverts = materialize(_with_company(comparable).distinct())
 
     titles = adverts.select("host_id", "title").distinct()
     # A pattern has two wildcards over the 37 characters of cleaned text, which bounds this window.
@@ -70,7 +75,7 @@ def relisting_links(listings: DataFrame) -> DataFrame:
         .drop("shared")
     )
     classes = alike.unionByName(titles.withColumn("pattern", digest("title")))
-    members = materialize(adverts.join(classes, ["host_id", "title"]).drop("title"))
+    members = materialize(join_summary(adverts, classes, ["host_id", "title"]).drop("title"))
     return proximity_links(members, ["host_id", "pattern"], SAME_PLACE)
 
 

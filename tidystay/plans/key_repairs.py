@@ -41,9 +41,8 @@ def lenient_date(text: Column) -> Column:
 def _mended_keys(broken: DataFrame) -> DataFrame:
     slipped = F.regexp_extract("date", r"\A([0-9])[0-9]{4}-", 1)
     digits = F.nullif(F.regexp_extract("listing_id", rf"\A *({SOUND_ID})(?:\.0)? *\z", 1), F.lit(""))
-    return broken.withColumns(
-        {"repaired_id": F.concat(digits, slipped), "repaired_date": lenient_date(F.substr("date", F.length(slipped) + 1))}
-    )
+    own_date = F.substr("date", F.length(slipped) + 1)
+    return broken.withColumns({"repaired_id": F.concat(digits, slipped), "repaired_date": lenient_date(own_date)})
 
 
 @job

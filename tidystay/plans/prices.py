@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidystay.functions.parsing import amount, natural_number, valid_date
 from tidystay.operators.clipping import clip_outliers
+from tidystay.operators.nights import bit_at, each_night, last_night, night_at, night_masks, without
 from tidystay.operators.reshape import named, union_all, with_computed
 from tidystay.operators.skew import Running, join_list, join_summary, with_running
 from tidystay.operators.stages import DropBadRows, FormatColumns, identified
@@ -87,25 +88,35 @@ def calendar_price_outliers(spark: SparkSession, data_dir: str, factor: int = 5)
     )
 
 
+def unpriced_nights(calendar: DataFrame) -> DataFrame:
+    """The nights without a usable price, each with ``source_date``: its listing's last earlier night with one."""
+    priced, offset = F.col("priced"), F.col("offset")
+    earlier_blocks = Window.partitionBy("listing_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    masks = night_masks(calendar, known=F.lit(True), priced=amount("price").isNotNull()).withColumn(
+        "before_block", F.max(last_night(priced)).over(earlier_blocks)
+    )
+    within_block = last_night(priced.bitwiseAND(bit_at(offset) - 1))
+    return each_night(masks, without(F.col("known"), priced)).select(
+        "listing_id", night_at(offset).alias("date"), F.coalesce(within_block, "before_block").alias("source_date")
+    )
+
+
 @job
 def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each night without a usable price, the price of its listing's last earlier night that has one."""
-    raw = read_raw(spark, data_dir, CALENDAR).where(F.col("listing_id") != "")
-    nights = (
-        with_computed(raw, night=valid_date("date"))
-        .where(F.col("night").isNotNull())
-        .groupBy("listing_id", F.col("night").alias("date"))
-        .agg(F.max(amount("price")).alias("price"))
-    )
-    # A listing has at most one row per day here, however many it delivered.
-    so_far = Window.partitionBy("listing_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    priced_date = F.when(F.col("price").isNotNull(), F.col("date"))
-    return (
-        nights.withColumn("filled_price", F.last("price", ignorenulls=True).over(so_far))
-        .withColumn("source_date", F.max(priced_date).over(so_far))
-        .where(F.col("price").isNull())
-        .drop("price")
+    """For each night without a usable price, the price of its listing's last earlier night that has one.
+
+    The nights are found in bit masks, and only the prices that they need are then fetched.
+    """
+    raw = read_raw(spark, data_dir, CALENDAR)
+    unpriced = materialize(unpriced_nights(raw))
+    sources = unpriced.select("listing_id", F.col("source_date").cast("string").alias("date")).distinct()
+    prices = (
+        join_list(raw, sources, "left_semi")
+        .groupBy("listing_id", valid_date("date").alias("source_date"))
+        .agg(F.max(amount("price")).alias("filled_price"))
     )
+    filled = unpriced.join(prices, ["listing_id", "source_date"], "left")
+    return filled.select("listing_id", "date", "filled_price", "source_date")
 
 
 @job

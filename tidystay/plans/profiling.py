@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import permutations
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.functions.text import shape
-from tidystay.operators.reshape import by_table, value_counts
+from tidystay.operators.reshape import as_rows, by_table, value_counts
 from tidystay.operators.stages import DropBadRows
 from tidystay.profiles import ALL_TABLES, CALENDAR, LISTINGS
 from tidystay.registry import job
@@ -57,18 +57,21 @@ def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each ordered pair of text columns, how nearly the first determines the second."""
-    pair = ["determinant", "dependent"]
+    """For each ordered pair of text columns, how nearly the first determines the second.
+
+    The values of two columns are counted together once, and the counts are then read in both directions.
+    """
+    pairs = list(combinations(columns, 2))
+    values = ({"pair": number, "left": F.col(one), "right": F.col(other)} for number, (one, other) in enumerate(pairs))
+    directions = [{"forward": True, "cause": F.col("left")}, {"forward": False, "cause": F.col("right")}]
     measured = (
-        rows.select(F.map_from_arrays(F.lit(list(columns)), F.array(*columns)).alias("cells"))
-        .select("cells", F.explode("cells").alias("determinant", "cause"))
-        .select("determinant", "cause", F.explode("cells").alias("dependent", "effect"))
-        .where(F.col("determinant") != F.col("dependent"))
-        .groupBy(*pair, "cause", "effect")
+        rows.select(as_rows(values))
+        .groupBy("pair", "left", "right")
         .count()
-        .groupBy(*pair, "cause")
+        .select("pair", "count", as_rows(directions))
+        .groupBy("pair", "forward", "cause")
         .agg(F.sum("count").alias("rows"), (F.sum("count") - F.max("count")).alias("dissent"))
-        .groupBy(*pair)
+        .groupBy("pair", "forward")
         .agg(
             F.count("*").alias("determinant_values"),
             F.count_if(F.col("dissent") > 0).alias("violating_values"),
@@ -76,8 +79,14 @@ def dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             (1 - F.sum("dissent") / F.sum("rows")).alias("strength"),
         )
     )
-    pairs = literal_rows(rows.sparkSession, permutations(columns, 2), "determinant string, dependent string")
-    return pairs.join(measured, pair, "left").na.fill(0, ["determinant_values", "violating_values", "violating_rows"])
+    names = [(number, True, one, other) for number, (one, other) in enumerate(pairs)]
+    names += [(number, False, other, one) for number, (one, other) in enumerate(pairs)]
+    return (
+        literal_rows(rows.sparkSession, names, "pair int, forward boolean, determinant string, dependent string")
+        .join(measured, ["pair", "forward"], "left")
+        .na.fill(0, ["determinant_values", "violating_values", "violating_rows"])
+        .drop("pair", "forward")
+    )
 
 
 @job

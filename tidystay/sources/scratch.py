@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidystay.sources import files
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared checkpoint folder that nothing else uses."""
@@ -26,10 +28,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Written as Parquet, they can be read column by column, and Spark plans later joins on their true size.
+    The folder made here, and nothing else, is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    file_system, own_folder = files.resolve(spark, folder)
+    file_system.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,10 +8,12 @@ version intact and every earlier one stays readable. A table has one writer at a
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from tidystay.operators.upsert import greatest_per_key
 from tidystay.sources import files
 from tidystay.sources.literals import literal_rows
 
+log = logging.getLogger(__name__)
+
 # A keyed table is compacted before it grows beyond this many folders.
 MAX_FOLDERS = 16
 
@@ -65,6 +69,10 @@ class VersionedTable:
         """The version that readers see, if there is one."""
         return next(self.history(), None)
 
+    def previous(self) -> Version | None:
+        """The version before the current one, if there is one."""
+        return next(islice(self.history(), 1, None), None)
+
     def notes(self) -> dict[str, Any]:
         """What was noted with the current version."""
         version = self.current()
@@ -135,6 +143,7 @@ class VersionedTable:
     def _record(self, **content: Any) -> Version:
         version = Version(**content | {"number": self._last_number() + 1})
         files.create_text(self.spark, self._note_path(version.number), json.dumps(asdict(version)))
+        log.info("committed version %d of %s", version.number, self.path)
         return version
 
     def _note_path(self, number: int) -> str:

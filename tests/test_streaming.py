@@ -13,7 +13,7 @@ from tidystay.streaming import alerts, bursts, ingest, unknown_listings
 STREAMS = {
     ingest.stream_calendar_upsert: (["calendar_feed"], "calendar_streamed"),
     ingest.stream_review_files: (["csv_uploads"], "reviews_streamed"),
-    ingest.stream_drop_resent: (["listing_feed"], None),
+    ingest.stream_drop_resent: (["listing_feed"], "listing_updates"),
     alerts.stream_quality_windows: (["calendar_feed"], "calendar_hourly_quality"),
     alerts.stream_price_jumps: (["calendar_feed"], "calendar_last_prices"),
     bursts.stream_update_bursts: (["calendar_feed"], "calendar_bursts_open"),
@@ -58,7 +58,7 @@ def test_three_runs_with_a_stop_in_the_second_equal_one_run(spark, awkward_data,
     for part in range(3):
         for feed in feeds:
             add_file(data, feed, parts[feed][part])
-        if part == 1 and last_table:
+        if part == 1:
             with stopped_at_commit(last_table):
                 job(spark, data, out)
         else:

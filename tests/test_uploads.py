@@ -2,9 +2,9 @@
 
 import csv
 import io
-import re
 
-from tests.support import in_order, input_rows, tuples
+from tests.plain import whole_price
+from tests.support import add_file, in_order, input_rows, stopped_at_commit, tuples
 from tidystay.plans import uploads
 from tidystay.profiles import ALL_TABLES, CALENDAR, LISTINGS, REVIEWS
 from tidystay.sources.warehouse import Warehouse
@@ -47,14 +47,6 @@ def expected_rejects(uploaded, profile):
                     yield upload["upload_id"], number, "too_many_fields" if surplus > 0 else "too_few_fields"
 
 
-def whole_price(price):
-    text = price.replace("$", "").strip("".join(map(chr, range(33))))
-    if not re.fullmatch("[+-]?([0-9]+|[0-9]*[.][0-9]*)", text):
-        return None
-    number = int(text.split(".")[0].rstrip("+-") or 0)
-    return number if -(2**31) <= number < 2**31 else None
-
-
 def test_audit(spark, any_data):
     expected = [
         (
@@ -89,6 +81,24 @@ def test_the_latest_upload_of_a_night_wins_and_a_rerun_changes_nothing(spark, an
         assert tuples(uploads.load_calendar_csv(spark, any_data, out)) == in_order(winners.values())
 
 
+def test_calendar_files_are_loaded_once_across_runs_and_stops(spark, awkward_data, tmp_path, out):
+    uploaded, warehouse = input_rows(awkward_data, "csv_uploads"), Warehouse(spark, out)
+    add_file(tmp_path, "csv_uploads", uploaded[::2])
+    uploads.load_calendar_csv(spark, str(tmp_path), out)
+    add_file(tmp_path, "csv_uploads", uploaded[1::2])
+    with stopped_at_commit("calendar_uploaded_files"):
+        uploads.load_calendar_csv(spark, str(tmp_path), out)
+
+    resumed = uploads.load_calendar_csv(spark, str(tmp_path), out)
+    assert tuples(resumed) == tuples(uploads.load_calendar_csv(spark, awkward_data))
+    quarantine = warehouse.table("calendar_upload_quarantine").read().drop("text")
+    assert tuples(quarantine) == in_order(expected_rejects(parsed_uploads(awkward_data), CALENDAR))
+
+    finished = warehouse.table("calendar_uploaded").current()
+    uploads.load_calendar_csv(spark, str(tmp_path), out)
+    assert warehouse.table("calendar_uploaded").current() == finished
+
+
 def test_each_review_file_is_streamed_once(spark, any_data):
     expected = [
         record

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystay.concurrency import together
 from tidystay.functions.csv_text import split_fields
 from tidystay.functions.text import digest
-from tidystay.operators.skew import join_summary
+from tidystay.operators.skew import join_list, join_summary
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.uploads import open_uploads, rejects, sound_rows, upload_records
 from tidystay.profiles import CALENDAR, LISTINGS, TableProfile
@@ -43,25 +44,38 @@ def csv_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _accepted_rows(warehouse: Warehouse, data_dir: str, profile: TableProfile, *leading: str) -> DataFrame:
-    """Parse a table's uploads once, quarantine what does not fit its schema, and return the rest."""
-    uploads = read_uploads(warehouse.spark, data_dir).where(F.col("folder") == profile.name)
-    records = materialize(upload_records(uploads))
-    warehouse.write(f"{profile.name}_upload_quarantine", rejects(records))
-    return sound_rows(records, profile, *leading)
+def _uploads_of(spark: SparkSession, data_dir: str, profile: TableProfile) -> DataFrame:
+    return read_uploads(spark, data_dir).where(F.col("folder") == profile.name)
 
 
 @job
 def read_listings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of the uploaded listings files, as text. Refused files and records are quarantined."""
-    return _accepted_rows(Warehouse(spark, output_dir), data_dir, LISTINGS, "upload_id")
+    records = materialize(upload_records(_uploads_of(spark, data_dir, LISTINGS)))
+    Warehouse(spark, output_dir).write("listings_edit_upload_quarantine", rejects(records))
+    return sound_rows(records, LISTINGS, "upload_id")
 
 
 @job
 def load_calendar_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a treated calendar from the uploaded files; for each night the latest upload wins."""
+    """Upsert the uploaded calendar files that no earlier run has loaded; for each night the latest upload wins.
+
+    Files are recorded as loaded last. A run that stops before that takes them again, which changes nothing,
+    because the table and its quarantine both have a key.
+    """
     warehouse = Warehouse(spark, output_dir)
-    origin = ("uploaded_at", "upload_id")
-    rows = ready_to_merge(_accepted_rows(warehouse, data_dir, CALENDAR, *origin), CALENDAR)
-    table = warehouse.table("calendar_uploaded", rows.schema, [CALENDAR.key], [*origin, *CALENDAR.columns])
-    return table.read_version(table.add(rows)).select(*CALENDAR.treated_columns, "upload_id")
+    origin = ["uploaded_at", "upload_id"]
+    schema = CALENDAR.treated_schema.add("uploaded_at", "timestamp_ntz").add("upload_id", "long")
+    calendar = warehouse.table("calendar_uploaded", schema, [CALENDAR.key], [*origin, *CALENDAR.columns])
+    quarantine = warehouse.table("calendar_upload_quarantine", key=["upload_id", "record_no"], order=["reason"])
+    loaded = warehouse.table("calendar_uploaded_files")
+
+    uploads = _uploads_of(spark, data_dir, CALENDAR)
+    if loaded.current():
+        uploads = join_list(uploads, uploads.select("upload_id").subtract(loaded.read()), "left_semi")
+    if not uploads.isEmpty():
+        records = materialize(upload_records(uploads))
+        nights = ready_to_merge(sound_rows(records, CALENDAR, *origin), CALENDAR).select(*schema.names)
+        together(spark, [lambda: calendar.add(nights), lambda: quarantine.add(rejects(records))])
+        loaded.add(uploads.select("upload_id"))
+    return calendar.read().drop("uploaded_at")

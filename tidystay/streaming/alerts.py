@@ -12,7 +12,7 @@ from tidystay.functions.clock import period_start
 from tidystay.functions.parsing import AMOUNT_TYPE, amount
 from tidystay.functions.text import is_blank
 from tidystay.operators.reshape import with_computed
-from tidystay.operators.skew import Running, with_running
+from tidystay.operators.skew import Running, join_summary, with_running
 from tidystay.operators.upsert import first_per_key
 from tidystay.profiles import CALENDAR
 from tidystay.registry import job
@@ -81,9 +81,9 @@ def accepted_updates(last_accepted: DataFrame, updates: DataFrame) -> DataFrame:
     slices = period_start("received_at", SLICE)
     previous = F.greatest("earlier", "known")
     known = last_accepted.join(updates.select(*NIGHT).distinct(), NIGHT, "left_semi")
+    in_order = with_running(updates, NIGHT, ["received_at", "arrival_id"], slices, earlier=Running("max", sighting))
     return (
-        with_running(updates, NIGHT, ["received_at", "arrival_id"], slices, earlier=Running("max", sighting))
-        .join(known.select(*NIGHT, sighting.alias("known")), NIGHT, "left")
+        join_summary(in_order, known.select(*NIGHT, sighting.alias("known")), NIGHT, "left")
         .where(previous.isNull() | (F.col("scraped_at") > previous["scraped_at"]))
         .select(*updates.columns, previous["price"].alias("old_price"))
     )
@@ -118,7 +118,7 @@ def stream_price_jumps(
     def watch(rows: DataFrame, step: Step) -> None:
         with (
             cached(first_per_key(rows, [*NIGHT, "scraped_at"], ["received_at", "arrival_id"])) as updates,
-            cached(accepted_updates(prices.read_version(step.before(prices)), updates)) as accepted,
+            cached(accepted_updates(step.read(prices), updates)) as accepted,
         ):
             step.add(alerts, price_jumps(accepted))
             step.add(prices, accepted.select(*remembered.names))

@@ -89,7 +89,7 @@ def stream_update_bursts(
         if before:
             settled = max(settled, before.notes["settled"])
             if earliest < before.notes["settled"]:
-                pool, store = pool.unionByName(closed.read_version(step.before(closed))), step.replace
+                pool, store = pool.unionByName(step.read(closed)), step.replace
 
         is_over = epoch_micros("burst_end") + micros(MAX_PAUSE) < settled
         with cached(merge_bursts(pool)) as merged:

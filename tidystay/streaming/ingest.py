@@ -1,4 +1,9 @@
-"""Streams that load: calendar upserts, review files, and listing updates without their repeats."""
+"""Streams that load: calendar upserts, review files, and listing updates without their repeats.
+
+A copy may come at any time, so no watermark can bound what must be remembered, and a streaming
+``dropDuplicates`` would send a flood of copies to one task. Copies are therefore merged within each micro-batch,
+which Spark does before the shuffle, and then looked up in what earlier ones have written.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +18,7 @@ from tidystay.registry import job
 from tidystay.sources.inputs import stream_feed, stream_uploads
 from tidystay.sources.scratch import cached
 from tidystay.sources.warehouse import Warehouse
-from tidystay.streaming.runner import Step, append_to_files, run_steps
+from tidystay.streaming.runner import Step, run_steps
 
 
 @job
@@ -36,25 +41,25 @@ def stream_review_files(
 ) -> DataFrame:
     """Append the records of uploaded review files, each file once however often it is sent.
 
-    A copy may come at any time, so the stream remembers one digest per file and never forgets it.
+    The table ``reviews_streamed_files`` has a digest of every file taken, with the upload that brought it.
     """
     warehouse = Warehouse(spark, output_dir)
     reviews = warehouse.table("reviews_streamed", REVIEWS.raw_schema)
     quarantine = warehouse.table("reviews_streamed_quarantine", QUARANTINE_SCHEMA)
-    new_files = (
-        stream_uploads(spark, data_dir, files_per_batch)
-        .where(F.col("folder") == REVIEWS.name)
-        .withColumn("content", digest("csv_text"))
-        .dropDuplicates(["content"])
-        .drop("content")
-    )
+    taken = warehouse.table("reviews_streamed_files", "content binary, upload_id bigint")
 
     def load(uploads: DataFrame, step: Step) -> None:
-        with cached(upload_records(uploads)) as records:
+        originals = uploads.groupBy(digest("csv_text").alias("content")).agg(F.min("upload_id").alias("upload_id"))
+        with (
+            cached(originals.join(step.read(taken), "content", "left_anti")) as new_files,
+            cached(upload_records(uploads.join(new_files, "upload_id", "left_semi"))) as records,
+        ):
+            step.add(taken, new_files)
             step.add(quarantine, rejects(records))
             step.add(reviews, cleaning_stages(REVIEWS).transform(sound_rows(records, REVIEWS)))
 
-    run_steps(warehouse, "reviews_streamed", new_files, load)
+    review_files = stream_uploads(spark, data_dir, files_per_batch).where(F.col("folder") == REVIEWS.name)
+    run_steps(warehouse, "reviews_streamed", review_files, load)
     return reviews.read()
 
 
@@ -64,14 +69,21 @@ def stream_drop_resent(
 ) -> DataFrame:
     """Pass on each listing update once, dropping resent rows and rows without an id.
 
-    A row may be resent at any time, so there is no watermark; the state holds one digest per row.
+    A resent row keeps its ``scraped_at``, so a micro-batch reads only the days of the table that it spans.
     """
-    content = ["scraped_at", *LISTINGS.columns]
-    as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in content)))
-    first_sightings = (
-        identified(stream_feed(spark, data_dir, LISTINGS, files_per_batch), "id")
-        .select(*content, digest(as_text).alias("content"))
-        .dropDuplicates(["content"])
-        .drop("content")
+    warehouse = Warehouse(spark, output_dir)
+    updates = identified(stream_feed(spark, data_dir, LISTINGS, files_per_batch), "id").select(
+        "scraped_at", *LISTINGS.columns, F.col("scraped_at").cast("date").alias("scraped_on")
     )
-    return append_to_files(Warehouse(spark, output_dir), "listing_updates", first_sightings)
+    passed_on = warehouse.table("listing_updates", updates.schema)
+
+    def pass_on(rows: DataFrame, step: Step) -> None:
+        unseen = rows.distinct()
+        if step.before(passed_on):
+            first_day, last_day = rows.agg(F.min("scraped_on"), F.max("scraped_on")).first()
+            same_days = step.read(passed_on).where(F.col("scraped_on").between(first_day, last_day))
+            unseen = unseen.join(same_days, rows.columns, "left_anti")
+        step.add(passed_on, unseen)
+
+    run_steps(warehouse, "listing_updates", updates, pass_on)
+    return passed_on.read().drop("scraped_on")

@@ -26,6 +26,10 @@ class Step:
         """The table's last version from an earlier step."""
         return next((version for version in table.history() if version.notes["step"] < self.number), None)
 
+    def read(self, table: VersionedTable) -> DataFrame:
+        """The rows that earlier steps left in the table."""
+        return table.read_version(self.before(table))
+
     def add(self, table: VersionedTable, rows: DataFrame, **notes: Any) -> None:
         """Append the rows, or upsert them if the table has a key."""
         if self._is_due(table):

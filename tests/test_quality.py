@@ -63,14 +63,6 @@ def test_stored_folders_are_read_without_their_clutter_and_pass_the_older_verdic
     assert [row.passed for row in legacy.quality_verdicts_legacy(spark, str(tmp_path)).collect()] == [True] * 6
 
 
-def test_verification_runs_without_loading_again_and_notices_lost_rows(spark, delivery, out):
-    assert all(row.passed for row in quality.load_then_verify(spark, delivery, out).collect())
-    calendar = Warehouse(spark, out).table("calendar_transfo")
-    calendar.replace(calendar.read().where("listing_id = '1'"))
-    verified = quality.verify_first_load(spark, delivery, out).select("table_name", "passed")
-    assert tuples(verified) == [("calendar", False), ("listings_edit", True)]
-
-
 def test_a_table_without_checks_is_refused(spark, delivery):
     with pytest.raises(ValueError, match="unknown table reviews"):
         quality.quality_verdicts(spark, delivery, tables=["reviews"])

@@ -5,28 +5,31 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystay.concurrency import together
 from tidystay.functions.text import is_blank
 from tidystay.operators.reshape import named
 from tidystay.operators.stages import cleaning_stages, ready_to_merge
 from tidystay.operators.upsert import DELIVERED, contenders, precedence, upsert
-from tidystay.profiles import CALENDAR, LISTINGS, REVIEWS, RUN_ORDER, TableProfile, profiles_named
+from tidystay.profiles import CALENDAR, KEYED_TABLES, LISTINGS, REVIEWS, RUN_ORDER, TableProfile, profiles_named
 from tidystay.registry import job
 from tidystay.sources.inputs import delivery_stamp, read_raw
 from tidystay.sources.literals import literal_rows
-from tidystay.sources.tables import VersionedTable
+from tidystay.sources.tables import Version, VersionedTable
 from tidystay.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 ACCOUNT_FIGURES = ("rows_read", "repeated_rows", "blank_rows", "collapsed_rows", "inserted", "updated", "rows_after")
+ACCOUNT_SCHEMA = ", ".join(["table_name string", *(f"{name} bigint" for name in ACCOUNT_FIGURES)])
 
 
-def load_table(warehouse: Warehouse, data_dir: str, profile: TableProfile, adopt_stored: bool = True) -> DataFrame:
-    """Load one delivery and return the published table. Loading it again gives the same rows.
+def write_treated(warehouse: Warehouse, data_dir: str, profile: TableProfile, adopt_stored: bool = True) -> None:
+    """Commit the treated table as it is after a delivery. Loading the same delivery again gives the same rows.
 
     A table that the warehouse does not have yet starts from the one stored in ``data_dir``, or, without
     ``adopt_stored``, from nothing.
@@ -38,9 +41,22 @@ def load_table(warehouse: Warehouse, data_dir: str, profile: TableProfile, adopt
         table.replace(upsert(stored, ready_to_merge(raw, profile), profile))
     else:
         table.replace(cleaning_stages(profile).transform(raw))
+
+
+def load_table(warehouse: Warehouse, data_dir: str, profile: TableProfile) -> DataFrame:
+    """Load one delivery and return the published table."""
+    write_treated(warehouse, data_dir, profile)
     return warehouse.publish(profile.treated_name)
 
 
+def load_side_by_side(warehouse: Warehouse, data_dir: str, adopt_stored: bool) -> None:
+    """Load listings and calendar at the same time, and publish them once both are written."""
+    loads = (partial(write_treated, warehouse, data_dir, profile, adopt_stored) for profile in KEYED_TABLES)
+    together(warehouse.spark, loads)
+    for profile in KEYED_TABLES:
+        warehouse.publish(profile.treated_name)
+
+
 @job
 def load_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
@@ -91,21 +107,32 @@ def load_all_tables(
     warehouse = Warehouse(spark, output_dir, database)
     report = []
     for profile in profiles:
-        table = warehouse.table(profile.treated_name)
-        run = {"job_name": job_name, "delivery": delivery_stamp(spark, data_dir, profile)}
-        version = next((version for version in table.history() if version.notes.get("run") == run), None)
-        if version is None:
-            raw = read_raw(spark, data_dir, profile)
-            if profile.identity:
-                folder, figures = _stage_upsert(table, warehouse.treated(profile, data_dir), raw, profile)
-            else:
-                folder, figures = _stage_replacement(table, raw, profile)
-            version = table.commit([folder], profile.treated_schema, run=run, figures=figures)
-        else:
-            log.info("%s: %s is already loaded", job_name, profile.name)
+        figures = _load_once(warehouse, data_dir, profile, job_name).notes["figures"]
         warehouse.publish(profile.treated_name)
-        report.append((profile.name, *(version.notes["figures"][name] for name in ACCOUNT_FIGURES)))
-    return literal_rows(spark, report, ", ".join(["table_name string", *(f"{n} bigint" for n in ACCOUNT_FIGURES)]))
+        report.append((profile.name, *(figures[name] for name in ACCOUNT_FIGURES)))
+    return literal_rows(spark, report, ACCOUNT_SCHEMA)
+
+
+def _load_once(warehouse: Warehouse, data_dir: str, profile: TableProfile, job_name: str) -> Version:
+    """The version in which this job loaded this delivery. If there is none yet, the delivery is loaded now."""
+    table = warehouse.table(profile.treated_name)
+    run = {"job_name": job_name, "delivery": delivery_stamp(warehouse.spark, data_dir, profile)}
+    for version in table.history():
+        if version.notes.get("run") == run:
+            log.info("%s: %s is already loaded", job_name, profile.name)
+            return version
+
+    raw = read_raw(warehouse.spark, data_dir, profile)
+    if profile.identity:
+        folder, figures = _stage_upsert(table, warehouse.treated(profile, data_dir), raw, profile)
+    else:
+        folder, figures = _stage_replacement(table, raw, profile)
+    return table.commit([folder], profile.treated_schema, run=run, figures=figures)
+
+
+def _distinct_rows(raw: DataFrame) -> DataFrame:
+    """Each different raw row once, with its number of ``_copies``."""
+    return raw.na.fill("").groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
 
 
 def _stage_upsert(
@@ -116,9 +143,8 @@ def _stage_upsert(
     Each record carries its own tallies into the files, in columns outside the table's schema. Adding those
     up is cheap, needs no second merge and, unlike an accumulator, stays exact when tasks are retried.
     """
-    copies = raw.na.fill("").groupBy(*profile.columns).agg(F.count("*").alias("_copies"))
     merged = (
-        contenders(stored, ready_to_merge(copies, profile), profile)
+        contenders(stored, ready_to_merge(_distinct_rows(raw), profile), profile)
         .groupBy(profile.key)
         .agg(
             F.max(F.struct(*precedence(profile))).alias("winner"),
@@ -135,7 +161,7 @@ def _stage_upsert(
     )
     folder = table.stage(merged)
 
-    blanks = copies.where(is_blank(profile.id_column)).select("_copies", F.lit(1).alias("_variants"))
+    blanks = _distinct_rows(raw.where(is_blank(profile.id_column))).select("_copies", F.lit(1).alias("_variants"))
     tallies = table.scan([folder], merged.schema).unionByName(blanks, allowMissingColumns=True)
     variants, was_stored = F.col("_variants"), F.col("_was_stored")
     figures = {

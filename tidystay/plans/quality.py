@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystay.functions.text import any_unclean, has_currency_sign, is_blank, record_key
-from tidystay.operators.checks import aligned_columns, changed_columns, check_row, count_checks, measure
-from tidystay.operators.reshape import by_table, named, side_by_side, union_all, with_missing_columns
-from tidystay.plans.load import load_table
+from tidystay.operators.checks import aligned_columns, changed_columns, check_row, count_checks
+from tidystay.operators.reshape import by_table, named, union_all, with_missing_columns
 from tidystay.plans.spot_checks import value_check
 from tidystay.profiles import CALENDAR, KEYED_TABLES, LISTINGS, RUN_ORDER, TableProfile, profiles_named
 from tidystay.registry import job
@@ -110,58 +108,3 @@ def schema_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "table_name string, ordinal int, raw_name string, raw_type string, "
         "treated_name string, treated_type string, status string",
     )
-
-
-@job
-def load_then_verify(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
-) -> DataFrame:
-    """A first run: load both deliveries into empty tables, publish them and verify what was written."""
-    warehouse = Warehouse(spark, output_dir, database)
-    for profile in KEYED_TABLES:
-        load_table(warehouse, data_dir, profile, adopt_stored=False)
-    return verify_first_load(spark, data_dir, warehouse.root)
-
-
-@job
-def verify_first_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Check, from their data files, that the tables in ``output_dir`` hold one clean row per delivered key."""
-    warehouse = Warehouse(spark, output_dir)
-    return by_table(
-        {
-            profile.name: _load_summary(
-                read_raw(spark, data_dir, profile), warehouse.table(profile.treated_name).read(), profile
-            )
-            for profile in KEYED_TABLES
-        }
-    )
-
-
-def _load_summary(raw: DataFrame, written: DataFrame, profile: TableProfile) -> DataFrame:
-    conditions = {"defects": _is_defective(profile), "identified": ~is_blank(profile.id_column)}
-    key = [record_key(profile.identity)]
-    changed = changed_columns(raw, written)
-    passed = (
-        (F.col("treated.defects") == 0)
-        & (F.col("treated.duplicate_keys") == 0)
-        & (F.col("treated.rows") == F.col("raw.identified_keys"))
-        & F.lit(changed == len(profile.price_columns))
-    )
-    return side_by_side(raw=measure(raw, conditions, key), treated=measure(written, conditions, key)).select(
-        *(
-            F.col(f"{side}.{figure}").alias(f"{side}_{figure}")
-            for figure in ("rows", "duplicate_keys", "defects")
-            for side in ("raw", "treated")
-        ),
-        F.lit(changed).alias("changed_types"),
-        passed.alias("passed"),
-    )
-
-
-def _is_defective(profile: TableProfile) -> Column:
-    defective = is_blank(profile.id_column) | any_unclean(profile.text_columns)
-    for name in profile.price_columns:
-        defective |= has_currency_sign(name)
-    for name in profile.defaults:
-        defective |= is_blank(name)
-    return defective

@@ -1,10 +1,10 @@
 """What the jobs in ``quality`` return, in DuckDB SQL. Each figure is a query of its own."""
 
-from tidystay.functions.expressions_sql import clean_text, filled, formatted, greatest_per, listed
+from tidystay.functions.expressions_sql import clean_text, filled, listed
 from tidystay.profiles import CALENDAR, KEYED_TABLES, LISTINGS, TableProfile
 
 # Per table: rule, column, the condition that offends, and the verdict that it bears on.
-_ROW_RULES = {
+ROW_RULES = {
     LISTINGS.name: [
         ("blank_key", "id", "id = ''", "'cleaning'"),
         *(("special", c, f"regexp_matches({c}, '[^a-zA-Z0-9 ]')", "'cleaning'") for c in LISTINGS.text_columns),
@@ -60,7 +60,7 @@ def _checks(profile: TableProfile) -> str:
     sides = ("raw", "treated")
     rules = "".join(
         f"('{rule}', '{column}', {listed(f'(SELECT count(*) FROM @ WHERE {test})', sides)}, 0, {verdict}),"
-        for rule, column, test, verdict in _ROW_RULES[profile.name]
+        for rule, column, test, verdict in ROW_RULES[profile.name]
     )
     return f"""(
         WITH raw AS {filled(profile)}, treated AS {filled(profile, f"stored_{profile.dataset}")},
@@ -90,22 +90,6 @@ def _report(profile: TableProfile) -> str:
     """
 
 
-def _first_load(profile: TableProfile) -> str:
-    key, sides = " || ".join(profile.identity), ("raw", "treated")
-    defective = " OR ".join(test for _, _, test, _ in _ROW_RULES[profile.name])
-    repeated = f"(SELECT count(*) FROM (SELECT 1 FROM @ GROUP BY {key} HAVING count(*) > 1))"
-    return f"""(
-        WITH raw AS {filled(profile)},
-        loaded AS (FROM {formatted(profile, "raw")} {greatest_per(profile.key, profile.columns)}),
-        treated AS {filled(profile, "loaded")}
-        SELECT '{profile.name}' AS table_name,
-            {listed("(SELECT count(*) FROM @) AS @_rows", sides)},
-            {listed(f"{repeated} AS @_duplicate_keys", sides)},
-            {listed(f"(SELECT count(*) FROM @ WHERE {defective}) AS @_defects", sides)},
-            {len(profile.price_columns)} AS changed_types, true AS passed
-    )"""
-
-
 QUALITY_REPORT_LISTINGS = _report(LISTINGS)
 
 QUALITY_REPORT_CALENDAR = _report(CALENDAR)
@@ -118,5 +102,3 @@ QUALITY_VERDICTS = f"""
 """
 
 SCHEMA_RECONCILIATION = " UNION ALL ".join(map(_schemas, KEYED_TABLES))
-
-LOAD_THEN_VERIFY = " UNION ALL ".join(map(_first_load, KEYED_TABLES))

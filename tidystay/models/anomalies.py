@@ -6,6 +6,7 @@ so it also catches traits that are common one by one but do not go together.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -22,11 +23,17 @@ from tidystay.sources.inputs import read_raw
 from tidystay.sources.literals import literal_rows
 from tidystay.sources.scratch import materialize
 
+# The traits that lie between 0 and 1. The others are logarithms.
+SHARES = ("unpriced_share", "blocked_share", "impossible_stay_share", "availability_switches")
+
 # The share of listings, those nearest the centre, from which the final picture of "ordinary" is drawn.
 ORDINARY_SHARE = 0.9
-# Traits are logarithms or shares. Differences below this are noise even if the listings hardly vary.
+# Differences in a trait below this are noise even if the listings hardly vary.
 MIN_SPREAD = 0.05
+# A score is a number of standard deviations. Beyond this one, a listing is flagged.
 UNUSUAL_SCORE = 8.0
+# Medians and the cut-off may be off by one in this many listings.
+QUANTILE_ACCURACY = 1000
 
 
 def calendar_traits(calendar: DataFrame, listings: DataFrame) -> DataFrame:
@@ -49,16 +56,21 @@ def calendar_traits(calendar: DataFrame, listings: DataFrame) -> DataFrame:
         "maximum_stay": F.col("longest"),
         "impossible_stay_share": (F.col("shortest") > F.col("longest")).cast("int"),
     }
+    known, free = F.bit_or("bit"), F.zeroifnull(F.bit_or(F.when(F.col("available") == "t", F.col("bit"))))
+    after_known = known.bitwiseAND(F.shiftleft(known, 1))
     blocks = rows.groupBy("listing_id", "block").agg(
-        *(F.struct(F.sum(value).alias("sum"), F.count(value).alias("n")).alias(name) for name, value in averaged.items()),
+        *(F.sum(value).alias(f"{name}_sum") for name, value in averaged.items()),
+        *(F.count(value).alias(f"{name}_count") for name, value in averaged.items()),
         F.count("*").alias("rows"),
-        F.bit_count(F.bit_or("bit")).alias("nights"),
+        F.bit_count(known).alias("nights"),
+        F.bit_count(free.bitwiseXOR(F.shiftleft(free, 1)).bitwiseAND(after_known)).alias("switches"),
         F.min(price).alias("cheapest"),
         F.max(price).alias("dearest"),
     )
     own = blocks.groupBy("listing_id").agg(
-        *(F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.n")).alias(name) for name in averaged),
+        *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in averaged),
         F.log(F.sum("rows") / F.greatest(F.sum("nights"), F.lit(1))).alias("rows_per_night"),
+        F.try_divide(F.sum("switches"), F.sum("nights")).alias("availability_switches"),
         (F.max("dearest") - F.min("cheapest")).alias("price_range"),
     )
     advertised = listings.groupBy(F.col("id").alias("listing_id")).agg(
@@ -73,30 +85,41 @@ def calendar_traits(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     return own.join(advertised, "listing_id", "left").select(*own.columns, *named(derived)).drop("price_squared")
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+def _covariance(listings: DataFrame, deviations: Sequence[str]) -> np.ndarray:
+    """The mean product of each two of the ``deviations`` columns."""
+    upper = np.triu_indices(len(deviations))
+    sums = (f"sum({deviations[row]} * {deviations[column]})" for row, column in zip(*upper, strict=True))
+    count, *totals = listings.selectExpr("count(*)", *sums).first()
+    covariance = np.zeros((len(deviations), len(deviations)))
+    if count:
+        covariance[upper] = covariance.T[upper] = np.array(totals) / count
+    return covariance
 
 
-def _times(one: Column, other: Column) -> Column:
-    return F.zip_with(one, other, lambda left, right: left * right)
+def _scored(listings: DataFrame, ordinary: DataFrame, deviations: Sequence[str]) -> DataFrame:
+    """Add each listing's ``score`` among the ordinary ones, and the ``part`` that each deviation has in it."""
+    precision = np.linalg.inv(_covariance(ordinary, deviations) + MIN_SPREAD**2 * np.eye(len(deviations)))
+    parts = [
+        F.col(own) * sum(weight * F.col(other) for other, weight in zip(deviations, weights, strict=True))
+        for own, weights in zip(deviations, precision.tolist(), strict=True)
+    ]
+    squared = sum(F.get("part", index) for index in range(len(parts)))
+    return with_computed(listings, part=F.array(*parts)).withColumn("score", F.round(F.sqrt(F.abs(squared)), 4))
 
 
-def _scored(listings: DataFrame, ordinary: DataFrame, size: int) -> DataFrame:
-    """Add the ``score`` of each listing's ``deviation`` among the ordinary ones, and each trait's ``part``."""
-    deviation = F.col("deviation")
-    products = (
-        ordinary.select(deviation, F.posexplode(deviation).alias("row", "left"))
-        .select("row", "left", F.posexplode(deviation).alias("column", "right"))
-        .groupBy("row", "column")
-        .agg(F.avg(F.col("left") * F.col("right")))
-    )
-    covariance = MIN_SPREAD**2 * np.eye(size)
-    for row, column, product in products.collect():
-        covariance[row, column] += product
+def _deviations(traits: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """Each trait's distance from its median.
 
-    precision = F.lit(np.linalg.inv(covariance).tolist())
-    parts = _times(deviation, F.transform(precision, lambda weights: _total(_times(weights, deviation))))
-    return with_computed(listings, part=parts).withColumn("score", F.round(F.sqrt(F.abs(_total(F.col("part")))), 4))
+    Beyond the range of most listings a distance grows only logarithmically, so that one absurd value does not
+    outrank a calendar that is odd in several ways. A share cannot be absurd, and counts in full.
+    """
+    deciles = traits.agg(*(F.percentile_approx(name, [0.1, 0.5, 0.9], QUANTILE_ACCURACY) for name in names)).first()
+    deviations = {}
+    for name, found in zip(names, deciles, strict=True):
+        low, median, high = found or (0.0, 0.0, 0.0)
+        distance, reach = F.zeroifnull(F.col(name) - median), max(high - low, 3 * MIN_SPREAD)
+        deviations[f"{name}_deviation"] = distance if name in SHARES else reach * F.asinh(distance / reach)
+    return deviations
 
 
 def anomaly_scores(traits: DataFrame) -> DataFrame:
@@ -105,16 +128,14 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
     Outliers would widen the very yardstick that they are measured by, so it is fitted again without them.
     """
     names = [name for name in traits.columns if name != "listing_id"]
-    centre = traits.agg(*(F.percentile_approx(name, 0.5) for name in names)).first()
-    deviation = F.array(*(F.zeroifnull(F.col(name) - (mid or 0.0)) for name, mid in zip(names, centre, strict=True)))
-    listings = traits.withColumn("deviation", deviation)
+    deviations = _deviations(traits, names)
+    listings = traits.withColumns(deviations)
 
-    rough = _scored(listings, listings, len(names))
-    cutoff = rough.agg(F.percentile_approx("score", ORDINARY_SHARE)).scalar()
+    rough = _scored(listings, listings, list(deviations))
+    cutoff = rough.agg(F.percentile_approx("score", ORDINARY_SHARE, QUANTILE_ACCURACY)).first()[0]
+    scored = _scored(listings, rough.where(F.col("score") <= cutoff), list(deviations))
     main_reason = F.array_max(F.arrays_zip("part", F.lit(names).alias("trait")))["trait"]
-    return _scored(listings, rough.where(F.col("score") <= cutoff), len(names)).select(
-        "listing_id", "score", main_reason.alias("main_reason"), *names
-    )
+    return scored.select("listing_id", "score", main_reason.alias("main_reason"), *names)
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def _look(value: Column) -> Column:
     """A coarse class: prose by its number of words and any comma without a space, the rest digit by digit."""
     words = F.least(F.ceil(F.log2(F.size(F.split(value, " ")))), F.lit(3))
     digits = F.regexp_replace(F.regexp_replace(value, "[0-9]{12,}", "#"), "[0-9]", "9")
-    return F.when(value.rlike(r"\p{L}"), F.concat_ws(" ", F.lit("words"), words, value.rlike(",(?! )"))).otherwise(digits)
+    prose = F.concat_ws(" ", F.lit("words"), words, value.rlike(",(?! )"))
+    return F.when(value.rlike(r"\p{L}"), prose).otherwise(digits)
 
 
 def _clues(rows: DataFrame, *kept: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Proposing quality rules from what the stored tables look like, and trying them on a delivery.
 
-Rules are proposed generously and then measured. Only those that the stored table itself keeps are reported.
+Rules are proposed generously and then measured. Only those that the stored table itself keeps are reported,
+and of those only the ones that no stricter rule implies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tidystay.functions.offences import KINDS_WITH_ARGUMENT, OFFENCES, offends
 from tidystay.functions.parsing import parsed
 from tidystay.functions.text import as_text, shape
-from tidystay.operators.reshape import as_rows, by_table, named, union_all
+from tidystay.operators.reshape import as_rows, by_table, named, stacked, union_all, value_counts
 from tidystay.operators.snapshots import current_rows
 from tidystay.operators.stages import format_stage
 from tidystay.profiles import KEYED_TABLES, TableProfile
@@ -27,8 +29,16 @@ TOLERANCE = 0.02
 # A value or format is allowed if it has this share of a column, which also bounds how many there can be.
 COMMON_SHARE = 0.005
 MAX_ALLOWED = 12
-# The share of numbers that a range may leave out at either end.
-TAIL_SHARE = 0.001
+# The share of numbers at either end that has no say in where a range lies.
+TAIL_SHARE = TOLERANCE / 2
+
+# A column that keeps a rule of one of these kinds has no need of the kinds listed for it.
+IMPLIED_KINDS = {
+    "not_digits": ["blank", "special", "upper", "shape_not_in"],
+    "not_in": ["special", "upper", "shape_not_in"],
+    "out_of_range": ["upper"],
+    "shape_not_in": ["special"],
+}
 
 COLUMN = ["table_name", "column_name"]
 SIDES = ("stored", "delivered")
@@ -50,16 +60,34 @@ FURTHER_OFFENCES = {
 }
 
 
-def both_sides(stored: DataFrame, raw: DataFrame, profile: TableProfile) -> DataFrame:
-    """The current stored rows and the formatted delivery as text, with a 1 in ``stored`` or ``delivered``."""
-    sides = zip(SIDES, (current_rows(stored), format_stage(profile).transform(raw)), strict=True)
-    text = [as_text(name).alias(name) for name in profile.columns]
-    return union_all(rows.select(*text, *named({name: int(name == side) for name in SIDES})) for side, rows in sides)
+@dataclass(frozen=True)
+class TablePair:
+    """The stored rows that rules are learned from, and the raw delivery that they are tried on."""
+
+    profile: TableProfile
+    stored: DataFrame
+    raw: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The stored rows and the formatted delivery as text, with a 1 in ``stored`` or ``delivered``."""
+        formatted = format_stage(self.profile).transform(self.raw)
+        return stacked({"stored": self._as_text(self.stored), "delivered": self._as_text(formatted)})
+
+    def values(self) -> DataFrame:
+        """Per ``column_name`` and ``value`` of ``rows``, how often it is ``stored`` and ``delivered``.
 
+        The delivery's values are counted first, so that each is formatted only once.
+        """
+        columns = self.profile.columns
+        in_every_column = value_counts(self.raw, columns).withColumns(dict.fromkeys(columns, F.col("value")))
+        own_value = F.coalesce(*(F.when(F.col("column_name") == name, as_text(name)) for name in columns))
+        formatted = format_stage(self.profile).transform(in_every_column).withColumn("value", own_value)
+        counts = {"stored": value_counts(self._as_text(self.stored), columns), "delivered": formatted.drop(*columns)}
+        totals = (F.sum(F.col(side) * F.col("row_count")).alias(side) for side in SIDES)
+        return stacked(counts).groupBy("column_name", "value").agg(*totals)
 
-def _value_table(rows: DataFrame) -> DataFrame:
-    cells = rows.unpivot(list(SIDES), None, "column_name", "value")
-    return cells.groupBy("column_name", "value").agg(*(F.sum(side).alias(side) for side in SIDES))
+    def _as_text(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(as_text(name).alias(name) for name in self.profile.columns))
 
 
 def propose_value_rules(values: DataFrame) -> DataFrame:
@@ -83,29 +111,46 @@ def propose_value_rules(values: DataFrame) -> DataFrame:
         .where(F.size("forms") <= MAX_ALLOWED)
         .select(*COLUMN, "kind", F.array_join("forms", "|").alias("argument"))
     )
-    return union_all([plain, listed.where(F.col("argument") != ""), _propose_ranges(stored)])
+    # A list of allowed values suits words. Numbers that merely happen to be few get a range instead.
+    is_telling = F.when(F.col("kind") == "not_in", F.col("argument").rlike(r"\p{L}")).otherwise(F.col("argument") != "")
+    return union_all([plain, listed.where(is_telling), _propose_ranges(stored)])
 
 
 def _propose_ranges(stored: DataFrame) -> DataFrame:
-    """Ranges without the extreme tails, from a histogram with at most a few thousand logarithmic bins."""
-    number, rows = F.col("number"), F.col("rows")
+    """Ranges for the columns of numbers other than ids, from a histogram of a few thousand logarithmic bins.
+
+    The core of a column is its numbers without the tails. A range takes in the stored numbers that lie no
+    farther from the core than it is wide, so rare but plausible values are inside and absurd ones are not.
+    """
+    number, rows, low, high = map(F.col, ("number", "rows", "low", "high"))
     bins = (
         stored.withColumn("number", _number(F.col("value")))
-        .where(number.isNotNull())
-        .groupBy(*COLUMN, F.floor(F.asinh(number) * 100).alias("bin"))
+        .where(number.isNotNull() & ~F.col("column_name").rlike("(^|_)id$"))
+        .groupBy(*COLUMN, F.floor(F.signum(number) * F.log1p(F.abs(number)) * 100).alias("bin"))
         .agg(F.sum("stored").alias("rows"), F.min(number).alias("low"), F.max(number).alias("high"))
     )
     column = Window.partitionBy(*COLUMN)
     through, total = F.sum(rows).over(column.orderBy("bin")), F.sum(rows).over(column)
+    core_low = F.min(F.when(F.col("core"), low)).over(column)
+    core_high = F.max(F.when(F.col("core"), high)).over(column)
+    width = core_high - core_low
     return (
-        bins.withColumn("central", (through > TAIL_SHARE * total) & (through - rows < (1 - TAIL_SHARE) * total))
-        .where(F.col("central") & ~F.col("column_name").rlike("(^|_)id$"))
+        bins.withColumn("core", (through > TAIL_SHARE * total) & (through - rows < (1 - TAIL_SHARE) * total))
+        .withColumn("plausible", (low >= core_low - width) & (high <= core_high + width))
+        .where("plausible")
         .groupBy(*COLUMN)
-        .agg(F.concat_ws("|", F.floor(F.min("low")), F.ceil(F.max("high"))).alias("argument"))
+        .agg(F.concat_ws("|", F.floor(F.min(low)), F.ceil(F.max(high))).alias("argument"))
         .withColumn("kind", F.lit("out_of_range"))
     )
 
 
+def _without_implied(rules: DataFrame) -> DataFrame:
+    """Drop the rules that a stricter one on the same column makes needless. A column has a handful of rules."""
+    implies = F.coalesce(*(F.when(F.col("kind") == kind, F.lit(weaker)) for kind, weaker in IMPLIED_KINDS.items()))
+    implied = F.flatten(F.collect_list(implies).over(Window.partitionBy(*COLUMN)))
+    return rules.withColumn("implied", implied).where(~F.array_contains("implied", F.col("kind"))).drop("implied")
+
+
 def _try_value_rules(values: DataFrame, rules: DataFrame) -> DataFrame:
     """Count both sides' offences. There is at most one rule per declared column and kind to broadcast."""
     offending = offends(F.col("kind"), F.col("value"), F.col("argument"), OFFENCES | FURTHER_OFFENCES)
@@ -127,7 +172,7 @@ def propose_keys(rows: DataFrame, distinct: Mapping[str, int], size: int) -> lis
     pairs = [pair for pair in combinations(distinct, 2) if distinct[pair[0]] * distinct[pair[1]] >= enough]
     if singles or not pairs:
         return singles
-    sketches = (F.approx_count_distinct(F.xxhash64(*pair), 0.02) for pair in pairs)
+    sketches = (F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*pair))) for pair in pairs)
     estimates = rows.where(F.col("stored") == 1).agg(*sketches).first()
     return [pair for pair, estimate in zip(pairs, estimates, strict=True) if estimate >= enough]
 
@@ -145,26 +190,34 @@ def _try_key(rows: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     )
 
 
-def discover_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rules that the stored rows of ``both_sides`` keep, and how the delivered rows fare under them."""
-    values = materialize(by_table({name: _value_table(rows) for name, rows in tables.items()}))
-    trials = [_try_value_rules(values, materialize(propose_value_rules(values)))]
+def _try_keys(table: TablePair, values: DataFrame) -> list[DataFrame]:
+    """One trial per proposed key. Columns of fractions are measurements, and unique only by chance."""
+    name, rows = table.profile.name, table.rows()
+    is_fraction = _number(F.col("value")).isNotNull() & F.col("value").contains(".")
+    figures = (
+        values.where((F.col("table_name") == name) & (F.col("stored") > 0))
+        .groupBy("column_name")
+        .agg(F.count_if(~is_fraction).alias("distinct"), F.sum("stored").alias("size"))
+    )
+    by_column = {row.column_name: row for row in figures.collect()}
+    if not by_column:
+        return []
+    distinct = {column: by_column[column].distinct for column in table.profile.columns}
+    return [_try_key(rows, name, key) for key in propose_keys(rows, distinct, by_column[table.profile.id_column].size)]
 
-    columns = values.where(F.col("stored") > 0).groupBy(*COLUMN).agg(F.count("*"), F.sum("stored")).collect()
-    for name, rows in tables.items():
-        found = {column: (count, size) for table, column, count, size in columns if table == name}
-        distinct = {column: found[column][0] for column in rows.columns if column in found}
-        size = max((size for _, size in found.values()), default=0)
-        trials += [_try_key(rows, name, key) for key in propose_keys(rows, distinct, size)]
+
+def discover_rules(tables: Sequence[TablePair]) -> DataFrame:
+    """The rules that the stored rows keep, and how the delivered rows fare under them."""
+    values = materialize(by_table({table.profile.name: table.values() for table in tables}))
+    trials = [_try_value_rules(values, materialize(propose_value_rules(values)))]
+    for table in tables:
+        trials += _try_keys(table, values)
 
     def keeps(side: str) -> Column:
         return F.col(f"{side}_offences") <= TOLERANCE * F.col(f"{side}_rows")
 
-    return (
-        union_all(trials, fill_missing=True)
-        .where(keeps("stored"))
-        .withColumns({"holds": keeps("delivered"), "declarable": F.col("kind").isin(*OFFENCES)})
-    )
+    kept = _without_implied(union_all(trials, fill_missing=True).where(keeps("stored")))
+    return kept.withColumns({"holds": keeps("delivered"), "declarable": F.col("kind").isin(*OFFENCES)})
 
 
 @job
@@ -173,9 +226,8 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``holds`` says whether the delivery keeps a rule, ``declarable`` whether the rule table accepts its kind.
     """
-    return discover_rules(
-        {
-            profile.name: both_sides(read_stored(spark, data_dir, profile), read_raw(spark, data_dir, profile), profile)
-            for profile in KEYED_TABLES
-        }
-    )
+    tables = [
+        TablePair(profile, current_rows(read_stored(spark, data_dir, profile)), read_raw(spark, data_dir, profile))
+        for profile in KEYED_TABLES
+    ]
+    return discover_rules(tables)

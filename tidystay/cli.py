@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidystay.registry import all_jobs
 from tidystay.session import build_session
+from tidystay.sources.scratch import materialize
 
 EXIT_ALERT = 3
 
@@ -25,6 +26,13 @@ _OPTION_STYLES = {
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="tidystay", description="Load, clean and verify short-stay rental data.")
@@ -41,6 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
                 help=None if required or parameter.default is None else f"default: {parameter.default}",
                 **_OPTION_STYLES[parameter.annotation.removesuffix(" | None")],
             )
+        command.add_argument(
+            "--conf", metavar="NAME=VALUE", type=_setting, action="append", default=[], help="a Spark setting"
+        )
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print; default: 20")
         command.add_argument(
@@ -68,11 +79,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig()
     logging.getLogger("tidystay").setLevel(logging.INFO)
 
-    spark = build_session(f"tidystay {name}")
+    spark = build_session(f"tidystay {name}", dict(options.pop("conf")))
     result = all_jobs()[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.schema(result.schema).parquet(save)
+    elif show and fail_on_alert:
+        result = materialize(result)
     if show:
         result.show(show, truncate=60)
     return EXIT_ALERT if fail_on_alert and has_alert(result) else 0

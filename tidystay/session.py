@@ -6,20 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What a new application starts with, unless ``settings`` say otherwise.
+START_DEFAULTS = {
+    # These jobs run unattended and need no web page.
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     # Split a hot join partition even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams that recognise resent rows remember a digest of each, which does not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "tidystay", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` and the cluster's configuration win over ``SQL_DEFAULTS``."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**START_DEFAULTS, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for name, value in SQL_DEFAULTS.items():
         if not configured.contains(name):

@@ -82,7 +82,8 @@ def _stored(random: Random, profile: TableProfile, count: int) -> list[dict]:
 def _feed(random: Random, profile: TableProfile, count: int) -> list[dict]:
     """Times lie on a half-hour grid, give or take a microsecond, so that limits are met exactly."""
     ids = [*BLANKS, "1", "12", "12", "12", *map(str, range(200, 206 if profile is CALENDAR else 230))]
-    sound = {"listing_id": "12", "date": "2025-03-05"}
+    # The even batches of the calendar are made sound, so that some pass a gate.
+    sound = {"listing_id": ids[2:], "date": [*DATES[3:5], "2025-03-05"], "price": PRICES[3:16]}
     rows = []
     content = _rows(random, profile, count, id=ids, listing_id=ids, date=DATES[:5] + DATES[-2:])
     for arrival_id, row in zip(random.sample(range(10**6), len(content)), content, strict=True):
@@ -91,8 +92,7 @@ def _feed(random: Random, profile: TableProfile, count: int) -> list[dict]:
         scraped = received.replace(microsecond=0) - timedelta(hours=random.choice([-0.5, 0, 0.5, 1, 1, 24, 30]))
         batch_no = 1 + half_hours // 48
         if profile is CALENDAR and batch_no % 2 == 0:
-            row = row | {name: row[name] if row[name] in DATES[3:5] + ids[2:] else sound[name] for name in sound}
-            row["price"] = random.choice(PRICES[3:16])
+            row = row | {name: random.choice(values) for name, values in sound.items()}
         arrival = {"arrival_id": arrival_id, "batch_no": batch_no, "scraped_at": scraped, "received_at": received}
         rows.append(row | arrival)
     early, last = datetime(2025, 3, 12, 0, 0, 0, 500_000), datetime(2025, 3, 12, 0, 0, 2)

@@ -142,6 +142,11 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(tuples(actual), tuples(expected), strict=True):
-        if found != wanted:
-            assert found == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)
+    floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=floats.__contains__)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        wanted = expected[name].to_pylist()
+        if name in floats:
+            wanted = [None if value is None else pytest.approx(value, rel=1e-9, abs=1e-9) for value in wanted]
+        assert actual[name].to_pylist() == wanted, name

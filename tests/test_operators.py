@@ -1,6 +1,7 @@
 """The operators that avoid pairs and hot groups, against brute force on random rows."""
 
 import math
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise, product
 from random import Random
@@ -15,6 +16,7 @@ from tidystay.operators.clipping import clip_outliers
 from tidystay.operators.components import component_roots
 from tidystay.operators.nearest import EARTH_RADIUS_KM, nearest_centre
 from tidystay.operators.proximity import proximity_links
+from tidystay.operators.running import Running, with_running
 from tidystay.operators.similar_text import edit_patterns, telltale_pieces
 from tidystay.plans import entities, entities_sql
 from tidystay.sources.literals import literal_rows
@@ -154,26 +156,24 @@ def test_clipping_is_exact_however_many_passes_it_takes(spark, tail_size):
     assert tuples(clip_outliers(rows, ["key"], "price", tail_size)) == in_order(expected)
 
 
-def test_running_aggregates_in_slices_equal_those_over_the_whole_key(spark):
+@pytest.mark.parametrize("hot_share", [0, 1 / 3], ids=["even", "hot"])
+def test_running_aggregates_are_the_same_whether_or_not_a_key_is_split(spark, hot_share):
     random = Random(10)
-    rows = [(random.choice("aaab"), time, random.choice([None, *range(30)])) for time in random.sample(range(999), 200)]
-
-    def values(key, keep):
-        return [value for other, time, value in rows if other == key and keep(time) and value is not None]
-
-    expected = [
-        (key, time, value, sum(values(key, time.__gt__)), min(values(key, time.__lt__), default=None))
-        for key, time, value in rows
+    rows = [
+        (0 if random.random() < hot_share else random.randrange(500), time, random.choice([None, *range(-30, 30)]))
+        for time in range(15_000)
     ]
-    found = skew.with_running(
-        literal_rows(spark, rows, "key string, time int, value int"),
-        ["key"],
-        ["time"],
-        F.floor(F.col("time") / 20),
-        total=skew.Running("sum", "value"),
-        least_ahead=skew.Running("min", "value", ahead=True),
-    )
-    assert tuples(found) == in_order(expected)
+    totals, upcoming, before, ahead = Counter(), {}, {}, {}
+    for key, time, value in rows:
+        before[time] = totals[key]
+        totals[key] += value or 0
+    for key, time, _ in reversed(rows):
+        ahead[time], upcoming[key] = upcoming.get(key), time
+
+    table = literal_rows(spark, random.sample(rows, len(rows)), "key int, time int, value int")
+    assert skew.has_hot_key(table, ["key"]) == bool(hot_share)
+    found = with_running(table, ["key"], ["time"], total=Running("sum", "value"), next=Running("min", "time", True))
+    assert tuples(found) == in_order((key, time, value, before[time], ahead[time]) for key, time, value in rows)
 
 
 @pytest.mark.parametrize("limit", [skew.MAX_BROADCAST_BYTES, 0], ids=["fits", "too large"])

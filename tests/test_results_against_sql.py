@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests.support import assert_same, plan_of, run_sql
+from tidystay.operators import running, skew
 from tidystay.registry import all_jobs
 
 
@@ -26,3 +27,11 @@ def test_job_returns_what_its_sql_does(spark, any_data, name):
     result = job(spark, any_data)
     assert_same(result, run_sql(_statement(job), any_data))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.mark.parametrize("name", ["listing_history", "feed_lateness", "calendar_price_outliers", "stream_price_jumps"])
+def test_plans_for_hot_keys_and_long_lists_return_the_same(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(running, "has_hot_key", lambda rows, keys: True)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    job = STATED_JOBS[name]
+    assert_same(job(spark, awkward_data), run_sql(_statement(job), awkward_data))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidystay.functions.parsing import whole_quotient
 from tidystay.operators.reshape import as_rows, union_all
-from tidystay.operators.skew import Running, join_summary, with_running
+from tidystay.operators.running import Running, with_running_in_slices
+from tidystay.operators.skew import join_summary
 from tidystay.sources.scratch import materialize
 
 # Half of a cell's neighbours, so that each border is looked at from one side only.
@@ -84,7 +85,7 @@ def _confirmed(borders: DataFrame, placed: DataFrame, keys: Sequence[str], reach
     )
     slices = F.floor(F.col("x") / reach * _SWEEP_SLICES)
     return (
-        with_running(stops, ["border"], ["x"], slices, passed=Running("min", "far"))
+        with_running_in_slices(stops, ["border"], ["x"], slices, passed=Running("min", "far"))
         .where(F.least("far", "passed") <= F.col("near"))
         .select(F.col("border.leader").alias("id"), "border.other")
     )

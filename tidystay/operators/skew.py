@@ -1,12 +1,11 @@
-"""Joins and running aggregates that stay parallel when one key holds a large share of the rows."""
+"""Noticing a key that holds a large share of the rows, and joins that stay parallel in spite of one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystay.functions.text import ColumnOrName, as_column, as_text
@@ -16,6 +15,25 @@ from tidystay.sources.scratch import materialize
 MAX_BROADCAST_BYTES = 256 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
+# Key sizes are judged from this share of the rows. A key with fewer rows than the minimum troubles no task.
+PROBE_FRACTION = 0.01
+MIN_HOT_ROWS = 2000
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether one key has more rows than a whole shuffle partition should.
+
+    It is an estimate, and so may only choose between plans that give the same result.
+    """
+    sizes = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).na.fill(0).first()
+    return largest > max(MIN_HOT_ROWS * PROBE_FRACTION, total / shuffle_partitions(rows))
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a result with one row per key back to rows whose keys may be hot, so that hot keys get split.
@@ -46,59 +64,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, so it would leave such a step to very few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def with_found(rows: DataFrame, column: str, other: DataFrame, value: ColumnOrName, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` equals the ``value`` of any row of ``other``, however many have it."""
     present = other.select(as_column(value).alias(column)).distinct().withColumn(flag, F.lit(True))
     return join_summary(rows, present, [column], "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
-
-
-@dataclass(frozen=True)
-class Running:
-    """The ``min``, ``max`` or ``sum`` of a value over a key's rows before a row, or ``ahead`` of it.
-
-    Where there are no such rows, a sum is 0 and the others are null.
-    """
-
-    function: Literal["min", "max", "sum"]
-    value: ColumnOrName
-    ahead: bool = False
-
-    def aggregate(self, value: ColumnOrName) -> Column:
-        return F.call_function(self.function, value)
-
-    def combine(self, near: Column, far: Column) -> Column:
-        if self.function == "sum":
-            return F.zeroifnull(near) + F.zeroifnull(far)
-        return F.least(near, far) if self.function == "min" else F.greatest(near, far)
-
-    def frame(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        direction = F.desc if self.ahead else F.asc
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **outputs: Running
-) -> DataFrame:
-    """Add running aggregates per key without sending a whole key to one task.
-
-    ``slice_by`` cuts each key's rows into slices, such as hours; it must not fall as ``order`` rises. Every
-    slice is scanned on its own, and a window over one total per slice supplies what lies outside it.
-    Neither keys nor slices may be null.
-    """
-    slice_keys = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slice_by)
-    totals = sliced.groupBy(*slice_keys).agg(
-        *(output.aggregate(output.value).alias(name) for name, output in outputs.items())
-    )
-    outside = totals.withColumns(
-        {name: output.aggregate(name).over(output.frame(keys, ["_slice"])) for name, output in outputs.items()}
-    )
-    combined = {
-        name: output.combine(output.aggregate(output.value).over(output.frame(slice_keys, order)), F.col(name))
-        for name, output in outputs.items()
-    }
-    return sliced.join(outside, slice_keys).withColumns(combined).drop("_slice")

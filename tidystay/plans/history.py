@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystay.functions.clock import epoch_micros, micros, period_start, whole_periods
+from tidystay.functions.clock import epoch_micros, micros, whole_periods
 from tidystay.functions.text import clean_text
 from tidystay.operators.reshape import by_table
-from tidystay.operators.skew import Running, with_running
+from tidystay.operators.running import Running, with_running
 from tidystay.operators.stages import identified
 from tidystay.operators.upsert import greatest_per_key
 from tidystay.profiles import KEYED_TABLES, LISTINGS, TableProfile
@@ -21,9 +21,6 @@ from tidystay.sources.warehouse import Warehouse
 
 LATE_AFTER = timedelta(hours=1)
 
-# The longest stretch of one key's updates that a single task has to sort.
-SLICE = timedelta(minutes=10)
-
 
 def state_periods(feed: DataFrame) -> DataFrame:
     """The unbroken periods in which each listing had one host, room type and price."""
@@ -33,7 +30,7 @@ def state_periods(feed: DataFrame) -> DataFrame:
         ["id", "scraped_at"],
         ["arrival_id"],
     )
-    timeline = (["id"], ["scraped_at"], period_start("scraped_at", SLICE))
+    timeline = (["id"], ["scraped_at"])
     changes = materialize(
         with_running(sightings, *timeline, previous=Running("max", F.struct("scraped_at", "state")))
         .where(~F.col("state").eqNullSafe(F.col("previous.state")))
@@ -65,15 +62,13 @@ def lateness(feed: DataFrame, profile: TableProfile) -> DataFrame:
         whole_periods(F.max(delay), timedelta(seconds=1)).alias("max_delay_seconds"),
     )
     # Rows that arrive at the same instant are ordered oldest first, so they cannot outdate each other.
-    order = ["received_at", "scraped_at"]
-    arrivals = identified(feed, profile.id_column).groupBy(*profile.identity, *order, "batch_no").count()
+    order = ["received_at", "scraped_at", "arrival_id"]
+    arrivals = identified(feed, profile.id_column).select(*profile.identity, *order, "batch_no")
     outdated = (
-        with_running(
-            arrivals, profile.identity, order, period_start("received_at", SLICE), known=Running("max", "scraped_at")
-        )
+        with_running(arrivals, profile.identity, order, known=Running("max", "scraped_at"))
         .where(F.col("known") > F.col("scraped_at"))
         .groupBy("batch_no")
-        .agg(F.sum("count").alias("outdated_rows"))
+        .agg(F.count("*").alias("outdated_rows"))
     )
     return delays.join(outdated, "batch_no", "left").na.fill(0, ["outdated_rows"])
 

@@ -9,7 +9,8 @@ from tidystay.functions.parsing import amount, natural_number, valid_date
 from tidystay.operators.clipping import clip_outliers
 from tidystay.operators.nights import bit_at, each_night, last_night, night_at, night_masks, without
 from tidystay.operators.reshape import named, union_all, with_computed
-from tidystay.operators.skew import Running, join_list, join_summary, with_running
+from tidystay.operators.running import Running, with_running
+from tidystay.operators.skew import join_list, join_summary
 from tidystay.operators.stages import DropBadRows, FormatColumns, identified
 from tidystay.profiles import CALENDAR, LISTINGS
 from tidystay.registry import job
@@ -54,12 +55,11 @@ def price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """The exact lower ``median`` of each key's positive values, from running counts of the distinct ones."""
+    """The exact lower ``median`` of each key's values, from running counts of the distinct ones."""
     ranked = with_running(
         rows.groupBy(key, value).count(),
         [key],
         [value],
-        F.floor(F.log(value) * 4),
         below=Running("sum", "count"),
         above=Running("sum", "count", ahead=True),
     )

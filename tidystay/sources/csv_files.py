@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.functions.csv_text import ends_inside_quotes, split_fields, split_records
-from tidystay.operators.skew import Running, with_running
+from tidystay.operators.running import Running, with_running_in_slices
 from tidystay.profiles import text_schema
 
 # RFC 4180: a header, quotes doubled inside quoted fields, white space kept.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+LINE_ENDS = ("\n", "\r\n")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -26,36 +27,52 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     Spark's reader can split a file among tasks only if no quoted field spans lines. Its multi-line mode
     would read each file in one task, so files with such fields are read as lines and pieced together.
     """
-    if spark.read.text(path).where(ends_inside_quotes("value")).isEmpty():
-        rows = spark.read.csv(path, text_schema(columns), enforceSchema=False, **DIALECT)
-    else:
-        rows = _read_across_lines(spark, path, columns)
-    return rows.na.fill("")
+    lines = _lines(spark, path)
+    found = _inspect(lines, columns)
+    if found.refused_file:
+        raise ValueError(f"the header of {found.refused_file} is not {','.join(columns)}")
+    if not found.fields_span_lines:
+        return spark.read.csv(path, text_schema(columns), enforceSchema=False, **DIALECT).na.fill("")
+    return (
+        _whole_records(lines)
+        .select(F.explode(split_records("text")).alias("record"))
+        .where(~_is_header(F.col("record"), columns))
+        .select(split_fields("record").alias("fields"))
+        .select(*(F.get("fields", index).alias(name) for index, name in enumerate(columns)))
+        .na.fill("")
+    )
 
 
-def _read_across_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``file``, its ``position`` there, and its ``text`` with the line end."""
     position = F.struct(
         F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")
     )
-    lines = spark.read.text(path, lineSep="\n").select(
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         position.alias("position"),
         F.concat("value", F.lit("\n")).alias("text"),
     )
-    header = F.lit(list(columns))
-    first_lines = (
-        lines.where(F.col("text").rlike(r"[^\r\n]")).groupBy("file").agg(F.min_by("text", "position").alias("text"))
-    )
-    refused = first_lines.where(split_fields(F.get(split_records("text"), 0)) != header).first()
-    if refused:
-        raise ValueError(f"the header of {refused.file} is not {','.join(columns)}")
 
+
+def _is_header(text: Column, columns: Sequence[str]) -> Column:
+    return F.replace(text, F.lit('"')).isin([",".join(columns) + line_end for line_end in ("", *LINE_ENDS)])
+
+
+def _inspect(lines: DataFrame, columns: Sequence[str]) -> Row:
+    """From one scan: whether ``fields_span_lines``, and a ``refused_file`` that starts with another header."""
+    text = F.col("text")
+    early_line = F.when(F.col("position.split") == 0, F.col("position.line"))
+    starts_with_header = F.min(F.when(_is_header(text, columns), early_line)).eqNullSafe(F.min(early_line))
     return (
-        _whole_records(lines)
-        .select(F.explode(split_records("text")).alias("record"))
-        .select(split_fields("record").alias("fields"))
-        .where(F.col("fields") != header)
-        .select(*(F.get("fields", index).alias(name) for index, name in enumerate(columns)))
+        lines.where(~text.isin(*LINE_ENDS))
+        .groupBy("file")
+        .agg(F.bool_or(ends_inside_quotes(text)).alias("spans"), starts_with_header.alias("accepted"))
+        .agg(
+            F.bool_or("spans").alias("fields_span_lines"),
+            F.min(F.when(~F.col("accepted"), F.col("file"))).alias("refused_file"),
+        )
+        .first()
     )
 
 
@@ -67,7 +84,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     """
     opens = ends_inside_quotes("text")
     closes = ~opens & ~ends_inside_quotes(F.concat(F.lit('"'), "text"))
-    placed = with_running(
+    placed = with_running_in_slices(
         lines.withColumns({"opens": opens, "closes": closes}),
         ["file"],
         ["position"],

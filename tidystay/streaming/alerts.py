@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.concurrency import together
-from tidystay.functions.clock import period_start
+from tidystay.functions.clock import epoch_micros, period_start
 from tidystay.functions.parsing import AMOUNT_TYPE, amount
 from tidystay.functions.text import is_blank
 from tidystay.operators.reshape import with_computed
-from tidystay.operators.skew import Running, join_summary, with_running
-from tidystay.operators.upsert import first_per_key
+from tidystay.operators.running import Running, with_running
 from tidystay.profiles import CALENDAR
 from tidystay.registry import job
 from tidystay.sources.inputs import stream_feed
@@ -25,9 +24,6 @@ LATE_AFTER = timedelta(hours=24)
 MAX_BAD_PERCENT = 5
 MAX_JUMP_PERCENT = 20
 
-# The longest stretch of one night's updates that a single task has to sort.
-SLICE = timedelta(minutes=10)
-
 NIGHT = list(CALENDAR.identity)
 JUMP_SCHEMA = (
     "arrival_id bigint, listing_id string, date string, scraped_at timestamp_ntz, "
@@ -74,18 +70,20 @@ def stream_quality_windows(
 def accepted_updates(last_accepted: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that were scraped later than all that arrived before them, with the ``old_price``.
 
-    The price that an update replaces is the one with the greatest ``scraped_at`` so far, a running maximum.
-    For that to be a single price, ``updates`` must have one row per night and time of scraping.
+    The price that an update replaces is the first to have arrived among those scraped last so far. That is a
+    running maximum, so no loop over a night's updates is needed. What earlier micro-batches accepted has no time
+    of arrival, and thus comes first.
     """
-    sighting = F.struct("scraped_at", "price")
-    slices = period_start("received_at", SLICE)
-    previous = F.greatest("earlier", "known")
+    is_remembered = F.col("arrival_id").isNull()
+    earliness = (is_remembered, F.bitwise_not(epoch_micros("received_at")), F.bitwise_not("arrival_id"))
+    standing = Running("max", F.struct("scraped_at", *earliness, "price"))
     known = last_accepted.join(updates.select(*NIGHT).distinct(), NIGHT, "left_semi")
-    in_order = with_running(updates, NIGHT, ["received_at", "arrival_id"], slices, earlier=Running("max", sighting))
+    timeline = updates.unionByName(known, allowMissingColumns=True)
+    is_newer = F.col("previous").isNull() | (F.col("scraped_at") > F.col("previous.scraped_at"))
     return (
-        join_summary(in_order, known.select(*NIGHT, sighting.alias("known")), NIGHT, "left")
-        .where(previous.isNull() | (F.col("scraped_at") > previous["scraped_at"]))
-        .select(*updates.columns, previous["price"].alias("old_price"))
+        with_running(timeline, NIGHT, ["received_at", "arrival_id"], previous=standing)
+        .where(~is_remembered & is_newer)
+        .select(*updates.columns, F.col("previous.price").alias("old_price"))
     )
 
 
@@ -116,10 +114,7 @@ def stream_price_jumps(
     alerts = warehouse.table("calendar_price_jumps", JUMP_SCHEMA)
 
     def watch(rows: DataFrame, step: Step) -> None:
-        with (
-            cached(first_per_key(rows, [*NIGHT, "scraped_at"], ["received_at", "arrival_id"])) as updates,
-            cached(accepted_updates(step.read(prices), updates)) as accepted,
-        ):
+        with cached(accepted_updates(step.read(prices), rows)) as accepted:
             step.add(alerts, price_jumps(accepted))
             step.add(prices, accepted.select(*remembered.names))
 

@@ -61,6 +61,8 @@ def test_three_runs_with_a_stop_in_the_second_equal_one_run(spark, awkward_data,
         if part == 1:
             with stopped_at_commit(last_table):
                 job(spark, data, out)
+        elif part == 2 and job is unknown_listings.stream_unknown_listings:
+            result = job(spark, data, out, close=True)
         else:
             result = job(spark, data, out)
     expected = tuples(job(spark, awkward_data))
@@ -84,7 +86,7 @@ def test_rows_more_than_a_day_late_go_to_the_side_table(spark, tmp_path, out):
 
 def test_updates_wait_across_runs_until_their_listing_comes_or_their_time_is_up(spark, tmp_path, out):
     def quarantined():
-        result = unknown_listings.stream_unknown_listings(spark, str(tmp_path), out, close=False)
+        result = unknown_listings.stream_unknown_listings(spark, str(tmp_path), out)
         return tuples(result.select("listing_id"))
 
     add_file(tmp_path, "calendar_feed", [update(1, timedelta(), "comes"), update(2, timedelta(), "too late")])
@@ -100,7 +102,7 @@ def test_a_stop_while_closing_quarantines_no_row_twice(spark, tmp_path, out):
     add_file(tmp_path, "calendar_feed", [update(1, timedelta())])
     add_file(tmp_path, "listing_feed", [])
     with stopped_at_commit("calendar_waiting", after=1):
-        unknown_listings.stream_unknown_listings(spark, str(tmp_path), out)
+        unknown_listings.stream_unknown_listings(spark, str(tmp_path), out, close=True)
     add_file(tmp_path, "calendar_feed", [update(2, timedelta(hours=1))])
-    result = unknown_listings.stream_unknown_listings(spark, str(tmp_path), out)
+    result = unknown_listings.stream_unknown_listings(spark, str(tmp_path), out, close=True)
     assert tuples(result.select("arrival_id")) == [(1,), (2,)]

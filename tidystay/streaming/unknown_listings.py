@@ -105,12 +105,13 @@ def stream_unknown_listings(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     disorder_minutes: int = 60,
-    close: bool = True,
+    close: bool = False,
 ) -> DataFrame:
     """Quarantine calendar updates for listings that are neither stored nor streamed within a day of them.
 
-    Each feed's files must come in order of ``received_at``, give or take ``disorder_minutes``. ``close``
-    declares that the feeds have ended and decides all waiting rows; turn it off while more is to come.
+    Each feed's files must come in order of ``received_at``, give or take ``disorder_minutes``. Updates whose day
+    is not up wait for the next run, unless ``close`` declares that the feeds have ended. A trial has no next
+    run, and always closes.
     """
     warehouse = Warehouse(spark, output_dir)
     updates = stream_feed(spark, data_dir, CALENDAR, files_per_batch).select(
@@ -124,6 +125,6 @@ def stream_unknown_listings(
         matcher.close()
     events = updates.unionByName(sightings, allowMissingColumns=True)
     run_steps(warehouse, "calendar_unknown_listings", events, matcher.process)
-    if close:
+    if close or output_dir is None:
         matcher.close()
     return matcher.quarantine.read()

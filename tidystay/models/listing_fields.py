@@ -11,7 +11,7 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidystay.functions.parsing import natural_number, positive
 from tidystay.functions.text import as_text, clean_text
 from tidystay.models.store import saved_model
+from tidystay.operators.reshape import with_computed
 from tidystay.operators.stages import identified
 from tidystay.operators.upsert import greatest_per_key
 from tidystay.profiles import LISTINGS
@@ -28,6 +29,7 @@ from tidystay.sources.literals import literal_rows
 from tidystay.sources.scratch import materialize
 from tidystay.sources.warehouse import Warehouse
 
+# The commonest terms and room types that a model knows. They bound its size, whatever the number of listings.
 VOCABULARY_SIZE = 1024
 MAX_ROOM_TYPES = 20
 
@@ -35,26 +37,32 @@ MAX_ROOM_TYPES = 20
 FALLBACK_PRICE = 100.0
 
 
-def _one_row_per_id(raw: DataFrame) -> DataFrame:
-    return greatest_per_key(identified(raw, "id"), ["id"], LISTINGS.columns)
-
-
-def _split(known: Column) -> Column:
-    return F.when(known.isNull(), "missing").when(F.sha2("id", 256) < "4", "test").otherwise("train")
-
-
 def _magnitude(number: str, steps_per_doubling: int = 1) -> Column:
     return F.floor(F.log2(natural_number(number) + 1) * steps_per_doubling)
 
 
-def _terms(**fields: Column) -> Column:
-    words = F.array_remove(F.split(clean_text("name"), " "), "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, two: F.concat_ws(" ", one, two))
-    described = {"area": clean_text("neighbourhood_group"), "hood": clean_text("neighbourhood"), **fields}
-    return F.concat(words, pairs, F.array(*(F.concat(F.lit(f"{name}="), as_text(v)) for name, v in described.items())))
+def _examples(raw: DataFrame, answer: str, known: Column, **fields: Column) -> DataFrame:
+    """One row per ``id`` with its ``split``, its ``terms``, and what is ``known`` in the column ``answer``."""
+    listings = greatest_per_key(identified(raw, "id"), ["id"], LISTINGS.columns)
+    split = F.when(known.isNull(), "missing").when(F.sha2("id", 256) < "4", "test").otherwise("train")
+
+    words = F.col("words")
+    word_pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, two: F.concat_ws(" ", one, two))
+    described = {
+        "area": clean_text("neighbourhood_group"),
+        "neighbourhood": clean_text("neighbourhood"),
+        "stay": _magnitude("minimum_nights"),
+        **fields,
+    }
+    facts = F.array(*(F.concat(F.lit(f"{name}="), as_text(value)) for name, value in described.items()))
+    return materialize(
+        with_computed(listings, words=F.array_remove(F.split(clean_text("name"), " "), "")).select(
+            "id", split.alias("split"), known.alias(answer), F.concat(words, word_pairs, facts).alias("terms")
+        )
+    )
 
 
-def _vocabulary(train: DataFrame):
+def _vocabulary(train: DataFrame) -> CountVectorizerModel:
     counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
     return counter.fit(train)
 
@@ -84,13 +92,8 @@ def impute_listing_price(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, refit: bool = True
 ) -> DataFrame:
     """Predict every listing's price from its title, area and room type, to fill those that lack one."""
-    known = positive(natural_number("price"))
-    terms = _terms(room=clean_text("room_type"), stay=_magnitude("minimum_nights"))
-    listings = materialize(
-        _one_row_per_id(read_raw(spark, data_dir, LISTINGS)).select(
-            "id", _split(known).alias("split"), known.alias("known_price"), terms.alias("terms")
-        )
-    )
+    raw = read_raw(spark, data_dir, LISTINGS)
+    listings = _examples(raw, "known_price", positive(natural_number("price")), room=clean_text("room_type"))
     train = listings.where(F.col("split") == "train")
     model = saved_model(
         Warehouse(spark, output_dir), "listing_price", PipelineModel, lambda: fit_price_model(train), refit
@@ -118,13 +121,8 @@ def impute_room_type(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, refit: bool = True
 ) -> DataFrame:
     """Predict every listing's room type from its title, price and area, to fill those that lack one."""
-    known = F.nullif(clean_text("room_type"), F.lit(""))
-    terms = _terms(price=_magnitude("price", 2), stay=_magnitude("minimum_nights"))
-    listings = materialize(
-        _one_row_per_id(read_raw(spark, data_dir, LISTINGS)).select(
-            "id", _split(known).alias("split"), known.alias("known_type"), terms.alias("terms")
-        )
-    )
+    raw = read_raw(spark, data_dir, LISTINGS)
+    listings = _examples(raw, "known_type", F.nullif(clean_text("room_type"), F.lit("")), price=_magnitude("price", 2))
     train = listings.where(F.col("split") == "train")
     model = saved_model(
         Warehouse(spark, output_dir), "room_type", PipelineModel, lambda: fit_room_type_model(train), refit

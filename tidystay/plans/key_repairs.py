@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidystay.functions.parsing import parsed, valid_date
 from tidystay.functions.text import matches
 from tidystay.operators.reshape import union_all
-from tidystay.operators.skew import join_list, with_found
+from tidystay.operators.skew import join_list, join_summary, with_found
 from tidystay.operators.stages import identified
 from tidystay.profiles import CALENDAR, LISTINGS
 from tidystay.registry import job
@@ -57,15 +57,16 @@ def repair_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     broken = raw.where(~is_sound).groupBy(*CALENDAR.identity).agg(F.count("*").alias("row_count"))
     mended = materialize(_mended_keys(broken))
 
-    def night(listing_id: str, date: str) -> Column:
-        return F.concat(listing_id, F.lit(" "), F.col(date).cast("string")).alias("night")
-
-    keyed = mended.select("*", night("repaired_id", "repaired_date"))
-    delivered = join_list(raw.select(night(*CALENDAR.identity)), keyed.select("night").distinct(), "left_semi")
-    keyed = with_found(keyed, "night", delivered, "night", "delivered")
+    sought = mended.select("repaired_id", F.col("repaired_date").cast("string")).toDF(*CALENDAR.identity)
+    delivered = (
+        join_list(raw, sought.distinct(), "left_semi")
+        .groupBy(F.col("listing_id").alias("repaired_id"), valid_date("date").alias("repaired_date"))
+        .agg(F.lit(True).alias("delivered"))
+    )
+    keyed = join_summary(mended, delivered, ["repaired_id", "repaired_date"], "left")
     keyed = with_found(keyed, "repaired_id", read_raw(spark, data_dir, LISTINGS), "id", "listed")
     status = (
-        F.when(F.col("night").isNull(), "unreadable")
+        F.when(F.col("repaired_id").isNull() | F.col("repaired_date").isNull(), "unreadable")
         .when(~F.col("listed"), "unknown_listing")
         .when(F.col("delivered"), "already_delivered")
         .otherwise("fills_gap")

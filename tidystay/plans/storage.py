@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystay.concurrency import together
 from tidystay.functions.parsing import month_of
 from tidystay.functions.text import any_unclean, as_text, clean_text, is_blank
 from tidystay.operators.reshape import by_table, union_all, with_missing_columns
@@ -92,9 +93,10 @@ def partition_calendar_by_month(
     )
     table = warehouse.table("calendar_by_month")
     # Rebalancing gathers each month into few files, but splits a month that is too large for one task.
-    folder = table.stage(rows.hint("rebalance", "night_month"), ["night_month"])
+    gathered, keys = rows.hint("rebalance", "night_month"), keyed.select(CALENDAR.key).distinct()
+    folder, expected = together(spark, [lambda: table.stage(gathered, ["night_month"]), keys.count])
 
-    written, expected = table.scan([folder], rows.schema).count(), keyed.select(CALENDAR.key).distinct().count()
+    written = table.scan([folder], rows.schema).count()
     if written != expected:
         raise VerificationError(f"wrote {written} calendar rows for {expected} keys")
     version = table.commit([folder], rows.schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystay.operators.skew import spread
 from tidystay.profiles import TableProfile
 from tidystay.sources import files
 from tidystay.sources.csv_files import read_csv
@@ -62,8 +63,14 @@ def read_feed(spark: SparkSession, data_dir: str, profile: TableProfile) -> Data
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded CSV files, one row per file."""
-    return _read(spark, data_dir, "csv_uploads", UPLOADS_SCHEMA)
+    """Uploaded CSV files, one row per file.
+
+    Thousands of uploads fit into one Parquet row group, which only one task can read. Parsing them costs far more
+    than moving them, so they are dealt out unless there are enough Parquet files to keep every core busy.
+    """
+    uploads = _read(spark, data_dir, "csv_uploads", UPLOADS_SCHEMA)
+    enough_files = len(uploads.inputFiles()) >= spark.sparkContext.defaultParallelism
+    return uploads if enough_files else spread(uploads, "upload_id")
 
 
 def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,9 @@ from tidystay.sources.tables import VersionedTable
 DATABASE = "rentals"
 TRIAL_DATABASE = "rentals_trial"
 
+# Trials in several threads publish under the same names, and each must read back its own table.
+_publishing = Lock()
+
 
 class Warehouse:
     """Tables under one folder.
@@ -60,10 +64,11 @@ class Warehouse:
         table = self.table(name)
         version = table.current()
         (folder,) = version.folders
-        catalog.create_database(self.spark, self.database, self.root)
-        return self.spark.table(
-            catalog.register(self.spark, self.database, name, table.location(folder), version.schema, partition_by)
-        )
+        with _publishing:
+            catalog.create_database(self.spark, self.database, self.root)
+            return self.spark.table(
+                catalog.register(self.spark, self.database, name, table.location(folder), version.schema, partition_by)
+            )
 
     def treated(self, profile: TableProfile, data_dir: str) -> DataFrame:
         """A treated table as it stands: its latest version here, or else what is stored in ``data_dir``."""

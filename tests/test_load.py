@@ -5,7 +5,7 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from tests.support import assert_same, listing, night, run_sql, stopped_at_commit, tuples, write_inputs
 from tidystay.operators.stages import DropBadRows, cleaning_stages, format_stage
-from tidystay.plans import cleaning, cleaning_sql, load, load_sql, typed
+from tidystay.plans import cleaning, cleaning_sql, load, load_sql, typed, versions
 from tidystay.profiles import CALENDAR, REVIEWS
 from tidystay.sources.inputs import read_raw
 from tidystay.sources.warehouse import Warehouse
@@ -56,6 +56,20 @@ def test_a_new_delivery_is_loaded_even_under_the_same_job_name(spark, tmp_path,
         assert tuples(load.load_all_tables(spark, data, out, tables=["reviews"])) == [("reviews", *expected)]
 
 
+def test_a_load_can_be_undone_and_then_made_again(spark, tmp_path, out):
+    deliveries = [write_inputs(tmp_path / name, raw_reviews=[{"listing_id": name}]) for name in ("1", "2")]
+    for data in deliveries:
+        load.load_all_tables(spark, data, out, tables=["reviews"])
+
+    assert versions.restore_treated(spark, out, "reviews", 1).first().listing_id == "1"
+    load.load_all_tables(spark, deliveries[1], out, tables=["reviews"])
+    assert spark.table("rentals.reviews_transfo").first().listing_id == "2"
+    listed = versions.table_versions(spark, out, "reviews_transfo").select("version", "in_effect")
+    assert tuples(listed) == [(1, False), (2, False), (3, True), (4, True)]
+    with pytest.raises(LookupError, match="no version 5"):
+        versions.restore_treated(spark, out, "reviews", 5)
+
+
 def test_an_unknown_table_is_refused_before_anything_is_written(spark, small_data, tmp_path):
     with pytest.raises(ValueError, match="unknown table payouts"):
         load.load_all_tables(spark, small_data, str(tmp_path), tables=["calendar", "payouts"])

@@ -36,8 +36,18 @@ def test_a_first_load_is_verified_without_loading_again(spark, first, out):
 
 def test_a_later_load_is_verified_against_the_version_before_it(spark, first, second, out):
     verification.upsert_then_verify(spark, first, out)
-    verified = verification.upsert_then_verify(spark, second, out).drop(*FAULTS)
-    assert tuples(verified) == [("calendar", 2, 1, 3, True), ("listings_edit", 1, 1, 2, True)]
+    for job in (verification.upsert_then_verify, verification.verify_upsert):
+        verified = job(spark, second, out).drop(*FAULTS)
+        assert tuples(verified) == [("calendar", 2, 1, 3, True), ("listings_edit", 1, 1, 2, True)]
+
+
+def test_a_load_that_fails_its_check_changes_neither_table(spark, first, second, out, monkeypatch):
+    verification.upsert_then_verify(spark, first, out)
+    monkeypatch.setattr(verification, "upsert", lambda *sides: upsert(*sides).limit(2))
+    verified = verification.upsert_then_verify(spark, second, out).select("table_name", "passed")
+    assert tuples(verified) == [("calendar", False), ("listings_edit", True)]
+    assert tuples(spark.table("rentals.listings_edit_transfo").select("id")) == [("1",)]
+    assert Warehouse(spark, out).table("calendar_transfo").current().number == 1
 
 
 def changed(listing_id, **values):

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidystay.functions.text import ColumnOrName, as_column, delete_punctuation, matches
+from tidystay.functions.text import ColumnOrName, as_column, as_text, delete_punctuation, matches
 
 AMOUNT_TYPE = "decimal(11,2)"
 
+_AMOUNT = r"[0-9]{1,9}(?:\.[0-9]{1,2})?"
 _PADDING = r"[\x00-\x20]*"
 
 
@@ -44,7 +45,12 @@ def whole_price(price: ColumnOrName, keep_thousands: bool = False) -> Column:
 
 def amount(price: ColumnOrName) -> Column:
     """The exact, non-negative amount of a price such as ``$1,250.50``."""
-    return parsed(strip_separators(price), r"[0-9]{1,9}(?:\.[0-9]{1,2})?", AMOUNT_TYPE)
+    return parsed(strip_separators(price), _AMOUNT, AMOUNT_TYPE)
+
+
+def is_amount(price: ColumnOrName) -> Column:
+    """Whether a price has an ``amount``, without the cost of working it out. Never null."""
+    return matches(strip_separators(as_text(price)), _AMOUNT)
 
 
 def cents(price: ColumnOrName) -> Column:

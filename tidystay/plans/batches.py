@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidystay.functions.parsing import amount, valid_date
+from tidystay.functions.parsing import is_amount, valid_date
 from tidystay.functions.text import is_blank
 from tidystay.operators.stages import ready_to_merge
 from tidystay.profiles import CALENDAR, LISTINGS
@@ -88,7 +88,7 @@ def gated_calendar_batches(
     A row is bad if it lacks a listing, a valid date or a price.
     """
     feed = read_feed(spark, data_dir, CALENDAR)
-    is_bad = is_blank("listing_id") | valid_date("date").isNull() | amount("price").isNull()
+    is_bad = is_blank("listing_id") | valid_date("date").isNull() | ~is_amount("price")
     checked = sorted(feed.groupBy("batch_no").agg(F.count("*"), F.count_if(is_bad)).collect())
     held = {batch for batch, rows, bad in checked if 100 * bad > max_bad_percent * rows}
 

@@ -5,17 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystay.concurrency import together
 from tidystay.functions.text import is_blank
 from tidystay.operators.reshape import named
 from tidystay.operators.stages import cleaning_stages, ready_to_merge
 from tidystay.operators.upsert import DELIVERED, contenders, precedence, upsert
-from tidystay.profiles import CALENDAR, KEYED_TABLES, LISTINGS, REVIEWS, RUN_ORDER, TableProfile, profiles_named
+from tidystay.profiles import CALENDAR, LISTINGS, REVIEWS, RUN_ORDER, TableProfile, profiles_named
 from tidystay.registry import job
 from tidystay.sources.inputs import delivery_stamp, read_raw
 from tidystay.sources.literals import literal_rows
@@ -28,8 +26,8 @@ ACCOUNT_FIGURES = ("rows_read", "repeated_rows", "blank_rows", "collapsed_rows",
 ACCOUNT_SCHEMA = ", ".join(["table_name string", *(f"{name} bigint" for name in ACCOUNT_FIGURES)])
 
 
-def write_treated(warehouse: Warehouse, data_dir: str, profile: TableProfile, adopt_stored: bool = True) -> None:
-    """Commit the treated table as it is after a delivery. Loading the same delivery again gives the same rows.
+def load_table(warehouse: Warehouse, data_dir: str, profile: TableProfile, adopt_stored: bool = True) -> DataFrame:
+    """Load one delivery and return the published table. Loading it again gives the same rows.
 
     A table that the warehouse does not have yet starts from the one stored in ``data_dir``, or, without
     ``adopt_stored``, from nothing.
@@ -41,22 +39,9 @@ def write_treated(warehouse: Warehouse, data_dir: str, profile: TableProfile, ad
         table.replace(upsert(stored, ready_to_merge(raw, profile), profile))
     else:
         table.replace(cleaning_stages(profile).transform(raw))
-
-
-def load_table(warehouse: Warehouse, data_dir: str, profile: TableProfile) -> DataFrame:
-    """Load one delivery and return the published table."""
-    write_treated(warehouse, data_dir, profile)
     return warehouse.publish(profile.treated_name)
 
 
-def load_side_by_side(warehouse: Warehouse, data_dir: str, adopt_stored: bool) -> None:
-    """Load listings and calendar at the same time, and publish them once both are written."""
-    loads = (partial(write_treated, warehouse, data_dir, profile, adopt_stored) for profile in KEYED_TABLES)
-    together(warehouse.spark, loads)
-    for profile in KEYED_TABLES:
-        warehouse.publish(profile.treated_name)
-
-
 @job
 def load_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
@@ -117,7 +102,7 @@ def _load_once(warehouse: Warehouse, data_dir: str, profile: TableProfile, job_n
     """The version in which this job loaded this delivery. If there is none yet, the delivery is loaded now."""
     table = warehouse.table(profile.treated_name)
     run = {"job_name": job_name, "delivery": delivery_stamp(warehouse.spark, data_dir, profile)}
-    for version in table.history():
+    for version in table.lineage():
         if version.notes.get("run") == run:
             log.info("%s: %s is already loaded", job_name, profile.name)
             return version

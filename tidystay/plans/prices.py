@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidystay.functions.parsing import amount, natural_number, valid_date
+from tidystay.functions.parsing import amount, is_amount, natural_number, valid_date
 from tidystay.operators.clipping import clip_outliers
 from tidystay.operators.nights import bit_at, each_night, last_night, night_at, night_masks, without
 from tidystay.operators.reshape import named, union_all, with_computed
@@ -92,7 +92,7 @@ def unpriced_nights(calendar: DataFrame) -> DataFrame:
     """The nights without a usable price, each with ``source_date``: its listing's last earlier night with one."""
     priced, offset = F.col("priced"), F.col("offset")
     earlier_blocks = Window.partitionBy("listing_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    masks = night_masks(calendar, known=F.lit(True), priced=amount("price").isNotNull()).withColumn(
+    masks = night_masks(calendar, known=F.lit(True), priced=is_amount("price")).withColumn(
         "before_block", F.max(last_night(priced)).over(earlier_blocks)
     )
     within_block = last_night(priced.bitwiseAND(bit_at(offset) - 1))

@@ -6,16 +6,19 @@ earlier deliveries. The checks here judge the load itself: a right load always p
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystay.concurrency import together
 from tidystay.functions.text import any_unclean, has_currency_sign, is_blank, record_key, row_hash
 from tidystay.operators.checks import changed_columns, measure
 from tidystay.operators.reshape import by_table, named, side_by_side, stacked
 from tidystay.operators.stages import ready_to_merge
-from tidystay.operators.upsert import usable_stored
-from tidystay.plans.load import load_side_by_side
-from tidystay.profiles import KEYED_TABLES, TableProfile
+from tidystay.operators.upsert import upsert, usable_stored
+from tidystay.plans.load import load_table
+from tidystay.profiles import KEYED_TABLES, RUN_ORDER, TableProfile
 from tidystay.registry import job
 from tidystay.sources.inputs import read_raw, read_stored
 from tidystay.sources.warehouse import Warehouse
@@ -71,7 +74,7 @@ def load_then_verify(
 ) -> DataFrame:
     """A first run: load both deliveries into empty tables, publish them and verify what was written."""
     warehouse = Warehouse(spark, output_dir, database)
-    load_side_by_side(warehouse, data_dir, adopt_stored=False)
+    together(spark, (partial(load_table, warehouse, data_dir, profile, adopt_stored=False) for profile in KEYED_TABLES))
     return verify_first_load(spark, data_dir, warehouse.root)
 
 
@@ -123,9 +126,9 @@ def verify_upsert(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
     summaries = {}
     for profile in KEYED_TABLES:
         table = warehouse.table(profile.treated_name)
-        previous = table.previous()
-        stored = table.read_version(previous) if previous else read_stored(spark, data_dir, profile)
-        summaries[profile.name] = upsert_summary(stored, read_raw(spark, data_dir, profile), table.read(), profile)
+        written, parent = table.read(), table.current().parent
+        stored = table.read_version(table.version(parent)) if parent else read_stored(spark, data_dir, profile)
+        summaries[profile.name] = upsert_summary(stored, read_raw(spark, data_dir, profile), written, profile)
     return by_table(summaries)
 
 
@@ -133,7 +136,22 @@ def verify_upsert(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
 def upsert_then_verify(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """A regular run: upsert both deliveries into the treated tables, publish them and verify every key."""
+    """A guarded run: upsert both deliveries, verify every key, and publish the tables only if both pass.
+
+    The figures are kept in the table ``upsert_checks`` either way.
+    """
     warehouse = Warehouse(spark, output_dir, database)
-    load_side_by_side(warehouse, data_dir, adopt_stored=True)
-    return verify_upsert(spark, data_dir, warehouse.root)
+
+    def stage(profile: TableProfile) -> tuple[str, DataFrame]:
+        stored, raw = warehouse.treated(profile, data_dir), read_raw(spark, data_dir, profile)
+        table = warehouse.table(profile.treated_name)
+        folder = table.stage(upsert(stored, ready_to_merge(raw, profile), profile))
+        return folder, upsert_summary(stored, raw, table.scan([folder], profile.treated_schema), profile)
+
+    folders, summaries = zip(*together(spark, (partial(stage, profile) for profile in KEYED_TABLES)), strict=True)
+    report = warehouse.write("upsert_checks", by_table(dict(zip(RUN_ORDER, summaries, strict=True))))
+    if report.where(~F.col("passed")).isEmpty():
+        for profile, folder in zip(KEYED_TABLES, folders, strict=True):
+            warehouse.table(profile.treated_name).commit([folder], profile.treated_schema)
+            warehouse.publish(profile.treated_name)
+    return report

@@ -56,7 +56,7 @@ def sizes_after(table: VersionedTable) -> dict[int, int]:
     """
     by_folders: dict[tuple[str, ...], int] = {(): 0}
     by_batch: dict[int, int] = {}
-    for version in table.history():
+    for version in table.lineage():
         folders = tuple(version.folders)
         if folders not in by_folders:
             keys = union_all(
@@ -67,5 +67,5 @@ def sizes_after(table: VersionedTable) -> dict[int, int]:
             new_keys = dict(first_seen.groupBy("place").count().collect())
             totals = accumulate(new_keys.get(place, 0) for place in range(len(folders)))
             by_folders.update((folders[:length], total) for length, total in enumerate(totals, start=1))
-        by_batch.setdefault(version.notes["batches"][-1], by_folders[folders])
+        by_batch[version.notes["batches"][-1]] = by_folders[folders]
     return by_batch

@@ -7,13 +7,12 @@ version intact and every earlier one stays readable. A table has one writer at a
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +32,15 @@ class VerificationError(RuntimeError):
     """Written rows failed their check and were not published."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table: all that is needed to read it, and what the job noted with it."""
+    """One state of a table: all that is needed to read it, and what the job noted with it.
+
+    ``parent`` is the number of the version that it builds on, or 0.
+    """
 
     number: int
+    parent: int
     folders: list[str]
     schema: str
     key: list[str]
@@ -45,7 +48,7 @@ class Version:
     notes: dict[str, Any]
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class VersionedTable:
     """A table at ``path``. Given a ``schema``, it reads as empty until its first version.
 
@@ -60,19 +63,28 @@ class VersionedTable:
     key: Sequence[str] = ()
     order: Sequence[str] = ()
 
+    def version(self, number: int) -> Version:
+        """The version with that number. They count from 1."""
+        if not files.exists(self.spark, self._note_path(number)):
+            raise LookupError(f"{self.path} has no version {number}")
+        return Version(**json.loads(files.read_text(self.spark, self._note_path(number))))
+
     def history(self) -> Iterator[Version]:
-        """The versions, newest first."""
-        for number in range(self._last_number(), 0, -1):
-            yield Version(**json.loads(files.read_text(self.spark, self._note_path(number))))
+        """All versions, newest first."""
+        return map(self.version, range(self._last_number(), 0, -1))
+
+    def lineage(self) -> Iterator[Version]:
+        """The current version and those that it builds on, newest first. Those undone by a restore are left out."""
+        number = self._last_number()
+        while number:
+            version = self.version(number)
+            yield version
+            number = version.parent
 
     def current(self) -> Version | None:
         """The version that readers see, if there is one."""
         return next(self.history(), None)
 
-    def previous(self) -> Version | None:
-        """The version before the current one, if there is one."""
-        return next(islice(self.history(), 1, None), None)
-
     def notes(self) -> dict[str, Any]:
         """What was noted with the current version."""
         version = self.current()
@@ -117,7 +129,8 @@ class VersionedTable:
     def commit(self, folders: Sequence[str], schema: StructType | str, **notes: Any) -> Version:
         """Make the given data folders the table's content."""
         ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        return self._record(folders=list(folders), schema=ddl, key=[*self.key], order=[*self.order], notes=notes)
+        last = self._last_number()
+        return self._record(Version(last + 1, last, list(folders), ddl, list(self.key), list(self.order), notes))
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Commit a version that holds just these rows."""
@@ -138,11 +151,10 @@ class VersionedTable:
 
     def restore(self, version: Version) -> Version:
         """Make an earlier version the current one again, without copying its rows."""
-        return self._record(**asdict(version))
+        return self._record(dataclasses.replace(version, number=self._last_number() + 1))
 
-    def _record(self, **content: Any) -> Version:
-        version = Version(**content | {"number": self._last_number() + 1})
-        files.create_text(self.spark, self._note_path(version.number), json.dumps(asdict(version)))
+    def _record(self, version: Version) -> Version:
+        files.create_text(self.spark, self._note_path(version.number), json.dumps(dataclasses.asdict(version)))
         log.info("committed version %d of %s", version.number, self.path)
         return version
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidystay.concurrency import together
 from tidystay.functions.clock import epoch_micros, period_start
-from tidystay.functions.parsing import AMOUNT_TYPE, amount
+from tidystay.functions.parsing import AMOUNT_TYPE, amount, is_amount
 from tidystay.functions.text import is_blank
 from tidystay.operators.reshape import with_computed
 from tidystay.operators.running import Running, with_running
@@ -43,7 +43,7 @@ def stream_quality_windows(
     warehouse = Warehouse(spark, output_dir)
     feed = stream_feed(spark, data_dir, CALENDAR, files_per_batch)
     is_late = F.col("received_at") - F.col("scraped_at") > F.lit(LATE_AFTER)
-    blank_key, bad_price = is_blank("listing_id"), amount("price").isNull()
+    blank_key, bad_price = is_blank("listing_id"), ~is_amount("price")
     hours = (
         feed.where(~is_late)
         .groupBy(period_start("scraped_at", timedelta(hours=1)).alias("hour_start"))

@@ -1,7 +1,9 @@
 """Applying feeds batch by batch: resuming, going back and holding back."""
 
-from tests.support import add_file, assert_same, input_rows, run_sql, stopped_at_commit, tuples, write_inputs
-from tidystay.plans import batches, batches_sql
+from datetime import datetime
+
+from tests.support import add_file, assert_same, input_rows, night, run_sql, stopped_at_commit, tuples, write_inputs
+from tidystay.plans import batches, batches_sql, load
 from tidystay.sources.batch_log import applied_batches
 from tidystay.sources.warehouse import Warehouse
 from tidystay.streaming.ingest_sql import STREAM_CALENDAR_UPSERT
@@ -55,3 +57,16 @@ def test_held_batches_are_quarantined_whole_and_once(spark, awkward_data, out):
     assert 0 < len(expected) < report.count()
     assert tuples(held.groupBy("batch_no").count()) == expected
     assert published.join(held, "arrival_id").isEmpty()
+
+
+def test_updates_since_the_last_delivery_reach_the_published_table(spark, tmp_path, out):
+    def update(listing_id, batch_no, day, price):
+        moment = datetime(2025, 3, day)
+        return night(listing_id, price=price) | {"arrival_id": day, "batch_no": batch_no, "scraped_at": moment}
+
+    feed = [update("1", 1, 1, "$10"), update("2", 2, 7, "$20"), update("2", 3, 6, "$30"), update("3", 3, 8, "$40")]
+    data = write_inputs(tmp_path / "in", raw_calendar=[night("1"), night("2")], calendar_feed=feed)
+    load.load_calendar(spark, data, out)
+    batches.merge_feeds_into_treated(spark, data, out, first_batch=2)
+    published = spark.table("rentals.calendar_transfo").select("listing_id", "price")
+    assert tuples(published) == [("1", 80), ("2", 20), ("3", 40)]

@@ -1,18 +1,25 @@
-"""Applying the update feeds batch by batch, with one table version for each batch."""
+"""Applying the update feeds: batch by batch with one table version for each, or all at once to the treated tables."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidystay.concurrency import together
 from tidystay.functions.parsing import is_amount, valid_date
 from tidystay.functions.text import is_blank
+from tidystay.operators.reshape import by_table, side_by_side
+from tidystay.operators.skew import join_list
 from tidystay.operators.stages import ready_to_merge
-from tidystay.profiles import CALENDAR, LISTINGS
+from tidystay.operators.upsert import greatest_per_key, upsert, usable_stored
+from tidystay.profiles import CALENDAR, FEED_ORDER, KEYED_TABLES, LISTINGS, RUN_ORDER, TableProfile
 from tidystay.registry import job
 from tidystay.sources.batch_log import apply_batches, sizes_after, version_after
 from tidystay.sources.inputs import read_feed
 from tidystay.sources.literals import literal_rows
+from tidystay.sources.scratch import materialize
 from tidystay.sources.warehouse import Warehouse
 
 CALENDAR_VERSIONS = "calendar_versions"
@@ -104,3 +111,40 @@ def gated_calendar_batches(
     return literal_rows(
         spark, report, "batch_no int, row_count bigint, bad_rows bigint, status string, rows_after bigint"
     )
+
+
+def _merge_feed(warehouse: Warehouse, data_dir: str, profile: TableProfile, first_batch: int | None) -> DataFrame:
+    feed = read_feed(warehouse.spark, data_dir, profile)
+    if first_batch is not None:
+        feed = feed.where(F.col("batch_no") >= first_batch)
+    latest = greatest_per_key(ready_to_merge(feed, profile), [profile.key], FEED_ORDER)
+    updates, stored = materialize(latest.select(*profile.treated_columns)), warehouse.treated(profile, data_dir)
+    warehouse.table(profile.treated_name).replace(upsert(stored, updates, profile))
+
+    known = join_list(usable_stored(stored, profile), updates.select(profile.key), "left_semi")
+    return side_by_side(
+        updates=updates.groupBy().count(),
+        known=known.select(profile.key).distinct().groupBy().count(),
+        published=warehouse.publish(profile.treated_name).groupBy().count(),
+    ).select(
+        (F.col("updates.count") - F.col("known.count")).alias("inserted"),
+        F.col("known.count").alias("updated"),
+        F.col("published.count").alias("rows_after"),
+    )
+
+
+@job
+def merge_feeds_into_treated(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    first_batch: int | None = None,
+) -> DataFrame:
+    """Bring the published tables up to date between full deliveries, with the latest update of each key.
+
+    An update beats the table's row, so ``first_batch`` should be the first that came after the last delivery.
+    """
+    warehouse = Warehouse(spark, output_dir, database)
+    merges = (partial(_merge_feed, warehouse, data_dir, profile, first_batch) for profile in KEYED_TABLES)
+    return by_table(dict(zip(RUN_ORDER, together(spark, merges), strict=True)))

@@ -1,7 +1,7 @@
 """What the jobs in ``batches`` return, in DuckDB SQL."""
 
 from tidystay.functions.expressions_sql import amount, filled, formatted, greatest_per, valid_date
-from tidystay.profiles import CALENDAR, LISTINGS
+from tidystay.profiles import CALENDAR, KEYED_TABLES, LISTINGS, TableProfile
 
 INCREMENTAL_LISTING_LOAD = f"""
     SELECT {", ".join(LISTINGS.columns)}, scraped_at, arrival_id
@@ -41,3 +41,19 @@ GATED_CALENDAR_BATCHES = f"""
         AS rows_after
     FROM batches b
 """
+
+
+def _merged_feed(profile: TableProfile) -> str:
+    return f"""(
+        WITH updates AS (SELECT {profile.key} FROM {formatted(profile, filled(profile, profile.feed))}),
+        stored AS (
+            SELECT {profile.key} FROM stored_{profile.dataset} WHERE {profile.id_column} <> '' AND {profile.key} <> ''
+        )
+        SELECT '{profile.name}' AS table_name,
+            (SELECT count(*) FROM (FROM updates EXCEPT FROM stored)) AS inserted,
+            (SELECT count(*) FROM (FROM updates INTERSECT FROM stored)) AS updated,
+            (SELECT count(*) FROM (FROM updates UNION FROM stored)) AS rows_after
+    )"""
+
+
+MERGE_FEEDS_INTO_TREATED = " UNION ALL ".join(map(_merged_feed, KEYED_TABLES))

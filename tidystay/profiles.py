@@ -14,6 +14,9 @@ COMMIT_SEQNO = "_hoodie_commit_seqno"
 FILE_NAME = "_hoodie_file_name"
 METADATA_COLUMNS = (COMMIT_TIME, COMMIT_SEQNO, "_hoodie_record_key", "_hoodie_partition_path", FILE_NAME)
 
+# Of several updates for one key, the greatest by these columns holds: the one scraped last, whenever it arrived.
+FEED_ORDER = ("scraped_at", "arrival_id")
+
 
 def text_schema(names: Iterable[str]) -> StructType:
     """A schema in which every column is text."""

@@ -26,5 +26,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for package_name in _JOB_PACKAGES:
         package = importlib.import_module(package_name)
         for module in pkgutil.iter_modules(package.__path__, f"{package_name}."):
-            importlib.import_module(module.name)
+            if not module.name.endswith("_sql"):
+                importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidystay.concurrency import together
-from tidystay.profiles import TableProfile
+from tidystay.profiles import FEED_ORDER, TableProfile
 from tidystay.sources import catalog, files
 from tidystay.sources.inputs import read_stored
 from tidystay.sources.scratch import scratch_folder
@@ -48,7 +48,7 @@ class Warehouse:
     def feed_table(self, name: str, profile: TableProfile) -> VersionedTable:
         """A treated table that a feed keeps current: per key, the row scraped last, whenever it arrived."""
         schema = profile.treated_schema.add("scraped_at", "timestamp_ntz").add("arrival_id", "long")
-        return self.table(name, schema, [profile.key], ["scraped_at", "arrival_id"])
+        return self.table(name, schema, [profile.key], FEED_ORDER)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the content of a table, and read them back."""

@@ -20,6 +20,9 @@ from tidystay.functions.text import digest
 from tidystay.operators.reshape import as_rows
 from tidystay.operators.skew import join_summary, spread
 
+# The distance that the patterns and pieces are built for; it is a fact about them and not a setting.
+MAX_EDITS = 2
+
 
 def telltale_pieces(text: str) -> Column:
     """At most ten pieces of a text, of which any text within two edits also has one. They make a cheap filter.
@@ -28,7 +31,7 @@ def telltale_pieces(text: str) -> Column:
     left, one edit came before it, so it has moved by at most one place.
     """
     pieces = []
-    for shorter_by in (0, 2):
+    for shorter_by in (0, MAX_EDITS):
         third = F.floor(F.greatest(F.length(text) - shorter_by, F.lit(0)) / 3).cast("int")
         middles = (F.substring(text, third + 1 + shift, third) for shift in (-1, 0, 1))
         pieces += [F.left(text, third), *middles, F.right(text, third)]

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.functions.parsing import degrees
 from tidystay.functions.text import clean_text
 from tidystay.operators.nearest import nearest_centre
 from tidystay.operators.reshape import as_rows, with_computed
-from tidystay.operators.similar_text import edit_patterns
+from tidystay.operators.similar_text import MAX_EDITS, telltale_pieces
+from tidystay.operators.skew import join_summary
 from tidystay.operators.upsert import first_per_key
 from tidystay.profiles import LISTINGS
 from tidystay.registry import job
@@ -21,33 +22,40 @@ POSITION = ["id", "latitude", "longitude"]
 REGION_KM = 5.0
 
 
+def closest_names(spellings: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Add to distinct, cleaned ``spelling`` values the closest official entry within ``MAX_EDITS``, or nulls.
+
+    A spelling is measured only against the entries with which it shares a telltale piece; no other can be close.
+    """
+    official = neighbourhoods.withColumn("target", clean_text("neighbourhood"))
+    candidates = join_summary(
+        spellings.withColumn("piece", F.explode(telltale_pieces("spelling"))),
+        official.withColumn("piece", F.explode(telltale_pieces("target"))),
+        ["piece"],
+        "left",
+    ).withColumn("distance", F.nullif(F.levenshtein("spelling", "target", MAX_EDITS), F.lit(-1)))
+    is_close = F.col("distance").isNotNull()
+    return first_per_key(candidates, ["spelling"], [F.asc_nulls_last("distance"), "neighbourhood"]).select(
+        *spellings.columns,
+        F.when(is_close, F.col("neighbourhood")).alias("official_name"),
+        F.when(is_close, F.col("neighbourhood_group")).alias("official_group"),
+        "distance",
+    )
+
+
 @job
 def neighbourhood_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each delivered spelling of a neighbourhood to the closest official name within two edits."""
-    spellings = materialize(
-        read_raw(spark, data_dir, LISTINGS)
-        .groupBy("neighbourhood")
-        .count()
-        .groupBy(clean_text("neighbourhood").alias("spelling"))
-        .agg(F.sum("count").alias("row_count"))
-    ).where(F.col("spelling") != "")
-    official = read_neighbourhoods(spark, data_dir).select(
-        clean_text("neighbourhood").alias("target"),
-        F.col("neighbourhood").alias("official_name"),
-        F.col("neighbourhood_group").alias("official_group"),
-    )
-    texts = spellings.select("spelling").union(official.select("target")).distinct()
-    patterns = materialize(edit_patterns(texts, "spelling"))
-    close = (
-        patterns.withColumnRenamed("spelling", "target")
-        .join(official, "target")
-        .join(patterns, "pattern")
-        .withColumn("distance", F.levenshtein("spelling", "target"))
-    )
-    closest = first_per_key(close, ["spelling"], ["distance", "official_name"])
-    return spellings.join(closest, "spelling", "left").select(
-        "spelling", "row_count", "official_name", "official_group", "distance"
+    """Match each delivered spelling of a neighbourhood to the closest official name within two edits.
+
+    This mends the misspellings that cleaning leaves. Ties go to the first name in code point order.
+    """
+    spellings = (
+        with_computed(read_raw(spark, data_dir, LISTINGS), spelling=clean_text("neighbourhood"))
+        .where(F.col("spelling") != "")
+        .groupBy("spelling")
+        .agg(F.count("*").alias("row_count"))
     )
+    return closest_names(spellings, read_neighbourhoods(spark, data_dir))
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +74,10 @@ def _centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def locate_listings(spark: SparkSession, data_dir: str, region_km: float = REGION_KM) -> DataFrame:
-    """Give each listing position its nearest neighbourhood centre, and flag those far from all of them."""
+    """Give each listing position its nearest neighbourhood centre, and flag those far from all of them.
+
+    Distances are along the great circle. Malformed positions are left out; ``repair_coordinates`` looks at those.
+    """
     return (
         _located(_positions(spark, data_dir), _centres(spark, data_dir))
         .select(*POSITION, "nearest_neighbourhood", "nearest_group", "distance_km")
@@ -74,6 +85,11 @@ def locate_listings(spark: SparkSession, data_dir: str, region_km: float = REGIO
     )
 
 
+def _with_point(coordinate: str) -> Column:
+    """Coordinates are delivered with five decimals, so ``3116238`` was ``31.16238``."""
+    return F.regexp_replace(coordinate, r"\A(-?[0-9]{1,3})([0-9]{5})\z", "$1.$2")
+
+
 @job
 def repair_coordinates(spark: SparkSession, data_dir: str, region_km: float = REGION_KM) -> DataFrame:
     """Mend the listing positions that are malformed or outside the region, by undoing one common slip.
@@ -87,6 +103,7 @@ def repair_coordinates(spark: SparkSession, data_dir: str, region_km: float = RE
     lat, lon = (degrees(F.translate(name, ",", "."), 180) for name in ("latitude", "longitude"))
     slips = {
         "decimal_comma": (lat, lon),
+        "lost_point": tuple(degrees(_with_point(name), 180) for name in ("latitude", "longitude")),
         "swapped": (lon, lat),
         "latitude_sign": (-lat, lon),
         "longitude_sign": (lat, -lon),

@@ -21,7 +21,7 @@ def read(spark, tmp_path, content: str):
 
 @pytest.mark.parametrize("start", ["", "﻿"], ids=["plain", "marked"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-@pytest.mark.parametrize("title", ["one line", "two\r\n\nlines"], ids=["flat", "multiline"])
+@pytest.mark.parametrize("title", ["one line", "two\r\n\nlines", "bare\rreturn"], ids=["flat", "multiline", "return"])
 def test_fields_come_back_as_written(spark, tmp_path, start, line_end, title):
     records = {
         "1,a,": ("1", "a", ""),

@@ -61,13 +61,15 @@ def _is_header(text: Column, columns: Sequence[str]) -> Column:
 
 def _inspect(lines: DataFrame, columns: Sequence[str]) -> Row:
     """From one scan: whether ``fields_span_lines``, and a ``refused_file`` that starts with another header."""
-    text = F.col("text")
-    early_line = F.when(F.col("position.split") == 0, F.col("position.line"))
+    text, in_first_split = F.col("text"), F.col("position.split") == 0
+    early_line = F.when(in_first_split, F.col("position.line"))
     starts_with_header = F.min(F.when(_is_header(text, columns), early_line)).eqNullSafe(F.min(early_line))
+    # Spark's reader also ends a line at a bare carriage return.
+    spans = ends_inside_quotes(text) | (text.contains('"') & text.rlike(r"\r(?!\n)"))
     return (
-        lines.where(~text.isin(*LINE_ENDS))
+        lines.where((in_first_split & ~text.isin(*LINE_ENDS)) | text.contains('"'))
         .groupBy("file")
-        .agg(F.bool_or(ends_inside_quotes(text)).alias("spans"), starts_with_header.alias("accepted"))
+        .agg(F.bool_or(spans).alias("spans"), starts_with_header.alias("accepted"))
         .agg(
             F.bool_or("spans").alias("fields_span_lines"),
             F.min(F.when(~F.col("accepted"), F.col("file"))).alias("refused_file"),

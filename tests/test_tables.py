@@ -1,11 +1,13 @@
 """Versioned tables, the catalog and scratch space."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support import stopped_at_commit, tuples
-from tidystay.sources import tables
+from tidystay.sources import files, tables
 from tidystay.sources.literals import literal_rows
-from tidystay.sources.scratch import materialize
+from tidystay.sources.scratch import materialize, scratch_folder
 from tidystay.sources.warehouse import Warehouse
 
 SCHEMA = "id string, seen int"
@@ -82,3 +84,18 @@ def test_intermediate_results_and_trials_go_to_the_sessions_checkpoint_folder(sp
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(rows(("a", 1))).inputFiles())
     assert shared in Warehouse(spark).root
+
+
+def test_only_intermediate_results_are_removed_when_the_application_ends(spark, rows):
+    def is_to_be_removed(result):
+        file_system, data_file = files.resolve(spark, result.inputFiles()[0])
+        return file_system.cancelDeleteOnExit(data_file.getPathWithoutSchemeAndAuthority(data_file.getParent()))
+
+    assert is_to_be_removed(materialize(rows(("a", 1))))
+    assert not is_to_be_removed(Warehouse(spark).write("things", rows(("a", 1))))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -25,6 +25,18 @@ _OPTION_STYLES = {
     "Sequence[str]": {"nargs": "+"},
 }
 
+# The parameters that several jobs share. A job's docstring explains its other ones.
+_OPTION_HELP = {
+    "data_dir": "folder that holds the inputs",
+    "output_dir": "folder that holds the written tables; where it is optional, leaving it out makes the run a trial",
+    "database": "catalog database to publish in",
+    "tables": "tables to take, in this order",
+    "files_per_batch": "most input files in one micro-batch",
+    "refit": "fit and save a new model",
+    "size": "number of rows to draw",
+    "region_km": "distance from a neighbourhood's centre at which the region ends",
+}
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
@@ -33,30 +45,45 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    required = parameter.default is parameter.empty
+    default = "" if required or parameter.default is None else f" (default: {parameter.default})"
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        required=required,
+        default=argparse.SUPPRESS,
+        help=_OPTION_HELP.get(parameter.name, "see above") + default,
+        **_OPTION_STYLES[parameter.annotation.removesuffix(" | None")],
+    )
+
+
+def _shared_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    shared = parser.add_argument_group("options of every job")
+    shared.add_argument("--conf", metavar="NAME=VALUE", type=_setting, action="append", help="a Spark setting")
+    shared.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
+    shared.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
+    shared.add_argument(
+        "--fail-on-alert", action="store_true", help=f"exit with {EXIT_ALERT} if a verdict fails or a rule blocks"
+    )
+    return parser
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tidystay", description="Load, clean and verify short-stay rental data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, function in all_jobs().items():
-        about = inspect.getdoc(function).replace("%", "%%")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=required,
-                default=argparse.SUPPRESS,
-                help=None if required or parameter.default is None else f"default: {parameter.default}",
-                **_OPTION_STYLES[parameter.annotation.removesuffix(" | None")],
-            )
-        command.add_argument(
-            "--conf", metavar="NAME=VALUE", type=_setting, action="append", default=[], help="a Spark setting"
-        )
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print; default: 20")
-        command.add_argument(
-            "--fail-on-alert", action="store_true", help=f"exit with {EXIT_ALERT} if a verdict fails or a rule blocks"
+        about = inspect.getdoc(function)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0].replace("%", "%%"),
+            description=about,
+            parents=[_shared_options()],
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+            _add_parameter(command, parameter)
     return parser
 
 
@@ -79,7 +106,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig()
     logging.getLogger("tidystay").setLevel(logging.INFO)
 
-    spark = build_session(f"tidystay {name}", dict(options.pop("conf")))
+    spark = build_session(f"tidystay {name}", dict(options.pop("conf") or ()))
     result = all_jobs()[name](spark, **options)
     if save:
         result.write.parquet(save)

@@ -100,7 +100,7 @@ def _scored(listings: DataFrame, ordinary: DataFrame, deviations: Sequence[str])
     """Add each listing's ``score`` among the ordinary ones, and the ``part`` that each deviation has in it."""
     precision = np.linalg.inv(_covariance(ordinary, deviations) + MIN_SPREAD**2 * np.eye(len(deviations)))
     parts = [
-        F.col(own) * sum(weight * F.col(other) for other, weight in zip(deviations, weights, strict=True))
+        F.col(own) * F.expr(" + ".join(f"{weight}D * {name}" for name, weight in zip(deviations, weights, strict=True)))
         for own, weights in zip(deviations, precision.tolist(), strict=True)
     ]
     squared = sum(F.get("part", index) for index in range(len(parts)))
@@ -155,6 +155,9 @@ def _with_rank(scored: DataFrame) -> DataFrame:
 
 @job
 def calendar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all listings by how unusual their prices, availability and stay limits are together."""
+    """Rank all listings by how unusual their prices, availability and stay limits are together.
+
+    Each row has the listing's traits and the ``main_reason`` for its score; ``unusual`` marks those worth a look.
+    """
     traits = materialize(calendar_traits(read_raw(spark, data_dir, CALENDAR), read_raw(spark, data_dir, LISTINGS)))
     return _with_rank(materialize(anomaly_scores(traits))).withColumn("unusual", F.col("score") > UNUSUAL_SCORE)

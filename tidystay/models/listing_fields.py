@@ -91,7 +91,11 @@ def fit_price_model(train: DataFrame) -> PipelineModel:
 def impute_listing_price(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, refit: bool = True
 ) -> DataFrame:
-    """Predict every listing's price from its title, area and room type, to fill those that lack one."""
+    """Predict every listing's price from its title, area and room type, to fill those that lack one.
+
+    The rows whose ``split`` is ``missing`` hold the proposals. Without ``refit``, the model saved in ``output_dir``
+    is applied as it is.
+    """
     raw = read_raw(spark, data_dir, LISTINGS)
     listings = _examples(raw, "known_price", positive(natural_number("price")), room=clean_text("room_type"))
     train = listings.where(F.col("split") == "train")
@@ -111,7 +115,8 @@ def fit_room_type_model(train: DataFrame) -> PipelineModel:
     else:
         rows = _placeholder(train.sparkSession, 0.0)
     vocabulary = _vocabulary(rows)
-    classifier = LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=25)
+    # Each iteration is a pass over the listings, and held-out accuracy stops improving after about ten.
+    classifier = LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=10)
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types or [""])
     return PipelineModel([vocabulary, classifier.fit(vocabulary.transform(rows)), names])
 
@@ -120,7 +125,11 @@ def fit_room_type_model(train: DataFrame) -> PipelineModel:
 def impute_room_type(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, refit: bool = True
 ) -> DataFrame:
-    """Predict every listing's room type from its title, price and area, to fill those that lack one."""
+    """Predict every listing's room type from its title, price and area, to fill those that lack one.
+
+    The rows whose ``split`` is ``missing`` hold the proposals. Without ``refit``, the model saved in ``output_dir``
+    is applied as it is.
+    """
     raw = read_raw(spark, data_dir, LISTINGS)
     listings = _examples(raw, "known_type", F.nullif(clean_text("room_type"), F.lit("")), price=_magnitude("price", 2))
     train = listings.where(F.col("split") == "train")

@@ -116,7 +116,11 @@ def _listing_terms(nights: DataFrame) -> DataFrame:
 def impute_calendar_price(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, refit: bool = True
 ) -> DataFrame:
-    """Predict the price of every delivered night. Every fifth day of the month is held out as a test."""
+    """Predict the price of every delivered night. Every fifth day of the month is held out as a test.
+
+    The rows whose ``split`` is ``missing`` hold the proposals. Without ``refit``, the model saved in ``output_dir``
+    is applied as it is.
+    """
     raw = read_raw(spark, data_dir, CALENDAR).where(F.col("listing_id") != "")
     split = F.when(F.col("known_price").isNull(), "missing").when(F.day("date") % 5 == 0, "test").otherwise("train")
     nights = materialize(

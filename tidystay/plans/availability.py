@@ -17,7 +17,10 @@ from tidystay.sources.inputs import read_raw, read_stored
 
 @job
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of nights that are missing between each listing's first and last night."""
+    """The stretches of nights that are missing between each listing's first and last night.
+
+    There is one row per gap, with both its ends included. Rows without a valid date fill no gap.
+    """
     known = stretches(night_masks(read_raw(spark, data_dir, CALENDAR), mask=F.lit(True)))
     previous_end = F.lag("last_night").over(Window.partitionBy("listing_id").orderBy("first_night"))
     return known.select(
@@ -30,7 +33,10 @@ def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def availability_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the calendar into ranges of free or blocked nights. A night is free if any row says so."""
+    """Condense the calendar into ranges of free or blocked nights. A night is free if any row says so.
+
+    A range includes both its ends, and a missing night ends it.
+    """
     says = F.col("available")
     masks = night_masks(read_raw(spark, data_dir, CALENDAR), free=says == "t", blocked=says == "f")
     states = [
@@ -80,6 +86,10 @@ def occupancy(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 @job
 def occupancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occupancy and mean price of the stored tables by area, room type and month, with subtotals."""
+    """Occupancy and mean price of the stored tables by area, room type and month, with subtotals.
+
+    Only the last written row of each listing and night counts. ``depth`` is the number of columns that a row is
+    broken down by; the others hold ``*``.
+    """
     listings = last_written(identified(read_stored(spark, data_dir, LISTINGS), "id"), LISTINGS.identity)
     return occupancy(listings, last_written(read_stored(spark, data_dir, CALENDAR), CALENDAR.identity))

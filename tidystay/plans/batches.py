@@ -32,7 +32,10 @@ def _batch_sizes(feed: DataFrame) -> dict[int, int]:
 
 @job
 def incremental_listing_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the listing batches that no earlier run has applied. A late row never replaces a newer one."""
+    """Upsert the listing batches that no earlier run has applied. A late row never replaces a newer one.
+
+    Each batch becomes a version of the table, and the result is the last one.
+    """
     feed = read_feed(spark, data_dir, LISTINGS)
     table = Warehouse(spark, output_dir).feed_table("listings_incremental", LISTINGS)
     apply_batches(table, ready_to_merge(feed, LISTINGS), _batch_sizes(feed))
@@ -59,7 +62,11 @@ def batch_effects(updates: DataFrame, key: str) -> DataFrame:
 
 @job
 def calendar_version_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Commit a version of the calendar after each batch of updates, and report what each one changed."""
+    """Commit a version of the calendar after each batch of updates, and report what each one changed.
+
+    A batch's keys are ``inserted``, ``updated`` or, if no newer than what the table had, ``stale``. ``rows_after``
+    is counted in the written version, which ``calendar_as_of_batch`` can read or restore.
+    """
     feed = read_feed(spark, data_dir, CALENDAR)
     updates, rows_read = ready_to_merge(feed, CALENDAR), _batch_sizes(feed)
     table = Warehouse(spark, output_dir).feed_table(CALENDAR_VERSIONS, CALENDAR)
@@ -92,7 +99,8 @@ def gated_calendar_batches(
 ) -> DataFrame:
     """Upsert the calendar batches that have few bad rows, and hold the others back whole in a quarantine.
 
-    A row is bad if it lacks a listing, a valid date or a price.
+    A row is bad if it lacks a listing, a valid date or a price, and a batch is held if more than
+    ``max_bad_percent`` of its rows are. A held batch changes nothing and does not stop later ones.
     """
     feed = read_feed(spark, data_dir, CALENDAR)
     is_bad = is_blank("listing_id") | valid_date("date").isNull() | ~is_amount("price")

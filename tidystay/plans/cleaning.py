@@ -29,7 +29,11 @@ def clean_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dropped_calendar_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the calendar rows that cleaning drops, with the reason and the number of copies dropped."""
+    """Quarantine the calendar rows that cleaning drops, with the reason and the number of copies dropped.
+
+    A row is dropped for a ``blank_key``, with all its copies, or as a ``repeat``, with all copies but one. Together
+    with the rows that are kept, they add up to the delivery.
+    """
     blank, copies = F.col(CALENDAR.id_column) == "", F.col("count")
     dropped = (
         read_raw(spark, data_dir, CALENDAR)
@@ -48,7 +52,10 @@ def dropped_calendar_rows(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What text cleaning costs per listing column: values changed, wiped out, or merged with others."""
+    """What text cleaning costs per listing column: values changed, wiped out, or merged with others.
+
+    Cleaning knows only ASCII, so it empties a title in another script and can make different names equal.
+    """
     raw, cleaned, rows = F.col("value"), F.col("cleaned"), F.col("row_count")
     effects = {
         "changed_rows": raw != cleaned,
@@ -76,7 +83,11 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def price_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money that integer prices lose per listing: amounts with a thousands separator, and cents."""
+    """The money that integer prices lose per listing: amounts with a thousands separator, and cents.
+
+    There is one row per listing and price column that loses anything. A ``nulled`` row loses its whole amount and a
+    ``truncated`` one its cents. No quality rule notices either.
+    """
     losses, by_column = {}, []
     for name in CALENDAR.price_columns:
         has_comma = F.col(name).contains(",")

@@ -74,7 +74,11 @@ def _count_joined(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
 
 @job
 def declared_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each declared rule on the raw and the stored table. An alert blocks if the rule is a gate."""
+    """Run each declared rule on the raw and the stored table. An alert blocks if the rule is a gate.
+
+    There is one row per rule, with its offending rows on both sides. A rule with an unknown table, column or kind,
+    or without the argument that it needs, is ``invalid`` and does not stop the others.
+    """
     raw = {profile.name: read_raw(spark, data_dir, profile) for profile in KEYED_TABLES}
     stored = {
         profile.name: read_stored(spark, data_dir, profile).select(*profile.columns) for profile in KEYED_TABLES

@@ -20,7 +20,11 @@ def _both_sides(spark: SparkSession, data_dir: str, profile: TableProfile) -> Da
 
 @job
 def calendar_merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every calendar key whether the load would insert it, update it or leave it as it is."""
+    """Say for every calendar key whether the load would insert it, update it or leave it as it is.
+
+    ``action`` is ``insert`` or ``keep`` for a key that is only delivered or only stored, and otherwise ``update``
+    or ``unchanged``. The old and the new price stand beside it.
+    """
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), "insert").when(new.isNull(), "keep").when(old == new, "unchanged")
     return _both_sides(spark, data_dir, CALENDAR).select(

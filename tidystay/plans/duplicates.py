@@ -24,7 +24,10 @@ def rows_sharing(rows: DataFrame, key: str) -> DataFrame:
 
 @job
 def duplicate_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing ids that repeat in the delivery, and the columns in which their rows disagree."""
+    """The listing ids that repeat in the delivery, and the columns in which their rows disagree.
+
+    A load keeps one row per id, so ``differing_columns`` shows where it has to choose. The blank id counts too.
+    """
     differing = (F.when(F.min(name) != F.max(name), name) for name in LISTINGS.columns if name != "id")
     return (
         rows_sharing(read_raw(spark, data_dir, LISTINGS).na.fill(""), "id")

@@ -81,7 +81,11 @@ def relisting_links(listings: DataFrame) -> DataFrame:
 
 @job
 def relisted_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids under which one home was advertised again with a slightly changed title or position."""
+    """Group the ids under which one home was advertised again with a slightly changed title or position.
+
+    Two adverts of one host are linked if their cleaned titles are at most two edits apart and each coordinate at
+    most a thousandth of a degree. Chains of links form a group, named after its smallest id.
+    """
     listings = read_raw(spark, data_dir, LISTINGS)
     roots = component_roots(relisting_links(listings))
     ids = with_group_id(listings.where(F.col("id") != "").select("id").distinct(), "id", roots)
@@ -91,7 +95,11 @@ def relisted_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def linked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the host accounts between which listings have passed in stored, delivered or updated rows."""
+    """Group the host accounts between which listings have passed in stored, delivered or updated rows.
+
+    Two hosts are linked if they ever had the same listing. Chains of links form a group, named after its smallest
+    host id. Such accounts often belong to one operator.
+    """
     sightings = union_all(
         read(spark, data_dir, LISTINGS).select("id", "host_id") for read in (read_raw, read_stored, read_feed)
     )

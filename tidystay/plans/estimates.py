@@ -48,7 +48,10 @@ def _column_sketches(rows: DataFrame) -> DataFrame:
 
 @job
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct values each column of the three deliveries has."""
+    """Estimate how many distinct values each column of the three deliveries has.
+
+    Blanks are left out. ``filled_rows`` is exact, and ``distinct_estimate`` is typically within 2%.
+    """
     sketches = by_table({profile.name: _column_sketches(read_raw(spark, data_dir, profile)) for profile in ALL_TABLES})
     return sketches.groupBy("table_name", "column_name").agg(
         F.sum("filled_rows").alias("filled_rows"),
@@ -58,7 +61,10 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quantiles of nightly prices per month. Each is a price that was delivered."""
+    """Estimate the quantiles of nightly prices per month. Each is a price that was delivered.
+
+    There is one row per month and each of the percentiles 1, 25, 50, 75 and 99, from which to set plausible ranges.
+    """
     priced = with_computed(read_raw(spark, data_dir, CALENDAR), night_month=month_of("date"), cents=cents("price"))
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in PERCENTILES]))
     lines = (
@@ -77,7 +83,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_hot_listings(spark: SparkSession, data_dir: str, min_share: float = 0.003) -> DataFrame:
-    """Find the listings that hold at least ``min_share`` of the calendar rows, give or take a tenth of it."""
+    """Find the listings that hold at least ``min_share`` of the calendar rows, give or take a tenth of it.
+
+    Such a listing usually sends the same nights over and over, and would unbalance a job that groups by listing.
+    """
     reported, tracked = int(1 / min_share) + 1, int(30 / min_share)
     return (
         read_raw(spark, data_dir, CALENDAR)

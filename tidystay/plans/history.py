@@ -49,7 +49,10 @@ def state_periods(feed: DataFrame) -> DataFrame:
 
 @job
 def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the history that an upsert loses: each listing's host, room type and price, period by period."""
+    """Write the history that an upsert loses: each listing's host, room type and price, period by period.
+
+    Periods follow the time of scraping, not of arrival. Each ends where the next begins; the last has no end.
+    """
     return Warehouse(spark, output_dir).write("listing_history", state_periods(read_feed(spark, data_dir, LISTINGS)))
 
 
@@ -75,5 +78,9 @@ def lateness(feed: DataFrame, profile: TableProfile) -> DataFrame:
 
 @job
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each batch of both feeds arrived, and how many of its rows newer ones had overtaken."""
+    """How late each batch of both feeds arrived, and how many of its rows newer ones had overtaken.
+
+    A row is late if it arrived more than an hour after it was scraped, and outdated if a newer row of the same
+    record had arrived before it.
+    """
     return by_table({profile.name: lateness(read_feed(spark, data_dir, profile), profile) for profile in KEYED_TABLES})

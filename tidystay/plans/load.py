@@ -46,7 +46,11 @@ def load_table(warehouse: Warehouse, data_dir: str, profile: TableProfile, adopt
 def load_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Clean the listings delivery, upsert it by id into the treated table and publish that."""
+    """Clean the listings delivery, upsert it by id into the treated table and publish that.
+
+    The result is the published table. Stored listings that the delivery lacks stay as they are; ``purge_delisted``
+    removes them.
+    """
     return load_table(Warehouse(spark, output_dir, database), data_dir, LISTINGS)
 
 
@@ -70,7 +74,10 @@ def load_calendar(
 def load_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Publish the delivered reviews that name a listing, repeats included, in place of the earlier ones."""
+    """Publish the delivered reviews that name a listing, repeats included, in place of the earlier ones.
+
+    Reviews have no key to merge on and no format rules. Replacing the table is what makes a rerun harmless.
+    """
     return load_table(Warehouse(spark, output_dir, database), data_dir, REVIEWS)
 
 
@@ -146,6 +153,7 @@ def _stage_upsert(
     )
     folder = table.stage(merged)
 
+    # Rows without an id never reach the merge. They are the ones whose ``_was_stored`` is null.
     blanks = _distinct_rows(raw.where(is_blank(profile.id_column))).select("_copies", F.lit(1).alias("_variants"))
     tallies = table.scan([folder], merged.schema).unionByName(blanks, allowMissingColumns=True)
     variants, was_stored = F.col("_variants"), F.col("_was_stored")

@@ -29,7 +29,11 @@ def _band(price: Column) -> Column:
 
 @job
 def price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare delivered and stored nightly prices band by band, as a population stability index."""
+    """Compare delivered and stored nightly prices band by band, as a population stability index.
+
+    There is one row per band. ``psi`` is the sum of all their terms: by convention, below 0.1 is stable and above
+    0.25 a real shift.
+    """
     stored = read_stored(spark, data_dir, CALENDAR).groupBy("price").agg(F.count("*").alias("stored_rows"))
     raw = read_raw(spark, data_dir, CALENDAR).groupBy("price").agg(F.count("*").alias("raw_rows"))
     parts = [
@@ -69,7 +73,11 @@ def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 @job
 def calendar_price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
-    """Nightly prices more than ``factor`` times above or below their listing's median."""
+    """Nightly prices more than ``factor`` times above or below their listing's median.
+
+    They are mostly misplaced decimal points. Each different price of a night counts once, so repeats cannot move
+    the median, which is exact.
+    """
     raw = identified(read_raw(spark, data_dir, CALENDAR), "listing_id")
 
     def priced(rows: DataFrame) -> DataFrame:
@@ -121,7 +129,10 @@ def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def clipped_price_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plausible listing prices per area and room type: those left after repeated three-sigma clipping."""
+    """Plausible listing prices per area and room type: those left after repeated three-sigma clipping.
+
+    One absurd price widens the limits enough to hide others, which is why a single pass will not do.
+    """
     group = ["neighbourhood_group", "room_type"]
     listings = FormatColumns(textCols=group).transform(DropBadRows("id").transform(read_raw(spark, data_dir, LISTINGS)))
     priced = listings.withColumn("price", natural_number("price")).where(F.col("price") > 0)

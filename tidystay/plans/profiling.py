@@ -21,7 +21,10 @@ DESCRIPTIVE_COLUMNS = ("id", "name", "host_id", "host_name", "neighbourhood_grou
 
 @job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of the three deliveries: missing and distinct values, lengths and the commonest value."""
+    """Per column of the three deliveries: missing and distinct values, lengths and the commonest value.
+
+    All figures are exact. Nulls and empty strings are counted apart and left out of the rest.
+    """
     counts = by_table(
         {
             profile.name: value_counts(read_raw(spark, data_dir, profile), profile.columns, keep_empty=True)
@@ -45,7 +48,10 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formats in which calendar values arrive, such as ``$9,9.9``, with their share and an example."""
+    """The formats in which calendar values arrive, such as ``$9,9.9``, with their share and an example.
+
+    A rare shape is a form that the cleaning rules probably miss.
+    """
     raw = read_raw(spark, data_dir, CALENDAR).na.fill("")
     return (
         value_counts(raw, CALENDAR.columns)
@@ -91,5 +97,8 @@ def dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @job
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How nearly each descriptive listing column determines each other one, to find keys and rules."""
+    """How nearly each descriptive listing column determines each other one, to find keys and rules.
+
+    ``violating_rows`` is the fewest rows to remove for the rule to hold, and ``strength`` the share that remains.
+    """
     return dependencies(DropBadRows("id").transform(read_raw(spark, data_dir, LISTINGS)), DESCRIPTIVE_COLUMNS)

@@ -24,13 +24,21 @@ def quality_report(raw: DataFrame, treated: DataFrame, profile: TableProfile) ->
 
 @job
 def quality_report_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank ids, special characters, capitals, repeated ids and rows, in raw and stored listings."""
+    """Blank ids, special characters, capitals, repeated ids and rows, in raw and stored listings.
+
+    There is one row per rule and column. A rule alerts if any stored row offends, and the row count if it differs
+    from the number of delivered ids. Capitals are reported but are no ``gate``.
+    """
     return quality_report(read_raw(spark, data_dir, LISTINGS), read_stored(spark, data_dir, LISTINGS), LISTINGS)
 
 
 @job
 def quality_report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank ids and minimum stays, dollar signs, repeated nights and rows, in raw and stored calendar."""
+    """Blank ids and minimum stays, dollar signs, repeated nights and rows, in raw and stored calendar.
+
+    There is one row per rule and column. A rule alerts if any stored row offends, and the row count if it differs
+    from the number of delivered nights. Blank minimum stays are reported but are no ``gate``.
+    """
     return quality_report(read_raw(spark, data_dir, CALENDAR), read_stored(spark, data_dir, CALENDAR), CALENDAR)
 
 
@@ -93,7 +101,11 @@ def quality_verdicts(
 
 @job
 def schema_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw and stored columns position by position, with an alert wherever they differ unexpectedly."""
+    """Raw and stored columns position by position, with an alert wherever they differ unexpectedly.
+
+    Only the calendar's prices should change type. A trailing column such as the record key is ``extra``, and a
+    missing one is an alert. No rows are read.
+    """
     report = []
     for profile in KEYED_TABLES:
         raw = read_raw(spark, data_dir, profile, actual_schema=True)

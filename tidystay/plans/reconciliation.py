@@ -25,7 +25,11 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing ids in calendar and reviews that the listings delivery lacks, with the likely cause."""
+    """The listing ids in calendar and reviews that the listings delivery lacks, with the likely cause.
+
+    The cause is ``padding`` if only outer spaces differ from a delivered id, ``delisted`` if the stored listings
+    still have the id, and otherwise ``unknown``.
+    """
     listings = _listings(spark, data_dir)
     mentions = by_table(
         {profile.name: read_raw(spark, data_dir, profile).select("listing_id") for profile in (CALENDAR, REVIEWS)}
@@ -44,7 +48,10 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def availability_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the number of free nights that each listing declares with the number in its calendar."""
+    """Compare the number of free nights that each listing declares with the number in its calendar.
+
+    ``status`` is ``ok`` or ``mismatch``, unless the listing has ``no_calendar`` or its number is ``undeclared``.
+    """
     declared = (
         _listings(spark, data_dir).groupBy("id").agg(F.max(natural_number("availability_365")).alias("declared_free"))
     )
@@ -65,7 +72,10 @@ def availability_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def review_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each listing's declared review count and last review date with the delivered reviews."""
+    """Compare each listing's declared review count and last review date with the delivered reviews.
+
+    A mismatch means a stale counter in the listing, or reviews that were lost or sent twice.
+    """
     declared = (
         _listings(spark, data_dir)
         .groupBy("id")
@@ -89,7 +99,10 @@ def review_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def host_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per host, and whether its listings agree on its name and on how many they are."""
+    """One record per host, and whether its listings agree on its name and on how many they are.
+
+    ``host_name`` is the cleaned name that most of the host's listings use.
+    """
     hosted = _listings(spark, data_dir).where(F.col("host_id") != "")
     declared = natural_number("calculated_host_listings_count")
     counts = hosted.groupBy("host_id").agg(

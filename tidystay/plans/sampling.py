@@ -61,7 +61,10 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFram
 
 @job
 def sampled_quality_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """Estimate the calendar delivery's defect rates from a random sample of its rows."""
+    """Estimate the calendar delivery's defect rates from a random sample of its rows.
+
+    It is a first look before the full quality job. Each row is drawn with probability ``fraction``.
+    """
     metrics = {
         "blank_key": is_blank("listing_id"),
         "currency": has_currency_sign("price"),

@@ -61,7 +61,11 @@ def spot_check_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def spot_check_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every delivered price among the stored ones, reading its digits as cents."""
+    """Look up every delivered price among the stored ones, reading its digits as cents.
+
+    There is one row per distinct price text. The reading does not use the load's own rule, so it exposes what that
+    rule loses, such as prices with a thousands separator. ``found`` is null for text that is no price.
+    """
     prices = _delivered_values(read_raw(spark, data_dir, CALENDAR), CALENDAR, "price").withColumn(
         "expected_price", price_from_digits("raw_price")
     )

@@ -45,7 +45,11 @@ def table_inventory(objects: DataFrame, stored: DataFrame, profile: TableProfile
 
 @job
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each stored table's files, telling current data from superseded files and from clutter."""
+    """List each stored table's files, telling current data from superseded files and from clutter.
+
+    Anything that reads every object with ``.parquet`` in its name counts ``superseded`` rows twice and trips over
+    the ``other`` objects: checksums, markers, backups and aborted writes.
+    """
     objects = read_objects(spark, data_dir)
     return by_table(
         {
@@ -73,7 +77,10 @@ def missing_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def current_calendar_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored calendar without the rows of superseded files."""
+    """The stored calendar without the rows of superseded files.
+
+    Files decide, not keys: a key that was inserted twice comes twice.
+    """
     rows = current_rows(read_stored(spark, data_dir, CALENDAR))
     return rows.select(*CALENDAR.treated_columns, F.col(FILE_NAME).alias("file_name"))
 
@@ -221,7 +228,11 @@ def commit_defects(stored: DataFrame, profile: TableProfile, dirty: Column) -> D
 
 @job
 def defects_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace blank keys, dirty values and repeated keys in the stored tables to the loads that wrote them."""
+    """Trace blank keys, dirty values and repeated keys in the stored tables to the loads that wrote them.
+
+    There is one row per table and commit. A listing is dirty if its text is not clean, and a night if it lacks a
+    price or a minimum stay. A key counts as repeated whichever commits its rows came from.
+    """
     dirty = {
         LISTINGS.name: any_unclean(LISTINGS.text_columns),
         CALENDAR.name: is_blank("minimum_nights") | F.col("price").isNull(),

@@ -75,7 +75,10 @@ def _bad(checked: DataFrame) -> DataFrame:
 
 @job
 def typed_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the listings with real types, quarantine the rows that do not parse, and report on both."""
+    """Write the listings with real types, quarantine the rows that do not parse, and report on both.
+
+    A blank gives null and is no fault. Any other value that does not parse is null and named in ``bad_columns``.
+    """
     warehouse = Warehouse(spark, output_dir)
     checked = with_types(DropBadRows("id").transform(read_raw(spark, data_dir, LISTINGS)), LISTING_FIELDS)
     good, bad = warehouse.write_all({"listings_typed": _good(checked), "listings_quarantine": _bad(checked)})
@@ -85,7 +88,11 @@ def typed_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def typed_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one row per night with real dates, flags and exact amounts, and quarantine invalid rows."""
+    """Write one row per night with real dates, flags and exact amounts, and quarantine invalid rows.
+
+    Unlike the treated table, this keeps cents and prices over a thousand. An invalid row never displaces a valid
+    one.
+    """
     checked = with_types(read_raw(spark, data_dir, CALENDAR).na.fill(""), CALENDAR_FIELDS)
     values = [name for name in CALENDAR_FIELDS if name not in CALENDAR.identity]
     nights = greatest_per_key(_good(checked), CALENDAR.identity, values)

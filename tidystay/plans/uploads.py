@@ -20,7 +20,11 @@ from tidystay.sources.warehouse import Warehouse
 
 @job
 def csv_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each uploaded file by its header, count its malformed records and spot files sent twice."""
+    """Judge each uploaded file by its header, count its malformed records and spot files sent twice.
+
+    ``status`` is ``ok``, ``empty``, ``unknown_folder``, ``wrong_table`` for another table's header, or
+    ``schema_drift``. ``repeat_of`` names the first upload of the same file to the same folder.
+    """
     width = F.col("header_fields")
     malformed = F.filter("records", lambda record: F.size(split_fields(record)) != width)
     audited = materialize(

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 START_DEFAULTS = {
     # These jobs run unattended and need no web page.
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -25,7 +25,10 @@ from tidystay.streaming.runner import Step, run_steps
 def stream_calendar_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep a treated calendar current from the update stream. A late row never replaces a newer one."""
+    """Keep a treated calendar current from the update stream. A late row never replaces a newer one.
+
+    The result is the table so far. It does not depend on the order of arrival, so no row is refused as late.
+    """
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.feed_table("calendar_streamed", CALENDAR)
     updates = ready_to_merge(stream_feed(spark, data_dir, CALENDAR, files_per_batch), CALENDAR)

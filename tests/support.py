@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import importlib.util
 import io
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidystay.profiles import CALENDAR, LISTINGS, METADATA_COLUMNS, REVIEWS
 from tidystay.sources import files
@@ -150,3 +151,18 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
         if name in floats:
             wanted = [None if value is None else pytest.approx(value, rel=1e-9, abs=1e-9) for value in wanted]
         assert actual[name].to_pylist() == wanted, name
+
+
+def statement_for(job: Callable[..., DataFrame]) -> str | None:
+    """The constant with the job's name in the ``*_sql`` module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
+def compare_with_sql(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str) -> DataFrame:
+    """Run a job, require the result that its statement gives, and return it."""
+    result = job(spark, data_dir)
+    assert_same(result, run_sql(statement_for(job), data_dir))
+    return result

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from tests.support import plan_of
-from tidystay.operators.skew import join_summary
+from tests.support import compare_with_sql, plan_of
+from tidystay.operators import running, skew
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.upsert import upsert
-from tidystay.plans import availability, quality, sampling
+from tidystay.plans import availability, history, prices, quality, sampling
 from tidystay.profiles import CALENDAR
 from tidystay.sources.inputs import read_raw, read_stored
+from tidystay.streaming import alerts
 
 
 def scanned_columns(plan):
@@ -51,6 +52,22 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_a_summary_join(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = session.range(120_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
-    joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").max("value", "count")
+    joined = skew.join_summary(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").max("value", "count")
     assert joined.toArrow().num_rows == 80_001
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        history.listing_history,
+        history.feed_lateness,
+        prices.calendar_price_outliers,
+        prices.fill_missing_prices,
+        alerts.stream_price_jumps,
+    ],
+)
+def test_the_plans_for_hot_keys_and_long_lists_return_the_same(spark, awkward_data, monkeypatch, job):
+    monkeypatch.setattr(running, "has_hot_key", lambda rows, keys: True)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    compare_with_sql(spark, job, awkward_data)

@@ -1,37 +1,36 @@
 """Every job that has a statement in the ``*_sql`` module beside it must return what that statement does."""
 
-import importlib
-import importlib.util
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same, plan_of, run_sql
-from tidystay.operators import running, skew
+from tests.support import compare_with_sql, plan_of, statement_for
 from tidystay.registry import all_jobs
 
+STATED_JOBS = [job for job in all_jobs().values() if statement_for(job)]
 
-def _statement(function) -> str | None:
-    module = f"{function.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), function.__name__.upper(), None)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because each is too small to keep the cores busy.
 
-STATED_JOBS = {name: function for name, function in all_jobs().items() if _statement(function)}
+    Streams take turns, since PySpark's set-up for the first one is not safe across threads.
+    """
+    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    started = {}
+    for item in request.session.items:
+        if item.module is request.module:
+            job, data = item.callspec.params["job"], item.callspec.params["data"]
+            pool = streams if job.__name__.startswith("stream_") else batches
+            started[job, data] = pool.submit(compare_with_sql, spark, job, request.getfixturevalue(data))
+    yield started
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_what_its_sql_does(spark, any_data, name):
-    job = STATED_JOBS[name]
-    result = job(spark, any_data)
-    assert_same(result, run_sql(_statement(job), any_data))
+@pytest.mark.parametrize("job", STATED_JOBS)
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
+def test_job_returns_what_its_sql_does_without_cross_joins_or_row_wise_python(comparisons, job, data):
+    result = comparisons[job, data].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-
-
-@pytest.mark.parametrize("name", ["listing_history", "feed_lateness", "calendar_price_outliers", "stream_price_jumps"])
-def test_plans_for_hot_keys_and_long_lists_return_the_same(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(running, "has_hot_key", lambda rows, keys: True)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    job = STATED_JOBS[name]
-    assert_same(job(spark, awkward_data), run_sql(_statement(job), awkward_data))

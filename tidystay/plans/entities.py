@@ -13,7 +13,7 @@ from tidystay.operators.components import component_roots, with_group_id
 from tidystay.operators.proximity import proximity_links
 from tidystay.operators.reshape import union_all, with_computed
 from tidystay.operators.similar_text import edit_patterns, telltale_pieces
-from tidystay.operators.skew import join_summary
+from tidystay.operators.skew import join_summary, spread
 from tidystay.profiles import LISTINGS
 from tidystay.registry import job
 from tidystay.sources.inputs import read_feed, read_raw, read_stored
@@ -41,7 +41,8 @@ def _with_company(adverts: DataFrame) -> DataFrame:
         for grid, (right, up) in enumerate(product((0, 1), repeat=2))
     )
     marks = (
-        adverts.withColumn("piece", F.explode(telltale_pieces("title")))
+        spread(adverts)
+        .withColumn("piece", F.explode(telltale_pieces("title")))
         .withColumn("cell", F.explode(F.array(*cells)))
         .select("id", F.xxhash64("cell", "piece").alias("mark"))
     )
@@ -50,6 +51,31 @@ def _with_company(adverts: DataFrame) -> DataFrame:
     return join_summary(adverts, accompanied, ["id"], "left_semi")
 
 
+def _title_classes(titles: DataFrame) -> DataFrame:
+    """Add ``class`` to each host's distinct titles. Two share a class exactly if they are within two edits.
+
+    A pattern has two wildcards over the 37 characters of cleaned text, so at most 38 * 38 titles fit it. Patterns
+    that hold the same titles make one class.
+    """
+    same_pattern = Window.partitionBy("host_id", "pattern")
+    alike = (
+        edit_patterns(titles, "title", ["host_id"])
+        # Nearly all patterns fit one title only. A window drops those faster than collecting their titles would.
+        .withColumn("fits", F.count("*").over(same_pattern))
+        .where(F.col("fits") > 1)
+        .groupBy("host_id", "pattern")
+        .agg(F.sort_array(F.collect_set("title")).alias("titles"))
+        .where(F.size("titles") > 1)
+        .select("host_id", "titles")
+        .distinct()
+    )
+    return (
+        alike.unionByName(titles.select("host_id", F.array("title").alias("titles")))
+        .withColumn("class", digest(F.array_join("titles", "|")))
+        .select("host_id", "class", F.explode("titles").alias("title"))
+    )
+
+
 def relisting_links(listings: DataFrame) -> DataFrame:
     """Pairs of ids that connect one host's adverts with nearly the same title and position.
 
@@ -64,19 +90,9 @@ def relisting_links(listings: DataFrame) -> DataFrame:
     )
     comparable = parsed_rows.select("id", "host_id", "title", "x", "y").dropna()
     adverts = materialize(_with_company(comparable).distinct())
-
-    titles = adverts.select("host_id", "title").distinct()
-    # A pattern has two wildcards over the 37 characters of cleaned text, which bounds this window.
-    same_pattern = Window.partitionBy("host_id", "pattern")
-    alike = (
-        edit_patterns(titles, "title", ["host_id"])
-        .withColumn("shared", F.min("title").over(same_pattern) != F.max("title").over(same_pattern))
-        .where("shared")
-        .drop("shared")
-    )
-    classes = alike.unionByName(titles.withColumn("pattern", digest("title")))
+    classes = _title_classes(adverts.select("host_id", "title").distinct())
     members = materialize(join_summary(adverts, classes, ["host_id", "title"]).drop("title"))
-    return proximity_links(members, ["host_id", "pattern"], SAME_PLACE)
+    return proximity_links(members, ["host_id", "class"], SAME_PLACE)
 
 
 @job

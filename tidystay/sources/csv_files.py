@@ -79,7 +79,7 @@ def _inspect(lines: DataFrame, columns: Sequence[str]) -> Row:
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:
-    """Glue lines into pieces of ``text`` that start and end between records.
+    """Gather lines into pieces of ``text`` that start and end between records.
 
     A line surely ends a record if it ends outside quotes whether or not it began inside them. A piece runs
     from a line that opens a quote to the next such line; every other line is a piece by itself.

@@ -1,11 +1,14 @@
 """What the jobs that rewrite stored tables leave behind."""
 
+import shutil
+
 import pytest
 
 from tests.support import assert_same, run_sql, stopped_at_commit, tuples
 from tidystay.functions.expressions_sql import clean_text, listed
 from tidystay.operators.stages import FormatColumns
-from tidystay.plans import storage, storage_sql
+from tidystay.plans import dry_runs, load, storage, storage_sql, verification
+from tidystay.plans.verification_sql import UPSERT_THEN_VERIFY
 from tidystay.profiles import KEYED_TABLES, LISTINGS
 from tidystay.sources.tables import VerificationError
 from tidystay.sources.warehouse import Warehouse
@@ -52,3 +55,20 @@ def test_a_stopped_purge_is_finished_with_the_same_report(spark, awkward_data, o
             ANTI JOIN ({storage_sql.PURGE_DELISTED}) gone ON gone.id = stored.{profile.id_column}
         """
         assert_same(spark.table(f"rentals.{profile.treated_name}"), run_sql(kept, awkward_data))
+
+
+def test_with_one_folder_for_input_and_output_reports_see_the_last_load(spark, small_data, tmp_path):
+    base = str(tmp_path)
+    for profile in KEYED_TABLES:
+        shutil.copy(f"{small_data}/raw_{profile.dataset}.parquet", base)
+        (tmp_path / profile.treated_name).mkdir()
+        shutil.copy(f"{small_data}/stored_{profile.dataset}.parquet", tmp_path / profile.treated_name)
+
+    def planned_actions():
+        return {row.action for row in dry_runs.calendar_merge_plan(spark, base).collect()}
+
+    assert "insert" in planned_actions()
+    loaded = load.load_all_tables(spark, base, base).where("table_name = 'calendar'").first()
+    assert planned_actions() == {"keep", "unchanged"}
+    assert storage.current_calendar_snapshot(spark, base).count() == loaded.rows_after
+    assert_same(verification.verify_upsert(spark, base, base), run_sql(UPSERT_THEN_VERIFY, small_data))

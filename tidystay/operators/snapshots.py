@@ -16,6 +16,6 @@ def with_age(files: DataFrame) -> DataFrame:
 
 
 def current_rows(stored: DataFrame) -> DataFrame:
-    """The rows in the latest file of each file group."""
-    current = with_age(stored.select(FILE_NAME).distinct()).where(F.col("age") == 1)
-    return join_list(stored, current.drop("age"), "left_semi")
+    """The rows that are not in a file which a later one of its group has replaced."""
+    superseded = with_age(stored.select(FILE_NAME).distinct()).where(F.col("age") > 1)
+    return join_list(stored, superseded.drop("age"), "left_anti")

@@ -121,12 +121,14 @@ def partition_calendar_by_month(
 
 
 @job
-def reclean_stored_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reclean_stored_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Apply today's text cleaning to the treated listings, and report the rows that it changes.
 
     The repaired table is published only after its files have been found clean.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, database)
     treated = warehouse.treated(LISTINGS, data_dir)
     repaired = format_stage(LISTINGS).transform(treated)
     unclean = any_unclean(LISTINGS.text_columns)
@@ -180,12 +182,15 @@ def delisted(delivery: DataFrame, listings: DataFrame, calendar: DataFrame) -> D
 
 
 @job
-def purge_delisted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def purge_delisted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Delete the listings that the full delivery no longer has, with their nights, and report them.
 
-    The list is committed before either table changes, so a stopped run is finished from the same list.
+    The list is committed before either table changes, so a stopped run is finished from the same list. If the
+    delivery turns out to have been incomplete, ``restore_treated`` brings the rows back.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, database)
     plan = warehouse.table("delisted")
     if not plan.notes().get("pending"):
         stored = (_with_metadata(warehouse, profile, data_dir) for profile in (LISTINGS, CALENDAR))

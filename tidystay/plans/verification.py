@@ -20,7 +20,7 @@ from tidystay.operators.upsert import upsert, usable_stored
 from tidystay.plans.load import load_table
 from tidystay.profiles import KEYED_TABLES, RUN_ORDER, TableProfile
 from tidystay.registry import job
-from tidystay.sources.inputs import read_raw, read_stored
+from tidystay.sources.inputs import read_inherited, read_raw
 from tidystay.sources.warehouse import Warehouse
 
 
@@ -120,14 +120,14 @@ def upsert_summary(stored: DataFrame, raw: DataFrame, written: DataFrame, profil
 def verify_upsert(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Check that the tables in ``output_dir`` are their previous versions with the delivery merged in.
 
-    Before a table's first version comes the table stored in ``data_dir``.
+    Before a table's first version come the inherited files in ``data_dir``.
     """
     warehouse = Warehouse(spark, output_dir)
     summaries = {}
     for profile in KEYED_TABLES:
         table = warehouse.table(profile.treated_name)
         written, parent = table.read(), table.current().parent
-        stored = table.read_version(table.version(parent)) if parent else read_stored(spark, data_dir, profile)
+        stored = table.read_version(table.version(parent)) if parent else read_inherited(spark, data_dir, profile)
         summaries[profile.name] = upsert_summary(stored, read_raw(spark, data_dir, profile), written, profile)
     return by_table(summaries)
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystay.operators.reshape import with_missing_columns
 from tidystay.operators.skew import spread
 from tidystay.profiles import TableProfile
 from tidystay.sources import files
 from tidystay.sources.csv_files import read_csv
 from tidystay.sources.literals import literal_rows
+from tidystay.sources.tables import VersionedTable
 
 ARRIVAL_SCHEMA = "arrival_id bigint, batch_no int, scraped_at timestamp_ntz, received_at timestamp_ntz"
 UPLOADS_SCHEMA = "upload_id bigint, folder string, uploaded_at timestamp_ntz, csv_text string"
@@ -40,10 +42,21 @@ def delivery_stamp(spark: SparkSession, data_dir: str, profile: TableProfile) ->
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def read_stored(
-    spark: SparkSession, data_dir: str, profile: TableProfile, actual_schema: bool = False
-) -> DataFrame:
-    """Every row of every data file of a stored table, superseded files included, in one scan.
+def read_stored(spark: SparkSession, data_dir: str, profile: TableProfile, actual_schema: bool = False) -> DataFrame:
+    """The treated table in a data folder: the version that a load last wrote there, or else the inherited files.
+
+    A load writes no metadata columns, so those are null unless the ``actual_schema`` is asked for.
+    """
+    table = VersionedTable(spark, f"{data_dir}/{profile.treated_name}")
+    version = table.current()
+    if version is None:
+        return read_inherited(spark, data_dir, profile, actual_schema)
+    rows = table.read_version(version)
+    return rows if actual_schema else with_missing_columns(rows, profile.stored_schema)
+
+
+def read_inherited(spark: SparkSession, data_dir: str, profile: TableProfile, actual_schema: bool = False) -> DataFrame:
+    """Every row of every file of a copy-on-write table, superseded files included, in one scan.
 
     The table is ``stored_<dataset>.parquet``, or else the Parquet files directly in ``<table>_transfo``, or
     else empty.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from tidystay.registry import all_jobs
 from tidystay.session import build_session
 from tidystay.sources.scratch import materialize
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 EXIT_ALERT = 3
 
 # How a parameter is given on the command line, by its annotation.
@@ -69,11 +71,11 @@ def _shared_options() -> argparse.ArgumentParser:
     return parser
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tidystay", description="Load, clean and verify short-stay rental data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(
             name,
@@ -99,15 +101,16 @@ def has_alert(result: DataFrame) -> bool:
     return False
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
+    """Run one of the ``jobs``, which are the rental jobs unless others are given, and return the exit status."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save, show, fail_on_alert = (options.pop(key) for key in ("job", "save", "show", "fail_on_alert"))
     logging.basicConfig()
     logging.getLogger("tidystay").setLevel(logging.INFO)
 
     spark = build_session(f"tidystay {name}", dict(options.pop("conf") or ()))
-    result = all_jobs()[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.schema(result.schema).parquet(save)

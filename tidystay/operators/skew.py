@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tidystay.functions.text import ColumnOrName, as_column, as_text
 from tidystay.sources.scratch import materialize
 
-# The most that ``join_list`` sends to every executor, and what a row takes there besides its text.
-MAX_BROADCAST_BYTES = 256 * 2**20
+# The most that ``join_measured`` sends to every executor, and what a row takes there besides its text.
+MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
 # Key sizes are judged from this share of the rows. A key with fewer rows than the minimum troubles no task.
@@ -46,17 +46,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return joined.withColumns({key: F.greatest(key, key) for key in on})
 
 
-def join_list(rows: DataFrame, keys: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
-    """Keep or drop the rows that match a list of distinct ``keys``, on all of the list's columns.
+def join_measured(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``join_summary``, for rows that are costly to move.
 
-    The list is measured first. One that fits is broadcast, which spares a large table its shuffle.
+    The summary is measured first. One that fits is broadcast, which spares a large table its shuffle.
     """
-    listed = materialize(keys)
-    row_bytes = ROW_OVERHEAD_BYTES + sum(F.octet_length(as_text(name)) for name in keys.columns)
-    size = listed.agg(F.sum(row_bytes)).first()[0] or 0
+    written = materialize(summary)
+    row_bytes = ROW_OVERHEAD_BYTES + sum(F.octet_length(as_text(name)) for name in summary.columns)
+    size = written.agg(F.sum(row_bytes)).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(listed), keys.columns, how).select(*rows.columns)
-    return join_summary(rows, listed, keys.columns, how).select(*rows.columns)
+        return rows.join(F.broadcast(written), list(on), how)
+    return join_summary(rows, written, on, how)
+
+
+def join_list(rows: DataFrame, keys: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """Keep or drop the rows that match a list of distinct ``keys``, on all of the list's columns."""
+    return join_measured(rows, keys, keys.columns, how).select(*rows.columns)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

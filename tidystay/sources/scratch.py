@@ -24,17 +24,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tidystay-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a new, shared folder. It, and nothing else, is removed when the application ends."""
+    folder = scratch_folder(spark)
+    file_system, own_folder = files.resolve(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Written as Parquet, they can be read column by column, and Spark plans later joins on their true size.
-    The folder made here, and nothing else, is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = f"{temporary_folder(spark)}/rows"
     rows.write.parquet(folder, mode="errorifexists")
-    file_system, own_folder = files.resolve(spark, folder)
-    file_system.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

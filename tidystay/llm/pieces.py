@@ -29,15 +29,10 @@ PIECES_PER_CALL = 4096
 # The characters that the split pattern takes for white space: Python's, without the four ASCII separators.
 WHITE_SPACE = frozenset(filter(str.isspace, map(chr, range(0x3001)))) - set("\x1c\x1d\x1e\x1f")
 
-
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_IS_SPACE = _byte_set(string.whitespace.encode())
-_IS_ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
-_IS_STOP = _byte_set(b".,;:!?")
-_IN_WIDE_SPACE = _byte_set(bytes(space.encode()[-2] for space in WHITE_SPACE if not space.isascii()))
+# Bytes that decide where to cut: ASCII letters and digits, stops, and the last byte but one of each wide space.
+_ALPHANUMERICS = (string.ascii_letters + string.digits).encode()
+_STOPS = b".,;:!?"
+_WIDE_SPACE_BYTES = bytes(space.encode()[-2] for space in WHITE_SPACE if not space.isascii())
 
 
 def read_definition(tokenizer_file: str | None = None) -> str:
@@ -74,16 +69,20 @@ def works_by_piece(definition: str) -> bool:
 
 def _stays_whole(added: dict) -> bool:
     looks_around = any(map(added.get, ("lstrip", "rstrip", "single_word")))
-    return not looks_around and not _safe_cuts(np.frombuffer(added["content"].encode(), np.uint8)).any()
+    return not looks_around and not _safe_cuts(added["content"].encode()).any()
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _safe_cuts(content: bytes) -> np.ndarray:
     """For each place up to the end: whether white space surely begins there, or a stop follows a letter or digit."""
-    is_space = _IS_SPACE[data]
+
+    def is_among(members: bytes) -> np.ndarray:
+        return np.frombuffer(content.translate(bytes(byte in members for byte in range(256))), bool)
+
+    is_space = is_among(string.whitespace.encode())
     may_end_space = is_space.copy()
-    may_end_space[1:] |= _IN_WIDE_SPACE[data[:-1]]
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (is_space[1:] & ~may_end_space[:-1]) | (_IS_STOP[data[1:]] & _IS_ALPHANUMERIC[data[:-1]])
+    may_end_space[1:] |= is_among(_WIDE_SPACE_BYTES)[:-1]
+    cuts = np.zeros(len(content) + 1, bool)
+    cuts[1:-1] = (is_space[1:] & ~may_end_space[:-1]) | (is_among(_STOPS)[1:] & is_among(_ALPHANUMERICS)[:-1])
     return cuts
 
 
@@ -106,22 +105,28 @@ class PieceCache:
         """One list for each text. The texts are UTF-8 and not null."""
         content = b"".join(texts.to_pylist())
         text_bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
-        cuts = _safe_cuts(np.frombuffer(content, np.uint8))
+        cuts = _safe_cuts(content)
         cuts[text_bounds] = True
         bounds = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
-        lists = self._look_up(pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        lists = self._look_up(pieces.dictionary).take(pieces.indices)
         return pa.ListArray.from_arrays(lists.offsets.take(np.searchsorted(bounds, text_bounds)), lists.values)
 
-    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The lists of distinct pieces. The known ones are probed against these, whose hash table is far smaller."""
         known, lists = self._known
-        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
+        found = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+
         parts = [lists]
-        for first in range(len(known), len(numbered.dictionary), PIECES_PER_CALL):
-            new = numbered.dictionary.slice(first, PIECES_PER_CALL).to_pylist()
-            parts.append(pa.array(self._compute([piece.decode(errors="replace") for piece in new]), lists.type))
-        lists = pa.concat_arrays(parts)
-        self._known = numbered.dictionary, lists
-        if numbered.dictionary.nbytes + lists.nbytes > CACHE_BYTES:
+        for first in range(0, len(new), PIECES_PER_CALL):
+            some = new.slice(first, PIECES_PER_CALL).to_numpy(zero_copy_only=False)
+            parts.append(pa.array(self._compute([piece.decode(errors="replace") for piece in some]), lists.type))
+        known, lists = self._known = pa.concat_arrays([known, new]), pa.concat_arrays(parts)
+        if known.nbytes + lists.nbytes > CACHE_BYTES:
             self._forget()
-        return lists.take(numbered.indices[len(known) :])
+        return lists.take(places)

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from tidystay.llm.corpus import one_row_per_id
 from tidystay.llm.lattice import LatticeHash, projection, unit
-from tidystay.llm.tasks import ship_library
 from tidystay.llm.tiles import with_tiles
 from tidystay.operators.components import component_roots, with_group_id
 from tidystay.operators.skew import join_measured, join_summary
+from tidystay.shipping import ship_library
 from tidystay.sources.scratch import materialize
 
 # The vectors in one block of a tile. There are enough cells that one holds no more than that on average.

@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidystay.llm.tasks import per_document, runs_of_size, scramble, ship_library
+from tidystay.llm.tasks import per_document, runs_of_size, scramble
 from tidystay.llm.words import as_bytes
+from tidystay.shipping import ship_library
 
 UNDETERMINED = "und"
 DIMENSIONS = 4096

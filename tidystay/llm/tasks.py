@@ -2,49 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tidystay.sources import files
-from tidystay.sources.scratch import temporary_folder
-
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on them. Done once per application."""
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files("tidystay"), "tidystay"):
-            archive.writestr(name, source)
-    folder = temporary_folder(spark)
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    files.create_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _supplied.add(spark.sparkContext)
-
-
-def _sources(package: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in package.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
+from tidystay.shipping import ship_library
 
 
 def per_batch(function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:

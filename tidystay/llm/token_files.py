@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from tidystay.llm import pfor
 from tidystay.llm.pieces import PieceCache, in_steps, load_tokenizer, read_definition, works_by_piece
-from tidystay.llm.tasks import runs_of_size, ship_library
+from tidystay.llm.tasks import runs_of_size
 from tidystay.llm.words import as_bytes
 from tidystay.operators.skew import shuffle_partitions
+from tidystay.shipping import ship_library
 from tidystay.sources import files
 
 MAGIC = b"TOKPFOR1"

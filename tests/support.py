@@ -86,6 +86,16 @@ def night(listing_id: str | None, date: str | None = "2025-03-05", **values: str
     return dict(zip(CALENDAR.columns, sound, strict=True)) | values
 
 
+def stored(row: dict, commit: int = 1, group: str = "a") -> dict:
+    """A row with the metadata of a stored table. A night also gets its key, and no price unless that is a number."""
+    time = f"{commit:017d}"
+    metadata = dict(zip(METADATA_COLUMNS, (time, "1", "", "", f"{group}_0_{time}.parquet"), strict=True))
+    if "listing_id" not in row:
+        return metadata | row
+    prices = {name: row[name] if isinstance(row[name], int) else None for name in CALENDAR.price_columns}
+    return metadata | row | prices | {"key": (row["listing_id"] or "") + (row["date"] or "")}
+
+
 @contextmanager
 def stopped_at_commit(table: str, after: int = 0) -> Iterator[None]:
     """Expect the block to stop: it has written rows for ``table``, and dies before they become visible.

@@ -1,8 +1,10 @@
 """Versioned tables, the catalog and scratch space."""
 
+from pathlib import PurePosixPath
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import stopped_at_commit, tuples
 from tidystay.sources import files, tables
@@ -49,6 +51,58 @@ def test_a_keyed_table_keeps_its_winners_and_its_history_through_compaction(ware
     assert max(len(version.folders) for version in reader.history()) == 3
 
 
+def test_tables_without_a_key_are_compacted_part_by_part(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    flat, parted = warehouse.table("flat"), warehouse.parted_table("parted", SCHEMA, F.col("seen"))
+    (untouched,) = parted.add(rows(("old", -1))).folders
+    for table in (flat, parted) * 5:
+        table.add(rows(("new", 2)))
+    assert (len(flat.current().folders), tuples(flat.read())) == (3, [("new", 2)] * 5)
+    assert len(parted.current().folders) == 4 and untouched in parted.current().folders
+    assert tuples(parted.read_version(parted.current(), {2, 3})) == [("new", 2)] * 5
+    parted.add(rows(("only", 2)), replacing={2})
+    assert tuples(warehouse.table("parted").read()) == [("old", -1), ("only", 2)]
+
+
+def test_a_table_is_readable_after_every_statement_of_publishing_it_again(spark, warehouse, rows, monkeypatch):
+    table, run, seen = warehouse.table("monthly"), spark.sql, []
+
+    def publish(*values):
+        table.commit([table.stage(rows(*values), ["seen"])], SCHEMA)
+        return tuples(warehouse.publish("monthly", ["seen"]))
+
+    def run_and_read(statement):
+        result = run(statement)
+        seen.append(tuples(spark.table("table_tests.monthly").where("seen = 2")))
+        return result
+
+    publish(("old", 1), ("old", 2))
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    assert publish(("new", 2), ("new", 3)) == [("new", 2), ("new", 3)]
+    assert {tuple(found) for found in seen} == {(("old", 2),), (("new", 2),)}
+
+
+@pytest.mark.parametrize("failures", [1, 2], ids=["undone at once", "mended by the next run"])
+def test_a_stop_inside_a_change_of_layout_keeps_the_previous_table(spark, warehouse, rows, monkeypatch, failures):
+    name, run, failed = f"swapped_{failures}", spark.sql, []
+    warehouse.write(name, rows(("a", 1)))
+    warehouse.publish(name)
+    warehouse.write(name, rows(("b", 2)).drop("id"))
+
+    def failing(statement):
+        if statement.endswith(f"RENAME TO table_tests.{name}") and len(failed) < failures:
+            failed.append(statement)
+            raise RuntimeError("stopped by the test")
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", failing)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        warehouse.publish(name)
+    assert tuples(spark.table(f"table_tests.{name}{'_tidystay_outgoing' * (failures - 1)}")) == [("a", 1)]
+    assert tuples(warehouse.publish(name)) == [(2,)]
+    assert [table.name for table in spark.catalog.listTables("table_tests", f"{name}*")] == [name]
+
+
 def test_publishing_follows_new_rows_columns_and_partitions(spark, warehouse, rows):
     table = warehouse.table("things")
     steps = [(rows(("a", 1)), []), (rows(("b", 2)), []), (rows(("c", 3)), ["seen"]), (rows(("d", 4)).drop("id"), [])]
@@ -89,7 +143,8 @@ def test_intermediate_results_and_trials_go_to_the_sessions_checkpoint_folder(sp
 def test_only_intermediate_results_are_removed_when_the_application_ends(spark, rows):
     def is_to_be_removed(result):
         file_system, data_file = files.resolve(spark, result.inputFiles()[0])
-        return file_system.cancelDeleteOnExit(data_file.getPathWithoutSchemeAndAuthority(data_file.getParent()))
+        folders = PurePosixPath(data_file.toUri().getPath()).parents
+        return any(file_system.cancelDeleteOnExit(files.resolve(spark, str(folder))[1]) for folder in folders)
 
     assert is_to_be_removed(materialize(rows(("a", 1))))
     assert not is_to_be_removed(Warehouse(spark).write("things", rows(("a", 1))))

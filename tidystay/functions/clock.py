@@ -34,6 +34,11 @@ def whole_periods(microseconds: Column, period: timedelta) -> Column:
     return whole_quotient(microseconds - F.pmod(microseconds, length), length)
 
 
+def day_number(moment: ColumnOrName) -> Column:
+    """Whole days since 1970."""
+    return whole_periods(epoch_micros(moment), timedelta(days=1))
+
+
 def period_start(moment: ColumnOrName, period: timedelta) -> Column:
     """The start of the clock hour, half hour or other period that holds the moment."""
     overshoot = F.pmod(epoch_micros(moment), F.lit(micros(period)))

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tidystay.sources import files
+
+# The endings of the names that a table's new and old registration have while they are swapped.
+_INCOMING, _OUTGOING = "_tidystay_incoming", "_tidystay_outgoing"
+
 
 def checked_name(name: str) -> str:
     """The name, if it can stand in SQL as a database or table name."""
@@ -31,30 +36,60 @@ def register(
 ) -> str:
     """Point an external table at a complete Parquet folder and return the table's full name.
 
-    Only the catalog changes; no file is touched. A table of the same layout is moved in one statement.
-    Otherwise its successor is set up completely, partitions included, before it takes over the name.
+    Only the catalog changes; no file is touched. A table of the same layout, which is every table that a job has
+    published before, is moved in place and stays readable throughout. One of another layout is swapped.
     """
     name = f"{checked_name(database)}.{checked_name(table)}"
+    _settle_swap(spark, name)
     if not spark.catalog.tableExists(name):
         _create(spark, name, location, schema, partition_by)
         return name
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; replacing it could delete its data")
+    _require_external(spark, name)
 
-    if not partition_by and _is_flat_table_of(spark, name, schema):
+    if _has_layout(spark, name, schema, partition_by):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        if partition_by:
+            _move_partitions(spark, name, location)
     else:
-        successor = f"{name}_{uuid.uuid4().hex}"
-        _create(spark, successor, location, schema, partition_by)
-        spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        try:
+            _create(spark, name + _INCOMING, location, schema, partition_by)
+            spark.sql(f"ALTER TABLE {name} RENAME TO {name}{_OUTGOING}")
+            spark.sql(f"ALTER TABLE {name}{_INCOMING} RENAME TO {name}")
+        finally:
+            _settle_swap(spark, name)
     spark.catalog.refreshTable(name)
     return name
 
 
-def _is_flat_table_of(spark: SparkSession, name: str, schema: str) -> bool:
+def _require_external(spark: SparkSession, name: str) -> None:
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; replacing it could delete its data")
+
+
+def _settle_swap(spark: SparkSession, name: str) -> None:
+    """Clear up after a swap, wherever it stopped. If its successor never got the name, the old table gets it back."""
+    for spare in (name + _OUTGOING, name + _INCOMING):
+        if spark.catalog.tableExists(spare):
+            _require_external(spark, spare)
+            is_taken = spark.catalog.tableExists(name)
+            spark.sql(f"DROP TABLE {spare}" if is_taken else f"ALTER TABLE {spare} RENAME TO {name}")
+
+
+def _has_layout(spark: SparkSession, name: str, schema: str, partition_by: Sequence[str]) -> bool:
     same_columns = spark.table(name).schema.simpleString() == StructType.fromDDL(schema).simpleString()
-    return same_columns and "PARTITIONED BY" not in spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+    declared = re.findall(r"PARTITIONED BY \((.*)\)", spark.sql(f"SHOW CREATE TABLE {name}").first()[0])
+    return same_columns and "".join(declared) == ", ".join(partition_by)
+
+
+def _move_partitions(spark: SparkSession, name: str, location: str) -> None:
+    for (folder,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        pairs = (level.split("=") for level in folder.split("/"))
+        partition = "PARTITION (" + ", ".join(f"{column} = {_quoted(unquote(value))}" for column, value in pairs) + ")"
+        if files.exists(spark, f"{location}/{folder}"):
+            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_quoted(f'{location}/{folder}')}")
+        else:
+            spark.sql(f"ALTER TABLE {name} DROP {partition}")
+    spark.catalog.recoverPartitions(name)
 
 
 def _create(spark: SparkSession, name: str, location: str, schema: str, partition_by: Sequence[str]) -> None:

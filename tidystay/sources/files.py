@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,6 +39,28 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that matches a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The relative path and size of each file under a folder, also the empty and hidden ones that Spark skips."""
+    file_system, location = resolve(spark, folder)
+    if "getRawFileSystem" in dir(file_system):
+        file_system = file_system.getRawFileSystem()
+    waiting = [("", location)] if file_system.exists(location) else []
+    while waiting:
+        prefix, parent = waiting.pop()
+        for status in file_system.listStatus(parent):
+            path = status.getPath()
+            if status.isDirectory():
+                waiting.append((f"{prefix}{path.getName()}/", path))
+            else:
+                yield prefix + path.getName(), status.getLen()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = resolve(spark, path)

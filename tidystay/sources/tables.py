@@ -12,10 +12,12 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidystay.operators.upsert import greatest_per_key
@@ -24,7 +26,7 @@ from tidystay.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
-# A keyed table is compacted before it grows beyond this many folders.
+# A table, or a part of one, is compacted before it grows beyond this many folders.
 MAX_FOLDERS = 16
 
 
@@ -55,6 +57,9 @@ class VersionedTable:
     Given a ``key``, it has one row per key: the greatest by ``order`` of all rows ever added. Adding is then
     an upsert that writes only the new rows, so its cost follows the batch and not the table; reading picks
     the winners among the folders.
+
+    Given a ``part``, a number such as the day of a row, each part's rows are added in folders of their own. They can
+    then be read or replaced without touching the others.
     """
 
     spark: SparkSession
@@ -62,6 +67,7 @@ class VersionedTable:
     schema: StructType | str | None = None
     key: Sequence[str] = ()
     order: Sequence[str] = ()
+    part: Column | None = None
 
     def version(self, number: int) -> Version:
         """The version with that number. They count from 1."""
@@ -94,14 +100,19 @@ class VersionedTable:
         """The current rows."""
         return self.read_version(self.current())
 
-    def read_version(self, version: Version | None) -> DataFrame:
-        """The rows of a version; ``None`` is the empty table before the first."""
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that some rows belong to."""
+        return set(rows.agg(F.collect_set(self.part)).first()[0])
+
+    def read_version(self, version: Version | None, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its ``parts``. No version is the empty table before the first."""
         if version is None:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             return self.scan([], self.schema)
-        rows = self.scan(version.folders, version.schema)
-        if version.key and len(version.folders) > 1:
+        folders = [folder for folder in version.folders if parts is None or _part_in(folder) in parts]
+        rows = self.scan(folders, version.schema)
+        if version.key and len(folders) > 1:
             return greatest_per_key(rows, version.key, version.order)
         return rows
 
@@ -136,23 +147,31 @@ class VersionedTable:
         """Commit a version that holds just these rows."""
         return self.commit([self.stage(rows)], rows.schema, **notes)
 
-    def add(self, rows: DataFrame, **notes: Any) -> Version:
-        """Commit a version with the rows appended or, if the table has a key, upserted."""
-        return self.commit([*self.folders_to_keep(), self.stage(rows)], rows.schema, **notes)
+    def add(self, rows: DataFrame, replacing: Collection[int] = (), **notes: Any) -> Version:
+        """Commit a version with the rows appended or, given a key, upserted, and without the parts in ``replacing``."""
+        return self.commit([*self.folders_to_keep(replacing), *self._stage_parts(rows)], rows.schema, **notes)
 
-    def folders_to_keep(self) -> list[str]:
-        """The folders that carry the current rows into the next version, compacted if that is due."""
+    def folders_to_keep(self, dropped_parts: Collection[int] = ()) -> list[str]:
+        """The folders that carry the current rows into the next version, compacted where that is due."""
         version = self.current()
         if version is None:
             return []
-        if self.key and len(version.folders) >= MAX_FOLDERS:
-            return [self.stage(self.scan(version.folders, version.schema))]
-        return version.folders
+        parts = {folder: _part_in(folder) for folder in version.folders if _part_in(folder) not in dropped_parts}
+        sizes = Counter(parts.values())
+        due = [folder for folder, part in parts.items() if sizes[part] >= MAX_FOLDERS]
+        compacted = self._stage_parts(self.scan(due, version.schema)) if due else []
+        return [*compacted, *(folder for folder, part in parts.items() if sizes[part] < MAX_FOLDERS)]
 
     def restore(self, version: Version) -> Version:
         """Make an earlier version the current one again, without copying its rows."""
         return self._record(dataclasses.replace(version, number=self._last_number() + 1))
 
+    def _stage_parts(self, rows: DataFrame) -> list[str]:
+        if self.part is None:
+            return [self.stage(rows)]
+        folder = self.stage(rows.withColumn("part", self.part).hint("rebalance", "part"), ["part"])
+        return [f"{folder}/{name}" for name in files.names_matching(self.spark, f"{self.location(folder)}/part=*")]
+
     def _record(self, version: Version) -> Version:
         files.create_text(self.spark, self._note_path(version.number), json.dumps(dataclasses.asdict(version)))
         log.info("committed version %d of %s", version.number, self.path)
@@ -171,3 +190,8 @@ class VersionedTable:
         while not missing(beyond):
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
+
+def _part_in(folder: str) -> int | None:
+    number = folder.partition("/part=")[2]
+    return int(number) if number else None

@@ -4,11 +4,14 @@ import csv
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import TITLES
 from tests.support import in_order, tuples
 from tidystay.plans import cleaning, export, load
-from tidystay.sources.csv_files import read_csv
+from tidystay.profiles import REVIEWS
+from tidystay.sources.csv_files import read_csv, read_records
+from tidystay.sources.warehouse import Warehouse
 
 COLUMNS = ["id", "name", "price"]
 
@@ -31,7 +34,8 @@ def test_fields_come_back_as_written(spark, tmp_path, start, line_end, title):
         '4,"back\\",\\N': ("4", "back\\", "\\N"),
         '5,12" screen,null': ("5", '12" screen', "null"),
         "6,short": ("6", "short", ""),
-        "7,long,1,surplus": ("7", "long", "1"),
+        "id,name,price": ("id", "name", "price"),
+        '"id,name",price': ("id,name", "price", ""),
         f'8,"{title}",1': ("8", title, "1"),
     }
     content = start + line_end.join(["id,name,price", *records, "", ""])
@@ -48,6 +52,7 @@ def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path):
     random = Random(3)
     values = [title or "" for title in TITLES if len(title or "") < 99] + ['"\n"', '\n",\n', '",""\n,"', "a\rb"]
     records = [[str(number), *random.choices(values, k=2)] for number in range(1500)]
+    records[700][1] = "a line without quotes\n" * 400 + "id,name,price\n"
     with open(tmp_path / "table.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([COLUMNS, *records])
 
@@ -56,6 +61,31 @@ def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path):
     assert tuples(read_csv(session, str(tmp_path / "table.csv"), COLUMNS)) == in_order(records)
 
 
+def test_a_value_that_ends_in_a_line_break_does_not_swallow_the_lines_after_it(spark, tmp_path):
+    path = tmp_path / "table.csv"
+    path.write_text('id,name,price\n0,"ends here\n",1\n' + "".join(f"{number},plain,1\n" for number in range(200_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    records = read_records(session, str(path), COLUMNS)
+    assert tuples(records.agg(F.count("*"), F.max(F.length("text")))) == [(200_001, len('0,"ends here\n",1'))]
+
+
+def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="never closed"):
+        read(spark, tmp_path, 'id,name,price\n1,"open,2\n3,next,4\n')
+
+
+@pytest.mark.parametrize("comment", ["fine", "two\nlines"], ids=["flat", "multiline"])
+def test_a_load_quarantines_and_reports_records_with_too_many_fields(spark, tmp_path, out, caplog, comment):
+    overlong = "2,8,2025-01-01,5,Kim,Sunny, quiet"
+    (tmp_path / "reviews").mkdir()
+    content = f'{",".join(REVIEWS.columns)}\n1,7,2025-01-01,5,"Lee, Kim","{comment}"\n{overlong}\n'
+    (tmp_path / "reviews" / "reviews.csv").write_text(content)
+    assert tuples(load.load_reviews(spark, str(tmp_path), out)) == [("1", "7", "2025-01-01", "5", "Lee, Kim", comment)]
+    assert tuples(Warehouse(spark, out).table("reviews_delivery_quarantine").read()) == [("too_many_fields", overlong)]
+    assert "1 records" in caplog.text
+
+
 def test_jobs_give_the_same_from_exported_csv_as_from_parquet(spark, awkward_data, out):
     export.export_deliveries(spark, awkward_data, out)
     for job in (cleaning.clean_listings, cleaning.clean_calendar, load.load_reviews):

@@ -1,19 +1,33 @@
-"""Reading and writing CSV deliveries as all-text tables."""
+"""Reading and writing CSV deliveries as all-text tables.
+
+Spark's reader either ignores quoted line breaks or reads each file in one task, and it cuts off surplus fields.
+Here files are read as lines. One scan works out how each split ends, both if it begins inside quotes and if it does
+not. Chaining those few summaries tells how each one really begins, so every task can cut exact records from its own
+split, and only the records that cross the end of a split are shuffled.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from operator import attrgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidystay.functions.csv_text import ends_inside_quotes, split_fields, split_records
-from tidystay.operators.running import Running, with_running_in_slices
-from tidystay.profiles import text_schema
+from tidystay.functions.csv_text import ends_inside_quotes, split_fields
+from tidystay.operators.reshape import with_computed
+from tidystay.shipping import ship_library
 
 # RFC 4180: a header, quotes doubled inside quoted fields, white space kept.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-LINE_ENDS = ("\n", "\r\n")
+
+# For each file and split that begins inside quotes, the split in which that record began.
+Origins = Mapping[tuple[int, int], int]
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -22,80 +36,156 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """A CSV file or folder with the given header. Blank and missing fields are the empty string.
+    """A CSV file or folder with the given header, ``as_table``."""
+    return as_table(read_records(spark, path, columns), columns)
 
-    Spark's reader can split a file among tasks only if no quoted field spans lines. Its multi-line mode
-    would read each file in one task, so files with such fields are read as lines and pieced together.
-    """
-    lines = _lines(spark, path)
-    found = _inspect(lines, columns)
-    if found.refused_file:
-        raise ValueError(f"the header of {found.refused_file} is not {','.join(columns)}")
-    if not found.fields_span_lines:
-        return spark.read.csv(path, text_schema(columns), enforceSchema=False, **DIALECT).na.fill("")
-    return (
-        _whole_records(lines)
-        .select(F.explode(split_records("text")).alias("record"))
-        .where(~_is_header(F.col("record"), columns))
-        .select(split_fields("record").alias("fields"))
-        .select(*(F.get("fields", index).alias(name) for index, name in enumerate(columns)))
-        .na.fill("")
-    )
 
+def as_table(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records that are not ``overlong``, by column. Blank and missing fields are the empty string."""
+    fitting = with_computed(records, fields=split_fields("text")).where(F.size("fields") <= len(columns))
+    return fitting.select(*(F.get("fields", index).alias(name) for index, name in enumerate(columns))).na.fill("")
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's ``file``, its ``position`` there, and its ``text`` with the line end."""
-    position = F.struct(
-        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")
-    )
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        position.alias("position"),
-        F.concat("value", F.lit("\n")).alias("text"),
+
+def overlong(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records with more fields than there are columns, with that ``reason``. No field of theirs can be trusted."""
+    has_commas = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(","))) >= len(columns)
+    refused = records.where(has_commas & (F.size(split_fields("text")) > len(columns)))
+    return refused.select(F.lit("too_many_fields").alias("reason"), "text")
+
+
+def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The ``text`` of every record after each file's header. Another header or an unclosed quote is an error."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
     )
+    splits = sorted(_summaries(lines, columns).collect())
+    for split in splits:
+        if not split.starts_well:
+            raise ValueError(f"the header of {split.path} is not {','.join(columns)}")
+    whole = _joined(lines, _origins(splits)) if any(split.opens for split in splits) else lines
+
+    text = F.col("text")
+    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = whole.where(~_is_empty() & ~_is_header(columns)).select(trimmed.alias("text"))
+    if all(split.like_header <= (split.split == 0) for split in splits):
+        return records
+    # Later records that read like the header are data. They are all alike, so their number is enough.
+    further = whole.where(_is_header(columns)).groupBy("file").agg((F.count("*") - 1).cast("int").alias("copies"))
+    return records.union(further.select(F.explode(F.array_repeat(F.lit(",".join(columns)), "copies"))))
 
 
-def _is_header(text: Column, columns: Sequence[str]) -> Column:
-    return F.replace(text, F.lit('"')).isin([",".join(columns) + line_end for line_end in ("", *LINE_ENDS)])
+def _is_empty() -> Column:
+    return F.col("text").isin("", "\r")
 
 
-def _inspect(lines: DataFrame, columns: Sequence[str]) -> Row:
-    """From one scan: whether ``fields_span_lines``, and a ``refused_file`` that starts with another header."""
-    text, in_first_split = F.col("text"), F.col("position.split") == 0
-    early_line = F.when(in_first_split, F.col("position.line"))
-    starts_with_header = F.min(F.when(_is_header(text, columns), early_line)).eqNullSafe(F.min(early_line))
-    # Spark's reader also ends a line at a bare carriage return.
-    spans = ends_inside_quotes(text) | (text.contains('"') & text.rlike(r"\r(?!\n)"))
+def _is_header(columns: Sequence[str]) -> Column:
+    names = ",".join(rf'(?:\Q{name}\E|"\Q{name}\E")' for name in columns)
+    return F.col("text").contains(columns[-1]) & F.col("text").rlike(rf"\A{names}\r?\z")
+
+
+def _line_effects() -> dict[str, Column]:
+    """Whether a line ends inside quotes if it begins outside them, and if it begins inside."""
+    text = F.col("text")
+    stays = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
+    return {"opens": ends_inside_quotes(text), "stays": stays}
+
+
+def _summaries(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each split, with what it takes to check the header and to say whether it ends inside quotes.
+
+    A line either leaves the state as it is, flips it, or settles it whatever it was. So a split ends as its last
+    settling line left it (``settled``), or else as it began, and then ``flipped`` if an odd number of flips follow.
+    """
+    line, opens, stays = F.col("line"), F.col("opens"), F.col("stays")
+    early_line = F.when((F.col("split") == 0) & ~_is_empty(), line)
+    later_flips = F.filter("flips", lambda flip: flip > F.coalesce("last_settling", F.lit(-1)))
     return (
-        lines.where((in_first_split & ~text.isin(*LINE_ENDS)) | text.contains('"'))
-        .groupBy("file")
-        .agg(F.bool_or(spans).alias("spans"), starts_with_header.alias("accepted"))
+        lines.withColumns({"line": F.monotonically_increasing_id(), "is_header": _is_header(columns)} | _line_effects())
+        .groupBy("file", "split", "path")
         .agg(
-            F.bool_or("spans").alias("fields_span_lines"),
-            F.min(F.when(~F.col("accepted"), F.col("file"))).alias("refused_file"),
+            F.min(F.when(F.col("is_header"), early_line)).eqNullSafe(F.min(early_line)).alias("starts_well"),
+            F.count_if("is_header").alias("like_header"),
+            F.bool_or(opens).alias("opens"),
+            F.bool_or(~stays).alias("closes"),
+            F.max(F.when(opens == stays, line)).alias("last_settling"),
+            F.max_by(opens, F.when(opens == stays, line)).alias("settled"),
+            F.collect_list(F.when(opens & ~stays, line)).alias("flips"),
         )
-        .first()
+        .withColumn("flipped", F.size(later_flips) % 2 == 1)
+        .drop("flips", "last_settling")
     )
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Gather lines into pieces of ``text`` that start and end between records.
-
-    A line surely ends a record if it ends outside quotes whether or not it began inside them. A piece runs
-    from a line that opens a quote to the next such line; every other line is a piece by itself.
-    """
-    opens = ends_inside_quotes("text")
-    closes = ~opens & ~ends_inside_quotes(F.concat(F.lit('"'), "text"))
-    placed = with_running_in_slices(
-        lines.withColumns({"opens": opens, "closes": closes}),
-        ["file"],
-        ["position"],
-        F.col("position.split"),
-        last_open=Running("max", F.when(F.col("opens"), F.col("position"))),
-        last_close=Running("max", F.when(F.col("closes"), F.col("position"))),
-    )
-    continues = F.coalesce(F.col("last_open") > F.col("last_close"), F.col("last_open").isNotNull())
-    in_piece = F.col("opens") | continues
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
-    pieces = placed.where(in_piece).groupBy("file", "last_close").agg(F.array_join(in_order["text"], "").alias("text"))
-    return placed.where(~in_piece).select("text").unionByName(pieces.select("text"))
+def _origins(splits: Sequence[Row]) -> Origins:
+    """Chain the summaries of each file's splits in order."""
+    origins = {}
+    for path, of_one_file in groupby(splits, attrgetter("path")):
+        origin = None
+        for split in of_one_file:
+            if origin is not None:
+                origins[split.file, split.split] = origin
+            is_inside = (origin is not None if split.settled is None else split.settled) != split.flipped
+            is_untouched = origin is not None and not split.closes
+            origin = origin if is_untouched else split.split if is_inside else None
+        if origin is not None:
+            raise ValueError(f"a quote after byte {origin} of {path} is never closed")
+    return origins
+
+
+def _joined(lines: DataFrame, origins: Origins) -> DataFrame:
+    """The ``file`` and ``text`` of whole records, however many lines they have."""
+    ship_library(lines.sparkSession)
+    marked = lines.drop("path").withColumns(_line_effects())
+    pieces = marked.mapInArrow(partial(_cut_splits, origins), "file long, split long, origin long, text string")
+    if not origins:
+        return pieces
+    in_order = F.sort_array(F.collect_list(F.struct("split", "text")))["text"]
+    crossing = pieces.where("origin >= 0").groupBy("file", "origin").agg(F.array_join(in_order, "\n").alias("text"))
+    return pieces.where("origin < 0").unionByName(crossing, allowMissingColumns=True)
+
+
+def _cut_splits(origins: Origins, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each split's records with the ``origin`` -1, and pieces of crossing records with the split they began in."""
+    runs = (run for batch in batches for run in _by_split(batch))
+    for (file, split), own in groupby(runs, lambda run: (run["file"][0].as_py(), run["split"][0].as_py())):
+        for origin, texts in _cut_split(own, split, origins.get((file, split))):
+            facts = {"file": file, "split": split, "origin": origin}
+            yield pa.record_batch({name: np.full(len(texts), value) for name, value in facts.items()} | {"text": texts})
+
+
+def _by_split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    changes = np.flatnonzero(np.diff(batch["file"].to_numpy()) | np.diff(batch["split"].to_numpy())) + 1
+    return (batch[first:stop] for first, stop in pairwise([0, *changes, len(batch)]) if first < stop)
+
+
+def _cut_split(runs: Iterator[pa.RecordBatch], split: int, origin: int | None) -> Iterator[tuple[int, pa.Array]]:
+    is_inside, unfinished = origin is not None, []
+    for run in runs:
+        inside_after = _inside_after(np.asarray(run["opens"]), np.asarray(run["stays"]), is_inside)
+        ends = sum(map(len, unfinished)) + np.flatnonzero(~inside_after) + 1
+        is_inside, unfinished = inside_after[-1], [*unfinished, run["text"]]
+        if len(ends):
+            lines = pa.concat_arrays(unfinished)
+            records, unfinished = _join_lines(lines, ends), [lines[ends[-1] :]]
+            if origin is not None:
+                yield origin, records[:1]
+                records, origin = records[1:], None
+            yield -1, records
+    if is_inside:
+        lines = pa.concat_arrays(unfinished)
+        yield split if origin is None else origin, _join_lines(lines, [len(lines)])
+
+
+def _inside_after(opens: np.ndarray, stays: np.ndarray, begins_inside: bool) -> np.ndarray:
+    """Whether each line ends inside quotes: as the last settling line left it, flipped as often as since then."""
+    flips = np.cumsum(np.append(False, opens & ~stays))
+    last_settling = np.maximum.accumulate(np.arange(len(flips)) * np.append(True, opens == stays))
+    return ((np.append(begins_inside, opens)[last_settling] + flips - flips[last_settling]) % 2 == 1)[1:]
+
+
+def _join_lines(lines: pa.Array, ends: Sequence[int]) -> pa.Array:
+    records = pa.LargeListArray.from_arrays(np.append(0, ends), lines)
+    return pc.binary_join(records, pa.scalar("\n", lines.type))

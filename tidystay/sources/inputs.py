@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidystay.operators.reshape import with_missing_columns
 from tidystay.operators.skew import spread
-from tidystay.profiles import TableProfile
+from tidystay.profiles import COMMIT_SEQNO, FILE_NAME, KEYED_TABLES, TableProfile
 from tidystay.sources import files
 from tidystay.sources.csv_files import read_csv
 from tidystay.sources.literals import literal_rows
@@ -15,7 +15,7 @@ from tidystay.sources.tables import VersionedTable
 
 ARRIVAL_SCHEMA = "arrival_id bigint, batch_no int, scraped_at timestamp_ntz, received_at timestamp_ntz"
 UPLOADS_SCHEMA = "upload_id bigint, folder string, uploaded_at timestamp_ntz, csv_text string"
-OBJECTS_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
+OBJECTS_SCHEMA = "object_key string, size_bytes bigint"
 NEIGHBOURHOODS_SCHEMA = "neighbourhood string, neighbourhood_group string, latitude double, longitude double"
 RULES_SCHEMA = "rule_id bigint, table_name string, column_name string, kind string, argument string, gate boolean"
 
@@ -25,12 +25,18 @@ def delivery_csv_path(data_dir: str, profile: TableProfile) -> str:
     return f"{data_dir}/{profile.name}/{profile.name}.csv"
 
 
+def delivery_path(spark: SparkSession, data_dir: str, profile: TableProfile) -> str:
+    """Where a table's delivery lies: ``raw_<dataset>.parquet``, or else ``<table>/<table>.csv``."""
+    parquet = f"{data_dir}/raw_{profile.dataset}.parquet"
+    return parquet if files.exists(spark, parquet) else delivery_csv_path(data_dir, profile)
+
+
 def read_raw(spark: SparkSession, data_dir: str, profile: TableProfile, actual_schema: bool = False) -> DataFrame:
-    """A delivery as text: ``raw_<dataset>.parquet``, or else ``<table>/<table>.csv``.
+    """A delivery as text, without any CSV records that have too many fields. A load quarantines those.
 
     Checks of the schema ask for the ``actual_schema`` instead of the declared one.
     """
-    path = _delivery_path(spark, data_dir, profile)
+    path = delivery_path(spark, data_dir, profile)
     if path.endswith(".csv"):
         return read_csv(spark, path, profile.columns)
     return (spark.read if actual_schema else spark.read.schema(profile.raw_schema)).parquet(path)
@@ -38,21 +44,27 @@ def read_raw(spark: SparkSession, data_dir: str, profile: TableProfile, actual_s
 
 def delivery_stamp(spark: SparkSession, data_dir: str, profile: TableProfile) -> int | None:
     """A hash of the names, sizes and times of a delivery's files, which tells a rerun from a new delivery."""
-    listing = spark.read.load(_delivery_path(spark, data_dir, profile), "binaryFile")
+    listing = spark.read.load(delivery_path(spark, data_dir, profile), "binaryFile")
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def read_stored(spark: SparkSession, data_dir: str, profile: TableProfile, actual_schema: bool = False) -> DataFrame:
     """The treated table in a data folder: the version that a load last wrote there, or else the inherited files.
 
-    A load writes no metadata columns, so those are null unless the ``actual_schema`` is asked for.
+    A load writes only the commit time. Unless the ``actual_schema`` is asked for, a row's file and its place there are
+    added from the scan, and the other metadata columns are null.
     """
     table = VersionedTable(spark, f"{data_dir}/{profile.treated_name}")
     version = table.current()
     if version is None:
         return read_inherited(spark, data_dir, profile, actual_schema)
     rows = table.read_version(version)
-    return rows if actual_schema else with_missing_columns(rows, profile.stored_schema)
+    if actual_schema:
+        return rows
+    if FILE_NAME not in rows.columns:
+        place = F.col("_metadata.row_index").cast("string")
+        rows = rows.withColumns({FILE_NAME: F.col("_metadata.file_name"), COMMIT_SEQNO: place})
+    return with_missing_columns(rows, profile.stored_schema)
 
 
 def read_inherited(spark: SparkSession, data_dir: str, profile: TableProfile, actual_schema: bool = False) -> DataFrame:
@@ -87,8 +99,12 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing of the object store that holds the stored tables."""
-    return _read(spark, data_dir, "bucket_objects", OBJECTS_SCHEMA)
+    """The objects around the stored tables: ``bucket_objects`` if it is given, or else the files in their folders."""
+    if files.exists(spark, f"{data_dir}/bucket_objects.parquet"):
+        return _read(spark, data_dir, "bucket_objects", OBJECTS_SCHEMA)
+    names = (profile.treated_name for profile in KEYED_TABLES)
+    found = ((f"{name}/{file}", size) for name in names for file, size in files.walk(spark, f"{data_dir}/{name}"))
+    return literal_rows(spark, found, OBJECTS_SCHEMA)
 
 
 def read_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +129,6 @@ def stream_uploads(spark: SparkSession, data_dir: str, files_per_batch: int | No
     return _stream(spark, data_dir, "csv_uploads", UPLOADS_SCHEMA, files_per_batch)
 
 
-def _delivery_path(spark: SparkSession, data_dir: str, profile: TableProfile) -> str:
-    parquet = f"{data_dir}/raw_{profile.dataset}.parquet"
-    return parquet if files.exists(spark, parquet) else delivery_csv_path(data_dir, profile)
-
-
 def _feed_schema(profile: TableProfile) -> str:
     return ", ".join([ARRIVAL_SCHEMA, *(f"{name} string" for name in profile.columns)])
 

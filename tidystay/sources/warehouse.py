@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidystay.concurrency import together
-from tidystay.profiles import FEED_ORDER, TableProfile
-from tidystay.sources import catalog, files
-from tidystay.sources.inputs import read_stored
+from tidystay.profiles import FEED_ORDER, METADATA_PREFIX, TableProfile
+from tidystay.sources import catalog, csv_files, files
+from tidystay.sources.inputs import delivery_path, read_raw, read_stored
 from tidystay.sources.scratch import scratch_folder
 from tidystay.sources.tables import VersionedTable
 
+log = logging.getLogger(__name__)
+
 DATABASE = "rentals"
 TRIAL_DATABASE = "rentals_trial"
 
@@ -45,6 +48,10 @@ class Warehouse:
         """The table of that name, which need not exist yet. The name is enough to read one that does."""
         return VersionedTable(self.spark, self.path(name), schema, key, order)
 
+    def parted_table(self, name: str, schema: StructType | str, part: Column) -> VersionedTable:
+        """A table that grows for ever, of which a run needs only the rows with certain values of ``part``."""
+        return VersionedTable(self.spark, self.path(name), schema, part=part)
+
     def feed_table(self, name: str, profile: TableProfile) -> VersionedTable:
         """A treated table that a feed keeps current: per key, the row scraped last, whenever it arrived."""
         schema = profile.treated_schema.add("scraped_at", "timestamp_ntz").add("arrival_id", "long")
@@ -60,15 +67,29 @@ class Warehouse:
         return together(self.spark, (partial(self.write, name, rows) for name, rows in tables.items()))
 
     def publish(self, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Register a table whose current version is one folder, and read it through the catalog."""
+        """Register a table whose current version is one folder, and read it through the catalog.
+
+        The catalog shows the data columns only, so a table keeps its layout whichever job wrote it last.
+        """
         table = self.table(name)
         version = table.current()
         (folder,) = version.folders
+        fields = [field for field in StructType.fromDDL(version.schema) if not field.name.startswith(METADATA_PREFIX)]
+        schema, location = StructType(fields).toDDL(), table.location(folder)
         with _publishing:
             catalog.create_database(self.spark, self.database, self.root)
-            return self.spark.table(
-                catalog.register(self.spark, self.database, name, table.location(folder), version.schema, partition_by)
-            )
+            return self.spark.table(catalog.register(self.spark, self.database, name, location, schema, partition_by))
+
+    def receive(self, profile: TableProfile, data_dir: str) -> DataFrame:
+        """A delivery that is about to be loaded. CSV records with too many fields go to a quarantine instead."""
+        path = delivery_path(self.spark, data_dir, profile)
+        if not path.endswith(".csv"):
+            return read_raw(self.spark, data_dir, profile)
+        records = csv_files.read_records(self.spark, path, profile.columns)
+        quarantine = f"{profile.name}_delivery_quarantine"
+        if refused := self.write(quarantine, csv_files.overlong(records, profile.columns)).count():
+            log.warning("%d records of %s have too many fields; see the table %s", refused, path, quarantine)
+        return csv_files.as_table(records, profile.columns)
 
     def treated(self, profile: TableProfile, data_dir: str) -> DataFrame:
         """A treated table as it stands: its latest version here, or else what is stored in ``data_dir``."""

@@ -49,6 +49,13 @@ def test_a_run_resumes_after_its_last_finished_table_with_the_same_figures(spark
         assert_same(spark.table(f"rentals.{table}"), run_sql(LOADS[table][1], awkward_data))
 
 
+def test_every_load_writes_files_with_the_same_columns(spark, small_data, tmp_path):
+    for job in (load.load_calendar, load.load_all_tables):
+        job(spark, small_data, str(tmp_path / job.__name__))
+        written = spark.read.parquet(*spark.table("rentals.calendar_transfo").inputFiles())
+        assert written.schema == CALENDAR.loaded_schema
+
+
 def test_a_new_delivery_is_loaded_even_under_the_same_job_name(spark, tmp_path, out):
     review = {"listing_id": "1"}
     for expected in [(3, 0, 1, 0, 2, 0, 2), (6, 0, 2, 0, 4, 0, 4)]:

@@ -2,9 +2,10 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same, run_sql, stopped_at_commit, tuples
+from tests.support import assert_same, dicts, run_sql, stopped_at_commit, tuples
 from tidystay.functions.expressions_sql import clean_text, listed
 from tidystay.operators.stages import FormatColumns
 from tidystay.plans import dry_runs, load, storage, storage_sql, verification
@@ -14,6 +15,12 @@ from tidystay.sources.tables import VerificationError
 from tidystay.sources.warehouse import Warehouse
 
 
+def assert_published(spark, out, profile, expected):
+    """The files keep every column, and the catalog shows the same rows without their metadata."""
+    assert_same(Warehouse(spark, out).table(profile.treated_name).read(), expected)
+    assert_same(spark.table(f"rentals.{profile.treated_name}"), expected.select(profile.treated_columns))
+
+
 def test_every_month_is_registered_as_a_partition(spark, awkward_data, out):
     months = storage.partition_calendar_by_month(spark, awkward_data, out).select("night_month", "row_count")
     assert tuples(spark.table("rentals.calendar_by_month").groupBy("night_month").count()) == tuples(months)
@@ -31,7 +38,7 @@ def test_a_repair_changes_only_the_text_and_leaves_nothing_to_repair(spark, awkw
     assert not storage.reclean_stored_listings(spark, awkward_data, out).isEmpty()
     cleaned = listed(f"{clean_text('@')} AS @", LISTINGS.text_columns)
     expected = run_sql(f"SELECT * REPLACE ({cleaned}) FROM stored_listings", awkward_data)
-    assert_same(spark.table("rentals.listings_edit_transfo"), expected)
+    assert_published(spark, out, LISTINGS, expected)
     assert storage.reclean_stored_listings(spark, awkward_data, out).isEmpty()
 
 
@@ -54,7 +61,7 @@ def test_a_stopped_purge_is_finished_with_the_same_report(spark, awkward_data, o
             FROM stored_{profile.dataset} stored
             ANTI JOIN ({storage_sql.PURGE_DELISTED}) gone ON gone.id = stored.{profile.id_column}
         """
-        assert_same(spark.table(f"rentals.{profile.treated_name}"), run_sql(kept, awkward_data))
+        assert_published(spark, out, profile, run_sql(kept, awkward_data))
 
 
 def test_with_one_folder_for_input_and_output_reports_see_the_last_load(spark, small_data, tmp_path):
@@ -72,3 +79,27 @@ def test_with_one_folder_for_input_and_output_reports_see_the_last_load(spark, s
     assert planned_actions() == {"keep", "unchanged"}
     assert storage.current_calendar_snapshot(spark, base).count() == loaded.rows_after
     assert_same(verification.verify_upsert(spark, base, base), run_sql(UPSERT_THEN_VERIFY, small_data))
+
+
+@pytest.mark.parametrize("listed", [True, False], ids=["given listing", "own listing"])
+def test_the_storage_reports_stay_true_after_loads_into_the_data_folder(spark, small_data, tmp_path, listed):
+    base = str(tmp_path)
+    names = [f"{side}_{profile.dataset}" for side in ("raw", "stored") for profile in KEYED_TABLES]
+    for name in names + ["bucket_objects"] * listed:
+        shutil.copy(f"{small_data}/{name}.parquet", base)
+    missing, inherited = tuples(storage.missing_data_files(spark, base)), dicts(storage.file_inventory(spark, base))
+    load.load_listings(spark, base, base)
+    sizes = dict(tuples(load.load_all_tables(spark, base, base).select("table_name", "rows_after")))
+
+    defects = dicts(storage.defects_by_commit(spark, base))
+    assert all(row["commit_time"] and row["file_count"] and not row["repeated_key_rows"] for row in defects)
+    assert sum(row["row_count"] for row in defects) == sum(sizes.values())
+    assert tuples(storage.missing_data_files(spark, base)) == missing
+
+    inventory = dicts(storage.file_inventory(spark, base))
+    written = [row for row in inventory if row not in inherited and row["kind"] != "other"]
+    assert all(row in inventory for row in inherited)
+    assert {tmp_path / row["object_key"] for row in written} == set(tmp_path.glob("*/data/*/part-*.parquet"))
+    assert all(row["row_count"] == pq.read_metadata(tmp_path / row["object_key"]).num_rows for row in written)
+    for kind, total in [("current", sum(sizes.values())), ("superseded", sizes["listings_edit"])]:
+        assert sum(row["row_count"] for row in written if row["kind"] == kind) == total

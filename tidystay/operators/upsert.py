@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,10 +61,22 @@ def precedence(profile: TableProfile) -> tuple[str, ...]:
     return (DELIVERED, COMMIT_TIME, *profile.columns)
 
 
-def upsert(stored: DataFrame, delivered: DataFrame, profile: TableProfile) -> DataFrame:
-    """The table after a delivery: one row per record key, in one shuffle, whatever the order of the rows."""
-    winners = greatest_per_key(contenders(stored, delivered, profile), [profile.key], precedence(profile))
-    return winners.select(*profile.treated_columns)
+def stamped(rows: DataFrame, commit_time: str | None = None) -> DataFrame:
+    """The rows with the time of their load, written yyyyMMddHHmmssSSS. By default that is now, in UTC."""
+    if commit_time is None:
+        commit_time = f"{datetime.now(UTC):%Y%m%d%H%M%S%f}"[:17]
+    if not re.fullmatch("[0-9]{17}", commit_time):
+        raise ValueError(f"a commit time is written yyyyMMddHHmmssSSS, not {commit_time!r}")
+    return rows.withColumn(COMMIT_TIME, F.lit(commit_time))
+
+
+def upsert(stored: DataFrame, delivered: DataFrame, profile: TableProfile, commit_time: str | None = None) -> DataFrame:
+    """The table after a delivery: one row per record key, in one shuffle, whatever the order of the rows.
+
+    Every delivered key gets this load's commit time, and every other key keeps its own.
+    """
+    both = contenders(stored, stamped(delivered, commit_time), profile)
+    return greatest_per_key(both, [profile.key], precedence(profile)).select(*profile.loaded_schema.names)
 
 
 def old_and_new(stored: DataFrame, delivered: DataFrame, profile: TableProfile) -> DataFrame:

@@ -9,13 +9,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystay.functions.text import is_blank
-from tidystay.operators.reshape import named
+from tidystay.concurrency import together
+from tidystay.functions.text import is_blank, record_key
+from tidystay.operators.reshape import named, stacked
 from tidystay.operators.stages import cleaning_stages, ready_to_merge
-from tidystay.operators.upsert import DELIVERED, contenders, precedence, upsert
+from tidystay.operators.upsert import stamped, upsert, usable_stored
 from tidystay.profiles import CALENDAR, LISTINGS, REVIEWS, RUN_ORDER, TableProfile, profiles_named
 from tidystay.registry import job
-from tidystay.sources.inputs import delivery_stamp, read_raw
+from tidystay.sources.inputs import delivery_stamp
 from tidystay.sources.literals import literal_rows
 from tidystay.sources.tables import Version, VersionedTable
 from tidystay.sources.warehouse import Warehouse
@@ -26,19 +27,25 @@ ACCOUNT_FIGURES = ("rows_read", "repeated_rows", "blank_rows", "collapsed_rows",
 ACCOUNT_SCHEMA = ", ".join(["table_name string", *(f"{name} bigint" for name in ACCOUNT_FIGURES)])
 
 
-def load_table(warehouse: Warehouse, data_dir: str, profile: TableProfile, adopt_stored: bool = True) -> DataFrame:
+def load_table(
+    warehouse: Warehouse,
+    data_dir: str,
+    profile: TableProfile,
+    adopt_stored: bool = True,
+    commit_time: str | None = None,
+) -> DataFrame:
     """Load one delivery and return the published table. Loading it again gives the same rows.
 
     A table that the warehouse does not have yet starts from the one stored in ``data_dir``, or, without
-    ``adopt_stored``, from nothing.
+    ``adopt_stored``, from nothing. Its files also hold the ``commit_time`` of the load that last delivered each row.
     """
-    raw = read_raw(warehouse.spark, data_dir, profile)
-    table = warehouse.table(profile.treated_name, profile.treated_schema)
+    raw = warehouse.receive(profile, data_dir)
+    table = warehouse.table(profile.treated_name, profile.loaded_schema)
     if profile.identity:
         stored = warehouse.treated(profile, data_dir) if adopt_stored else table.read()
-        table.replace(upsert(stored, ready_to_merge(raw, profile), profile))
+        table.replace(upsert(stored, ready_to_merge(raw, profile), profile, commit_time))
     else:
-        table.replace(cleaning_stages(profile).transform(raw))
+        table.replace(stamped(cleaning_stages(profile).transform(raw), commit_time))
     return warehouse.publish(profile.treated_name)
 
 
@@ -114,64 +121,54 @@ def _load_once(warehouse: Warehouse, data_dir: str, profile: TableProfile, job_n
             log.info("%s: %s is already loaded", job_name, profile.name)
             return version
 
-    raw = read_raw(warehouse.spark, data_dir, profile)
+    raw = warehouse.receive(profile, data_dir)
     if profile.identity:
         folder, figures = _stage_upsert(table, warehouse.treated(profile, data_dir), raw, profile)
     else:
         folder, figures = _stage_replacement(table, raw, profile)
-    return table.commit([folder], profile.treated_schema, run=run, figures=figures)
-
-
-def _distinct_rows(raw: DataFrame) -> DataFrame:
-    """Each different raw row once, with its number of ``_copies``."""
-    return raw.na.fill("").groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+    return table.commit([folder], profile.loaded_schema, run=run, figures=figures)
 
 
 def _stage_upsert(
     table: VersionedTable, stored: DataFrame, raw: DataFrame, profile: TableProfile
 ) -> tuple[str, dict[str, int]]:
-    """Write the merged table and work out what became of the delivered rows.
-
-    Each record carries its own tallies into the files, in columns outside the table's schema. Adding those
-    up is cheap, needs no second merge and, unlike an accumulator, stays exact when tasks are retried.
-    """
-    merged = (
-        contenders(stored, ready_to_merge(_distinct_rows(raw), profile), profile)
-        .groupBy(profile.key)
-        .agg(
-            F.max(F.struct(*precedence(profile))).alias("winner"),
-            F.sum("_copies").alias("_copies"),
-            F.count_if(F.col(DELIVERED)).alias("_variants"),
-            F.bool_or(~F.col(DELIVERED)).alias("_was_stored"),
-        )
-        .select(
-            *(name if name == profile.key else f"winner.{name}" for name in profile.treated_columns),
-            "_copies",
-            "_variants",
-            "_was_stored",
-        )
+    """Write the merged table and, at the same time, work out what becomes of the delivered rows."""
+    merged = upsert(stored, ready_to_merge(raw, profile), profile)
+    folder, figures = together(table.spark, [lambda: table.stage(merged), _account(stored, raw, profile).first])
+    return folder, figures.asDict()
+
+
+def _account(stored: DataFrame, raw: DataFrame, profile: TableProfile) -> DataFrame:
+    """One row of ``ACCOUNT_FIGURES``. Only keys and 96-bit hashes of rows are shuffled; a blank id is the null key."""
+    key = F.when(F.col(profile.id_column) != "", record_key(profile.identity))
+    sides = {
+        "delivered": raw.na.fill("").select(key, F.xxhash64(*raw.columns), F.hash(*raw.columns)),
+        "stored": usable_stored(stored, profile).select(profile.key, F.lit(0).cast("long"), F.lit(0)),
+    }
+    delivered, stored_rows, variants = F.col("delivered"), F.col("stored"), F.col("variants")
+    totals, has_id = [F.sum(side).alias(side) for side in sides], F.col("key").isNotNull()
+    keys = (
+        stacked({side: rows.toDF("key", "long_hash", "short_hash") for side, rows in sides.items()})
+        .groupBy("key", "long_hash", "short_hash")
+        .agg(*totals)
+        .groupBy("key")
+        .agg(*totals, F.count_if(delivered > 0).alias("variants"))
     )
-    folder = table.stage(merged)
-
-    # Rows without an id never reach the merge. They are the ones whose ``_was_stored`` is null.
-    blanks = _distinct_rows(raw.where(is_blank(profile.id_column))).select("_copies", F.lit(1).alias("_variants"))
-    tallies = table.scan([folder], merged.schema).unionByName(blanks, allowMissingColumns=True)
-    variants, was_stored = F.col("_variants"), F.col("_was_stored")
     figures = {
-        "rows_read": F.sum("_copies"),
-        "repeated_rows": F.sum(F.col("_copies") - variants),
-        "blank_rows": F.count_if(was_stored.isNull()),
-        "collapsed_rows": F.sum(F.when(variants > 0, variants - 1)),
-        "inserted": F.count_if(~was_stored),
-        "updated": F.count_if(was_stored & (variants > 0)),
-        "rows_after": F.count(was_stored),
+        "rows_read": F.sum(delivered),
+        "repeated_rows": F.sum(delivered - variants),
+        "blank_rows": F.sum(F.when(~has_id, variants)),
+        "collapsed_rows": F.sum(F.when(has_id & (variants > 0), variants - 1)),
+        "inserted": F.count_if(has_id & (stored_rows == 0)),
+        "updated": F.count_if((stored_rows > 0) & (variants > 0)),
+        "rows_after": F.count_if(has_id),
     }
-    return folder, tallies.agg(*named(figures)).na.fill(0).first().asDict()
+    return keys.agg(*named(figures)).na.fill(0)
 
 
 def _stage_replacement(table: VersionedTable, raw: DataFrame, profile: TableProfile) -> tuple[str, dict[str, int]]:
     """Write a table that has no key, and count the delivered rows. All that are kept count as inserted."""
-    folder = table.stage(cleaning_stages(profile).transform(raw))
+    folder = table.stage(stamped(cleaning_stages(profile).transform(raw)))
     kept = table.scan([folder], profile.treated_schema).count()
     read, blank = raw.agg(F.count("*"), F.count_if(is_blank(profile.id_column))).first()
     figures = {"rows_read": read, "repeated_rows": read - blank - kept, "blank_rows": blank}

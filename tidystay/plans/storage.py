@@ -13,10 +13,11 @@ from tidystay.operators.skew import join_list, join_summary
 from tidystay.operators.snapshots import current_rows, with_age
 from tidystay.operators.stages import format_stage
 from tidystay.operators.upsert import last_written
+from tidystay.plans.tracing import written_files
 from tidystay.profiles import CALENDAR, COMMIT_SEQNO, COMMIT_TIME, FILE_NAME, KEYED_TABLES, LISTINGS, TableProfile
 from tidystay.registry import job
-from tidystay.sources.inputs import read_objects, read_raw, read_stored
-from tidystay.sources.tables import VerificationError
+from tidystay.sources.inputs import read_inherited, read_objects, read_raw, read_stored
+from tidystay.sources.tables import VerificationError, VersionedTable
 from tidystay.sources.warehouse import Warehouse
 
 # A data file's name: file group, write token and the time written.
@@ -48,26 +49,30 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stored table's files, telling current data from superseded files and from clutter.
 
     Anything that reads every object with ``.parquet`` in its name counts ``superseded`` rows twice and trips over
-    the ``other`` objects: checksums, markers, backups and aborted writes.
+    the ``other`` objects: checksums, markers, backups and aborted writes. The objects are those in ``bucket_objects``
+    or, without that list, in the tables' folders. The data files that loads have written are always looked up there.
     """
-    objects = read_objects(spark, data_dir)
-    return by_table(
-        {
-            profile.name: table_inventory(objects, read_stored(spark, data_dir, profile), profile)
-            for profile in KEYED_TABLES
-        }
-    )
+    objects, inventories = read_objects(spark, data_dir), {}
+    for profile in KEYED_TABLES:
+        inventory = table_inventory(objects, read_inherited(spark, data_dir, profile), profile)
+        table = VersionedTable(spark, f"{data_dir}/{profile.treated_name}")
+        if table.current():
+            key = F.concat(F.lit(f"{profile.treated_name}/"), "file")
+            written = written_files(table).where("kind != 'other'").withColumn("file", key).toDF(*inventory.columns)
+            inventory = inventory.join(written, "object_key", "left_anti").unionByName(written)
+        inventories[profile.name] = inventory
+    return by_table(inventories)
 
 
 @job
 def missing_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data files that stored rows name but that the object store lists as empty or not at all.
+    """The data files that inherited rows name but that the object store lists as empty or not at all.
 
     A missing file that ``is_current`` means lost rows; a superseded one was merely cleaned up.
     """
     named = {}
     for profile in KEYED_TABLES:
-        sizes = read_stored(spark, data_dir, profile).groupBy(FILE_NAME).agg(F.count("*").alias("row_count"))
+        sizes = read_inherited(spark, data_dir, profile).groupBy(FILE_NAME).agg(F.count("*").alias("row_count"))
         key = F.concat(F.lit(f"{profile.treated_name}/"), FILE_NAME).alias("object_key")
         named[profile.name] = with_age(sizes).select(key, "row_count", (F.col("age") == 1).alias("is_current"))
     expected = by_table(named)
@@ -210,7 +215,7 @@ def purge_delisted(
 
 def commit_defects(stored: DataFrame, profile: TableProfile, dirty: Column) -> DataFrame:
     """Per commit of a stored table: its rows and files, and its rows that are blank, dirty or repeated."""
-    defects = stored.groupBy(F.col(COMMIT_TIME).alias("commit_time")).agg(
+    defects = stored.groupBy(as_text(COMMIT_TIME).alias("commit_time")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(FILE_NAME).alias("file_count"),
         F.count_if(is_blank(profile.id_column)).alias("blank_key_rows"),
@@ -219,7 +224,7 @@ def commit_defects(stored: DataFrame, profile: TableProfile, dirty: Column) -> D
     # A key with a single row has a single commit, so counting those needs no join back to the rows.
     single = (
         stored.groupBy(*map(as_text, profile.identity))
-        .agg(F.count("*").alias("copies"), F.max(COMMIT_TIME).alias("commit_time"))
+        .agg(F.count("*").alias("copies"), F.max(as_text(COMMIT_TIME)).alias("commit_time"))
         .where(F.col("copies") == 1)
         .groupBy("commit_time")
         .count()
@@ -251,5 +256,5 @@ def defects_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_metadata(warehouse: Warehouse, profile: TableProfile, data_dir: str) -> DataFrame:
-    """A treated table with the metadata columns, which are null once a load has rewritten it."""
+    """A treated table with the metadata columns, of which a load keeps only the commit time."""
     return with_missing_columns(warehouse.treated(profile, data_dir), profile.stored_schema)

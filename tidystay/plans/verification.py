@@ -143,7 +143,7 @@ def upsert_then_verify(
     warehouse = Warehouse(spark, output_dir, database)
 
     def stage(profile: TableProfile) -> tuple[str, DataFrame]:
-        stored, raw = warehouse.treated(profile, data_dir), read_raw(spark, data_dir, profile)
+        stored, raw = warehouse.treated(profile, data_dir), warehouse.receive(profile, data_dir)
         table = warehouse.table(profile.treated_name)
         folder = table.stage(upsert(stored, ready_to_merge(raw, profile), profile))
         return folder, upsert_summary(stored, raw, table.scan([folder], profile.treated_schema), profile)
@@ -152,6 +152,6 @@ def upsert_then_verify(
     report = warehouse.write("upsert_checks", by_table(dict(zip(RUN_ORDER, summaries, strict=True))))
     if report.where(~F.col("passed")).isEmpty():
         for profile, folder in zip(KEYED_TABLES, folders, strict=True):
-            warehouse.table(profile.treated_name).commit([folder], profile.treated_schema)
+            warehouse.table(profile.treated_name).commit([folder], profile.loaded_schema)
             warehouse.publish(profile.treated_name)
     return report

@@ -87,6 +87,11 @@ class TableProfile:
             ]
         )
 
+    @property
+    def loaded_schema(self) -> StructType:
+        """What a load writes: the treated columns, and the time of the load that last delivered the row."""
+        return self.treated_schema.add(COMMIT_TIME, StringType())
+
     @property
     def stored_schema(self) -> StructType:
         return StructType(text_schema(METADATA_COLUMNS).fields + self.treated_schema.fields)

@@ -59,14 +59,45 @@ def test_held_batches_are_quarantined_whole_and_once(spark, awkward_data, out):
     assert published.join(held, "arrival_id").isEmpty()
 
 
-def test_updates_since_the_last_delivery_reach_the_published_table(spark, tmp_path, out):
-    def update(listing_id, batch_no, day, price):
-        moment = datetime(2025, 3, day)
-        return night(listing_id, price=price) | {"arrival_id": day, "batch_no": batch_no, "scraped_at": moment}
+def update(listing_id, batch_no, day, price):
+    moment = datetime(2025, 3, day)
+    return night(listing_id, price=price) | {"arrival_id": day, "batch_no": batch_no, "scraped_at": moment}
+
 
+def test_updates_since_the_last_delivery_reach_the_published_table(spark, tmp_path, out):
     feed = [update("1", 1, 1, "$10"), update("2", 2, 7, "$20"), update("2", 3, 6, "$30"), update("3", 3, 8, "$40")]
     data = write_inputs(tmp_path / "in", raw_calendar=[night("1"), night("2")], calendar_feed=feed)
     load.load_calendar(spark, data, out)
     batches.merge_feeds_into_treated(spark, data, out, first_batch=2)
     published = spark.table("rentals.calendar_transfo").select("listing_id", "price")
     assert tuples(published) == [("1", 80), ("2", 20), ("3", 40)]
+
+
+def test_a_late_update_never_wins_and_merged_ones_do_not_undo_a_newer_delivery(spark, tmp_path, out):
+    data = write_inputs(tmp_path / "in", raw_calendar=[night("1")], calendar_feed=[update("1", 1, 7, "$200")])
+
+    def merge():
+        report = batches.merge_feeds_into_treated(spark, data, out).where("table_name = 'calendar'").first()
+        return report[1:], tuples(spark.table("rentals.calendar_transfo").select("listing_id", "price"))
+
+    assert merge() == ((1, 0, 1), [("1", 200)])
+    add_file(data, "calendar_feed", [update("1", 2, 6, "$100"), update("2", 1, 8, "$50")])
+    with stopped_at_commit("calendar_transfo"):
+        merge()
+    assert merge() == ((1, 0, 2), [("1", 200), ("2", 50)])
+    load.load_calendar(spark, data, out)
+    assert merge() == ((0, 0, 2), [("1", 80), ("2", 50)])
+
+
+def test_merging_batch_by_batch_equals_merging_all_at_once(spark, awkward_data, tmp_path, out):
+    def published(database):
+        return [tuples(spark.table(f"{database}.{name}_transfo")) for name in ("listings_edit", "calendar")]
+
+    stored = {name: input_rows(awkward_data, name) for name in ("stored_listings", "stored_calendar")}
+    data = write_inputs(tmp_path / "in", **stored)
+    for numbers in [(3, 4), (1, 2), (5, 9)]:
+        for feed in ("listing_feed", "calendar_feed"):
+            add_file(data, feed, (row for row in input_rows(awkward_data, feed) if row["batch_no"] in numbers))
+        batches.merge_feeds_into_treated(spark, data, out)
+    batches.merge_feeds_into_treated(spark, data)
+    assert published("rentals") == published("rentals_trial")

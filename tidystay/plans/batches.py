@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tidystay.concurrency import together
 from tidystay.functions.parsing import is_amount, valid_date
 from tidystay.functions.text import is_blank
-from tidystay.operators.reshape import by_table, side_by_side
+from tidystay.operators.reshape import by_table
 from tidystay.operators.skew import join_list
 from tidystay.operators.stages import ready_to_merge
-from tidystay.operators.upsert import greatest_per_key, upsert, usable_stored
+from tidystay.operators.upsert import greatest_per_key, stamped, upsert, usable_stored
 from tidystay.profiles import CALENDAR, FEED_ORDER, KEYED_TABLES, LISTINGS, RUN_ORDER, TableProfile
 from tidystay.registry import job
 from tidystay.sources.batch_log import apply_batches, sizes_after, version_after
@@ -121,24 +121,61 @@ def gated_calendar_batches(
     )
 
 
-def _merge_feed(warehouse: Warehouse, data_dir: str, profile: TableProfile, first_batch: int | None) -> DataFrame:
-    feed = read_feed(warehouse.spark, data_dir, profile)
-    if first_batch is not None:
-        feed = feed.where(F.col("batch_no") >= first_batch)
+def _newer_updates(feed: DataFrame, merged: DataFrame, profile: TableProfile) -> DataFrame:
+    """The latest update of each key, unless one that is at least as late has been ``merged`` already."""
     latest = greatest_per_key(ready_to_merge(feed, profile), [profile.key], FEED_ORDER)
-    updates, stored = materialize(latest.select(*profile.treated_columns)), warehouse.treated(profile, data_dir)
-    warehouse.table(profile.treated_name).replace(upsert(stored, updates, profile))
-
-    known = join_list(usable_stored(stored, profile), updates.select(profile.key), "left_semi")
-    return side_by_side(
-        updates=updates.groupBy().count(),
-        known=known.select(profile.key).distinct().groupBy().count(),
-        published=warehouse.publish(profile.treated_name).groupBy().count(),
-    ).select(
-        (F.col("updates.count") - F.col("known.count")).alias("inserted"),
-        F.col("known.count").alias("updated"),
-        F.col("published.count").alias("rows_after"),
-    )
+    standing = merged.select(profile.key, F.struct(*FEED_ORDER).alias("standing"))
+    is_newer = F.col("standing").isNull() | (F.struct(*FEED_ORDER) > F.col("standing"))
+    return latest.join(standing, profile.key, "left").where(is_newer).select(*profile.treated_columns, *FEED_ORDER)
+
+
+def _with_updates(stored: DataFrame, updates: DataFrame, profile: TableProfile) -> tuple[DataFrame, int]:
+    """A table after some updates, and its number of keys before them.
+
+    A table that a load wrote has one row per key, so its rows are copied without being compared or shuffled.
+    """
+    if stored.columns != profile.loaded_schema.names:
+        return upsert(stored, updates, profile), usable_stored(stored, profile).select(profile.key).distinct().count()
+    return join_list(stored, updates.select(profile.key), "left_anti").unionByName(stamped(updates)), stored.count()
+
+
+def _merge_feed(warehouse: Warehouse, data_dir: str, profile: TableProfile, first_batch: int | None) -> DataFrame:
+    """Merge the batches that are new or have grown.
+
+    When each key's standing update was scraped is kept in a side table. The treated table's note names the version
+    of that which belongs to it, so the two agree again after a stop between their commits or after a restore.
+    """
+    spark, table = warehouse.spark, warehouse.table(profile.treated_name)
+    times_schema = f"{profile.key} string, scraped_at timestamp_ntz, arrival_id bigint"
+    times = warehouse.table(f"{profile.name}_merged_times", times_schema, [profile.key], FEED_ORDER)
+    last = next((version.notes for version in table.lineage() if "feed_batches" in version.notes), None)
+    merged_batches = dict(last["feed_batches"]) if last else {}
+    merged_times = times.version(last["times_version"]) if last else None
+
+    feed = read_feed(spark, data_dir, profile)
+    sizes = _batch_sizes(feed)
+    changed = (batch for batch, size in sizes.items() if size > merged_batches.get(batch, 0))
+    pending = [batch for batch in changed if first_batch is None or batch >= first_batch]
+    fresh = feed.where(F.col("batch_no").isin(pending))
+    updates = materialize(_newer_updates(fresh, times.read_version(merged_times), profile))
+
+    new_times = updates.select(profile.key, *FEED_ORDER)
+    if merged_times and merged_times != times.current():
+        times.restore(merged_times)
+    notes = {
+        "times_version": (times.add(new_times) if merged_times else times.replace(new_times)).number,
+        "feed_batches": sorted((merged_batches | sizes).items()),
+    }
+    rows, keys_before = _with_updates(warehouse.treated(profile, data_dir), updates.drop(*FEED_ORDER), profile)
+    changes = updates.count()
+    if changes or not last:
+        table.replace(rows, **notes)
+    else:
+        table.commit(table.current().folders, table.current().schema, **notes)
+
+    rows_after = warehouse.publish(profile.treated_name).count()
+    figures = rows_after - keys_before, changes - (rows_after - keys_before), rows_after
+    return literal_rows(spark, [figures], "inserted bigint, updated bigint, rows_after bigint")
 
 
 @job
@@ -151,7 +188,8 @@ def merge_feeds_into_treated(
 ) -> DataFrame:
     """Bring the published tables up to date between full deliveries, with the latest update of each key.
 
-    An update beats the table's row, so ``first_batch`` should be the first that came after the last delivery.
+    Each batch is merged once, and a late update never replaces one that was scraped after it. An update does beat a
+    delivered row, so if batches from before the last delivery were never merged, skip them once with ``first_batch``.
     """
     warehouse = Warehouse(spark, output_dir, database)
     merges = (partial(_merge_feed, warehouse, data_dir, profile, first_batch) for profile in KEYED_TABLES)

@@ -1,11 +1,13 @@
 """Streams give the same result however their input is cut up, and wherever they are stopped."""
 
+import shutil
 from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
 from tests.support import add_file, input_rows, night, stopped_at_commit, tuples
+from tidystay.sources.tables import VersionedTable
 from tidystay.sources.warehouse import Warehouse
 from tidystay.streaming import alerts, bursts, ingest, unknown_listings
 
@@ -15,9 +17,9 @@ STREAMS = {
     ingest.stream_review_files: (["csv_uploads"], "reviews_streamed"),
     ingest.stream_drop_resent: (["listing_feed"], "listing_updates"),
     alerts.stream_quality_windows: (["calendar_feed"], "calendar_hourly_quality"),
-    alerts.stream_price_jumps: (["calendar_feed"], "calendar_last_prices"),
-    bursts.stream_update_bursts: (["calendar_feed"], "calendar_bursts_open"),
-    unknown_listings.stream_unknown_listings: (["calendar_feed", "listing_feed"], "calendar_waiting"),
+    alerts.stream_price_jumps: (["calendar_feed"], "calendar_accepted_prices"),
+    bursts.stream_update_bursts: (["calendar_feed"], "calendar_daily_bursts"),
+    unknown_listings.stream_unknown_listings: (["calendar_feed", "listing_feed"], "new_listing_sightings"),
 }
 CUTS = (datetime(2025, 3, 8, 12), datetime(2025, 3, 10, 12))
 START = datetime(2025, 3, 6)
@@ -45,9 +47,11 @@ def update(number, after, listing_id="1", **values):
         (ingest.stream_drop_resent, at_random),
         (alerts.stream_quality_windows, at_random),
         (alerts.stream_price_jumps, by_time),
+        (alerts.stream_price_jumps, at_random),
         (bursts.stream_update_bursts, by_time),
         (bursts.stream_update_bursts, at_random),
         (unknown_listings.stream_unknown_listings, by_time),
+        (unknown_listings.stream_unknown_listings, at_random),
     ],
 )
 def test_three_runs_with_a_stop_in_the_second_equal_one_run(spark, awkward_data, tmp_path, out, job, cut):
@@ -61,10 +65,8 @@ def test_three_runs_with_a_stop_in_the_second_equal_one_run(spark, awkward_data,
         if part == 1:
             with stopped_at_commit(last_table):
                 job(spark, data, out)
-        elif part == 2 and job is unknown_listings.stream_unknown_listings:
-            result = job(spark, data, out, close=True)
         else:
-            result = job(spark, data, out)
+            result = job(spark, data, out, files_per_batch=1)
     expected = tuples(job(spark, awkward_data))
     assert expected
     assert tuples(result) == expected
@@ -84,25 +86,61 @@ def test_rows_more_than_a_day_late_go_to_the_side_table(spark, tmp_path, out):
     assert tuples(spark.read.parquet(f"{out}/calendar_late_rows").select("arrival_id")) == [(1,)]
 
 
-def test_updates_wait_across_runs_until_their_listing_comes_or_their_time_is_up(spark, tmp_path, out):
+def test_updates_wait_across_runs_and_stops_until_their_listing_comes_in_time(spark, tmp_path, out):
     def quarantined():
         result = unknown_listings.stream_unknown_listings(spark, str(tmp_path), out)
         return tuples(result.select("listing_id"))
 
     add_file(tmp_path, "calendar_feed", [update(1, timedelta(), "comes"), update(2, timedelta(), "too late")])
     add_file(tmp_path, "listing_feed", [])
-    assert quarantined() == []
-    sightings = [update(1, timedelta(hours=24), "comes"), update(2, timedelta(hours=26), "too late")]
+    with stopped_at_commit("new_listing_sightings"):
+        quarantined()
+    assert quarantined() == [("comes",), ("too late",)]
+    sightings = [update(1, timedelta(hours=24), "comes"), update(2, timedelta(hours=24, microseconds=1), "too late")]
     add_file(tmp_path, "listing_feed", sightings)
     assert quarantined() == [("too late",)]
-    assert Warehouse(spark, out).table("calendar_waiting").read().where("feed = 'calendar_feed'").isEmpty()
 
 
-def test_a_stop_while_closing_quarantines_no_row_twice(spark, tmp_path, out):
+def test_an_update_that_is_read_late_withdraws_the_alert_that_it_explains(spark, tmp_path, out):
+    def jumps(*prices):
+        add_file(tmp_path, "calendar_feed", [update(hour, timedelta(hours=hour), price=text) for hour, text in prices])
+        return tuples(alerts.stream_price_jumps(spark, str(tmp_path), out).select("old_price", "new_price"))
+
+    assert jumps((1, "$100"), (3, "$130")) == [(100, 130)]
+    assert jumps((2, "$115")) == []
+    assert jumps((4, "$100")) == [(130, 100)]
+
+
+@pytest.mark.parametrize("job", [ingest.stream_calendar_upsert, alerts.stream_quality_windows])
+def test_tables_without_their_progress_are_refused(spark, tmp_path, out, job):
     add_file(tmp_path, "calendar_feed", [update(1, timedelta())])
-    add_file(tmp_path, "listing_feed", [])
-    with stopped_at_commit("calendar_waiting", after=1):
-        unknown_listings.stream_unknown_listings(spark, str(tmp_path), out, close=True)
+    job(spark, str(tmp_path), out)
+    without_progress = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
     add_file(tmp_path, "calendar_feed", [update(2, timedelta(hours=1))])
-    result = unknown_listings.stream_unknown_listings(spark, str(tmp_path), out, close=True)
-    assert tuples(result.select("arrival_id")) == [(1,), (2,)]
+    for _ in range(2):
+        with pytest.raises(Exception, match="saved progress"):
+            job(spark, str(tmp_path), str(without_progress))
+
+
+@pytest.mark.parametrize(
+    ("job", "steps"),
+    [(bursts.stream_update_bursts, 40), (ingest.stream_drop_resent, 6), (alerts.stream_price_jumps, 6)],
+)
+def test_a_micro_batch_touches_only_its_own_part_of_the_history(spark, tmp_path, out, monkeypatch, job, steps):
+    (feed,), name = STREAMS[job]
+
+    def send(number, after):
+        add_file(tmp_path, feed, [update(number, after, date=str((START + after).date()))])
+
+    for number in range(steps):
+        send(number, timedelta(days=31 * (number // 2), minutes=1 + number))
+    scan, opened = VersionedTable.scan, []
+    monkeypatch.setattr(VersionedTable, "scan", lambda *given: opened.append(len(given[1])) or scan(*given))
+    job(spark, str(tmp_path), out, files_per_batch=1)
+    assert len(opened) > steps and max(opened[:-1]) == 1
+
+    table = Warehouse(spark, out).table(name)
+    before = set(table.current().folders)
+    send(steps, timedelta(days=31))
+    job(spark, str(tmp_path), out)
+    assert len({folder.split("/")[1] for folder in before ^ set(table.current().folders)}) == 1

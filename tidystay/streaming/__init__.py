@@ -2,4 +2,5 @@
 
 Each job processes the files that have arrived and then stops. Run again with the same ``output_dir``, it
 carries on from its saved progress. ``files_per_batch`` splits a backlog into several micro-batches.
+No result depends on the order of the files or on how they are cut into micro-batches.
 """

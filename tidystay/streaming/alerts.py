@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tidystay.concurrency import together
 from tidystay.functions.clock import epoch_micros, period_start
-from tidystay.functions.parsing import AMOUNT_TYPE, amount, is_amount
+from tidystay.functions.parsing import AMOUNT_TYPE, amount, is_amount, valid_date
 from tidystay.functions.text import is_blank
-from tidystay.operators.reshape import with_computed
+from tidystay.operators.reshape import union_all, with_computed
 from tidystay.operators.running import Running, with_running
+from tidystay.operators.skew import join_summary
 from tidystay.profiles import CALENDAR
 from tidystay.registry import job
 from tidystay.sources.inputs import stream_feed
@@ -25,6 +26,7 @@ MAX_BAD_PERCENT = 5
 MAX_JUMP_PERCENT = 20
 
 NIGHT = list(CALENDAR.identity)
+ARRIVAL_ORDER = ["received_at", "arrival_id"]
 JUMP_SCHEMA = (
     "arrival_id bigint, listing_id string, date string, scraped_at timestamp_ntz, "
     f"old_price {AMOUNT_TYPE}, new_price {AMOUNT_TYPE}"
@@ -55,36 +57,37 @@ def stream_quality_windows(
             (100 * F.count_if(blank_key | bad_price) > MAX_BAD_PERCENT * F.count("*")).alias("alert"),
         )
     )
-    # An hour's count only grows, so its newest figures are those with the most rows, even after a replay.
+    # An hour's count only grows, so its newest figures are those with the most rows.
     table = warehouse.table("calendar_hourly_quality", hours.schema, ["hour_start"], ["row_count"])
+
+    def record(rows: DataFrame, step: Step) -> None:
+        """Spark keeps its own state only if every micro-batch is computed, a replayed one too."""
+        if step.is_due(table):
+            step.add(table, rows)
+        else:
+            rows.write.save(format="noop", mode="overwrite")
+
     together(
         spark,
         [
-            lambda: run_steps(warehouse, "calendar_hourly_quality", hours, lambda rows, _: table.add(rows), "update"),
+            lambda: run_steps(warehouse, "calendar_hourly_quality", hours, record, "update"),
             lambda: append_to_files(warehouse, "calendar_late_rows", feed.where(is_late)),
         ],
     )
     return table.read()
 
 
-def accepted_updates(last_accepted: DataFrame, updates: DataFrame) -> DataFrame:
+def accepted_updates(updates: DataFrame) -> DataFrame:
     """The updates that were scraped later than all that arrived before them, with the ``old_price``.
 
     The price that an update replaces is the first to have arrived among those scraped last so far. That is a
-    running maximum, so no loop over a night's updates is needed. What earlier micro-batches accepted has no time
-    of arrival, and thus comes first.
+    running maximum, so no loop over a night's updates is needed.
     """
-    is_remembered = F.col("arrival_id").isNull()
-    earliness = (is_remembered, F.bitwise_not(epoch_micros("received_at")), F.bitwise_not("arrival_id"))
+    earliness = (F.bitwise_not(epoch_micros("received_at")), F.bitwise_not("arrival_id"))
     standing = Running("max", F.struct("scraped_at", *earliness, "price"))
-    known = last_accepted.join(updates.select(*NIGHT).distinct(), NIGHT, "left_semi")
-    timeline = updates.unionByName(known, allowMissingColumns=True)
     is_newer = F.col("previous").isNull() | (F.col("scraped_at") > F.col("previous.scraped_at"))
-    return (
-        with_running(timeline, NIGHT, ["received_at", "arrival_id"], previous=standing)
-        .where(~is_remembered & is_newer)
-        .select(*updates.columns, F.col("previous.price").alias("old_price"))
-    )
+    accepted = with_running(updates, NIGHT, ARRIVAL_ORDER, previous=standing).where(is_newer)
+    return accepted.select(*updates.columns, F.col("previous.price").alias("old_price"))
 
 
 def price_jumps(accepted: DataFrame) -> DataFrame:
@@ -100,7 +103,9 @@ def stream_price_jumps(
 ) -> DataFrame:
     """Raise an alert when an update moves a night's price by more than a fifth.
 
-    Resent and outdated updates change nothing. The last accepted price of each night is kept in a table.
+    Updates count in order of ``received_at``, and resent and outdated ones change nothing. The accepted ones are kept
+    by the month of their night, and a micro-batch reads only its own months. It normally just appends. If a file is
+    read after one that was received later, the months of the nights that they share are worked out again.
     """
     warehouse = Warehouse(spark, output_dir)
     feed = stream_feed(spark, data_dir, CALENDAR, files_per_batch)
@@ -109,14 +114,20 @@ def stream_price_jumps(
         .where(F.col("amount") > 0)
         .select(*NIGHT, "scraped_at", F.col("amount").alias("price"), "received_at", "arrival_id")
     )
-    remembered = priced.drop("received_at", "arrival_id").schema
-    prices = warehouse.table("calendar_last_prices", remembered, NIGHT, ["scraped_at"])
-    alerts = warehouse.table("calendar_price_jumps", JUMP_SCHEMA)
+    month = F.zeroifnull(100 * F.year(valid_date("date")) + F.month(valid_date("date")))
+    history = warehouse.parted_table("calendar_accepted_prices", priced.schema, month)
+    alerts = warehouse.parted_table("calendar_price_jumps", JUMP_SCHEMA, month)
 
     def watch(rows: DataFrame, step: Step) -> None:
-        with cached(accepted_updates(step.read(prices), rows)) as accepted:
-            step.add(alerts, price_jumps(accepted))
-            step.add(prices, accepted.select(*remembered.names))
+        """No further update can make a refused one count, so the accepted ones are all that a month needs."""
+        known, arrival = step.read(history, history.parts_of(rows)), F.struct(*ARRIVAL_ORDER)
+        same_nights = join_summary(known, rows.groupBy(*NIGHT).agg(F.min(arrival).alias("first_new")), NIGHT)
+        redone = history.parts_of(same_nights.where(arrival > F.col("first_new")))
+        due = rows.unionByName(known.where(month.isin(redone))).withColumn("due", F.lit(True))
+        context = same_nights.where(~month.isin(redone)).drop("first_new")
+        with cached(accepted_updates(union_all([due, context], fill_missing=True)).where("due")) as accepted:
+            step.add(alerts, price_jumps(accepted), redone)
+            step.add(history, accepted.select(*rows.columns), redone)
 
     run_steps(warehouse, "calendar_price_jumps", priced, watch)
     return alerts.read()

@@ -1,8 +1,8 @@
 """Grouping each listing's calendar updates into bursts.
 
 Spark's session windows would send all rows of a flooding listing to one task, drop rows that come out of
-order, and hold the last bursts back for ever. Here rows are first folded into one per night and half hour;
-open bursts are kept in one table and move to another once the stream has passed them.
+order, and hold the last bursts back for ever. Here rows are first folded into one per night and half hour.
+Each day's bursts are kept in a part of their own, and those that cross midnight are joined when they are read.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidystay.functions.clock import epoch_micros, micros, period_start
+from tidystay.functions.clock import day_number, period_start
 from tidystay.operators.stages import identified
 from tidystay.profiles import CALENDAR
 from tidystay.registry import job
 from tidystay.sources.inputs import stream_feed
-from tidystay.sources.scratch import cached
 from tidystay.sources.warehouse import Warehouse
 from tidystay.streaming.runner import Step, run_steps
 
@@ -30,47 +29,42 @@ ACTIVITY_SCHEMA = (
 )
 
 
-def merge_bursts(activity: DataFrame) -> DataFrame:
-    """Merge each listing's spans that are at most ``MAX_PAUSE`` apart, keeping one row per burst and night."""
+def merge_bursts(activity: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge each key's spans that are at most ``MAX_PAUSE`` apart, keeping one row per burst and night."""
     start, end = F.col("burst_start"), F.col("burst_end")
     span = [F.min(start).alias("burst_start"), F.max(end).alias("burst_end")]
     rows = F.sum("row_count").alias("row_count")
     # Spans that start in the same slot belong to one burst, so the window sees one row per slot.
     slotted = activity.withColumn("slot", period_start(start, MAX_PAUSE))
-    in_order = Window.partitionBy("listing_id").orderBy("slot")
+    in_order = Window.partitionBy(*keys).orderBy("slot")
     pause = start - F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     bursts = (
-        slotted.groupBy("listing_id", "slot")
+        slotted.groupBy(*keys, "slot")
         .agg(*span)
         .withColumn("opening", F.when(pause.isNull() | (pause > F.lit(MAX_PAUSE)), start))
         .withColumn("burst_start", F.max("opening").over(in_order))
-        .withColumn("burst_end", F.max(end).over(Window.partitionBy("listing_id", "burst_start")))
+        .withColumn("burst_end", F.max(end).over(Window.partitionBy(*keys, "burst_start")))
     )
     return (
-        slotted.groupBy("listing_id", "slot", "date")
+        slotted.groupBy(*keys, "slot", "date")
         .agg(rows)
-        .join(bursts, ["listing_id", "slot"])
-        .groupBy("listing_id", "burst_start", "burst_end", "date")
+        .join(bursts, [*keys, "slot"])
+        .groupBy(*keys, "burst_start", "burst_end", "date")
         .agg(rows)
     )
 
 
 @job
 def stream_update_bursts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    disorder_minutes: int = 60,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """All bursts of calendar updates so far, with their rows and distinct nights, to spot floods.
 
-    A micro-batch normally touches only the open bursts. If it has rows that are more than
-    ``disorder_minutes`` behind the stream, the closed ones are merged again too, so no row is ever lost.
+    A micro-batch reads and rewrites only the days on which its rows were received, however late they are read.
     """
     warehouse = Warehouse(spark, output_dir)
-    closed = warehouse.table("calendar_bursts_closed", ACTIVITY_SCHEMA)
-    still_open = warehouse.table("calendar_bursts_open", ACTIVITY_SCHEMA)
+    day = day_number("burst_start")
+    daily = warehouse.parted_table("calendar_daily_bursts", ACTIVITY_SCHEMA, day)
     activity = identified(stream_feed(spark, data_dir, CALENDAR, files_per_batch), "listing_id").select(
         "listing_id",
         F.col("received_at").alias("burst_start"),
@@ -80,26 +74,13 @@ def stream_update_bursts(
     )
 
     def advance(rows: DataFrame, step: Step) -> None:
-        earliest, latest = rows.agg(F.min(epoch_micros("burst_start")), F.max(epoch_micros("burst_end"))).first()
-        if earliest is None:
-            return
-        before = step.before(still_open)
-        settled = latest - micros(timedelta(minutes=disorder_minutes))
-        pool, store = still_open.read_version(before).unionByName(rows), step.add
-        if before:
-            settled = max(settled, before.notes["settled"])
-            if earliest < before.notes["settled"]:
-                pool, store = pool.unionByName(step.read(closed)), step.replace
+        days = daily.parts_of(rows)
+        pool = step.read(daily, days).unionByName(rows).withColumn("day", day)
+        step.add(daily, merge_bursts(pool, ["listing_id", "day"]).drop("day"), days)
 
-        is_over = epoch_micros("burst_end") + micros(MAX_PAUSE) < settled
-        with cached(merge_bursts(pool)) as merged:
-            store(closed, merged.where(is_over))
-            step.replace(still_open, merged.where(~is_over), settled=settled)
-
-    run_steps(warehouse, "calendar_bursts", activity, advance)
+    run_steps(warehouse, "calendar_daily_bursts", activity, advance)
     return (
-        closed.read()
-        .unionByName(still_open.read())
+        merge_bursts(daily.read(), ["listing_id"])
         .groupBy("listing_id", "burst_start", "burst_end")
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("nights"))
     )

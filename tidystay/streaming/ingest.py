@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystay.functions.clock import day_number
 from tidystay.functions.text import digest
 from tidystay.operators.stages import cleaning_stages, identified, ready_to_merge
 from tidystay.operators.uploads import QUARANTINE_SCHEMA, rejects, sound_rows, upload_records
@@ -47,7 +48,8 @@ def stream_review_files(
     The table ``reviews_streamed_files`` has a digest of every file taken, with the upload that brought it.
     """
     warehouse = Warehouse(spark, output_dir)
-    reviews = warehouse.table("reviews_streamed", REVIEWS.raw_schema)
+    schema = REVIEWS.raw_schema.add("uploaded_at", "timestamp_ntz")
+    reviews = warehouse.parted_table("reviews_streamed", schema, day_number("uploaded_at"))
     quarantine = warehouse.table("reviews_streamed_quarantine", QUARANTINE_SCHEMA)
     taken = warehouse.table("reviews_streamed_files", "content binary, upload_id bigint")
 
@@ -59,11 +61,11 @@ def stream_review_files(
         ):
             step.add(taken, new_files)
             step.add(quarantine, rejects(records))
-            step.add(reviews, cleaning_stages(REVIEWS).transform(sound_rows(records, REVIEWS)))
+            step.add(reviews, cleaning_stages(REVIEWS).transform(sound_rows(records, REVIEWS, "uploaded_at")))
 
     review_files = stream_uploads(spark, data_dir, files_per_batch).where(F.col("folder") == REVIEWS.name)
     run_steps(warehouse, "reviews_streamed", review_files, load)
-    return reviews.read()
+    return reviews.read().drop("uploaded_at")
 
 
 @job
@@ -75,18 +77,13 @@ def stream_drop_resent(
     A resent row keeps its ``scraped_at``, so a micro-batch reads only the days of the table that it spans.
     """
     warehouse = Warehouse(spark, output_dir)
-    updates = identified(stream_feed(spark, data_dir, LISTINGS, files_per_batch), "id").select(
-        "scraped_at", *LISTINGS.columns, F.col("scraped_at").cast("date").alias("scraped_on")
-    )
-    passed_on = warehouse.table("listing_updates", updates.schema)
+    feed = stream_feed(spark, data_dir, LISTINGS, files_per_batch)
+    updates = identified(feed, "id").select("scraped_at", *LISTINGS.columns)
+    passed_on = warehouse.parted_table("listing_updates", updates.schema, day_number("scraped_at"))
 
     def pass_on(rows: DataFrame, step: Step) -> None:
-        unseen = rows.distinct()
-        if step.before(passed_on):
-            first_day, last_day = rows.agg(F.min("scraped_on"), F.max("scraped_on")).first()
-            same_days = step.read(passed_on).where(F.col("scraped_on").between(first_day, last_day))
-            unseen = unseen.join(same_days, rows.columns, "left_anti")
-        step.add(passed_on, unseen)
+        same_days = step.read(passed_on, passed_on.parts_of(rows))
+        step.add(passed_on, rows.distinct().join(same_days, rows.columns, "left_anti"))
 
     run_steps(warehouse, "listing_updates", updates, pass_on)
-    return passed_on.read().drop("scraped_on")
+    return passed_on.read()

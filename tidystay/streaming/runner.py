@@ -2,66 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Any
+import json
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidystay.sources import files
 from tidystay.sources.tables import Version, VersionedTable
 from tidystay.sources.warehouse import Warehouse
 
 
+class LostProgressError(RuntimeError):
+    """A stream's saved progress does not belong to what it has written, so going on would lose or repeat rows."""
+
+
 class Step:
     """One micro-batch's turn at a set of tables.
 
-    Spark replays a micro-batch that did not finish. Each commit notes the step's number, so a replay skips
-    the tables that it has already changed, and still reads them as they were before.
+    Spark replays a micro-batch that did not finish. Each commit ``notes`` the stream's id and the step's number, so a
+    replay skips the tables that it has already changed, and still reads them as they were before.
     """
 
-    def __init__(self, number: float):
+    def __init__(self, stream_id: str, number: int):
         self.number = number
+        self.notes = {"stream": stream_id, "step": number}
+
+    def is_due(self, table: VersionedTable) -> bool:
+        """Whether this step has yet to change a table. One that another stream or a later step wrote is refused."""
+        last = table.notes()
+        if last and (last.get("stream") != self.notes["stream"] or last["step"] > self.number):
+            raise LostProgressError(f"{table.path} was not written with this stream's saved progress")
+        return last != self.notes
 
     def before(self, table: VersionedTable) -> Version | None:
         """The table's last version from an earlier step."""
-        return next((version for version in table.history() if version.notes["step"] < self.number), None)
-
-    def read(self, table: VersionedTable) -> DataFrame:
-        """The rows that earlier steps left in the table."""
-        return table.read_version(self.before(table))
-
-    def add(self, table: VersionedTable, rows: DataFrame, **notes: Any) -> None:
-        """Append the rows, or upsert them if the table has a key."""
-        if self._is_due(table):
-            table.add(rows, step=self.number, **notes)
+        versions = table.history()
+        if not self.is_due(table):
+            next(versions)
+        return next(versions, None)
 
-    def replace(self, table: VersionedTable, rows: DataFrame, **notes: Any) -> None:
-        """Make the rows the table's content."""
-        if self._is_due(table):
-            table.replace(rows, step=self.number, **notes)
+    def read(self, table: VersionedTable, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows that earlier steps left in the table, or in some of its parts."""
+        return table.read_version(self.before(table), parts)
 
-    def _is_due(self, table: VersionedTable) -> bool:
-        return table.notes().get("step", -1) < self.number
+    def add(self, table: VersionedTable, rows: DataFrame, replacing: Collection[int] = ()) -> None:
+        """Append the rows, or upsert them if the table has a key. The parts in ``replacing`` are emptied first."""
+        if self.is_due(table):
+            table.add(rows, replacing, **self.notes)
 
 
 def run_steps(
     warehouse: Warehouse, name: str, stream: DataFrame, action: Callable[[DataFrame, Step], None], mode: str = "append"
 ) -> None:
     """Call ``action`` with each micro-batch that the stream ``name`` has not processed yet."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: action(rows, Step(number)))
-    _catch_up(warehouse, name, writer)
+
+    def take_step(rows: DataFrame, number: int) -> None:
+        saved = json.loads(files.read_text(warehouse.spark, f"{_progress(warehouse, name)}/metadata"))
+        action(rows, Step(saved["id"], number))
+
+    _catch_up(warehouse, name, stream.writeStream.outputMode(mode).foreachBatch(take_step))
 
 
 def append_to_files(warehouse: Warehouse, name: str, stream: DataFrame) -> DataFrame:
     """Append the stream's new rows to a Parquet folder through Spark's own commit log, and read it all."""
     spark, path = warehouse.spark, warehouse.path(name)
+    if files.any_match(spark, f"{path}/_spark_metadata/*") and not files.exists(spark, _progress(warehouse, name)):
+        raise LostProgressError(f"{path} was not written with this stream's saved progress")
     _catch_up(warehouse, name, stream.writeStream.format("parquet").option("path", path))
     return spark.read.schema(stream.schema).parquet(path)
 
 
+def _progress(warehouse: Warehouse, name: str) -> str:
+    return warehouse.path(f"progress/{name}")
+
+
 def _catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
-    progress = warehouse.path(f"progress/{name}")
-    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", _progress(warehouse, name)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -1,15 +1,15 @@
 """Matching the calendar stream with the listing stream.
 
-A stream-to-stream join would pair every update of a listing with every sighting of it, and could never
-release the rows that are still waiting when the feeds end. Here both streams flow into one pool, which is
-kept in a table between micro-batches, and sightings are reduced to one row per listing and day.
+A stream-to-stream join would pair every update of a listing with every sighting of it, drop rows that are read out
+of order, and never release those still waiting when the feeds end. Here unmatched updates and sightings are kept by
+day, and a micro-batch meets only the days next to its own.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.functions.clock import epoch_micros, micros, whole_periods
@@ -25,7 +25,7 @@ from tidystay.streaming.runner import Step, run_steps
 # How long before or after a calendar update its listing may turn up.
 PATIENCE = timedelta(hours=24)
 
-UPDATE_SCHEMA = "arrival_id bigint, listing_id string, date string, received_at timestamp_ntz"
+UPDATE_COLUMNS = ("arrival_id", "listing_id", "date", "received_at")
 
 
 def unmatched(updates: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -54,77 +54,40 @@ def unmatched(updates: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-class ListingMatcher:
-    """Holds calendar updates until their listing turns up or the listing stream has moved past them."""
-
-    def __init__(self, warehouse: Warehouse, stored: DataFrame, disorder: timedelta):
-        self.quarantine = warehouse.table("calendar_unknown_listings", UPDATE_SCHEMA)
-        self.pool = warehouse.table("calendar_waiting", f"{UPDATE_SCHEMA}, feed string")
-        self.stored_ids = stored.select(F.col("id").alias("listing_id")).distinct()
-        self.horizon = micros(PATIENCE + disorder)
-
-    def process(self, events: DataFrame, step: Step) -> None:
-        """Match a micro-batch, quarantine the updates whose time is up, and keep what may still matter."""
-        before = step.before(self.pool)
-        clocks = dict(before.notes["clocks"]) if before else {}
-        for feed, latest in events.groupBy("feed").agg(F.max(epoch_micros("received_at"))).collect():
-            clocks[feed] = max(latest, clocks.get(feed, latest))
-
-        fresh = join_summary(events.where(F.col("listing_id") != ""), self.stored_ids, ["listing_id"], "left_anti")
-        pool = self.pool.read_version(before).unionByName(fresh)
-        is_update = F.col("feed") == CALENDAR.feed
-        sightings = pool.where(~is_update)
-        expired = F.when(is_update, self._is_behind(clocks.get(LISTINGS.feed))).otherwise(
-            self._is_behind(clocks.get(CALENDAR.feed))
-        )
-        with cached(unmatched(pool.where(is_update), sightings).unionByName(sightings)) as left:
-            step.add(self.quarantine, left.where(is_update & expired).drop("feed"))
-            step.replace(self.pool, left.where(~expired), clocks=clocks)
-
-    def close(self) -> None:
-        """Quarantine the updates that are still waiting, as a step between two micro-batches."""
-        notes = self.pool.notes()
-        if notes:
-            step = Step(int(notes["step"]) + 0.5)
-            pool, is_update = self.pool.read(), F.col("feed") == CALENDAR.feed
-            step.add(self.quarantine, pool.where(is_update).drop("feed"))
-            step.replace(self.pool, pool.where(~is_update), clocks=notes["clocks"])
-
-    def is_half_closed(self) -> bool:
-        """Whether a run stopped between the two commits of ``close``, which Spark would not replay."""
-        return self.quarantine.notes().get("step") == self.pool.notes().get("step", -1) + 0.5
-
-    def _is_behind(self, clock: int | None) -> Column:
-        return F.lit(False) if clock is None else epoch_micros("received_at") + self.horizon < clock
+def _with_neighbours(periods: set[int]) -> set[int]:
+    return {period + shift for period in periods for shift in (-1, 0, 1)}
 
 
 @job
 def stream_unknown_listings(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    disorder_minutes: int = 60,
-    close: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Quarantine calendar updates for listings that are neither stored nor streamed within a day of them.
 
-    Each feed's files must come in order of ``received_at``, give or take ``disorder_minutes``. Updates whose day
-    is not up wait for the next run, unless ``close`` declares that the feeds have ended. A trial has no next
-    run, and always closes.
+    An unmatched update waits in the quarantine from the start, across runs, and leaves it if a sighting of its listing
+    turns up that was received in time. So after every run the quarantine is exact for all files read so far, in
+    whatever order they came.
     """
     warehouse = Warehouse(spark, output_dir)
-    updates = stream_feed(spark, data_dir, CALENDAR, files_per_batch).select(
-        "arrival_id", "listing_id", "date", "received_at", F.lit(CALENDAR.feed).alias("feed")
-    )
-    sightings = stream_feed(spark, data_dir, LISTINGS, files_per_batch).select(
-        F.col("id").alias("listing_id"), "received_at", F.lit(LISTINGS.feed).alias("feed")
-    )
-    matcher = ListingMatcher(warehouse, read_stored(spark, data_dir, LISTINGS), timedelta(minutes=disorder_minutes))
-    if matcher.is_half_closed():
-        matcher.close()
-    events = updates.unionByName(sightings, allowMissingColumns=True)
-    run_steps(warehouse, "calendar_unknown_listings", events, matcher.process)
-    if close or output_dir is None:
-        matcher.close()
-    return matcher.quarantine.read()
+    period = whole_periods(epoch_micros("received_at"), PATIENCE)
+    updates = stream_feed(spark, data_dir, CALENDAR, files_per_batch).select(*UPDATE_COLUMNS)
+    listings = stream_feed(spark, data_dir, LISTINGS, files_per_batch)
+    sightings = listings.select(F.col("id").alias("listing_id"), "received_at")
+    quarantine = warehouse.parted_table("calendar_unknown_listings", updates.schema, period)
+    sighted = warehouse.parted_table("new_listing_sightings", sightings.schema, period)
+    stored_ids = read_stored(spark, data_dir, LISTINGS).select(F.col("id").alias("listing_id")).distinct()
+
+    def match(events: DataFrame, step: Step) -> None:
+        unstored = join_summary(events.where(F.col("listing_id") != ""), stored_ids, ["listing_id"], "left_anti")
+        with cached(unstored) as fresh:
+            new_updates = fresh.where("is_update").select(*UPDATE_COLUMNS)
+            new_sightings = fresh.where("is_update IS NULL").select(*sightings.columns)
+            reopened = _with_neighbours(sighted.parts_of(new_sightings))
+            nearby = step.read(sighted, _with_neighbours(quarantine.parts_of(new_updates)))
+            waiting = new_updates.unionByName(step.read(quarantine, reopened))
+            step.add(quarantine, unmatched(waiting, new_sightings.unionByName(nearby)), reopened)
+            step.add(sighted, new_sightings.distinct())
+
+    events = updates.withColumn("is_update", F.lit(True)).unionByName(sightings, allowMissingColumns=True)
+    run_steps(warehouse, "calendar_unknown_listings", events, match)
+    return quarantine.read()

@@ -16,7 +16,7 @@ from statistics import fmean, median, mode
 import pytest
 
 from tests import plain
-from tests.support import dicts, in_order, input_rows, listing, night, tuples, write_inputs
+from tests.support import dicts, in_order, input_rows, listing, night, stored, tuples, write_inputs
 from tidystay.models.anomalies import calendar_anomaly_scores
 from tidystay.models.listing_fields import impute_listing_price, impute_room_type
 from tidystay.models.minimum_nights import fitted_minimum_nights
@@ -65,6 +65,29 @@ def test_room_types_beat_the_commonest_and_the_saved_model_scores_new_listings(s
     assert later.first().predicted_type in {row["known_type"] for row in train}
 
 
+def test_every_one_of_thirty_room_types_is_learned(spark, tmp_path):
+    random = Random(1)
+    kinds = random.choices(range(30), range(10, 40), k=3000)
+    rows = [
+        listing(str(number), name=f"{random.choice(['cosy', 'bright', 'quiet'])} sort{kind}", room_type=f"Type {kind}")
+        for number, kind in enumerate(kinds)
+    ]
+    _, test = train_and_test(impute_room_type(spark, write_inputs(tmp_path, raw_listings=rows)))
+    assert len({row["predicted_type"] for row in test}) == 30
+    assert all(row["predicted_type"] == row["known_type"] for row in test)
+
+
+def test_a_rare_area_keeps_its_price_among_thousands_of_commoner_title_terms(spark, tmp_path):
+    rows = []
+    for number in range(6000):
+        area, price = ("Rare", "400") if number < 24 else ("Usual", "100")
+        title = " ".join(f"word{number % 150}x{word}" for word in range(8))
+        rows.append(listing(str(number), name=title, neighbourhood_group=area, price=price))
+    _, test = train_and_test(impute_listing_price(spark, write_inputs(tmp_path, raw_listings=rows)))
+    assert {row["known_price"] for row in test} == {100, 400}
+    assert all(row["predicted_price"] == pytest.approx(row["known_price"], rel=0.3) for row in test)
+
+
 def test_nightly_prices_beat_each_listings_median(spark, medium_data):
     train, test = train_and_test(impute_calendar_price(spark, medium_data))
     known = defaultdict(list)
@@ -172,11 +195,20 @@ def test_suggested_rules_name_the_real_keys_and_values_and_can_be_declared(spark
 
     declarable = [rule for rule in rules.values() if rule.declarable]
     declared = [(n, r.table_name, r.column_name, r.kind, r.argument, True) for n, r in enumerate(declarable)]
-    stored = {profile.name: current_rows(read_stored(spark, medium_data, profile)) for profile in KEYED_TABLES}
-    report = rules_report(literal_rows(spark, declared, RULES_SCHEMA), stored, stored)
+    tables = {profile.name: current_rows(read_stored(spark, medium_data, profile)) for profile in KEYED_TABLES}
+    report = rules_report(literal_rows(spark, declared, RULES_SCHEMA), tables, tables)
     assert [row.treated_value for row in sorted(report.collect())] == [rule.stored_offences for rule in declarable]
 
 
+def test_long_lists_of_values_are_suggested_and_so_is_a_pair_when_one_column_just_fails(spark, tmp_path):
+    areas = [f"area {letter}" for letter in "abcdefghijklmnopqrst"]
+    rows = [stored(listing(str(number % 190), neighbourhood=areas[number % 20])) for number in range(200)]
+    suggested = suggest_quality_rules(spark, write_inputs(tmp_path, stored_listings=rows)).collect()
+    rules = {(rule.column_name, rule.kind): rule.argument for rule in suggested}
+    assert rules["neighbourhood", "not_in"] == "|".join(areas)
+    assert [column for column, kind in rules if kind == "repeated_key"] == ["id,neighbourhood"]
+
+
 def as_csv(*records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
@@ -209,3 +241,13 @@ def test_damaged_records_are_realigned_to_what_they_were(spark, medium_data, tmp
     assert fmean(fields == truth[record_no - 1] for record_no, fields in recovered.items()) >= 0.95
     kept = Warehouse(spark, out).table("listings_edit_recovered").read()
     assert tuples(kept) == in_order((1, record_no, *fields) for record_no, fields in recovered.items())
+
+
+def test_three_commas_in_one_value_and_one_in_another_are_recovered(spark, medium_data, tmp_path):
+    records = [[value or "" for value in row.values()] for row in input_rows(medium_data, "raw_listings")]
+    meant = next(list(record) for record in records if all(record) and "," not in "".join(record))
+    meant[1], meant[3] = "Loft, sunny, quiet, near the quay", "Kim, Lee"
+    text = as_csv(LISTINGS.columns, ",".join(meant).split(","), *records)
+    upload = {"upload_id": 1, "folder": LISTINGS.name, "uploaded_at": datetime(2025, 3, 5), "csv_text": text}
+    (result,) = recover_malformed_records(spark, write_inputs(tmp_path, csv_uploads=[upload])).collect()
+    assert result.recovered and list(json.loads(result.fields).values()) == meant

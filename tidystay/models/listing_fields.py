@@ -10,16 +10,16 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.functions.parsing import natural_number, positive
 from tidystay.functions.text import as_text, clean_text
-from tidystay.models.store import saved_model
+from tidystay.models.store import TableModel, saved_model
 from tidystay.operators.reshape import with_computed
+from tidystay.operators.skew import join_summary
 from tidystay.operators.stages import identified
 from tidystay.operators.upsert import greatest_per_key
 from tidystay.profiles import LISTINGS
@@ -29,9 +29,15 @@ from tidystay.sources.literals import literal_rows
 from tidystay.sources.scratch import materialize
 from tidystay.sources.warehouse import Warehouse
 
-# The commonest terms and room types that a model knows. They bound its size, whatever the number of listings.
-VOCABULARY_SIZE = 1024
-MAX_ROOM_TYPES = 20
+# The price model hashes every term to one of this many weights. Facts have their own, so titles cannot drown them.
+HASHED_WEIGHTS = {"title_terms": 2**13, "facts": 2**13}
+# It believes a term as if it had also been seen in this many listings without changing their price.
+RIDGE = 3.0
+
+# The room type model believes a term as if it had also been seen in this many listings of the usual mix of types.
+SMOOTHING = 10.0
+# The term that every listing has, and that carries how common each type is.
+EVERY_LISTING = "*"
 
 # What is proposed when there is no price at all to learn from.
 FALLBACK_PRICE = 100.0
@@ -42,7 +48,7 @@ def _magnitude(number: str, steps_per_doubling: int = 1) -> Column:
 
 
 def _examples(raw: DataFrame, answer: str, known: Column, **fields: Column) -> DataFrame:
-    """One row per ``id`` with its ``split``, its ``terms``, and what is ``known`` in the column ``answer``."""
+    """One row per ``id`` with its ``split``, ``title_terms`` and ``facts``, and what is ``known`` as ``answer``."""
     listings = greatest_per_key(identified(raw, "id"), ["id"], LISTINGS.columns)
     split = F.when(known.isNull(), "missing").when(F.sha2("id", 256) < "4", "test").otherwise("train")
 
@@ -54,37 +60,34 @@ def _examples(raw: DataFrame, answer: str, known: Column, **fields: Column) -> D
         "stay": _magnitude("minimum_nights"),
         **fields,
     }
-    facts = F.array(*(F.concat(F.lit(f"{name}="), as_text(value)) for name, value in described.items()))
+    facts = F.array(*(F.concat(F.lit(f"{name}="), as_text(value)) for name, value in described.items())).alias("facts")
     return materialize(
         with_computed(listings, words=F.array_remove(F.split(clean_text("name"), " "), "")).select(
-            "id", split.alias("split"), known.alias(answer), F.concat(words, word_pairs, facts).alias("terms")
+            "id", split.alias("split"), known.alias(answer), F.concat(words, word_pairs).alias("title_terms"), facts
         )
     )
 
 
-def _vocabulary(train: DataFrame) -> CountVectorizerModel:
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    return counter.fit(train)
-
-
-def _placeholder(spark: SparkSession, label: float) -> DataFrame:
-    """Training data from which a model learns to give one answer always."""
-    return literal_rows(spark, [([""], label)], "terms array<string>, label double")
-
-
 def fit_price_model(train: DataFrame) -> PipelineModel:
-    """A ridge regression of the log price on ``terms``. Absurd prices, far beyond the quartiles, are ignored."""
+    """A ridge regression of the log price on all terms. Absurd prices, far beyond the quartiles, are ignored."""
     rows = train.withColumn("label", F.log("known_price"))
     size, quartiles = rows.agg(F.count("*"), F.percentile_approx("label", [0.25, 0.75])).first()
     if size:
         margin = max(3 * (quartiles[1] - quartiles[0]), math.log(10))
         rows = rows.where(F.col("label").between(quartiles[0] - margin, quartiles[1] + margin))
     else:
-        rows = _placeholder(train.sparkSession, math.log(FALLBACK_PRICE))
-    vocabulary = _vocabulary(rows)
-    # The penalty is per row, so it shrinks with the data: a term seen a few times earns little weight.
-    regression = LinearRegression(regParam=2 / max(size, 1), standardization=False, solver="normal")
-    return PipelineModel([vocabulary, regression.fit(vocabulary.transform(rows))])
+        schema = "title_terms array<string>, facts array<string>, label double"
+        rows = literal_rows(train.sparkSession, [([], [], math.log(FALLBACK_PRICE))], schema)
+    hashers = [
+        HashingTF(inputCol=name, outputCol=f"hashed_{name}", numFeatures=weights, binary=True)
+        for name, weights in HASHED_WEIGHTS.items()
+    ]
+    stages = [*hashers, VectorAssembler(inputCols=[hasher.getOutputCol() for hasher in hashers], outputCol="features")]
+    # A term seen only a few times earns little weight. Spark takes the penalty per row and per spread of the label.
+    penalty = RIDGE * (rows.agg(F.stddev_pop("label")).first()[0] or 1) / max(size, 1)
+    # Only the tolerance ends the fit.
+    regression = LinearRegression(regParam=penalty, standardization=False, tol=1e-2, maxIter=2**31 - 1)
+    return PipelineModel([*stages, regression.fit(PipelineModel(stages).transform(rows))])
 
 
 @job
@@ -105,20 +108,33 @@ def impute_listing_price(
     return model.transform(listings).select("id", "split", "known_price", F.exp("prediction").alias("predicted_price"))
 
 
-def fit_room_type_model(train: DataFrame) -> PipelineModel:
-    """A logistic regression of the commonest room types on ``terms``."""
-    commonest = train.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").head(MAX_ROOM_TYPES)
-    types = [row.known_type for row in commonest]
-    if types:
-        label = F.array_position(F.lit(types), F.col("known_type")) - 1
-        rows = train.withColumn("label", label).where(F.col("label") >= 0)
-    else:
-        rows = _placeholder(train.sparkSession, 0.0)
-    vocabulary = _vocabulary(rows)
-    # Each iteration is a pass over the listings, and held-out accuracy stops improving after about ten.
-    classifier = LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=10)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types or [""])
-    return PipelineModel([vocabulary, classifier.fit(vocabulary.transform(rows)), names])
+def _each_term(listings: DataFrame, kept: str) -> DataFrame:
+    terms = F.array_union("title_terms", F.array_append("facts", EVERY_LISTING))
+    return listings.select(kept, F.explode(terms).alias("term"))
+
+
+class RoomTypeModel(TableModel):
+    """Naive Bayes. It has ``learned`` a ``weight`` for each ``term`` and ``type`` that were seen together.
+
+    The weights stay in a table, so there is no limit on terms or types.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        evidence = join_summary(_each_term(dataset, "id"), self.learned, ["term"])
+        scores = evidence.groupBy("id", "type").agg(F.sum("weight").alias("score"))
+        best = scores.groupBy("id").agg(F.max_by("type", F.struct("score", "type")).alias("predicted_type"))
+        return dataset.join(best, "id", "left")
+
+
+def fit_room_type_model(train: DataFrame) -> RoomTypeModel:
+    """Count every term with every type. Weights are decimals, so that their sums do not depend on the order."""
+    seen = _each_term(train.withColumnRenamed("known_type", "type"), "type")
+    counts = materialize(seen.groupBy("type", "term").count())
+    is_prior = F.col("term") == EVERY_LISTING
+    shares = counts.where(is_prior).select("type", (F.col("count") / max(train.count(), 1)).alias("share"))
+    weight = F.when(is_prior, F.log("share")).otherwise(F.log1p(F.col("count") / (SMOOTHING * F.col("share"))))
+    weighted = join_summary(counts, shares, ["type"])
+    return RoomTypeModel(weighted.select("term", "type", weight.cast("decimal(8,5)").alias("weight")))
 
 
 @job
@@ -134,7 +150,6 @@ def impute_room_type(
     listings = _examples(raw, "known_type", F.nullif(clean_text("room_type"), F.lit("")), price=_magnitude("price", 2))
     train = listings.where(F.col("split") == "train")
     model = saved_model(
-        Warehouse(spark, output_dir), "room_type", PipelineModel, lambda: fit_room_type_model(train), refit
+        Warehouse(spark, output_dir), "room_type", RoomTypeModel, lambda: fit_room_type_model(train), refit
     )
-    predicted = F.nullif("predicted_type", F.lit("")).alias("predicted_type")
-    return model.transform(listings).select("id", "split", "known_type", predicted)
+    return model.transform(listings).select("id", "split", "known_type", "predicted_type")

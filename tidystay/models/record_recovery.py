@@ -72,9 +72,9 @@ def _column_names() -> Column:
 def candidate_repairs(malformed: DataFrame) -> DataFrame:
     """The different ``fields`` that each record may have had, each with its cheapest ``repair`` and ``cost``.
 
-    Their number depends on the width of the table only, not on the length of the record.
+    Surplus commas are shared between any two columns in every possible way.
     """
-    fields, start, second = F.col("fields"), F.col("start"), F.col("second")
+    fields, start, second, commas = map(F.col, ("fields", "start", "second", "commas"))
     width = F.size(_column_names())
     surplus, last = F.size(fields) - width, F.least(F.size(fields), width)
     places = malformed.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
@@ -85,15 +85,18 @@ def candidate_repairs(malformed: DataFrame) -> DataFrame:
 
     padded = _splice(fields, start, F.lit(0), F.array_repeat(F.lit(None).cast("string"), -surplus))
     lost = DROPPED_CHARACTER_COST * F.length(F.array_join(F.slice(fields, start + 1, surplus), ""))
-    half = F.shiftright(surplus, 1)
-    pairs = places.where((surplus > 0) & (start < width)).withColumn(
-        "second", F.explode(F.sequence(start, F.when(half > 0, width - 1).otherwise(start)))
+    singles = places.where((surplus > 0) & (start < width))
+    pairs = (
+        places.where((surplus > 1) & (start < width - 1))
+        .withColumn("second", F.explode(F.sequence(start + 1, width - 1)))
+        .withColumn("commas", F.explode(F.sequence(F.lit(1), surplus - 1)))
     )
     options = union_all(
         [
             repairs(places.where(surplus < 0), "pad", padded, run_cost),
             repairs(places.where(surplus > 0), "drop", _splice(fields, start, surplus, F.array()), run_cost + lost),
-            repairs(pairs, "join", _join(_join(fields, start, surplus - half), second, half), JOIN_COST),
+            repairs(singles, "join", _join(fields, start, surplus), JOIN_COST),
+            repairs(pairs, "join", _join(_join(fields, start, commas), second, surplus - commas), JOIN_COST),
         ]
     ).withColumn("candidate", F.xxhash64(F.to_json(fields)))
     return first_per_key(options, [*RECORD, "candidate"], ["cost", "repair"])

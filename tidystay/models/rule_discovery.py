@@ -6,7 +6,7 @@ and of those only the ones that no stricter rule implies.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -28,7 +28,6 @@ from tidystay.sources.scratch import materialize
 TOLERANCE = 0.02
 # A value or format is allowed if it has this share of a column, which also bounds how many there can be.
 COMMON_SHARE = 0.005
-MAX_ALLOWED = 12
 # The share of numbers at either end that has no say in where a range lies.
 TAIL_SHARE = TOLERANCE / 2
 
@@ -108,7 +107,6 @@ def propose_value_rules(values: DataFrame) -> DataFrame:
         .where((F.col("rows") >= COMMON_SHARE * F.col("size")) & ~F.col("form").contains("|"))
         .groupBy(*COLUMN, "kind")
         .agg(F.sort_array(F.collect_list("form")).alias("forms"))
-        .where(F.size("forms") <= MAX_ALLOWED)
         .select(*COLUMN, "kind", F.array_join("forms", "|").alias("argument"))
     )
     # A list of allowed values suits words. Numbers that merely happen to be few get a range instead.
@@ -165,16 +163,18 @@ def _try_value_rules(values: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def propose_keys(rows: DataFrame, distinct: Mapping[str, int], size: int) -> list[tuple[str, ...]]:
-    """The columns that are nearly unique in the stored rows or, failing that, the pairs of columns."""
+def propose_keys(rows: DataFrame, distinct: Mapping[str, int], size: int) -> Iterator[list[tuple[str, ...]]]:
+    """First the columns that are nearly unique in the stored rows and then, if asked again, the pairs of columns."""
     enough = (1 - 5 * TOLERANCE) * size
-    singles = [(name,) for name, count in distinct.items() if count >= enough]
-    pairs = [pair for pair in combinations(distinct, 2) if distinct[pair[0]] * distinct[pair[1]] >= enough]
-    if singles or not pairs:
-        return singles
-    sketches = (F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*pair))) for pair in pairs)
-    estimates = rows.where(F.col("stored") == 1).agg(*sketches).first()
-    return [pair for pair, estimate in zip(pairs, estimates, strict=True) if estimate >= enough]
+    yield [(name,) for name, count in distinct.items() if count >= enough]
+    if pairs := [pair for pair in combinations(distinct, 2) if distinct[pair[0]] * distinct[pair[1]] >= enough]:
+        sketches = (F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*pair))) for pair in pairs)
+        estimates = rows.where(F.col("stored") == 1).agg(*sketches).first()
+        yield [pair for pair, estimate in zip(pairs, estimates, strict=True) if estimate >= enough]
+
+
+def _keeps(side: str) -> Column:
+    return F.col(f"{side}_offences") <= TOLERANCE * F.col(f"{side}_rows")
 
 
 def _try_key(rows: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
@@ -191,7 +191,10 @@ def _try_key(rows: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
 
 
 def _try_keys(table: TablePair, values: DataFrame) -> list[DataFrame]:
-    """One trial per proposed key. Columns of fractions are measurements, and unique only by chance."""
+    """The trials of the shortest keys that the stored rows keep.
+
+    Columns of fractions are measurements, and unique only by chance.
+    """
     name, rows = table.profile.name, table.rows()
     is_fraction = _number(F.col("value")).isNotNull() & F.col("value").contains(".")
     figures = (
@@ -203,7 +206,11 @@ def _try_keys(table: TablePair, values: DataFrame) -> list[DataFrame]:
     if not by_column:
         return []
     distinct = {column: by_column[column].distinct for column in table.profile.columns}
-    return [_try_key(rows, name, key) for key in propose_keys(rows, distinct, by_column[table.profile.id_column].size)]
+    for keys in filter(None, propose_keys(rows, distinct, by_column[table.profile.id_column].size)):
+        trials = materialize(union_all(_try_key(rows, name, key) for key in keys))
+        if not trials.where(_keeps("stored")).isEmpty():
+            return [trials]
+    return []
 
 
 def discover_rules(tables: Sequence[TablePair]) -> DataFrame:
@@ -212,12 +219,8 @@ def discover_rules(tables: Sequence[TablePair]) -> DataFrame:
     trials = [_try_value_rules(values, materialize(propose_value_rules(values)))]
     for table in tables:
         trials += _try_keys(table, values)
-
-    def keeps(side: str) -> Column:
-        return F.col(f"{side}_offences") <= TOLERANCE * F.col(f"{side}_rows")
-
-    kept = _without_implied(union_all(trials, fill_missing=True).where(keeps("stored")))
-    return kept.withColumns({"holds": keeps("delivered"), "declarable": F.col("kind").isin(*OFFENCES)})
+    kept = _without_implied(union_all(trials, fill_missing=True).where(_keeps("stored")))
+    return kept.withColumns({"holds": _keeps("delivered"), "declarable": F.col("kind").isin(*OFFENCES)})
 
 
 @job

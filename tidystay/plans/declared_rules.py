@@ -7,18 +7,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidystay.functions.offences import KINDS_WITH_ARGUMENT, OFFENCES, offends
+from tidystay.functions.offences import KINDS_WITH_ARGUMENT, OFFENCES
 from tidystay.functions.text import as_text
-from tidystay.operators.reshape import by_table, union_all, value_counts
+from tidystay.operators.reshape import as_rows, by_table, union_all, value_counts
 from tidystay.operators.skew import join_summary
 from tidystay.profiles import KEYED_TABLES
 from tidystay.registry import job
 from tidystay.sources.inputs import read_raw, read_rules, read_stored
 from tidystay.sources.literals import literal_rows
+from tidystay.sources.scratch import materialize
 
 # Up to this many rules become expressions in one scan of each table. More are joined to the tables' values.
 MAX_COMPILED_RULES = 200
 
+COLUMN = ["table_name", "column_name"]
+CHECK = [*COLUMN, "kind", "argument"]
+
 
 def rules_report(rules: DataFrame, raw: Mapping[str, DataFrame], treated: Mapping[str, DataFrame]) -> DataFrame:
     """Per rule, the offending rows on both sides of its table. A rule that makes no sense is ``invalid``."""
@@ -61,15 +65,55 @@ def _count_compiled(spark: SparkSession, rules: Sequence[Row], tables: Mapping[s
 
 
 def _count_joined(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    values = by_table(
-        {
-            name: value_counts(rows.select(*(as_text(column).alias(column) for column in rows.columns)), rows.columns)
-            for name, rows in tables.items()
-        }
+    """Count each distinct check once, on the distinct values of its column. No value is paired with a rule."""
+    argument = F.when(F.col("kind").isin(*KINDS_WITH_ARGUMENT), F.col("argument")).otherwise("")
+    declared = rules.withColumn("argument", argument)
+    checks = declared.select(*CHECK).distinct()
+    # Valid rules name declared columns, so there are few of these.
+    ruled = dict(checks.groupBy("table_name").agg(F.collect_set("column_name")).collect())
+    as_texts = {name: tables[name].select(*(as_text(one).alias(one) for one in ruled[name])) for name in ruled}
+    values = materialize(by_table({name: value_counts(rows, rows.columns) for name, rows in as_texts.items()}))
+
+    listed, sought = (checks.where(F.col("kind") == kind) for kind in ("not_in", "contains"))
+    counts = union_all([_count_plain(values), _count_unlisted(values, listed), _count_containing(values, sought)])
+    return join_summary(declared, counts, CHECK).select("rule_id", "offending")
+
+
+def _count_plain(values: DataFrame) -> DataFrame:
+    """The checks without an argument, of which a column can have only a handful."""
+    tests = (
+        {"kind": kind, "argument": "", "offends": test(F.col("value"), F.lit(""))}
+        for kind, test in OFFENCES.items()
+        if kind not in KINDS_WITH_ARGUMENT
+    )
+    tried = values.select(*COLUMN, "row_count", as_rows(tests))
+    return tried.where("offends").groupBy(*CHECK).agg(F.sum("row_count").alias("offending"))
+
+
+def _count_unlisted(values: DataFrame, checks: DataFrame) -> DataFrame:
+    """All rows of the column, less those found by looking up each allowed value."""
+    allowed = checks.withColumn("value", F.explode(F.array_distinct(F.split("argument", r"\|"))))
+    found = allowed.join(values, [*COLUMN, "value"], "left").groupBy(*CHECK).agg(F.sum("row_count").alias("allowed"))
+    totals = values.groupBy(*COLUMN).agg(F.sum("row_count").alias("total"))
+    offending = (F.col("total") - F.zeroifnull("allowed")).alias("offending")
+    return join_summary(found, totals, COLUMN).select(*CHECK, offending)
+
+
+def _count_containing(values: DataFrame, checks: DataFrame) -> DataFrame:
+    """Look up each value's distinct pieces of the lengths that are sought. Bytes match where their text does."""
+    sought = checks.withColumn("piece", F.col("argument").cast("binary"))
+    lengths = sought.groupBy(*COLUMN).agg(F.collect_set(F.length("piece")).alias("lengths"))
+    content, length = F.col("content"), F.col("length")
+    starts = F.sequence(F.lit(1), F.length(content) - length + 1)
+    pieces = F.array_distinct(F.transform(starts, lambda start: F.substring(content, start, length).cast("string")))
+    cut_up = (
+        join_summary(values.withColumn("content", F.col("value").cast("binary")), lengths, COLUMN)
+        .withColumn("length", F.explode(F.filter("lengths", lambda size: size <= F.length(content))))
+        .select(*COLUMN, "row_count", F.explode(pieces).alias("piece"))
+        .groupBy(*COLUMN, F.col("piece").cast("binary").alias("piece"))
+        .agg(F.sum("row_count").alias("offending"))
     )
-    offending = offends(F.col("kind"), F.col("value"), F.col("argument"))
-    tried = join_summary(values, rules, ["table_name", "column_name"])
-    return tried.where(offending).groupBy("rule_id").sum("row_count")
+    return sought.join(cut_up, [*COLUMN, "piece"]).select(*CHECK, "offending")
 
 
 @job

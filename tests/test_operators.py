@@ -17,7 +17,7 @@ from tidystay.operators.components import component_roots
 from tidystay.operators.nearest import EARTH_RADIUS_KM, nearest_centre
 from tidystay.operators.proximity import proximity_links
 from tidystay.operators.running import Running, with_running
-from tidystay.operators.similar_text import edit_patterns, telltale_pieces
+from tidystay.operators.similar_text import edit_patterns, telltale_pieces, text_id
 from tidystay.plans import entities, entities_sql
 from tidystay.sources.literals import literal_rows
 
@@ -53,7 +53,8 @@ def sharing_a_mark(marked):
 
 
 def test_texts_share_a_pattern_exactly_if_they_are_within_two_edits(spark, texts, close_texts):
-    patterns = edit_patterns(literal_rows(spark, zip(texts), "text string"), "text")
+    rows = literal_rows(spark, zip(texts), "text string")
+    patterns = edit_patterns(rows, "text").join(rows.withColumn("text_id", text_id(F.col("text"), [])), "text_id")
     assert sharing_a_mark(patterns.withColumn("mark", F.hex("pattern"))) == close_texts
 
 

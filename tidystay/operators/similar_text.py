@@ -6,19 +6,25 @@ pattern takes the place of a comparison.
 
 Few of a text's patterns can be shared. For any two texts, the head may be taken as their longest common
 prefix and the tail as their longest common suffix. A text therefore needs to be cut only where it parts ways
-with another text, reading from the left or from the right.
+with another text, reading from the left or from the right. At such a fork, at least one of the two texts leaves the
+way that most texts take, which a text can do only a logarithmic number of times. So a text combines a cut from the
+left with one from the right only if it turns off at one of them. If it turns off at both, it also spells out the
+texts that would go straight on, and hands them the pattern.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidystay.functions.text import digest
 from tidystay.operators.reshape import as_rows
+from tidystay.operators.running import Running, with_running
 from tidystay.operators.skew import join_summary, spread
+from tidystay.sources.scratch import materialize
 
 # The distance that the patterns and pieces are built for; it is a fact about them and not a setting.
 MAX_EDITS = 2
@@ -38,58 +44,91 @@ def telltale_pieces(text: str) -> Column:
     return F.array_distinct(F.array(*pieces))
 
 
+def text_id(text: Column, block: Sequence[str]) -> Column:
+    """What stands in for a text of a block, however long it is."""
+    return digest(F.concat_ws(":", *(F.hex(name) for name in block), text.cast("string")))
+
+
 def edit_patterns(texts: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
-    """Add ``pattern`` to distinct rows of ``block`` and ASCII ``text``, giving several rows for each.
+    """``text_id`` and ``pattern``, in several rows for each distinct row of ``block`` and ASCII ``text``.
 
-    Two texts of a block share a pattern if and only if at most two insertions, deletions or substitutions
-    turn one into the other. Every text has at least one pattern.
+    Two texts share a pattern if and only if they are in one block and at most two insertions, deletions or
+    substitutions turn one into the other. The work on a text is its length times its number of cuts.
     """
-    tagged = spread(texts.withColumns({"text_id": F.xxhash64(*block, text), "length": F.length(text)}), "text_id")
-    length, start, end = F.col("length"), F.col("start"), F.col("end")
-    # Where common prefix and suffix overlap, the two wildcards stand side by side.
-    ends = F.array_union(F.coalesce("ends", F.array()), F.sequence(start, start + 2))
-    middle_length = end - start - F.col("first") - F.col("second")
-    pieces = (
-        F.left(text, start),
-        F.substring(text, start + F.col("first") + 1, middle_length),
-        F.right(text, length - end),
+    # Slicing bytes is a plain copy, whereas slicing text counts characters from the start each time.
+    content = F.col(text).cast("binary")
+    tagged = materialize(texts.select(*block, text_id(content, block).alias("text_id"), content.alias("bytes")))
+    forks = _forks(tagged, block).groupBy("text_id").agg(
+        *(
+            F.collect_list(F.when(F.col("forward") == forward, F.struct("offset", "turns", "main_step"))).alias(name)
+            for name, forward in (("starts", True), ("ends", False))
+        )
     )
+
+    start, end, first, second = F.col("start.offset"), F.col("end.offset"), F.col("first"), F.col("second")
+    # Where common prefix and suffix overlap, the two wildcards stand side by side.
+    adjacent = (F.col("start").withField("offset", start + gap).withField("turns", F.lit(False)) for gap in range(3))
+    ends = F.concat(F.filter("ends", lambda fork: F.col("start.turns") | fork["turns"]), F.array(*adjacent))
+    middle_length = end - start - first - second
+    head, tail = F.substr("bytes", F.lit(1), start), F.substr("bytes", end + 1)
+    middle = F.substr("bytes", start + first + 1, middle_length)
+    pattern = text_id(F.concat_ws(":", start, middle_length, F.concat(head, middle, tail).cast("string")), block)
+
+    fillings = [(F.lit(b""), F.col(f"{fork}.main_step")) for fork in ("start", "end")]
+    straight = (text_id(F.concat(head, one, middle, two, tail), block) for one, two in product(*fillings))
+    holders = F.when(F.col("start.turns") & F.col("end.turns"), F.array("text_id", *straight))
     return (
-        tagged.join(_cut_points(tagged, text, block), "text_id", "left")
-        .withColumn("start", F.explode(F.coalesce("starts", F.array(length))))
+        spread(tagged.join(forks, "text_id"))
+        .withColumn("start", F.explode("starts"))
         .withColumn("end", F.explode(ends))
         .select("*", as_rows({"first": first, "second": second} for first in (0, 1) for second in (0, 1)))
-        .where((end <= length) & (middle_length >= 0))
-        .select(*texts.columns, digest(F.concat_ws(":", start, middle_length, *pieces)).alias("pattern"))
+        .where((end <= F.length("bytes")) & (middle_length >= 0))
+        .select(pattern.alias("pattern"), holders.otherwise(F.array("text_id")).alias("holders"))
+        .select("pattern", F.explode_outer("holders").alias("text_id"))
+        .transform(join_summary, tagged.select("text_id"), ["text_id"], "left_semi")
     )
 
 
-def _cut_points(tagged: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
-    """Per ``text_id``, the offsets at which it parts from another text: ``starts`` and ``ends``.
+def _forks(tagged: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each ``offset`` at which a text parts from another, read ``forward`` or not.
 
-    A hash collision here can only add a cut point, which does no harm. A text has at most one per character.
+    ``main_step`` is the character, or none, with which most texts go on there. A text ``turns`` if it has another.
+    Texts can part only at a depth at which two of them do that are neighbours in sorted order.
     """
-    offset, length = F.col("offset"), F.col("length")
-
-    def reading(forward: bool, so_far: Column, next_character: Column) -> dict[str, Column]:
-        path = F.xxhash64(*block, F.lit(forward), so_far)
-        return {"forward": F.lit(forward), "path": path, "step": F.xxhash64(next_character)}
-
-    # Slicing bytes is a plain copy, whereas slicing text counts characters from the start each time.
-    content = F.col(text).cast("binary")
-    readings = [
-        reading(True, F.substr(content, F.lit(1), offset), F.substr(content, offset + 1, F.lit(1))),
-        reading(False, F.substr(content, offset + 1), F.substr(content, offset, F.least(offset, F.lit(1)))),
+    reading, side = F.col("reading"), [*block, "forward"]
+    both_ways = [
+        {"forward": True, "reading": F.col("bytes")},
+        {"forward": False, "reading": F.reverse(F.col("bytes").cast("string")).cast("binary")},
     ]
-    walks = tagged.withColumn("offset", F.explode(F.sequence(F.lit(0), length))).select(
-        "text_id", "offset", as_rows(readings)
-    )
-    forks = walks.groupBy("path").agg((F.min("step") != F.max("step")).alias("forks")).where("forks")
-    return (
-        join_summary(walks, forks, ["path"], "left_semi")
-        .groupBy("text_id")
-        .agg(
-            F.collect_set(F.when(F.col("forward"), offset)).alias("starts"),
-            F.collect_set(F.when(~F.col("forward"), offset)).alias("ends"),
+    readings = tagged.select(*block, "text_id", as_rows(both_ways))
+    neighbours = with_running(readings, side, ["reading"], previous=Running("max", "reading")).dropna(subset="previous")
+    depths = neighbours.groupBy(*side).agg(F.collect_set(_common_prefix(reading, F.col("previous"))).alias("depths"))
+
+    depth, length = F.col("depth"), F.length(reading)
+    walks = materialize(
+        spread(join_summary(readings, depths, side))
+        .withColumn("depth", F.explode("depths"))
+        .where(depth <= length)
+        .select(
+            "text_id",
+            "forward",
+            F.when(F.col("forward"), depth).otherwise(length - depth).alias("offset"),
+            text_id(F.substr(reading, F.lit(1), depth), block).alias("path"),
+            F.substr(reading, depth + 1, F.lit(1)).alias("step"),
         )
     )
+    ways = walks.groupBy("forward", "path", "step").count()
+    main_step = F.max(F.struct("count", "step"))["step"].alias("main_step")
+    forks = ways.groupBy("forward", "path").agg(main_step, F.count("*").alias("ways")).where("ways > 1")
+    return join_summary(walks, forks, ["forward", "path"]).withColumn("turns", F.col("step") != F.col("main_step"))
+
+
+def _common_prefix(one: Column, other: Column) -> Column:
+    """The number of bytes with which two different values both begin, by binary search."""
+
+    def lengthened(known: Column, bit: Column) -> Column:
+        longer = known + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.substr(one, F.lit(1), longer) == F.substr(other, F.lit(1), longer), longer).otherwise(known)
+
+    bits = F.sequence(F.log2(F.length(one) + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.aggregate(bits, F.lit(0), lengthened)

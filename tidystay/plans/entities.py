@@ -12,7 +12,7 @@ from tidystay.functions.text import clean_text, digest, matches
 from tidystay.operators.components import component_roots, with_group_id
 from tidystay.operators.proximity import proximity_links
 from tidystay.operators.reshape import union_all, with_computed
-from tidystay.operators.similar_text import edit_patterns, telltale_pieces
+from tidystay.operators.similar_text import edit_patterns, telltale_pieces, text_id
 from tidystay.operators.skew import join_summary, spread
 from tidystay.profiles import LISTINGS
 from tidystay.registry import job
@@ -52,27 +52,26 @@ def _with_company(adverts: DataFrame) -> DataFrame:
 
 
 def _title_classes(titles: DataFrame) -> DataFrame:
-    """Add ``class`` to each host's distinct titles. Two share a class exactly if they are within two edits.
+    """``text_id`` and ``class`` for each host's distinct titles. Two share a class exactly if within two edits.
 
     A pattern has two wildcards over the 37 characters of cleaned text, so at most 38 * 38 titles fit it. Patterns
     that hold the same titles make one class.
     """
-    same_pattern = Window.partitionBy("host_id", "pattern")
     alike = (
         edit_patterns(titles, "title", ["host_id"])
-        # Nearly all patterns fit one title only. A window drops those faster than collecting their titles would.
-        .withColumn("fits", F.count("*").over(same_pattern))
+        .distinct()
+        # Most patterns fit one title only. A window drops those faster than collecting their titles would.
+        .withColumn("fits", F.count("*").over(Window.partitionBy("pattern")))
         .where(F.col("fits") > 1)
-        .groupBy("host_id", "pattern")
-        .agg(F.sort_array(F.collect_set("title")).alias("titles"))
-        .where(F.size("titles") > 1)
-        .select("host_id", "titles")
+        .groupBy("pattern")
+        .agg(F.sort_array(F.collect_list("text_id")).alias("members"))
+        .select("members")
         .distinct()
     )
     return (
-        alike.unionByName(titles.select("host_id", F.array("title").alias("titles")))
-        .withColumn("class", digest(F.array_join("titles", "|")))
-        .select("host_id", "class", F.explode("titles").alias("title"))
+        alike.unionByName(titles.select(F.array("text_id").alias("members")))
+        .withColumn("class", digest(F.array_join(F.transform("members", F.hex), "")))
+        .select("class", F.explode("members").alias("text_id"))
     )
 
 
@@ -89,10 +88,11 @@ def relisting_links(listings: DataFrame) -> DataFrame:
         y=_units("latitude"),
     )
     comparable = parsed_rows.select("id", "host_id", "title", "x", "y").dropna()
-    adverts = materialize(_with_company(comparable).distinct())
-    classes = _title_classes(adverts.select("host_id", "title").distinct())
-    members = materialize(join_summary(adverts, classes, ["host_id", "title"]).drop("title"))
-    return proximity_links(members, ["host_id", "class"], SAME_PLACE)
+    accompanied = _with_company(comparable).distinct()
+    adverts = materialize(accompanied.withColumn("text_id", text_id(F.col("title"), ["host_id"])))
+    classes = _title_classes(adverts.select("host_id", "title", "text_id").distinct())
+    members = materialize(join_summary(adverts, classes, ["text_id"]).select("id", "class", "x", "y"))
+    return proximity_links(members, ["class"], SAME_PLACE)
 
 
 @job

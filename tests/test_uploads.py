@@ -6,6 +6,7 @@ import io
 from tests.plain import whole_price
 from tests.support import add_file, in_order, input_rows, stopped_at_commit, tuples
 from tidystay.plans import uploads
+from tidystay.plans.replay import replay_refused_uploads
 from tidystay.profiles import ALL_TABLES, CALENDAR, LISTINGS, REVIEWS
 from tidystay.sources.warehouse import Warehouse
 from tidystay.streaming.ingest import stream_review_files
@@ -106,3 +107,54 @@ def test_each_review_file_is_streamed_once(spark, any_data):
         if record[0] and upload["original"] == upload["upload_id"]
     ]
     assert tuples(stream_review_files(spark, any_data)) == in_order(expected)
+
+
+def replayed_cells(upload):
+    header = upload["header"]
+    fitting = [
+        name
+        for name, columns in HEADERS.items()
+        if columns[0] in header and 2 * len(set(columns) & set(header)) > len(columns)
+    ]
+    if status(upload) in ("ok", "empty") or len(fitting) != 1 or len(set(header)) < len(header):
+        return
+    columns = HEADERS[fitting[0]]
+    for number, record in enumerate(upload["records"], start=1):
+        values = dict(zip(header, record, strict=False))
+        if len(record) == len(header) and values[columns[0]]:
+            for name in {*columns, *header}:
+                origin = "missing" if name not in header else "matched" if name in columns else "added"
+                yield upload["upload_id"], number, fitting[0], name, values.get(name), origin
+
+
+def test_refused_files_are_routed_by_their_header(spark, any_data):
+    expected = [cell for upload in parsed_uploads(any_data) for cell in replayed_cells(upload)]
+    assert tuples(replay_refused_uploads(spark, any_data)) == in_order(expected)
+
+
+def test_a_replay_keeps_added_columns_and_quarantines_the_rest_once(spark, tmp_path, out):
+    texts = [
+        'date,"a ""note""",listing_id,price,Price,available\n2025-03-05,"x,\ny",7,,9,t\n1,2,,4,5,6\n1,2\n1,2,3,4,5,6,7',
+        "listing_id,date,available,price,price\n7,2025-03-05,t,1,2",
+        "listing_id,date,available\n7,2025-03-05,t",
+        "listing_id,date,available,price,id,comments\n7,2025-03-05,t,1,2,3",
+        "",
+    ]
+    uploaded = [{"upload_id": number, "folder": "elsewhere", "csv_text": text} for number, text in enumerate(texts)]
+    add_file(tmp_path, "csv_uploads", uploaded)
+    for _ in range(2):
+        cells = tuples(replay_refused_uploads(spark, str(tmp_path), out))
+    assert cells == in_order(cell for upload in parsed_uploads(tmp_path) for cell in replayed_cells(upload))
+
+    warehouse, added = Warehouse(spark, out), r'{"a \"note\"":"x,\ny","Price":"9"}'
+    kept = (0, 1, "7", "2025-03-05", "t", "", None, None, None, added)
+    assert tuples(warehouse.table("calendar_replayed").read()) == [kept]
+    assert tuples(warehouse.table("replay_quarantine").read().drop("text")) == [
+        (0, 2, "blank_id"),
+        (0, 3, "too_few_fields"),
+        (0, 4, "too_many_fields"),
+        (1, None, "repeated_column"),
+        (2, None, "fits_no_table"),
+        (3, None, "fits_several_tables"),
+        (4, None, "fits_no_table"),
+    ]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidystay.operators.reshape import as_rows
+from tidystay.functions.parsing import positive, valid_date
+from tidystay.operators.reshape import as_rows, with_computed
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.upsert import old_and_new
 from tidystay.profiles import CALENDAR, LISTINGS, TableProfile
@@ -50,3 +51,39 @@ def listing_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(LISTINGS.key, as_rows(fields))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
+
+
+@job
+def infer_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays that were booked or released since the calendar was stored. Run it before the load overwrites them.
+
+    A night is ``booked`` if it was free and is now blocked, and ``released`` if the reverse. There is one row per run
+    of consecutive nights of one kind, with both ends included. ``amount`` adds up the prices above 0 that its nights
+    had while they were free, and ``priced_nights`` counts those.
+    """
+    old, new = F.col("old"), F.col("new")
+    is_booked = (old.available == "t") & (new.available == "f")
+    is_released = (old.available == "f") & (new.available == "t")
+    same_night = (old.listing_id == new.listing_id) & (old.date == new.date)
+    changed = with_computed(
+        _both_sides(spark, data_dir, CALENDAR).where(same_night & (is_booked | is_released)),
+        listing_id=new.listing_id,
+        night=valid_date(new.date),
+        kind=F.when(is_booked, "booked").otherwise("released"),
+        price=positive(F.when(is_booked, old.price).otherwise(new.price)),
+    ).where(F.col("night").isNotNull())
+
+    # By now a listing has at most one row per day, however many it was sent with.
+    so_far = F.row_number().over(Window.partitionBy("listing_id", "kind").orderBy("night"))
+    return (
+        changed.withColumn("stay", F.unix_date("night") - so_far)
+        .groupBy("listing_id", "kind", "stay")
+        .agg(
+            F.min("night").alias("first_night"),
+            F.max("night").alias("last_night"),
+            F.count("*").cast("int").alias("nights"),
+            F.count("price").cast("int").alias("priced_nights"),
+            F.zeroifnull(F.sum("price")).alias("amount"),
+        )
+        .select("listing_id", "first_night", "last_night", "kind", "nights", "priced_nights", "amount")
+    )

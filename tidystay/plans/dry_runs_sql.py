@@ -1,6 +1,6 @@
 """What the jobs in ``dry_runs`` return, in DuckDB SQL."""
 
-from tidystay.functions.expressions_sql import filled, formatted, greatest_per, listed
+from tidystay.functions.expressions_sql import filled, formatted, greatest_per, listed, valid_date
 from tidystay.profiles import CALENDAR, LISTINGS, TableProfile
 
 
@@ -29,3 +29,21 @@ _FIELD_CHANGE = """
     FROM delivered d JOIN stored s USING (id) WHERE s.@ IS DISTINCT FROM d.@
 """
 LISTING_FIELD_CHANGES = f"WITH {_sides(LISTINGS)} {listed(_FIELD_CHANGE, LISTINGS.columns, ' UNION ALL ')}"
+
+INFER_BOOKINGS = f"""
+    WITH {_sides(CALENDAR)},
+    changed AS (
+        SELECT listing_id, {valid_date("date")} AS night, if(s.available = 't', 'booked', 'released') AS kind,
+            if(s.available = 't', s.price, d.price) AS free_price
+        FROM delivered d JOIN stored s USING (key, listing_id, date)
+        WHERE [s.available, d.available] IN (['t', 'f'], ['f', 't']) AND night IS NOT NULL
+    ),
+    firsts AS (
+        SELECT listing_id, kind, night FROM changed EXCEPT SELECT listing_id, kind, night + 1 FROM changed
+    )
+    SELECT c.listing_id, f.night AS first_night, max(c.night) AS last_night, c.kind, count(*)::INTEGER AS nights,
+        (count(*) FILTER (free_price > 0))::INTEGER AS priced_nights,
+        coalesce(sum(free_price) FILTER (free_price > 0), 0)::BIGINT AS amount
+    FROM changed c ASOF JOIN firsts f ON c.listing_id = f.listing_id AND c.kind = f.kind AND c.night >= f.night
+    GROUP BY c.listing_id, c.kind, f.night
+"""

@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 
@@ -15,7 +16,6 @@ LABELLED_SCHEMA = "lang string, text string"
 
 
 def test_a_text_is_the_sum_of_its_bound_trigrams(monkeypatch):
-    monkeypatch.setattr(language, "COUNTING_STEP", 700)
     monkeypatch.setattr(language, "BUNDLING_STEP", 5)
 
     def permuted(letter, times):
@@ -24,8 +24,11 @@ def test_a_text_is_the_sum_of_its_bound_trigrams(monkeypatch):
 
     text = "Über 12 Brücken, a 東京! " + "again " * 300
     padded = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
-    trigrams = [word[start : start + 3] for word in padded for start in range(len(word) - 2)]
-    expected = sum(permuted(one, 2) * permuted(two, 1) * permuted(three, 0) for one, two, three in trigrams)
+    trigrams = Counter(word[start : start + 3] for word in padded for start in range(len(word) - 2))
+    expected = sum(
+        count.bit_length() * permuted(one, 2) * permuted(two, 1) * permuted(three, 0)
+        for (one, two, three), count in trigrams.items()
+    )
     assert text_vector(text).tolist() == expected.tolist()
 
 
@@ -50,6 +53,14 @@ def test_odd_rows_and_ties(spark):
     assert {predicted[doc_id] for doc_id in (9003, 9004, 9005)} <= {"en", "ru"}
 
 
+def test_a_prototype_is_the_sum_of_its_texts_and_no_flood_takes_it_over(spark):
+    english = ["the cat and the other cat"] * 10 + ["a" * 100_000]
+    labelled = [*(("en", text) for text in english), ("fr", "le chat et un autre chat")]
+    prototypes = language_prototypes(frame(spark, labelled, LABELLED_SCHEMA))
+    assert dict(tuples(prototypes))["en"] == sum(map(text_vector, english)).tolist()
+    assert identify_language(frame(spark, [(1, "that other cat")]), prototypes).first().lang_pred == "en"
+
+
 def test_without_prototypes_every_language_is_undetermined(spark):
     prototypes = language_prototypes(frame(spark, [], LABELLED_SCHEMA))
     assert tuples(identify_language(frame(spark, [(1, "words")]), prototypes)) == [(1, "und", 0.0)]

@@ -1,8 +1,9 @@
 """Language identification with hyperdimensional profiles (Joshi, Halseth and Kanerva, 2016).
 
 Every letter has a fixed random vector of +1 and -1. A trigram binds its letters' vectors by multiplying them, each
-permuted according to its place. A text is the sum of its trigrams, and a language the sum of its texts. Vectors are
-kept as bits, with 1 for -1, so that binding is an exclusive or.
+permuted according to its place. A text is the sum of its trigrams, each weighted by the logarithm of its count so that
+a flood of one word cannot outvote the rest. A language is the sum of its texts. Vectors are kept as bits, with 1 for
+-1, so that binding is an exclusive or.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ DIMENSIONS = 4096
 # The prototypes go to every task, so more labels than any list of languages has are refused.
 MAX_LANGUAGES = 2000
 
-# What is handled at a time: the bytes or letters whose trigrams are counted, and the trigrams that are bundled.
+# What is handled at a time: the bytes of text whose trigrams are added up, and the trigrams that are bundled.
 COUNTING_STEP = 2**20
 BUNDLING_STEP = 1024
 
@@ -91,16 +92,16 @@ class _Profiles:
 
 
 def text_vector(text: str) -> np.ndarray:
-    """The sum of a text's trigram vectors. Case is ignored, and each word has a gap before and after it."""
-    symbols = _symbols()[np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")]
-    vector = np.zeros(DIMENSIONS, np.int64)
-    for start in range(0, len(symbols), COUNTING_STEP):
-        part = symbols[start : start + COUNTING_STEP + _GRAM - 1].astype(np.uint64)
-        codes = part[:-2] << 2 * _LETTER_BITS | part[1:-1] << _LETTER_BITS | part[2:]
-        trigrams, counts = np.unique(codes[part[1:-1] != _GAP], return_counts=True)
-        for first in range(0, len(trigrams), BUNDLING_STEP):
-            vector += _bundle(trigrams[first : first + BUNDLING_STEP], counts[first : first + BUNDLING_STEP])
-    return vector
+    """The weighted sum of a text's trigram vectors."""
+    return _bundle(*_weighted_trigrams(text))
+
+
+def _weighted_trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams, and the binary digits in their counts. Case is ignored, and gaps surround each word."""
+    symbols = _symbols()[np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")].astype(np.uint64)
+    codes = symbols[:-2] << 2 * _LETTER_BITS | symbols[1:-1] << _LETTER_BITS | symbols[2:]
+    trigrams, counts = np.unique(codes[symbols[1:-1] != _GAP], return_counts=True)
+    return trigrams, np.frexp(counts)[1]
 
 
 def letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -108,16 +109,20 @@ def letter_vectors(letters: np.ndarray) -> np.ndarray:
     return scramble(scramble(letters.astype(np.uint64))[:, None] + np.arange(_WORDS, dtype=np.uint64))
 
 
-def _bundle(trigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _bundle(trigrams: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weighted sum of trigram vectors. A letter is rotated by one word for each letter after it."""
-    by_place = np.stack([trigrams >> place * _LETTER_BITS & (2**_LETTER_BITS - 1) for place in range(_GRAM)])
-    alphabet, letters = np.unique(by_place, return_inverse=True)
-    vectors, bound = letter_vectors(alphabet), np.zeros((len(trigrams), _WORDS), "<u8")
-    for place, chosen in enumerate(letters.reshape(by_place.shape)):
-        bound ^= np.roll(vectors, place, axis=1)[chosen]
-    total = int(counts.sum())
-    bits = np.unpackbits(bound.view(np.uint8), axis=1)
-    return total - 2 * np.einsum("i,ij->j", counts.astype(np.min_scalar_type(total)), bits).astype(np.int64)
+    by_place = [trigrams >> place * _LETTER_BITS & (2**_LETTER_BITS - 1) for place in range(_GRAM)]
+    alphabet = np.union1d(by_place[1], np.uint64(_GAP))
+    unrotated = letter_vectors(alphabet)
+    rotated = [np.roll(unrotated, place, axis=1) for place in range(_GRAM)]
+    vector = np.full(DIMENSIONS, weights.sum(), np.int64)
+    for first in range(0, len(trigrams), BUNDLING_STEP):
+        step = slice(first, first + BUNDLING_STEP)
+        letters = (rotated[place][np.searchsorted(alphabet, by_place[place][step])] for place in range(_GRAM))
+        bits = np.unpackbits(reduce(np.bitwise_xor, letters).view(np.uint8), axis=1)
+        narrow_weights = weights[step].astype(np.min_scalar_type(weights[step].sum()))
+        vector -= 2 * np.einsum("i,ij->j", narrow_weights, bits).astype(np.int64)
+    return vector
 
 
 @cache
@@ -129,13 +134,16 @@ def _symbols() -> np.ndarray:
 
 
 def _bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """No trigram spans two words, so many texts can be joined and their trigrams bundled once."""
+    """Bundling is linear, so the weights of many texts are added up and each trigram is bundled once."""
     sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(DIMENSIONS, np.int64))
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for run in runs_of_size(pc.binary_length(texts).to_numpy(), COUNTING_STEP):
-                sums[lang] += text_vector(b" ".join(texts[run].to_pylist()).decode(errors="replace"))
+                each = (_weighted_trigrams(text.decode(errors="replace")) for text in texts[run].to_pylist())
+                trigrams, weights = map(np.concatenate, zip(*each, strict=True))
+                distinct, places = np.unique(trigrams, return_inverse=True)
+                sums[lang] += _bundle(distinct, np.bincount(places, weights).astype(np.int64))
     for lang, vector in sums.items():
         if vector.any():
             yield pa.record_batch({"lang": [lang], "vector": [vector]})

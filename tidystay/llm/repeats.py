@@ -10,7 +10,7 @@ A bucket too large for that has its copies folded and is cut again with longer q
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -58,17 +58,18 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     bounds = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end"))
     spans = stretches.groupBy("doc_id").agg(*bounds).select("doc_id", _merged("starts", "ends").alias("spans"))
     marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    return marked.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", _outside().alias("kept"))
+    n_bytes = F.length("data").cast("long").alias("n_bytes")
+    return marked.select("doc_id", n_bytes, "spans", _with_data(_outside).alias("kept"))
 
 
 def _repeated_stretches(texts: DataFrame, window: int) -> Iterator[DataFrame]:
     """Tables of ``doc_id``, ``start`` and ``end`` that together cover exactly the repeated bytes."""
     grams = math.ceil(window * 2 / 3)
     whole_texts = texts.where(F.length("data") >= window).withColumn("start", F.lit(0))
-    surveyed = materialize(_surveyed(whole_texts, window, grams).drop("data"))
-    yield _copies(surveyed)
+    segmented = materialize(_segmented(whole_texts, window, grams).drop("data"))
+    yield _copies(segmented)
 
-    shared = materialize(_in_shared_buckets(_originals(surveyed).select("doc_id", F.inline_outer("segments"))))
+    shared = materialize(_in_shared_buckets(_originals(segmented).select("doc_id", F.inline_outer("segments"))))
     total_bytes, is_crowded = shared.agg(F.sum("length"), F.bool_or("crowded")).first()
     ready = [_cut(texts.join(_by_document(shared.where(~F.col("crowded"))), "doc_id"))]
     if is_crowded:
@@ -76,11 +77,11 @@ def _repeated_stretches(texts: DataFrame, window: int) -> Iterator[DataFrame]:
     while is_crowded:
         # With one q-gram per window, a segment is a single window, and its copies are all its repeats.
         is_last, grams = grams == 1, math.ceil(grams / NARROWING)
-        surveyed = materialize(_surveyed(crowd, window, grams))
-        yield _copies(surveyed)
+        segmented = materialize(_segmented(crowd, window, grams))
+        yield _copies(segmented)
         if is_last:
             break
-        shared = materialize(_in_shared_buckets(_cut(_originals(surveyed))))
+        shared = materialize(_in_shared_buckets(_cut(_originals(segmented))))
         more_bytes, is_crowded = shared.agg(F.sum("length"), F.bool_or("crowded")).first()
         total_bytes += more_bytes or 0
         ready.append(shared.where(~F.col("crowded")).drop("crowded"))
@@ -121,12 +122,12 @@ def _doublings(length: int) -> Iterator[int]:
         covered *= 2
 
 
-def _surveyed(stretches: DataFrame, window: int, grams: int) -> DataFrame:
+def _segmented(stretches: DataFrame, window: int, grams: int) -> DataFrame:
     """Stretches of text with their ``end``, a ``digest`` and their ``segments``."""
     fields = "bucket array<long>, offset array<int>, length array<int>, recurs array<boolean>"
-    survey = per_document(partial(window_segments, window=window, grams=grams), fields)
-    surveyed = stretches.select("doc_id", "start", "data", survey("data").alias("found"))
-    return surveyed.select("doc_id", "start", "data", "found.*").select(
+    segments_of = per_document(partial(window_segments, window=window, grams=grams), fields)
+    segmented = stretches.select("doc_id", "start", "data", segments_of("data").alias("found"))
+    return segmented.select("doc_id", "start", "data", "found.*").select(
         "doc_id",
         "start",
         (F.col("start") + F.length("data")).alias("end"),
@@ -164,12 +165,17 @@ def _by_document(segments: DataFrame) -> DataFrame:
 def _cut(stretches: DataFrame) -> DataFrame:
     """Each of the ``segments`` as a row with its own bytes."""
 
-    def piece(segment: Column) -> Column:
-        data = F.substring("data", segment["offset"] + 1, segment["length"])
-        placed = segment.withField("start", F.col("start") + segment["offset"])
-        return placed.withField("data", data).dropFields("offset")
+    def piece(data: Column, segment: Column) -> Column:
+        placed = segment.withField("start", F.col("start") + segment["offset"]).dropFields("offset")
+        return placed.withField("data", F.substring(data, segment["offset"] + 1, segment["length"]))
 
-    return stretches.select("doc_id", F.inline(F.transform("segments", piece)))
+    pieces = _with_data(lambda data: F.transform("segments", lambda segment: piece(data, segment)))
+    return stretches.select("doc_id", F.inline(pieces))
+
+
+def _with_data(expression: Callable[[Column], Column]) -> Column:
+    """Bind ``data`` to a variable. Read from its row inside a loop, a long text would be copied at every turn."""
+    return F.transform(F.array("data"), expression)[0]
 
 
 def _sorted_repeats(segments: pa.Table, window: int) -> pa.Table:
@@ -190,11 +196,11 @@ def _merged(starts: str, ends: str) -> Column:
     return F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
-def _outside() -> Column:
+def _outside(data: Column) -> Column:
     """The ``data`` around the ``spans``. Casts between binary and string keep every byte."""
     gaps = F.zip_with(
         F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", F.length("data")),
-        lambda start, end: F.substring("data", start + 1, end - start).cast("string"),
+        F.array_append("spans.start", F.length(data)),
+        lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
     )
     return F.array_join(gaps, "").cast("binary")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -26,19 +30,31 @@ def split_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def shingles(words: list[bytes], width: int) -> set[tuple[bytes, ...]]:
-    """The distinct runs of ``width`` words. Fewer words make one shingle, and no words none."""
-    return set(zip(*(words[offset:] for offset in range(min(width, len(words)))), strict=False))
-
-
 def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
-    """A 64-bit hash for each of the ``shingles``."""
+    """A 64-bit hash of each distinct run of ``width`` words. Fewer words make one shingle, and no words none."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     combined = hashes
     for offset in range(1, min(width, len(words))):
         combined = scramble(combined[:-1]) + hashes[offset:]
-    combined = np.sort(combined)
-    return combined[run_starts(combined)]
+    return _distinct(combined)
+
+
+def numbered_shingles(texts: Iterable[bytes], width: int) -> list[np.ndarray]:
+    """The shingles of some texts that have words, numbered so that two have one number exactly if they are equal."""
+    word_numbers, windows = defaultdict(count().__next__), []
+    for text in texts:
+        words = split_words(text)
+        filled = np.fromiter(map(word_numbers.__getitem__, words + [b""] * (width - len(words))), np.int32)
+        windows.append(sliding_window_view(filled, width))
+    bounds = np.cumsum([len(rows) for rows in windows])
+    content = pa.py_buffer(b"".join(rows.tobytes() for rows in windows))
+    numbers = pa.Array.from_buffers(pa.binary(4 * width), bounds[-1], [None, content]).dictionary_encode().indices
+    return [_distinct(own) for own in np.split(numbers.to_numpy(), bounds[:-1])]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    in_order = np.sort(values)
+    return in_order[run_starts(in_order)]
 
 
 def bands_needed(threshold: float) -> int:

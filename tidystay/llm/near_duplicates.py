@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystay.llm.corpus import one_row_per_id
-from tidystay.llm.minhash import band_buckets, bands_needed, shingle_hashes, shingles, split_words
+from tidystay.llm.minhash import band_buckets, bands_needed, numbered_shingles, shingle_hashes, split_words
 from tidystay.llm.tasks import per_document
 from tidystay.llm.tiles import with_tiles
 from tidystay.llm.words import as_bytes
@@ -57,11 +57,7 @@ class _Similarity:
 
     def connect(self, block: pa.Table) -> pa.Table:
         """Each ``side`` in a block with the smallest one that it is connected to there, by the shingles themselves."""
-        numbers: dict[tuple[bytes, ...], int] = {}
-        sets = [
-            np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles(split_words(text), self.width)])
-            for text in block["text"].to_pylist()
-        ]
+        sets = numbered_shingles(block["text"].to_pylist(), self.width)
         sides = block["side"].to_numpy()
         roots = self._flood(sets, sides)
         return pa.table({"side": sides[roots != sides], "root": roots[roots != sides]})

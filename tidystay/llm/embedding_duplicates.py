@@ -3,7 +3,7 @@
 Pairs are never listed. Tasks receive bounded tiles of a cell and return counts of links and what is connected:
 
 1. Copies are folded into one vector each. So is, for the purpose of comparing, the tight core of a crowded cell.
-2. Each vector sends 128 signs to its own cells and the probed ones. Most have no possible partner there.
+2. Each vector sends the signs of some projections to its own and its probed cells. Most have no partner there.
 3. Only the others follow with all their components.
 """
 
@@ -32,7 +32,7 @@ from tidystay.sources.scratch import materialize
 # The vectors in one block of a tile. There are enough cells that one holds no more than that on average.
 BLOCK_VECTORS = 1024
 
-SIGN_BITS = 128
+SIGN_BITS = 256
 
 # The share of the allowed misses that the comparison of signs may cause.
 SIGN_MISSES = 0.1

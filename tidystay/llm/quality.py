@@ -71,7 +71,7 @@ def fit_quality_model(
     """Learn from ``labels`` (``doc_id``, and ``quality`` of 1 for good or 0 for bad) which documents are good.
 
     The fit takes at most ``max_rows`` labelled documents, chosen by a hash of their id. Their features are made on
-    the executors and gathered on the driver; a document has at most ``FEATURE_COUNT``, however long it is.
+    the executors and then collected; a document has at most ``FEATURE_COUNT``, however long it is.
 
     Null labels, null ids and labels without a document teach nothing. Of an id's labels the lowest counts, and of its
     texts the greatest. With nothing to learn from, every score is one half.

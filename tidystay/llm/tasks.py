@@ -14,6 +14,19 @@ from pyspark.sql.types import DataType
 
 from tidystay.shipping import ship_library
 
+BATCH_BYTES = 4 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library and, unless the session says otherwise, hand texts to Python in batches of ``BATCH_BYTES``.
+
+    A batch is held several times over, outside the executor's heap.
+    """
+    ship_library(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
 
 def per_batch(function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """A column function from a function of Arrow arrays. ``result`` is its type, written as in SQL."""
@@ -21,7 +34,7 @@ def per_batch(function: Callable[..., pa.Array], result: str) -> Callable[..., C
     def on_batch(*columns: pa.Array) -> pa.Array:
         return function(*columns)
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(on_batch, result)
 
 

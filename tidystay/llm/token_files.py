@@ -30,10 +30,9 @@ from pyspark.sql import functions as F
 
 from tidystay.llm import pfor
 from tidystay.llm.pieces import PieceCache, in_steps, load_tokenizer, read_definition, works_by_piece
-from tidystay.llm.tasks import runs_of_size
+from tidystay.llm.tasks import prepare_workers, runs_of_size
 from tidystay.llm.words import as_bytes
 from tidystay.operators.skew import shuffle_partitions
-from tidystay.shipping import ship_library
 from tidystay.sources import files
 
 MAGIC = b"TOKPFOR1"
@@ -66,7 +65,7 @@ def write_token_files(
         raise FileExistsError(f"{folder}/{MANIFEST}")
     file_system, location = files.resolve(spark, folder)
     file_system.mkdirs(location)
-    ship_library(spark)
+    prepare_workers(spark)
 
     order = ["doc_id", F.xxhash64("text")]
     write = partial(_write_range, _arrow_uri(spark, folder), read_definition(tokenizer_file), end_id)
@@ -89,7 +88,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned 32-bit integers.
     """
     listed = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))["files"]
-    ship_library(spark)
+    prepare_workers(spark)
     read = partial(_read_files, _arrow_uri(spark, folder), listed)
     numbers = spark.range(0, len(listed), numPartitions=max(1, len(listed)))
     return numbers.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

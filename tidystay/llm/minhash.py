@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tidystay.llm.tasks import run_starts, scramble
+from tidystay.llm.tasks import kept_by_worker, run_starts, scramble
 
 # Shingles are hashed onto this many places, which the two permutations rearrange.
 UNIVERSE = 2**22
@@ -46,7 +45,7 @@ def bands_needed(threshold: float) -> int:
     return 1 if threshold == 1 else math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**BAND_ROWS)))
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def permutations(length: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view whose column k is the second one shifted circularly by k."""
     random = np.random.default_rng(0)

@@ -26,6 +26,11 @@ STEP_BYTES = 4 * 2**20
 CACHE_BYTES = 64 * 2**20
 PIECES_PER_CALL = 4096
 
+# Each step adds a chunk of pieces, and more than this many are joined into one.
+CACHE_CHUNKS = 128
+
+_LISTS = pa.list_(pa.int32())
+
 # The characters that the split pattern takes for white space: Python's, without the four ASCII separators.
 WHITE_SPACE = frozenset(filter(str.isspace, map(chr, range(0x3001)))) - set("\x1c\x1d\x1e\x1f")
 
@@ -99,7 +104,7 @@ class PieceCache:
         self._forget()
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._known = pa.table({"piece": pa.array([], pa.large_binary()), "list": pa.array([], _LISTS)})
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """One list for each text. The texts are UTF-8 and not null."""
@@ -115,18 +120,24 @@ class PieceCache:
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The lists of distinct pieces. The known ones are probed against these, whose hash table is far smaller."""
-        known, lists = self._known
-        found = pc.index_in(known, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-
-        parts = [lists]
+        found = pc.index_in(self._known["piece"], distinct)
+        seen, parts = found.drop_null().to_numpy(), self._known["list"].filter(found.is_valid()).chunks
+        unseen = np.delete(np.arange(len(distinct)), seen)
+        parts.append(self._learn(distinct.take(unseen)))
+        places = np.empty(len(distinct), np.int64)
+        places[np.concatenate([seen, unseen])] = np.arange(len(distinct))
+        return pa.concat_arrays(parts).take(places)
+
+    def _learn(self, new: pa.Array) -> pa.ListArray:
+        """The lists of new pieces. They are remembered as a chunk of their own, so the known ones are not copied."""
+        parts = [pa.array([], _LISTS)]
         for first in range(0, len(new), PIECES_PER_CALL):
             some = new.slice(first, PIECES_PER_CALL).to_numpy(zero_copy_only=False)
-            parts.append(pa.array(self._compute([piece.decode(errors="replace") for piece in some]), lists.type))
-        known, lists = self._known = pa.concat_arrays([known, new]), pa.concat_arrays(parts)
-        if known.nbytes + lists.nbytes > CACHE_BYTES:
+            parts.append(pa.array(self._compute([piece.decode(errors="replace") for piece in some]), _LISTS))
+        lists = pa.concat_arrays(parts)
+        self._known = pa.concat_tables([self._known, pa.table({"piece": new, "list": lists})])
+        if self._known.nbytes > CACHE_BYTES:
             self._forget()
-        return lists.take(places)
+        elif self._known["piece"].num_chunks > CACHE_CHUNKS:
+            self._known = self._known.combine_chunks()
+        return lists

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterator
+from functools import wraps
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -16,6 +20,11 @@ from tidystay.shipping import ship_library
 
 BATCH_BYTES = 4 * 2**20
 
+Model = TypeVar("Model")
+
+# The models that this worker holds, each with the stage that built it.
+_models: dict[Hashable, tuple[int | None, object]] = {}
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library and, unless the session says otherwise, hand texts to Python in batches of ``BATCH_BYTES``.
@@ -49,6 +58,32 @@ def per_document(function: Callable[..., object], result: str) -> Callable[...,
     return per_batch(on_batch, result)
 
 
+def kept_by_worker(build: Callable[..., Model]) -> Callable[..., Model]:
+    """Keep a large model from one task to the next, until a later stage builds another.
+
+    Workers outlive jobs, so with a plain cache each would end up holding the models of every operator that it ran.
+    """
+
+    @wraps(build)
+    def kept(*arguments: Hashable) -> Model:
+        if (key := (build, arguments)) not in _models:
+            stage = task.stageId() if (task := TaskContext.get()) else None
+            for earlier in [other for other, (built_in, _) in _models.items() if built_in != stage]:
+                del _models[earlier]
+            gc.collect()
+            release_memory()
+            _models[key] = stage, build(*arguments)
+        return _models[key][1]
+
+    return kept
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and NumPy allocate apart, and cannot use what the other freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def runs_of_size(sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Cut items of the given sizes into consecutive runs that exceed ``most`` by less than their last item."""
     before = np.cumsum(sizes, dtype=np.int64) - sizes

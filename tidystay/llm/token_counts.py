@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidystay.functions.text import ColumnOrName
 from tidystay.llm.pieces import WHITE_SPACE, PieceCache, in_steps, load_tokenizer, read_definition, works_by_piece
-from tidystay.llm.tasks import per_batch
+from tidystay.llm.tasks import kept_by_worker, per_batch
 from tidystay.llm.words import as_bytes
 
 REMEMBERED_PAIRS = 2**18
@@ -99,7 +99,7 @@ def _tables(definition: str, texts: pa.Array) -> Iterator[np.ndarray]:
             yield table
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _piece_additions(definition: str) -> PieceCache:
     counter = PrefixCounter(definition)
     return PieceCache(lambda pieces: [list(map(sub, counts[1:], counts)) for counts in map(counter.counts, pieces)])

@@ -17,7 +17,7 @@ import json
 import struct
 import uuid
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate, chain
 from urllib.parse import quote
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidystay.llm import pfor
 from tidystay.llm.pieces import PieceCache, in_steps, load_tokenizer, read_definition, works_by_piece
-from tidystay.llm.tasks import prepare_workers, runs_of_size
+from tidystay.llm.tasks import kept_by_worker, prepare_workers, release_memory, runs_of_size
 from tidystay.llm.words import as_bytes
 from tidystay.operators.skew import shuffle_partitions
 from tidystay.sources import files
@@ -150,7 +150,7 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """The ids of each text. A worker keeps its encoder, and what that has seen, from one task to the next."""
     tokenizer = load_tokenizer(definition)
@@ -182,6 +182,7 @@ def _write_range(
             ids = np.insert(lists.values.to_numpy().view(np.uint32), bounds[1:], end_id)
             writer.add(step["doc_id"].to_numpy(), np.diff(bounds) + 1, ids)
         totals = writer.finish()
+    release_memory()
     yield pa.RecordBatch.from_pylist([{"part": part, "name": name} | totals])
 
 

@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
+from tidystay.llm import embedding_duplicates, near_duplicates
+from tidystay.llm.tiles import with_tiles
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
@@ -19,3 +22,18 @@ def encode(tokenizer_dir):
     """The library's own ids for a whole text."""
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch) -> list[int]:
+    """The number of rows that each tiling sends to tasks during the test."""
+    counts = []
+
+    def counted(*arguments):
+        tiled = with_tiles(*arguments)
+        counts.append(tiled.count())
+        return tiled
+
+    for module in (embedding_duplicates, near_duplicates):
+        monkeypatch.setattr(module, "with_tiles", counted)
+    return counts

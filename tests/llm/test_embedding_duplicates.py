@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.samples import frame, write_tables
-from tests.support import compare_with_sql, dicts, tuples
+from tests.llm.samples import frame, smallest_reached, write_tables
+from tests.support import compare_with_sql, dicts, in_order, tuples
 from tidystay.llm import embedding_duplicates
 from tidystay.llm.embedding_duplicates import embedding_classes
 from tidystay.llm.lattice import LatticeHash, nearest_points, neighbour_steps, unit
@@ -33,6 +33,16 @@ def hard_cases():
     return list(enumerate([*sound, *unsound, [1.0, 2.0], [1.0, 2.1], [1.0, 2.0, 0.0]]))
 
 
+def all_pairs(vectors):
+    linked = unit(vectors) @ unit(vectors).T >= 0.9
+    roots = smallest_reached(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    return in_order((vec_id, int(linked[vec_id].sum()) - 1, root, root == vec_id) for vec_id, root in roots.items())
+
+
+def classes_of(spark, vectors):
+    return tuples(embedding_classes(frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")))
+
+
 def test_no_neighbour_of_the_decoded_point_is_nearer():
     places = np.random.default_rng(1).normal(0, 2, (500, 8))
     points = nearest_points(places)
@@ -59,6 +69,27 @@ def test_classes_equal_those_of_all_pairs(spark, tmp_path, monkeypatch, block_ve
     compare_with_sql(spark, near_duplicate_embeddings, write_tables(tmp_path, embeddings=embeddings))
 
 
+def test_floods_that_share_cells_are_not_compared_with_each_other(spark, monkeypatch, tiled_rows):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", 24)
+    chance = np.random.default_rng(4)
+    one = unit(chance.standard_normal((1, 64)))
+    centres = np.vstack([one, turned(one, 0.8, chance)])
+    floods, friends = turned(centres[[0, 1] * 200], 0.999, chance), turned(centres[[0, 1] * 3], 0.96, chance)
+    vectors = np.vstack([floods, floods[:3], friends, friends[:1]])
+    assert classes_of(spark, vectors) == all_pairs(vectors)
+    assert sum(tiled_rows) <= 3 * len(vectors)
+
+
+def test_floods_that_are_partly_linked_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", 24)
+    chance = np.random.default_rng(5)
+    one = unit(chance.standard_normal((1, 64)))
+    centres = np.vstack([one, turned(one, 0.905, chance)])
+    floods, ring = turned(centres[[0, 1] * 70], 0.995, chance), turned(centres[[0, 1] * 4], 0.905, chance)
+    vectors = chance.permutation(np.vstack([floods, floods[:3], ring, ring[:2]]))
+    assert classes_of(spark, vectors) == all_pairs(vectors)
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     chance = np.random.default_rng(3)
     above, below = unit(chance.standard_normal((2, 1000, 64)))

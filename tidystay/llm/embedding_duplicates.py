@@ -2,9 +2,9 @@
 
 Pairs are never listed. Tasks receive bounded tiles of a cell and return counts of links and what is connected:
 
-1. Copies are folded into one vector each. So is, for the purpose of comparing, the tight core of a crowded cell.
-2. Each vector sends the signs of some projections to its own and its probed cells. Most have no partner there.
-3. Only the others follow with all their components.
+1. Copies are folded into one vector each. The tight cores of crowded cells are taken out and linked as wholes.
+2. Each other vector sends the signs of some projections to its own and its probed cells. Most have no partner there.
+3. Only those that may have one follow with all their components.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidystay.llm.corpus import one_row_per_id
+from tidystay.llm.floods import Cores, find_cores
 from tidystay.llm.lattice import LatticeHash, projection, unit
 from tidystay.llm.tiles import with_tiles
 from tidystay.operators.components import component_roots, with_group_id
+from tidystay.operators.reshape import union_all
 from tidystay.operators.skew import join_measured, join_summary
 from tidystay.shipping import ship_library
 from tidystay.sources.scratch import materialize
@@ -37,6 +39,9 @@ SIGN_BITS = 256
 # The share of the allowed misses that the comparison of signs may cause.
 SIGN_MISSES = 0.1
 
+# Some of a vector's links, counted, and a side that they connect its own side with.
+_LINKS_SCHEMA = "vec_id long, links long, side long, root long"
+
 
 def embedding_classes(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.999) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vec_id`` and ``embedding``.
@@ -61,13 +66,12 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.9, recall: flo
     vectors = materialize(named.mapInArrow(search.describe, described))
     copies = vectors.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     folded = materialize(copies.join(vectors.select("vec_id", "signs", "cells"), "vec_id"))
-    originals = _with_sides(folded, vectors, threshold)
+    cores = find_cores(folded, vectors, threshold, BLOCK_VECTORS)
+    originals = _with_sides(folded, cores)
 
-    suspects = _tiles(originals, "signs").applyInArrow(lambda tile: search.suspects(tile), "vec_id long").distinct()
-    facts = originals.join(suspects, "vec_id").select("vec_id", "side", "copies", "cells")
-    candidates = materialize(join_measured(vectors.select("vec_id", "vector"), facts, ["vec_id"]))
-    tiles, outcome = _tiles(candidates, "copies", "vector"), "vec_id long, links long, side long, root long"
-    found = materialize(tiles.applyInArrow(lambda tile: search.links(tile), outcome))
+    in_cells = _links_in_cells(originals.where(~F.col("in_core")), vectors, search)
+    with_cores = _links_with_cores(cores, cores.visitors(originals, vectors, threshold), search) if cores else []
+    found = materialize(union_all([in_cells, *with_cores]))
 
     counted = originals.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
     linked = with_group_id(counted, "side", component_roots(found.select("side", "root")))
@@ -81,44 +85,50 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.9, recall: flo
     )
 
 
-def _tiles(vectors: DataFrame, *payload: str) -> GroupedData:
-    """Each vector in all its cells, grouped into tiles."""
-    members = vectors.select("vec_id", "side", F.lit(1).alias("load"), F.explode("cells").alias("cell"), *payload)
-    return with_tiles(members, "cell", "vec_id", BLOCK_VECTORS).drop("cell", "load").groupBy("tile")
-
-
-def _with_sides(originals: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+def _with_sides(originals: DataFrame, cores: Cores | None) -> DataFrame:
     """Add the ``side`` of vectors that are all linked with each other, named by its smallest id, and its ``side_size``.
 
-    Vectors within half the threshold's angle of one centre are such a side. So a flood of near copies, which all
-    have the same largest cell, is counted without comparing its pairs. Any other vector is a side with its copies.
+    A core is such a side. A vector that is not ``in_core`` is one with its copies.
     """
-    alone = originals.withColumns({"side": F.col("vec_id"), "side_size": F.col("copies")})
-    placed = originals.select("vec_id", "copies", F.explode("cells").alias("cell"))
-    crowded = materialize(placed.groupBy("cell").count().where(F.col("count") > 2 * BLOCK_VECTORS))
-    if crowded.isEmpty():
-        return alone
-    largest = F.max(F.struct("count", "cell"))["cell"].alias("cell")
-    homes = join_summary(placed, crowded, ["cell"]).groupBy("vec_id", "copies").agg(largest)
-    crowd = materialize(join_measured(vectors.select("vec_id", "vector"), homes, ["vec_id"]))
-
-    components = crowd.select("cell", F.posexplode("vector").alias("dimension", "value"))
-    sums = components.groupBy("cell", "dimension").agg(F.sum("value").alias("value"))
-    centre = F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"]
-    centres = sums.groupBy("cell").agg(centre.alias("centre"))
-    cosine = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector") * _dot("centre", "centre")))
-    in_core = join_measured(crowd, centres, ["cell"]).where(cosine > math.sqrt((1 + threshold) / 2) + 1e-9)
-    cores = materialize(in_core.select("cell", "vec_id", "copies"))
-
-    totals = cores.groupBy("cell").agg(F.min("vec_id").alias("core"), F.sum("copies").alias("core_size"))
-    joined = alone.join(join_summary(cores, totals, ["cell"]).select("vec_id", "core", "core_size"), "vec_id", "left")
-    sides = {"side": F.coalesce("core", "side"), "side_size": F.coalesce("core_size", "side_size")}
-    return materialize(joined.withColumns(sides).select(*alone.columns))
-
-
-def _dot(one: str, other: str) -> Column:
-    products = F.zip_with(one, other, lambda left, right: left.cast("double") * right)
-    return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+    if cores is None:
+        return originals.withColumns({"side": F.col("vec_id"), "side_size": F.col("copies"), "in_core": F.lit(False)})
+    sized = join_summary(cores.members, cores.shapes, ["core"]).select("vec_id", "core", "core_size")
+    sides = {
+        "side": F.coalesce("core", "vec_id"),
+        "side_size": F.coalesce("core_size", "copies"),
+        "in_core": F.col("core").isNotNull(),
+    }
+    return materialize(originals.join(sized, "vec_id", "left").withColumns(sides).drop("core", "core_size"))
+
+
+def _links_in_cells(originals: DataFrame, vectors: DataFrame, search: _Search) -> DataFrame:
+    """The links between vectors that meet in a cell."""
+    cell = F.explode("cells").alias("cell")
+    by_signs = _tiles(originals.select(cell, "vec_id", "side", "signs"), "cell")
+    suspects = by_signs.applyInArrow(lambda tile: search.suspects(tile), "vec_id long").distinct()
+    facts = originals.join(suspects, "vec_id").select("vec_id", "side", "copies", "cells")
+    candidates = materialize(join_measured(vectors.select("vec_id", "vector"), facts, ["vec_id"]))
+    in_full = _tiles(candidates.select(cell, "vec_id", "side", "copies", "vector"), "cell")
+    return in_full.applyInArrow(lambda tile: search.cell_links(tile), _LINKS_SCHEMA)
+
+
+def _links_with_cores(cores: Cores, visitors: DataFrame, search: _Search) -> list[DataFrame]:
+    """The links between cores and their visitors. Those of a visitor that links with all members are just sums."""
+    members, sure = cores.members.withColumn("side", F.col("core")), visitors.where("links_all")
+    gains = sure.groupBy("core").agg(F.sum("copies").alias("links"))
+    summed = [sure.withColumnRenamed("core_size", "links"), join_summary(members, gains, ["core"])]
+
+    unsure = visitors.where(~F.col("links_all"))
+    hosts = join_summary(members, unsure.select("core").distinct(), ["core"])
+    meeting = union_all(rows.select("core", "vec_id", "side", "copies", "vector") for rows in (hosts, unsure))
+    compared = _tiles(materialize(meeting), "core").applyInArrow(lambda tile: search.core_links(tile), _LINKS_SCHEMA)
+    return [compared, *(rows.select("vec_id", "links", "side", F.col("core").alias("root")) for rows in summed)]
+
+
+def _tiles(members: DataFrame, group: str) -> GroupedData:
+    """The vectors of each group, in tiles."""
+    tiled = with_tiles(members.withColumn("load", F.lit(1)), group, "vec_id", BLOCK_VECTORS)
+    return tiled.drop(group, "load").groupBy("tile")
 
 
 @dataclass(frozen=True)
@@ -171,13 +181,12 @@ class _Search:
         close = signs @ signs.T >= SIGN_BITS - 2 * self.most_differing_signs
         return tile.select(["vec_id"]).filter((close & _due(tile)).any(axis=1))
 
-    def links(self, tile: pa.Table) -> pa.Table:
-        """For each vector with a link in the tile: the links that count here, and the least side that it reaches."""
+    def cell_links(self, tile: pa.Table) -> pa.Table:
+        """The links in a tile of a cell."""
         directions = unit(_matrix(tile["vector"].combine_chunks()))
         cell, cells = tile["tile"][0]["cell"].as_py(), self.hashing.cells(directions)
         at_home = (cells[:, :, 0] == cell).any(axis=1)
-        linked = np.triu(directions @ directions.T >= self.threshold) & _due(tile) & (at_home | at_home[:, None])
-        linked |= linked.T
+        linked = self._close(directions) & _due(tile) & (at_home | at_home[:, None])
 
         # A pair meets in each cell that is home to one of the two. It counts in the least of those.
         met_before = np.zeros_like(linked)
@@ -185,12 +194,27 @@ class _Search:
             hosts = np.flatnonzero(table[0] < cell)
             for visited in table:
                 met_before[hosts] |= table[0, hosts, None] == visited
-        counted = linked & ~met_before & ~met_before.T
-        links = np.einsum("ij,j->i", counted, tile["copies"].to_numpy())
-
-        roots = _least_reached(linked, tile["side"].to_numpy())
-        found = pa.table({"vec_id": tile["vec_id"], "links": links, "side": tile["side"], "root": roots})
-        return found.filter(linked.any(axis=1))
+        return _tallied(tile, linked, linked & ~met_before & ~met_before.T)
+
+    def core_links(self, tile: pa.Table) -> pa.Table:
+        """The links between a core's members and its visitors in a tile."""
+        is_member = tile["side"].to_numpy() == tile["tile"][0]["core"].as_py()
+        close = self._close(unit(_matrix(tile["vector"].combine_chunks())))
+        linked = close & _due(tile) & (is_member != is_member[:, None])
+        return _tallied(tile, linked, linked)
+
+    def _close(self, directions: np.ndarray) -> np.ndarray:
+        """The pairs that reach the threshold. Each is judged once, so rounding cannot link it in one direction only."""
+        close = np.triu(directions @ directions.T >= self.threshold)
+        return close | close.T
+
+
+def _tallied(tile: pa.Table, linked: np.ndarray, counted: np.ndarray) -> pa.Table:
+    """For each vector that is ``linked`` in a tile: the links ``counted`` there, and the least side that it reaches."""
+    links = np.einsum("ij,j->i", counted, tile["copies"].to_numpy())
+    roots = _least_reached(linked, tile["side"].to_numpy())
+    found = pa.table({"vec_id": tile["vec_id"], "links": links, "side": tile["side"], "root": roots})
+    return found.filter(linked.any(axis=1))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -57,6 +57,27 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_bytes):
     assert tuples(near_duplicate_classes(frame(spark, rows), 0.85)) == all_pairs(rows, 85)
 
 
+def test_two_floods_just_short_of_linking_are_not_compared_with_each_other(spark, monkeypatch, tiled_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 2**14)
+    versions = [f"{prose(130, 1)} {prose(15, seed)}" for seed in (2, 3)]
+    rows = [(number, f"{versions[number % 2]} {number}") for number in range(400)] + [(400, prose(100, 1))]
+    assert tuples(near_duplicate_classes(frame(spark, rows), 0.85)) == all_pairs(rows, 85)
+    assert sum(tiled_rows) <= len(rows)
+
+
+def test_splitting_a_pool_of_filled_in_forms_loses_no_link(spark, monkeypatch, tiled_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 2**13)
+    chance, form, rows = random.Random(1), words(120, 1), []
+    for number in range(300):
+        form[10:100:20] = [f"choice{chance.randrange(7)}" for _ in range(5)]
+        rows.append((number, " ".join(form[: chance.randint(108, 120)])))
+    expected = all_pairs(rows, 85)
+    assert 50 < sum(is_kept for *_, is_kept in expected) < len(rows) - 50
+    assert tuples(near_duplicate_classes(frame(spark, rows), 0.85)) == expected
+    # Unsplit, these pools send about 43,000 rows to their tiles.
+    assert sum(tiled_rows) < 15_000
+
+
 def test_dropping_keeps_one_row_of_each_class_with_all_columns(spark):
     rows = [(1, prose(100, 1)), (2, edited(words(100, 1), 2, 2)), (3, edited(words(100, 1), 9, 3)), *odd_rows()]
     documents = frame(spark, rows)

@@ -5,7 +5,8 @@ of a pool's texts and return only which of them are connected:
 
 1. Copies are folded into one text each.
 2. Every text visits its largest pool. That connects nearly all near copies, in time linear in their number.
-3. Pools that still hold texts which are neither connected nor have met are compared in full, tile by tile.
+3. Crowded pools are thinned out and split, by bounds on the overlap that lose no link.
+4. Pools that still hold texts which are neither connected nor have met are compared in full, tile by tile.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidystay.llm.corpus import one_row_per_id
 from tidystay.llm.minhash import band_buckets, bands_needed, shingle_hashes, shingles, split_words
 from tidystay.llm.tasks import per_document
-from tidystay.llm.tiles import with_tiles
+from tidystay.llm.tiles import group_loads, tiled_load, with_tiles
 from tidystay.llm.words import as_bytes
 from tidystay.operators.components import component_roots, with_group_id
 from tidystay.operators.skew import join_list, join_measured, join_summary
@@ -32,6 +33,9 @@ from tidystay.sources.scratch import materialize
 BLOCK_BYTES = 2**20
 FEWEST_TEXTS, MOST_TEXTS = 4, 2048
 
+# A pool with more blocks than this outside its largest side is worth splitting before it is tiled.
+CONTESTED_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class _Similarity:
@@ -131,7 +135,9 @@ def _classes(documents: DataFrame, threshold: float, shingle_words: int) -> Data
     grouped = with_group_id(placed, "doc_id", _roots(visits, similarity))
     sides = materialize(grouped.withColumnRenamed("group_id", "side"))
 
-    unsettled = _without_loners(materialize(_unsettled(members.join(sides, "doc_id"))), candidates, similarity)
+    unsettled = materialize(_unsettled(members.join(sides, "doc_id")))
+    if not unsettled.where("crowded").isEmpty():
+        unsettled = _split_contested(_without_loners(unsettled, candidates, similarity), candidates, similarity)
     tiled = with_tiles(unsettled, "pool", "doc_id", BLOCK_BYTES)
     late_roots = _roots(join_measured(candidates, tiled.select("doc_id", "side", "tile"), ["doc_id"]), similarity)
     classes = with_group_id(sides, "side", late_roots).select(F.col("doc_id").alias("original"), "group_id")
@@ -185,14 +191,61 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: _Similarit
 
     Unrelated texts that quote one passage crowd a pool. This clears them in linear time and loses no link.
     """
-    crowd = members.where("crowded").select("doc_id")
-    if crowd.isEmpty():
-        return members
-    shingle = F.explode_outer(per_document(similarity.hashes, "array<long>")("text")).alias("shingle")
-    occurrences = join_list(texts, crowd.distinct(), "left_semi").select("doc_id", shingle)
+    occurrences = _occurrences(members.where("crowded"), texts, similarity)
     owners = occurrences.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"))
     own_counts = owners.where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
 
     size, own = F.col("n_shingles"), F.zeroifnull("own")
     may_link = similarity.reached(size - own, F.greatest(size, F.col("fewest_shingles") + own))
     return materialize(members.join(own_counts, "doc_id", "left").where(~F.col("crowded") | may_link))
+
+
+def _split_contested(members: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Regroup the pools that no single side dominates, such as floods of two versions of one page.
+
+    Their tiles would grow with the square of their size. Both groupings hold every link, so the cheaper one is taken.
+    """
+    contested = group_loads(members, "pool").where(F.col("stray_load") > CONTESTED_BLOCKS * BLOCK_BYTES).select("pool")
+    if contested.isEmpty():
+        return members
+    crowd = materialize(join_summary(members, contested, ["pool"]))
+    regrouped = materialize(_prefix_pools(crowd, texts, similarity))
+    if tiled_load(regrouped, "pool", BLOCK_BYTES) >= tiled_load(crowd, "pool", BLOCK_BYTES):
+        return members
+    return join_summary(members, contested, ["pool"], "left_anti").select(*regrouped.columns).unionByName(regrouped)
+
+
+def _prefix_pools(crowd: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    """New pools, in one of which any two linked texts of different sides meet, by the rarest shingle that they share.
+
+    They have at most that shingle and the commoner ones in common, and each one's ``rarer`` shingles are missing from
+    the other. So only a text's few rarest shingles can bring it a link, and only with a text of about its size.
+    """
+    facts = crowd.select("doc_id", "side", "n_shingles", "load").distinct()
+    occurrences = materialize(_occurrences(facts, texts, similarity))
+    has_two_sides = (F.min("side") != F.max("side")).alias("has_two_sides")
+    shared = occurrences.groupBy("shingle").agg(F.count("*").alias("texts"), has_two_sides).where("has_two_sides")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("texts"), "shingle")
+    ranked = join_summary(occurrences, shared, ["shingle"]).select(
+        "doc_id", "shingle", F.row_number().over(commonest_first).alias("most_common")
+    )
+
+    # The sizes of two linked texts lie on the same step or on neighbouring ones.
+    size, most_common = F.col("n_shingles"), F.col("most_common")
+    step = F.floor(F.log(1.01 / float(similarity.threshold), size))
+    bucket = F.explode(F.array(F.xxhash64("shingle", step), F.xxhash64("shingle", step + 1))).alias("bucket")
+    rarest = ranked.join(facts, "doc_id").where(similarity.reached(most_common, size))
+    prefixes = materialize(rarest.select(*facts.columns, (size - most_common).alias("rarer"), bucket))
+
+    bounds = prefixes.groupBy("bucket").agg(F.min(size).alias("least_size"), F.min("rarer").alias("least_rarer"))
+    least_union = F.greatest(size + F.col("least_rarer"), F.col("least_size") + F.col("rarer"))
+    hopeful = join_summary(prefixes, bounds, ["bucket"]).where(similarity.reached(size - F.col("rarer"), least_union))
+    pools = hopeful.groupBy("bucket").agg(F.xxhash64(F.min("doc_id")).alias("pool"), has_two_sides)
+    return join_summary(hopeful, pools.where("has_two_sides"), ["bucket"]).select("pool", *facts.columns).distinct()
+
+
+def _occurrences(members: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    """``doc_id``, ``side`` and the hash of each ``shingle``, for the texts of some members."""
+    shingle = F.explode_outer(per_document(similarity.hashes, "array<long>")("text")).alias("shingle")
+    chosen = join_measured(texts, members.select("doc_id", "side").distinct(), ["doc_id"])
+    return chosen.select("doc_id", "side", shingle)

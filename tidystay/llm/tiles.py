@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from tidystay.operators.skew import join_measured
 
 
+def group_loads(members: DataFrame, group: str) -> DataFrame:
+    """Each group's largest side as ``main_side``, the ``main_load`` of that, and the ``stray_load`` of the others."""
+    sides = members.groupBy(group, "side").agg(F.sum("load").alias("load"))
+    return sides.groupBy(group).agg(
+        F.max(F.struct("load", "side"))["side"].alias("main_side"),
+        F.max("load").alias("main_load"),
+        (F.sum("load") - F.max("load")).alias("stray_load"),
+    )
+
+
+def tiled_load(members: DataFrame, group: str, block_load: int) -> float:
+    """Roughly the load of all tiles together: a group is moved once for each block of its strays."""
+    moves = F.ceil(F.col("stray_load") / block_load).cast("double")
+    return group_loads(members, group).agg(F.sum(moves * (F.col("main_load") + F.col("stray_load")))).first()[0] or 0
+
+
 def with_tiles(members: DataFrame, group: str, member: str, block_load: int) -> DataFrame:
     """Repeat rows with a ``tile`` so that any two members of a group meet in one, unless they have the same ``side``.
 
@@ -15,13 +31,12 @@ def with_tiles(members: DataFrame, group: str, member: str, block_load: int) ->
     one is hashed into blocks, and a tile holds one or two of them; a row's own is ``block``. The group's largest side
     gets blocks of its own, which never meet each other, so the work on a flood of copies and a few strays is linear.
     """
-    sides = members.groupBy(group, "side").agg(F.sum("load").alias("load"))
-    groups = sides.groupBy(group).agg(F.sum("load").alias("total"), F.max(F.struct("load", "side")).alias("largest"))
-    crowded = groups.where(F.col("total") > 2 * block_load).select(
+    loads = group_loads(members, group)
+    crowded = loads.where(F.col("main_load") + F.col("stray_load") > 2 * block_load).select(
         group,
-        F.col("largest.side").alias("main_side"),
-        F.ceil(F.col("largest.load") / block_load).alias("main_blocks"),
-        F.ceil((F.col("total") - F.col("largest.load")) / block_load).alias("stray_blocks"),
+        "main_side",
+        F.ceil(F.col("main_load") / block_load).alias("main_blocks"),
+        F.ceil(F.col("stray_load") / block_load).alias("stray_blocks"),
     )
 
     stray_blocks, main_blocks = F.coalesce("stray_blocks", F.lit(1)), F.zeroifnull("main_blocks")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.concurrency import together
-from tidystay.functions.text import any_unclean, has_currency_sign, is_blank, record_key, row_hash
+from tidystay.functions.text import any_unclean, apart_from_key, has_currency_sign, is_blank, record_key, row_hash
 from tidystay.operators.checks import changed_columns, measure
+from tidystay.operators.lots import reduce_by_key
 from tidystay.operators.reshape import by_table, named, side_by_side, stacked
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.upsert import upsert, usable_stored
@@ -86,20 +87,20 @@ def upsert_summary(stored: DataFrame, raw: DataFrame, written: DataFrame, profil
     Only keys and hashes are shuffled.
     """
     sides = {"stored": usable_stored(stored, profile), "delivered": ready_to_merge(raw, profile), "written": written}
-    content = row_hash(profile.treated_columns).alias("content")
+    content = row_hash(apart_from_key(profile.columns, profile.key, profile.identity)).alias("content")
     was_stored, was_delivered, was_written = (F.col(side) > 0 for side in sides)
     totals = [F.sum(side).alias(side) for side in sides]
-    keys = (
-        stacked({side: rows.select(profile.key, content) for side, rows in sides.items()})
-        .groupBy(profile.key, "content")
-        .agg(*totals)
-        .groupBy(profile.key)
-        .agg(
+
+    def compare(rows: DataFrame, key: list[str]) -> DataFrame:
+        variants = rows.groupBy(*key, "content").agg(*totals)
+        return variants.groupBy(*key).agg(
             F.bool_or(was_written & was_delivered).alias("as_delivered"),
             F.bool_or(was_written & was_stored).alias("as_stored"),
             *totals,
         )
-    )
+
+    hashes = stacked({side: rows.select(profile.key, content) for side, rows in sides.items()})
+    keys = reduce_by_key(hashes, [profile.key], compare)
     expected = was_stored | was_delivered
     is_right = F.when(was_delivered, F.col("as_delivered")).otherwise(F.col("as_stored"))
     faults = {

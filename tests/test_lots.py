@@ -8,7 +8,7 @@ from tests.support import compare_with_sql, listing, night, plan_of, stored, tup
 from tidystay.operators import lots
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.upsert import greatest_per_key, upsert
-from tidystay.plans import verification
+from tidystay.plans import batches, verification
 from tidystay.profiles import CALENDAR
 from tidystay.sources.inputs import read_raw, read_stored
 
@@ -78,3 +78,10 @@ def test_a_crowded_key_is_spread_and_thinned_before_it_is_gathered(spark, tmp_pa
 
 def test_a_large_upsert_of_odd_rows_is_verified(spark, awkward_data):
     compare_with_sql(spark, verification.upsert_then_verify, awkward_data)
+
+
+def test_a_feed_is_merged_without_holding_the_stored_keys(spark, calendars, awkward_data):
+    keys = batches.stored_keys(calendars[0].union(calendars[0]), CALENDAR)
+    assert not holds_scanned_nights(plan_of(keys))
+    assert keys.count() == 400
+    compare_with_sql(spark, batches.merge_feeds_into_treated, awkward_data)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidystay.concurrency import together
 from tidystay.functions.parsing import is_amount, valid_date
 from tidystay.functions.text import is_blank
+from tidystay.operators.lots import reduce_by_key
 from tidystay.operators.reshape import by_table
 from tidystay.operators.skew import join_list
 from tidystay.operators.stages import ready_to_merge
@@ -129,13 +130,19 @@ def _newer_updates(feed: DataFrame, merged: DataFrame, profile: TableProfile) ->
     return latest.join(standing, profile.key, "left").where(is_newer).select(*profile.treated_columns, *FEED_ORDER)
 
 
+def stored_keys(stored: DataFrame, profile: TableProfile) -> DataFrame:
+    """Each record key that a merge can address, once."""
+    keys = usable_stored(stored, profile).select(profile.key)
+    return reduce_by_key(keys, [profile.key], lambda rows, key: rows.dropDuplicates(key))
+
+
 def _with_updates(stored: DataFrame, updates: DataFrame, profile: TableProfile) -> tuple[DataFrame, int]:
     """A table after some updates, and its number of keys before them.
 
     A table that a load wrote has one row per key, so its rows are copied without being compared or shuffled.
     """
     if stored.columns != profile.loaded_schema.names:
-        return upsert(stored, updates, profile), usable_stored(stored, profile).select(profile.key).distinct().count()
+        return upsert(stored, updates, profile), stored_keys(stored, profile).count()
     return join_list(stored, updates.select(profile.key), "left_anti").unionByName(stamped(updates)), stored.count()
 
 

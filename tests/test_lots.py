@@ -8,7 +8,7 @@ from tests.support import compare_with_sql, listing, night, plan_of, stored, tup
 from tidystay.operators import lots
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.upsert import greatest_per_key, upsert
-from tidystay.plans import batches, verification
+from tidystay.plans import availability, batches, verification
 from tidystay.profiles import CALENDAR
 from tidystay.sources.inputs import read_raw, read_stored
 
@@ -85,3 +85,8 @@ def test_a_feed_is_merged_without_holding_the_stored_keys(spark, calendars, awkw
     assert not holds_scanned_nights(plan_of(keys))
     assert keys.count() == 400
     compare_with_sql(spark, batches.merge_feeds_into_treated, awkward_data)
+
+
+def test_occupancy_sorts_nights_only_after_dealing_them_out(spark, data_dir, awkward_data):
+    assert not holds_scanned_nights(plan_of(availability.occupancy_rollup(spark, data_dir)))
+    compare_with_sql(spark, availability.occupancy_rollup, awkward_data)

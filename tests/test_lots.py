@@ -8,7 +8,7 @@ from tests.support import compare_with_sql, listing, night, plan_of, stored, tup
 from tidystay.operators import lots
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.upsert import greatest_per_key, upsert
-from tidystay.plans import availability, batches, verification
+from tidystay.plans import availability, batches, load, verification
 from tidystay.profiles import CALENDAR
 from tidystay.sources.inputs import read_raw, read_stored
 
@@ -90,3 +90,11 @@ def test_a_feed_is_merged_without_holding_the_stored_keys(spark, calendars, awkw
 def test_occupancy_sorts_nights_only_after_dealing_them_out(spark, data_dir, awkward_data):
     assert not holds_scanned_nights(plan_of(availability.occupancy_rollup(spark, data_dir)))
     compare_with_sql(spark, availability.occupancy_rollup, awkward_data)
+
+
+def test_a_load_is_accounted_for_in_one_shuffle(spark, calendars, awkward_data):
+    account = load._account(*calendars, CALENDAR)
+    assert plan_of(account).count("Exchange hashpartitioning") == 1
+    assert not holds_scanned_nights(plan_of(account))
+    assert tuples(account) == [(500, 0, 0, 0, 200, 300, 600)]
+    compare_with_sql(spark, load.load_all_tables, awkward_data)

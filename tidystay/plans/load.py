@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystay.concurrency import together
-from tidystay.functions.text import is_blank, record_key
+from tidystay.functions.text import apart_from_key, is_blank, record_key
+from tidystay.operators.lots import reduce_by_key
 from tidystay.operators.reshape import named, stacked
 from tidystay.operators.stages import cleaning_stages, ready_to_merge
 from tidystay.operators.upsert import stamped, upsert, usable_stored
@@ -141,19 +142,20 @@ def _stage_upsert(
 def _account(stored: DataFrame, raw: DataFrame, profile: TableProfile) -> DataFrame:
     """One row of ``ACCOUNT_FIGURES``. Only keys and 96-bit hashes of rows are shuffled; a blank id is the null key."""
     key = F.when(F.col(profile.id_column) != "", record_key(profile.identity))
+    values = apart_from_key(raw.columns, key, profile.identity)
     sides = {
-        "delivered": raw.na.fill("").select(key, F.xxhash64(*raw.columns), F.hash(*raw.columns)),
+        "delivered": raw.na.fill("").select(key, F.xxhash64(*values), F.hash(*values)),
         "stored": usable_stored(stored, profile).select(profile.key, F.lit(0).cast("long"), F.lit(0)),
     }
     delivered, stored_rows, variants = F.col("delivered"), F.col("stored"), F.col("variants")
     totals, has_id = [F.sum(side).alias(side) for side in sides], F.col("key").isNotNull()
-    keys = (
-        stacked({side: rows.toDF("key", "long_hash", "short_hash") for side, rows in sides.items()})
-        .groupBy("key", "long_hash", "short_hash")
-        .agg(*totals)
-        .groupBy("key")
-        .agg(*totals, F.count_if(delivered > 0).alias("variants"))
-    )
+
+    def tally(rows: DataFrame, by: list[str]) -> DataFrame:
+        distinct_rows = rows.groupBy(*by, "long_hash", "short_hash").agg(*totals)
+        return distinct_rows.groupBy(*by).agg(*totals, F.count_if(delivered > 0).alias("variants"))
+
+    hashes = stacked({side: rows.toDF("key", "long_hash", "short_hash") for side, rows in sides.items()})
+    keys = reduce_by_key(hashes, ["key"], tally)
     figures = {
         "rows_read": F.sum(delivered),
         "repeated_rows": F.sum(delivered - variants),

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import compare_with_sql, listing, night, plan_of, stored, tuples, write_inputs
+from tidystay.models import rule_discovery
 from tidystay.operators import lots
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.upsert import greatest_per_key, upsert
@@ -98,3 +99,11 @@ def test_a_load_is_accounted_for_in_one_shuffle(spark, calendars, awkward_data):
     assert not holds_scanned_nights(plan_of(account))
     assert tuples(account) == [(500, 0, 0, 0, 200, 300, 600)]
     compare_with_sql(spark, load.load_all_tables, awkward_data)
+
+
+def test_a_suggested_key_is_tried_without_holding_the_scanned_keys(calendars):
+    before, raw = calendars
+    rows = rule_discovery.TablePair(CALENDAR, before, raw.union(raw.where("listing_id = '150'"))).rows()
+    trial = rule_discovery._try_key(rows, "calendar", CALENDAR.identity)
+    assert not holds_scanned_nights(plan_of(trial))
+    assert tuples(trial) == [("calendar", "listing_id,date", "repeated_key", 400, 510, 0, 10)]

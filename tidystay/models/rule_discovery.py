@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidystay.functions.offences import KINDS_WITH_ARGUMENT, OFFENCES, offends
 from tidystay.functions.parsing import parsed
 from tidystay.functions.text import as_text, shape
+from tidystay.operators.lots import reduce_by_key
 from tidystay.operators.reshape import as_rows, by_table, named, stacked, union_all, value_counts
 from tidystay.operators.snapshots import current_rows
 from tidystay.operators.stages import format_stage
@@ -179,14 +180,12 @@ def _keeps(side: str) -> Column:
 
 def _try_key(rows: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     rule = {"table_name": table, "column_name": ",".join(key), "kind": "repeated_key"}
-    return (
-        rows.groupBy(*key)
-        .agg(*(F.sum(side).alias(side) for side in SIDES))
-        .agg(
-            *named(rule),
-            *(F.sum(side).alias(f"{side}_rows") for side in SIDES),
-            *((F.sum(side) - F.count_if(F.col(side) > 0)).alias(f"{side}_offences") for side in SIDES),
-        )
+    totals = [F.sum(side).alias(side) for side in SIDES]
+    counts = reduce_by_key(rows.select(*key, *SIDES), key, lambda part, by: part.groupBy(*by).agg(*totals))
+    return counts.agg(
+        *named(rule),
+        *(F.sum(side).alias(f"{side}_rows") for side in SIDES),
+        *((F.sum(side) - F.count_if(F.col(side) > 0)).alias(f"{side}_offences") for side in SIDES),
     )
 
 

@@ -9,9 +9,10 @@ from tidystay.models import rule_discovery
 from tidystay.operators import lots
 from tidystay.operators.stages import ready_to_merge
 from tidystay.operators.upsert import greatest_per_key, upsert
-from tidystay.plans import availability, batches, load, verification
+from tidystay.plans import availability, batches, load, typed, verification
 from tidystay.profiles import CALENDAR
 from tidystay.sources.inputs import read_raw, read_stored
+from tidystay.sources.warehouse import Warehouse
 
 NIGHTS = [night(str(number), f"2025-03-{day}") for number in range(100, 160) for day in range(10, 20)]
 
@@ -107,3 +108,17 @@ def test_a_suggested_key_is_tried_without_holding_the_scanned_keys(calendars):
     trial = rule_discovery._try_key(rows, "calendar", CALENDAR.identity)
     assert not holds_scanned_nights(plan_of(trial))
     assert tuples(trial) == [("calendar", "listing_id,date", "repeated_key", 400, 510, 0, 10)]
+
+
+def test_nights_are_parsed_once_and_sorted_only_after_dealing_them_out(spark, data_dir, awkward_data, monkeypatch):
+    write_all, plans = Warehouse.write_all, {}
+
+    def recording(warehouse, tables):
+        plans.update({name: plan_of(rows) for name, rows in tables.items()})
+        return write_all(warehouse, tables)
+
+    monkeypatch.setattr(Warehouse, "write_all", recording)
+    assert typed.typed_calendar(spark, data_dir).count() == 500
+    assert not holds_scanned_nights(plans["calendar_typed"])
+    assert not any("RLIKE" in plan for plan in plans.values())
+    compare_with_sql(spark, typed.typed_calendar, awkward_data)

@@ -16,6 +16,7 @@ from tidystay.operators.upsert import greatest_per_key
 from tidystay.profiles import CALENDAR, LISTINGS
 from tidystay.registry import job
 from tidystay.sources.inputs import read_raw
+from tidystay.sources.scratch import materialize
 from tidystay.sources.warehouse import Warehouse
 
 
@@ -93,7 +94,10 @@ def typed_calendar(spark: SparkSession, data_dir: str, output_dir: str | None =
     Unlike the treated table, this keeps cents and prices over a thousand. An invalid row never displaces a valid
     one.
     """
-    checked = with_types(read_raw(spark, data_dir, CALENDAR).na.fill(""), CALENDAR_FIELDS)
+    rows = with_types(read_raw(spark, data_dir, CALENDAR).na.fill(""), CALENDAR_FIELDS)
+    # Parsing costs more than keeping its result. Only the quarantine needs the text as well.
+    bad_text = {name: F.when(F.col("bad_columns") != "", F.col(name)) for name in CALENDAR.columns}
+    checked = materialize(rows.withColumns(bad_text))
     values = [name for name in CALENDAR_FIELDS if name not in CALENDAR.identity]
     nights = greatest_per_key(_good(checked), CALENDAR.identity, values)
     written, _ = Warehouse(spark, output_dir).write_all(

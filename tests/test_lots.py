@@ -94,6 +94,30 @@ def test_occupancy_sorts_nights_only_after_dealing_them_out(spark, data_dir, awk
     compare_with_sql(spark, availability.occupancy_rollup, awkward_data)
 
 
+def test_occupancy_subtotals_count_each_listing_once_without_holding_its_id(spark, tmp_path):
+    rooms = {"1": "loft", "2": "loft", "3": None}
+    listings = [stored(listing(one, neighbourhood_group="north", room_type=room)) for one, room in rooms.items()]
+    listings.append(stored(listing("1", neighbourhood_group="south"), commit=0))
+    dates = {"1": ("03-30", "03-31", "04-01"), "2": ("02-30", "04-01", "04-01", "05-01"), "3": ("05-01",)}
+    nights = [night(one, f"2025-{day}") for one, days in dates.items() for day in days]
+    calendar = [stored(row, commit) for commit, row in enumerate(nights)]
+    folder = write_inputs(tmp_path, stored_listings=listings, stored_calendar=calendar)
+    result = availability.occupancy_rollup(spark, folder)
+    subtotal_keys = re.findall(r"keys=\[([^]]*spark_grouping_id[^]]*)\]", plan_of(result))
+    assert [row[:6] for row in tuples(result)] == [
+        (0, "*", "*", "*", 6, 3),
+        (1, "north", "*", "*", 6, 3),
+        (2, "north", "", "*", 1, 1),
+        (2, "north", "loft", "*", 5, 2),
+        (3, "north", "", "2025-05", 1, 1),
+        (3, "north", "loft", "2025-03", 2, 1),
+        (3, "north", "loft", "2025-04", 2, 2),
+        (3, "north", "loft", "2025-05", 1, 1),
+    ]
+    assert subtotal_keys
+    assert not any(re.search(r"\bid#", keys) for keys in subtotal_keys)
+
+
 def test_a_load_is_accounted_for_in_one_shuffle(spark, calendars, awkward_data):
     account = load._account(*calendars, CALENDAR)
     assert plan_of(account).count("Exchange hashpartitioning") == 1

@@ -70,12 +70,17 @@ def occupancy(listings: DataFrame, calendar: DataFrame) -> DataFrame:
             F.sum("price").alias("takings"),
         )
     )
+    # A listing has one area and room type, so totals over all months count it in its first. Counting distinct ids
+    # instead would hold and shuffle every id once for each month and each level.
+    is_first = F.row_number().over(Window.partitionBy("id").orderBy("night_month")) == 1
+    listing_count = F.when(F.grouping("night_month") == 1, F.count_if("is_first")).otherwise(F.count("*"))
     return (
-        monthly.join(listings, "id")
+        monthly.withColumn("is_first", is_first)
+        .join(listings, "id")
         .rollup(*levels)
         .agg(
             F.sum("nights").alias("nights"),
-            F.count_distinct("id").alias("listings"),
+            listing_count.alias("listings"),
             (F.sum("blocked") / F.sum("nights")).alias("blocked_share"),
             F.try_divide(F.sum("takings"), F.sum("priced")).alias("mean_price"),
         )

document_licenses: find word ends by one lookup per character

Symptom: The licence scan took 377 CPU seconds per GB of documents.
Evidence: Splitting and counting words alone took 67 JVM CPU seconds on 0.51 GB; Java tried the word pattern's three ranges one after another for every character.
Fix: The pattern lists the same characters singly, which Java turns into one lookup table. The words are the same; benchmark decontamination shares the pattern and was not timed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1605 -> 325 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 74 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 13795 -> 1407 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 159 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 693 -> 317 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tidystay.functions.text import ColumnOrName, as_text
 
+# All of ASCII but digits and a to z. Java looks listed characters up in one table, but tries ranges one by one.
+_BREAKS = "".join(rf"\x{code:02X}" for code in range(128) if chr(code) not in string.digits + string.ascii_lowercase)
+
 # A run of anything but ASCII white space; and a run of digits, a to z and characters outside ASCII.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PLAIN_WORD = f"[^{_BREAKS}]+"
 
 
 def as_bytes(text: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.samples import by_id, frame, odd_rows, prose, words, write_tables
 from tests.support import dicts, tuples
+from tidystay.llm import licenses
 from tidystay.llm.licenses import scan_licenses
 from tidystay.llm.queries import document_licenses
 from tidystay.sources.literals import literal_rows
@@ -75,3 +76,18 @@ def test_no_templates_match_nothing_and_huge_ones_are_refused(spark):
     assert tuples(scan_licenses(documents, literal_rows(spark, [], TEMPLATE_SCHEMA))) == [(1, 2, [])]
     with pytest.raises(ValueError, match="words each"):
         scan_licenses(documents, literal_rows(spark, [("long", prose(501, 1), False)], TEMPLATE_SCHEMA))
+
+
+def test_blocks_are_cut_only_around_words_that_can_be_joined(spark, monkeypatch):
+    blocks, made = licenses._blocks, []
+
+    def recording(*arguments):
+        made.append(blocks(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(licenses, "_blocks", recording)
+    rows = [(1, prose(500, 1)), (2, f"{prose(101, 2)} MIT License {prose(100, 3)} license"), (3, None)]
+    templates = literal_rows(spark, [("mit", "mit license", True)], TEMPLATE_SCHEMA)
+    result = scan_licenses(frame(spark, rows), templates)
+    assert tuples(result.select("doc_id", "n_words", "matches.start")) == [(1, 500, []), (2, 204, [101]), (3, 0, [])]
+    assert tuples(made[0].select("doc_id", "block_start")) == [(1, 0), (2, 0), (2, 100), (2, 98), (3, 0)]

document_licenses: cut blocks only around words that can be joined

Symptom: The licence scan took 316 CPU seconds per GB, two thirds of it in the stage that joins blocks with templates.
Evidence: That stage used 105 JVM CPU seconds on 0.51 GB, against 49 for splitting and counting the same words. It copied every word into two blocks, although a block without a template's prefix word cannot join.
Fix: Blocks are cut only where a prefix word stands, plus each text's first block. The join, its filters and its results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1605 -> 325 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 74 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 13795 -> 1407 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 159 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 693 -> 317 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -50,7 +50,7 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, thre
     telling = prefixes.agg(F.collect_set("prefix_word")).first()[0]
 
     in_order = F.when(F.exists("block", lambda word: word.isin(telling)), F.array_intersect(rarest_first, "block"))
-    blocks = _blocks(texts, longest).withColumn("block_words", in_order)
+    blocks = _blocks(texts, longest, telling).withColumn("block_words", in_order)
     probes = blocks.select("*", F.posexplode_outer("block_words").alias("block_place", "word"))
 
     block_size, needed = F.size("block_words"), F.col("needed")
@@ -87,13 +87,22 @@ def _template_prefixes(wording: DataFrame, rarest_first: Column, threshold: floa
     return ordered.select("*", needed.alias("needed"), prefix)
 
 
-def _blocks(texts: DataFrame, stride: int) -> DataFrame:
-    """Blocks of two strides, one stride apart. Even a text without words has one."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(stride))
+def _blocks(texts: DataFrame, stride: int, telling: list[str]) -> DataFrame:
+    """Of the blocks of two strides, one stride apart, those that have a ``telling`` word. No other can be joined.
+
+    Every text also has its first block, even one without words, so that it reaches the result.
+    """
+
+    def starts_around(word: Column, place: Column) -> Column:
+        latest = place - place % stride
+        return F.when(word.isin(telling), F.array(F.greatest(latest - stride, F.lit(0)), latest))
 
     def block(start: Column) -> Column:
         return F.struct(start.alias("block_start"), F.slice("words", start + 1, 2 * stride).alias("block"))
 
+    first, found = F.array(F.lit(0)), F.flatten(F.array_compact(F.transform("words", starts_around)))
+    has_telling = F.arrays_overlap("words", F.lit(telling).cast("array<string>"))
+    starts = F.when(has_telling, F.array_union(first, found)).otherwise(first)
     counted = texts.withColumn("n_words", F.size("words").cast("long"))
     return counted.select("doc_id", "n_words", F.inline(F.transform(starts, block)))
 
